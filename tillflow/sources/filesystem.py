@@ -1,0 +1,78 @@
+"""Small metadata operations on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, addressed through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, posixpath.join(self.path, name))
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def glob(self, pattern: str) -> list[str]:
+        """Paths below this folder that match the pattern, relative to the folder."""
+        depth = pattern.count("/") + 1
+        matches = self._fs.globStatus((self / pattern)._path) or []
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create this file whole or not at all; raise FileExistsError if it is already there."""
+        draft = Location(self.spark, posixpath.dirname(self.path)) / f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(draft._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.rename(self)
+
+    def remember(self, text: str) -> str:
+        """Store `text` unless this file exists, and return what the file holds."""
+        if self.exists():
+            return self.read_text()
+        self.create_text(text)
+        return text
+
+    def rename(self, target: Location) -> None:
+        """Rename without replacing; raise FileExistsError if the target is taken."""
+        if not target.exists() and self._fs.rename(self._path, target._path):
+            return
+        if target.exists():
+            raise FileExistsError(target.path)
+        raise OSError(f"could not rename {self.path} to {target.path}")
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder that goes when the application ends, or earlier on request.
+
+    These are the only folders that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, posixpath.join(parent, f"{label}-{uuid.uuid4().hex}"))
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

@@ -1,0 +1,74 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+Writing an intermediate result cuts its lineage in a way that survives the loss of executors. It
+also gives the planner the result's real size, so small ones are broadcast and large ones are not.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tillflow.sources.filesystem import TemporaryFolder
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
+    return context.getCheckpointDir()
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, _shared_folder(spark), "tillflow")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new shared folder that lasts until the application ends."""
+    return _new_folder(spark).path
+
+
+def measured(
+    rows: DataFrame, write: Callable[[DataFrame], None], /, **measures: Column
+) -> dict[str, Any]:
+    """Run `write` on the rows and return the named aggregates, gathered in the same pass."""
+    if not measures:
+        write(rows)
+        return {}
+    observation = Observation()
+    write(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    return observation.get
+
+
+class ScratchTable:
+    """Rows written once to the shared folder. `measures` are aggregates taken on the way."""
+
+    def __init__(self, rows: DataFrame, /, **measures: Column) -> None:
+        spark = rows.sparkSession
+        self._folder = _new_folder(spark)
+        path = f"{self._folder.path}/rows"
+        self.measures = measured(rows, lambda df: df.write.parquet(path), **measures)
+        self.rows = spark.read.schema(rows.schema).parquet(path)
+
+    def discard(self) -> None:
+        """Free the space now instead of when the application ends."""
+        self._folder.remove()
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """The same rows, computed once and read back from the shared folder."""
+    return ScratchTable(rows).rows
