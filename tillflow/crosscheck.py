@@ -9,13 +9,15 @@ from __future__ import annotations
 from pathlib import Path
 
 _USES = "-- uses:"
+_PATHS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def statement_names() -> set[str]:
+    return set(_PATHS)
 
 
 def _statement(name: str) -> str:
-    paths = list(Path(__file__).parent.glob(f"*/sql/{name}.sql"))
-    if len(paths) != 1:
-        raise LookupError(f"expected one statement named {name}, found {len(paths)}")
-    return paths[0].read_text(encoding="utf-8")
+    return _PATHS[name].read_text(encoding="utf-8")
 
 
 def _needed_by(statement: str) -> dict[str, str]:

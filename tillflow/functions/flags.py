@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 
-from tillflow.functions.text import ColumnOrName, matches_trimmed, or_empty
+from tillflow.functions.text import ColumnOrName, as_column, matches_trimmed, non_empty, or_empty
 
 # Labels that mean fraud, and error texts that mean "no error", ignoring case and padding.
 FRAUD_WORDS = ("yes", "true", "1")
@@ -20,11 +20,13 @@ def _is_one_of(text: ColumnOrName, words: tuple[str, ...]) -> Column:
 
 
 def is_fraud(label: ColumnOrName = "is_fraud") -> Column:
-    return _is_one_of(label, FRAUD_WORDS)
+    """Never null. The usual label is tested first, which spares most rows the pattern."""
+    return ~as_column(label).eqNullSafe("No") & _is_one_of(label, FRAUD_WORDS)
 
 
 def has_error(error_text: ColumnOrName = "error_text") -> Column:
-    return ~_is_one_of(error_text, NO_ERROR_WORDS)
+    """Never null."""
+    return non_empty(error_text) & ~_is_one_of(error_text, NO_ERROR_WORDS)
 
 
 def is_fraud_flag(label: ColumnOrName = "is_fraud") -> Column:

@@ -42,9 +42,9 @@ def join_time_parts(
     return F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit("T"), time)
 
 
-def two_digits(text: Column) -> Column:
-    """Zero-pad a single character. Unlike `lpad`, this never cuts longer text."""
-    return F.when(F.length(text) == 1, F.concat(F.lit("0"), text)).otherwise(text)
+def year_first(day_first_date: ColumnOrName) -> Column:
+    """The text `d/m/y` as `y-m-d`."""
+    return F.array_join(F.reverse(F.split(day_first_date, "/")), "-")
 
 
 def _wall_clock_time(text: Column, clock: str) -> Column:
@@ -74,8 +74,8 @@ def parse_iso_time(text: ColumnOrName) -> Column:
 
 def parse_day_first_date(text: ColumnOrName) -> Column:
     """A real date written exactly `dd/MM/yyyy`; else null."""
-    iso_date = F.array_join(F.reverse(F.split(text, "/")), "-")
-    return F.when(as_column(text).rlike(rf"^\d\d/\d\d/{_YEAR}\z"), iso_date.try_cast("date"))
+    well_formed = as_column(text).rlike(rf"^\d\d/\d\d/{_YEAR}\z")
+    return F.when(well_formed, year_first(text).try_cast("date"))
 
 
 def iso_text(time: ColumnOrName, zone_suffix: str = "+00:00") -> Column:
@@ -92,9 +92,14 @@ def hour_from_time(time_text: ColumnOrName) -> Column:
     return integer(F.substring(time_text, 1, 2))
 
 
+def _two_digits(number: Column) -> Column:
+    """Zero-pad a single digit. Unlike `lpad`, this never cuts a longer number."""
+    return F.regexp_replace(number.cast("string"), r"^\d\z", "0$0")
+
+
 def format_date_dmy(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
-    """`dd/MM/` and the year's text, without a calendar check; empty if day or month is unreadable."""
-    day_text, month_text = (two_digits(integer(part).cast("string")) for part in (day, month))
+    """`dd/MM/` and the year's text, unchecked; empty if the day or the month is no integer."""
+    day_text, month_text = _two_digits(integer(day)), _two_digits(integer(month))
     year_text = F.coalesce(year, F.lit("None"))
     return or_empty(F.concat(day_text, F.lit("/"), month_text, F.lit("/"), year_text))
 

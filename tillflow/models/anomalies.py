@@ -30,10 +30,9 @@ def _habits() -> dict[str, Feature]:
     }
 
 
-def _habit_surprise(name: str, levels: int, everyone: dict[str, int]) -> Column:
+def _habit_surprise(name: str, counts: list[str], everyone: dict[str, int]) -> Column:
     """Minus the log of how often the user's other payments have this payment's level."""
-    counts = [f"{name}_{level}" for level in range(levels)]
-    own = F.get(F.array(*counts), name) - 1
+    own = F.get(f"{name}_counts", name) - 1
     common = F.get(F.lit([everyone[count] / everyone["n"] for count in counts]), name)
     return -F.log((own + _PRIOR_PAYMENTS * common) / (F.col("n") - 1 + _PRIOR_PAYMENTS))
 
@@ -55,24 +54,27 @@ def unlabelled_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     habits = _habits()
     raw = read_table(spark, data_dir, "card_transactions").where(non_empty("user_id"))
-    levels = {name: habit.level for name, habit in habits.items()}
-    payments = with_parsed(priced(timed(raw)), size=features.amount_size(), **levels)
-    totals = {
-        "n": F.count("*"),
-        "sizes": F.sum("size"),
-        "squares": F.sum(F.col("size") * F.col("size")),
-        **{
-            f"{name}_{level}": F.count_if(F.col(name) == level)
-            for name, habit in habits.items()
-            for level in range(habit.levels)
-        },
-    }
-    profiles = payments.groupBy("user_id").agg(*(total.alias(n) for n, total in totals.items()))
-    users = ScratchTable(profiles, **{name: F.sum(name) for name in totals})
-    everyone = {name: total or 1 for name, total in users.measures.items()}
-    surprises = (_habit_surprise(name, habit.levels, everyone) for name, habit in habits.items())
     shown = [*CARD, "event_time", "merchant_name", "cents", "fraud_flag"]
-    payments = payments.withColumn("fraud_flag", is_fraud_flag()).select(*shown, "size", *habits)
-    return salted_join(payments, users.rows, ["user_id"], "n").select(
-        *shown, sum(surprises, _size_surprise(everyone)).alias("score")
+    described = with_parsed(
+        priced(timed(raw)),
+        fraud_flag=is_fraud_flag(),
+        size=features.amount_size(),
+        **{name: habit.level for name, habit in habits.items()},
+    )
+    payments = described.select(*shown, "size", *habits)
+
+    counts = {name: [f"{name}_{n}" for n in range(habit.levels)] for name, habit in habits.items()}
+    size = F.col("size")
+    totals = {"n": F.count("*"), "sizes": F.sum(size), "squares": F.sum(size * size)}
+    for name, columns in counts.items():
+        totals |= {column: F.count_if(F.col(name) == n) for n, column in enumerate(columns)}
+    users = ScratchTable(
+        payments.groupBy("user_id").agg(*(total.alias(name) for name, total in totals.items())),
+        **{name: F.sum(name) for name in totals},
     )
+    everyone = {name: total or 1 for name, total in users.measures.items()}
+    profiles = users.rows.withColumns({f"{n}_counts": F.array(*c) for n, c in counts.items()})
+
+    surprises = (_habit_surprise(name, columns, everyone) for name, columns in counts.items())
+    score = sum(surprises, _size_surprise(everyone))
+    return salted_join(payments, profiles, ["user_id"], "n").select(*shown, score.alias("score"))

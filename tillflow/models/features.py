@@ -11,6 +11,7 @@ from tillflow.functions.flags import has_error
 from tillflow.functions.text import folded
 
 CHANNELS = ("chip transaction", "swipe transaction", "online transaction")
+SIZE_STEPS = 16
 
 
 @dataclass(frozen=True)
@@ -23,8 +24,8 @@ class Feature:
 
 def banded(value: Column, low: int, high: int) -> Feature:
     """One level per whole number from `low` to `high`, the ends taking the rest; 0 for null."""
-    band = F.least(F.greatest(F.floor(value), F.lit(low)), F.lit(high)) - low + 1
-    return Feature(F.when(value.isNotNull(), band).otherwise(0).cast("int"), high - low + 2)
+    band = F.width_bucket(value, F.lit(low + 1), F.lit(high), high - low - 1)
+    return Feature(F.coalesce(band + 1, F.lit(0)).cast("int"), high - low + 2)
 
 
 def hashed(text: Column, levels: int) -> Feature:
@@ -33,13 +34,13 @@ def hashed(text: Column, levels: int) -> Feature:
 
 
 def amount_size() -> Column:
-    """The amount in sixteenths of a doubling. Whole numbers add up the same in any order."""
-    return F.floor(16 * F.log2(F.abs("cents") + 1))
+    """The amount in `SIZE_STEPS` per doubling. Whole numbers add up the same in any order."""
+    return F.floor(SIZE_STEPS * F.log2(F.abs("cents") + 1))
 
 
 def amount_band() -> Feature:
     """Doublings of the amount from 32 cents to about 1,300 dollars; refunds stand apart."""
-    return banded(F.when(F.col("cents") >= 0, amount_size() / 16), 5, 17)
+    return banded(F.log2(F.col("cents") + 1), 5, 17)
 
 
 def channel() -> Feature:
@@ -48,9 +49,8 @@ def channel() -> Feature:
 
 
 def region() -> Feature:
-    """Online, at home or abroad: states have two letters, and countries are spelled out."""
-    length = F.length(folded("merchant_state"))
-    return Feature(F.when(length == 0, 0).when(length <= 2, 1).otherwise(2), 3)
+    """Online, at home or abroad: the state is empty, two letters, or a country's name."""
+    return banded(F.length("merchant_state") / 2, 0, 2)
 
 
 def error_kind() -> Feature:

@@ -63,9 +63,10 @@ def city_volume_forecast(
     payments = dated_spending(read_table(spark, data_dir, "landed_transactions"))
     counts = materialize(payments.groupBy("city", bucket).count())
     forecast = _forecast(counts.where(F.col("bucket") < 0), days * _BUCKETS_PER_DAY)
+    bucket_start = F.timestamp_seconds(F.col("bucket").cast("bigint") * _BUCKET + origin)
     return forecast.join(counts.where(F.col("bucket") >= 0), ["city", "bucket"], "left").select(
         "city",
-        F.timestamp_seconds(F.col("bucket").cast("bigint") * _BUCKET + origin).alias("bucket_start"),
+        bucket_start.alias("bucket_start"),
         F.zeroifnull("count").alias("actual_count"),
         "forecast",
     )

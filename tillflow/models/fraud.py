@@ -8,14 +8,14 @@ saved model alone, never on other payments that are being scored.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import accumulate
+from itertools import islice
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +25,10 @@ from tillflow.functions.times import month_start
 from tillflow.models import features
 from tillflow.models.features import Feature
 from tillflow.operators.payments import priced, timed
+from tillflow.operators.projection import with_parsed
 from tillflow.operators.skew import salted_join
 from tillflow.schemas import CARD
-from tillflow.sources.scratch import ScratchTable, materialize, scratch_folder
+from tillflow.sources.scratch import ScratchTable, held, materialize, scratch_folder
 from tillflow.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -71,7 +72,10 @@ def _profiles() -> list[_Profile]:
         "user_sizes": (honest * F.col("size"), F.sum),
         "user_states": (honest * F.col("state_bit"), F.bit_or),
     }
-    merchant = {"merchant_payments": (F.lit(1), F.sum), "merchant_frauds": (F.col("fraud_flag"), F.sum)}
+    merchant = {
+        "merchant_payments": (F.lit(1), F.sum),
+        "merchant_frauds": (F.col("fraud_flag"), F.sum),
+    }
     return [_Profile("user", user), _Profile("merchant", merchant)]
 
 
@@ -87,45 +91,60 @@ def _own_features() -> dict[str, Feature]:
 
 
 def _relative_features() -> dict[str, Feature]:
-    usual_size = F.try_divide("user_sizes", "user_payments")
+    doublings = (F.col("size") - F.try_divide("user_sizes", "user_payments")) / features.SIZE_STEPS
     seen_state = F.col("user_states").bitwiseAND(F.col("state_bit")) != 0
+    # A merchant without history starts as if 1% of 20 payments had been fraud.
     merchant_risk = (F.col("merchant_frauds") + 0.2) / (F.col("merchant_payments") + 20)
     return {
-        "size_for_user": features.banded((F.col("size") - usual_size) / 16, -5, 5),
-        "new_state_for_user": features.banded(seen_state.cast("int"), 0, 1),
+        "size_for_user": features.banded(doublings, -5, 5),
+        "new_state_for_user": Feature(F.coalesce(seen_state.cast("int"), F.lit(2)), 3),
         "merchant_fraud_history": features.banded(F.log2(merchant_risk), -10, -2),
         "merchant_popularity": features.banded(F.log2("merchant_payments") / 2, 0, 6),
     }
 
 
-def _levels() -> dict[str, int]:
+def _level_counts() -> dict[str, int]:
     return {name: f.levels for name, f in (_own_features() | _relative_features()).items()}
 
 
-def scorable_payments(raw: DataFrame, keep: tuple[str, ...] = _PAYMENT) -> DataFrame:
-    """The rows with a valid time and a readable amount, reduced to `keep` and the model's inputs."""
-    state = features.hashed(folded("merchant_state"), 63).level
-    return priced(timed(raw)).select(
-        *dict.fromkeys([*keep, "event_time"]),
-        is_fraud_flag().alias("fraud_flag"),
-        or_empty("user_id").alias("user_key"),
-        or_empty("merchant_name").alias("merchant_key"),
-        features.amount_size().alias("size"),
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), state).alias("state_bit"),
-        *(feature.level.alias(name) for name, feature in _own_features().items()),
-    )
-
-
-def _with_relative_levels(payments: DataFrame) -> DataFrame:
-    return payments.withColumns({name: f.level for name, f in _relative_features().items()})
+def _with_levels(payments: DataFrame, chosen: dict[str, Feature]) -> DataFrame:
+    return with_parsed(payments, **{name: feature.level for name, feature in chosen.items()})
 
 
-def _one_hot() -> Column:
-    pieces = []
-    for name, levels in _levels().items():
-        before, after = F.col(name), levels - 1 - F.col(name)
-        pieces += [F.array_repeat(F.lit(0.0), before), F.lit([1.0]), F.array_repeat(F.lit(0.0), after)]
-    return array_to_vector(F.concat(*pieces))
+def scorable_payments(raw: DataFrame, keep: Sequence[str] = _PAYMENT) -> DataFrame:
+    """The rows with a valid time and a readable amount, as `keep` and the model's inputs."""
+    own = _own_features()
+    state = features.hashed(folded("merchant_state"), 63).level
+    for_profiles = {
+        "fraud_flag": is_fraud_flag(),
+        "user_key": or_empty("user_id"),
+        "merchant_key": or_empty("merchant_name"),
+        "size": features.amount_size(),
+        "state_bit": F.call_function("shiftleft", F.lit(1).cast("bigint"), state),
+    }
+    payments = with_parsed(_with_levels(priced(timed(raw)), own), **for_profiles)
+    return payments.select(*keep, *for_profiles, *own)
+
+
+def _fit(cases: DataFrame) -> LogisticRegressionModel:
+    """Fit to rows of feature levels, each with a `fraud_flag` and the `count` it stands for."""
+    sizes = _level_counts()
+    # One case of each class at the top levels fixes the encoding's width, and keeps the fit
+    # defined for a history with one class or none.
+    anchors = cases.sparkSession.range(2, numPartitions=1).select(
+        *(F.lit(size - 1).alias(name) for name, size in sizes.items()),
+        F.col("id").alias("fraud_flag"),
+        F.lit(1).alias("count"),
+    )
+    encoded = [f"{name}_encoded" for name in sizes]
+    encoder = OneHotEncoder(inputCols=list(sizes), outputCols=encoded, dropLast=False).fit(anchors)
+    assembler = VectorAssembler(inputCols=encoded, outputCol="features")
+    examples = assembler.transform(encoder.transform(cases.unionByName(anchors)))
+    regression = LogisticRegression(
+        labelCol="fraud_flag", weightCol="count", regParam=1e-3, maxIter=40, tol=1e-4
+    )
+    with held(examples.select("features", "fraud_flag", "count")) as vectors:
+        return regression.fit(vectors)
 
 
 def train_fraud_model(raw: DataFrame, path: str, until: datetime = TRAINING_END) -> None:
@@ -134,7 +153,7 @@ def train_fraud_model(raw: DataFrame, path: str, until: datetime = TRAINING_END)
     A training row sees the profiles as they stood before its month, so it cannot read its own
     label from them. Rows with equal features are fitted as one weighted row.
     """
-    history = scorable_payments(raw, keep=()).where(F.col("event_time") < F.lit(until))
+    history = scorable_payments(raw, keep=["event_time"]).where(F.col("event_time") < F.lit(until))
     with ScratchTable(history.withColumn("month", month_start("event_time"))) as payments:
         examples = payments
         for profile in _profiles():
@@ -142,15 +161,8 @@ def train_fraud_model(raw: DataFrame, path: str, until: datetime = TRAINING_END)
             profile.overall(monthly).write.parquet(f"{path}/{profile.name}")
             known = profile.before_each_month(monthly)
             examples = salted_join(examples, known, [profile.key, "month"], "_rows").drop("_rows")
-        cases = _with_relative_levels(examples).groupBy(*_levels(), "fraud_flag").count()
-        cases = materialize(cases)
-    # One light example of each class keeps the fit defined when history has only one, or none.
-    prior = raw.sparkSession.range(2, numPartitions=1).select(*(F.lit(0) for _ in _levels()), "id", F.lit(1))
-    regression = LogisticRegression(
-        labelCol="fraud_flag", weightCol="count", regParam=1e-3, maxIter=40, tol=1e-4
-    )
-    fitted = regression.fit(cases.union(prior).select(_one_hot().alias("features"), "fraud_flag", "count"))
-    fitted.save(f"{path}/regression")
+        examples = _with_levels(examples, _relative_features())
+        _fit(examples.groupBy(*_level_counts(), "fraud_flag").count()).save(f"{path}/regression")
 
 
 class FraudModel:
@@ -158,12 +170,9 @@ class FraudModel:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         regression = LogisticRegressionModel.load(f"{path}/regression")
-        weights, levels = regression.coefficients.toArray().tolist(), _levels()
+        weights = iter(regression.coefficients.toArray().tolist())
         self._intercept = regression.intercept
-        self._weights = {
-            name: weights[end - levels[name] : end]
-            for name, end in zip(levels, accumulate(levels.values()))
-        }
+        self._weights = {name: list(islice(weights, n)) for name, n in _level_counts().items()}
         self._profiles = {p.key: spark.read.parquet(f"{path}/{p.name}") for p in _profiles()}
 
     def effects(self) -> dict[str, Column]:
@@ -175,7 +184,8 @@ class FraudModel:
         for key, profile in self._profiles.items():
             payments = salted_join(payments, profile, [key], "_rows", "left").drop("_rows")
         log_odds = sum(self.effects().values(), F.lit(self._intercept))
-        return _with_relative_levels(payments).withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        payments = _with_levels(payments, _relative_features())
+        return with_parsed(payments, score=1 / (1 + F.exp(-log_odds)))
 
 
 def area_under_roc(scored: DataFrame) -> float:
@@ -193,13 +203,19 @@ def _score_later_payments(
     return model, model.score(scorable_payments(raw).where(F.col("event_time") >= F.lit(until)))
 
 
-def fraud_classifier(spark: SparkSession, data_dir: str, until: datetime = TRAINING_END) -> DataFrame:
+def fraud_classifier(
+    spark: SparkSession, data_dir: str, until: datetime = TRAINING_END
+) -> DataFrame:
     """Learn from the transactions before `until`, and give each later one a fraud probability."""
     _, scored = _score_later_payments(spark, data_dir, until)
-    counts = {"rows": F.count("*"), "frauds": F.count_if(F.col("fraud_flag") == 1)}
-    scores = ScratchTable(scored.select(*_PAYMENT, "fraud_flag", "score"), **counts)
-    if 0 < scores.measures["frauds"] < scores.measures["rows"]:
-        logger.info("held out %s, area under ROC %.3f", scores.measures, area_under_roc(scores.rows))
+    scores = ScratchTable(
+        scored.select(*_PAYMENT, "fraud_flag", "score"),
+        payments=F.count("*"),
+        frauds=F.count_if(F.col("fraud_flag") == 1),
+    )
+    if 0 < scores.measures["frauds"] < scores.measures["payments"]:
+        quality = area_under_roc(scores.rows)
+        logger.info("area under the ROC curve on the later %s: %.3f", scores.measures, quality)
     return scores.rows
 
 
@@ -216,19 +232,20 @@ def fraud_score_reasons(
     average effect on all scored payments. The model is additive, so these factors are exact.
     """
     model, scored = _score_later_payments(spark, data_dir, until)
-    effects = model.effects()
+    shown, effects = [*_PAYMENT, "score"], model.effects()
     table = ScratchTable(
-        scored.select(*_PAYMENT, "score", *(effect.alias(name) for name, effect in effects.items())),
+        scored.withColumns(effects).select(*shown, *effects),
         **{name: F.avg(name) for name in effects},
     )
+    factors = {name: F.exp(F.col(name) - (mean or 0.0)) for name, mean in table.measures.items()}
     reasons = (
-        F.struct(F.exp(F.col(name) - (mean or 0.0)).alias("odds_factor"), F.lit(name).alias("reason"))
-        for name, mean in table.measures.items()
+        F.struct(factor.alias("odds_factor"), F.lit(name).alias("reason"))
+        for name, factor in factors.items()
     )
     strongest = F.slice(F.sort_array(F.array(*reasons), asc=False), 1, max_reasons)
     return (
         table.rows.where(F.col("score") >= min_score)
-        .select(*_PAYMENT, "score", F.posexplode(strongest))
-        .select(*_PAYMENT, "score", (F.col("pos") + 1).alias("reason_rank"), "col.reason", "col.odds_factor")
+        .select(*shown, F.posexplode(strongest))
+        .select(*shown, (F.col("pos") + 1).alias("reason_rank"), "col.reason", "col.odds_factor")
         .where(F.col("odds_factor") > 1)
     )

@@ -49,18 +49,19 @@ def fit_segments(users: DataFrame, path: str, segments: int = 5, seed: int = 7)
         points = users.select(array_to_vector(F.array(*_scaled(scaling))).alias("features"))
         model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit(points)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    Location(users.sparkSession, path).create_text(json.dumps({"scaling": scaling, "centres": centres}))
+    saved = {"scaling": scaling, "centres": centres}
+    Location(users.sparkSession, path).create_text(json.dumps(saved))
 
 
 def assign_segments(users: DataFrame, path: str) -> DataFrame:
     """Add the `segment` with the nearest saved centre. Segments are numbered by payment size."""
     saved = json.loads(Location(users.sparkSession, path).read_text())
     point = _scaled(saved["scaling"])
-    choices = (
-        F.struct(sum((x - c) ** 2 for x, c in zip(point, centre)).alias("distance"), F.lit(n).alias("n"))
-        for n, centre in enumerate(saved["centres"])
+    distances = F.array(
+        *(sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in saved["centres"])
     )
-    return users.withColumn("segment", F.array_min(F.array(*choices))["n"])
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return users.withColumn("segment", nearest.cast("int"))
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ empty text. So rules of the form "this column if the file has it, else that one"
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.csv_text import csv_cells, csv_lines
+from tillflow.functions.text import or_empty
 from tillflow.operators.projection import with_parsed
 
 # Names of batches; manual ones hold raw history in dollars, the others exported rows in dong.
@@ -36,24 +37,26 @@ def split_batch_texts(files: DataFrame) -> DataFrame:
     return split.withColumn("header", csv_cells("header_line")).drop("file_text", "_lines")
 
 
-def batch_lines(files: DataFrame) -> DataFrame:
-    """One row per record of the batch files in a table of file texts, with the record as `line`."""
-    split = split_batch_texts(files.where(is_batch_file()))
-    return split.withColumn("line", F.explode("records")).drop("records")
+def locate_cells(files: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Replace `header` by the `places` of the names in it, so that records need not search it.
 
-
-def spread_cells(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """The cell frame of (file_name, header, line) rows; `columns` maps header names to columns.
-
-    Of two equal header names the first counts, and cells beyond the header are dropped.
+    A name that is absent has place -1. Of two equal names the first counts.
     """
-    padding = F.array_repeat(F.lit(""), F.array_size("header"))
-    parsed = with_parsed(records, _cells=F.concat(csv_cells("line"), padding))
+    places = F.transform(F.lit(list(names)), lambda name: F.array_position("header", name) - 1)
+    return with_parsed(files, places=places.cast("array<int>")).drop("header")
 
-    def cell(name: str) -> Column:
-        return F.get("_cells", F.array_position("header", name).cast("int") - 1)
 
+def spread_cells(records: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The cell frame of (file_name, places, line) rows, with one of `columns` for each place."""
+    ordered = F.transform("places", lambda at: F.when(at >= 0, or_empty(F.get("_cells", at))))
+    parsed = with_parsed(with_parsed(records, _cells=csv_cells("line")), _ordered=ordered)
     return parsed.select(
         F.col("file_name").alias(SOURCE_FILE),
-        *(cell(name).alias(column) for name, column in columns.items()),
+        *(F.get("_ordered", index).alias(column) for index, column in enumerate(columns)),
     )
+
+
+def batch_cells(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The cell frame, for the given header names, of the batch files in a table of file texts."""
+    located = locate_cells(split_batch_texts(files.where(is_batch_file())), names)
+    return spread_cells(located.withColumn("line", F.explode("records")), names)

@@ -1,12 +1,11 @@
 """Iterative algorithms on two-sided graphs, such as cards or users against merchants.
 
 Every step is a join and an aggregation. The edges of hubs are salted, and each step's result is
-written to the shared checkpoint folder, so a lost executor costs one step at most.
+written to the shared checkpoint folder, so a lost executor costs part of one step at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +15,8 @@ from tillflow.operators.skew import for_every_salt, salted_join, with_salt
 from tillflow.sources.scratch import ScratchTable, materialize
 
 LEFT, RIGHT = "left", "right"
-OTHER_SIDE = {LEFT: RIGHT, RIGHT: LEFT}
+_OTHER_SIDE = {LEFT: RIGHT, RIGHT: LEFT}
+_NODE = ("node", "degree")
 
 
 class BipartiteGraph:
@@ -26,89 +26,84 @@ class BipartiteGraph:
         with ScratchTable(links.select(LEFT, RIGHT, "weight")) as edges:
             ends = edges.unpivot("weight", [LEFT, RIGHT], "side", "node")
             totals = F.count("*").alias("degree"), F.sum("weight").alias("strength")
-            self._nodes = materialize(ends.groupBy("side", "node").agg(*totals))
+            self.all_nodes = materialize(ends.groupBy("side", "node").agg(*totals))
             for side in (LEFT, RIGHT):
-                degrees = self.nodes(side).select("node", "degree").toDF(side, f"{side}_degree")
+                degrees = self.nodes(side).select(*_NODE).toDF(side, f"{side}_degree")
                 edges = salted_join(edges, degrees, [side], f"{side}_degree")
             self.edges = materialize(edges)
 
     def nodes(self, side: str) -> DataFrame:
-        """One side's `node` ids, each with its number of links and their total weight."""
-        return self._nodes.where(F.col("side") == side).select("node", "degree", "strength")
+        """One side's `node` ids, each with its `degree` and its total weight `strength`."""
+        return self.all_nodes.where(F.col("side") == side).drop("side")
 
     def send(self, state: DataFrame, side: str) -> DataFrame:
         """Deliver the rows of `state`, which has `node` and `degree`, to the nodes' neighbours.
 
         In the result `node` and `degree` are the receiver's, and `weight` is the link's.
         """
-        other = OTHER_SIDE[side]
-        payload = [name for name in state.columns if name not in ("node", "degree")]
-        senders = for_every_salt(state, "degree").select(F.col("node").alias(side), "salt", *payload)
+        other = _OTHER_SIDE[side]
+        payload = [name for name in state.columns if name not in _NODE]
+        senders = for_every_salt(state, "degree").withColumnRenamed("node", side)
         delivered = with_salt(self.edges, f"{side}_degree").join(senders, [side, "salt"])
         receiver = F.col(other).alias("node"), F.col(f"{other}_degree").alias("degree")
         return delivered.select(*receiver, "weight", *payload)
 
 
-def _until_stable(start: DataFrame, step: Callable[[DataFrame], DataFrame], level: Column) -> DataFrame:
-    """Repeat a step until `level`, an aggregate that every real change moves one way, stands still."""
-    current = ScratchTable(step(start), level=level)
-    while True:
-        following = ScratchTable(step(current.rows), level=level)
-        current.discard()
-        if following.measures == current.measures:
-            return following.rows
-        current = following
-
-
 def _h_index(values: DataFrame) -> DataFrame:
-    """Per node, the greatest h such that h of the `core` values that it received are at least h."""
-    counts = values.groupBy("node", "degree", F.least("core", "degree").alias("core")).count()
+    """Per node, the greatest h such that h of the `core` values that it received are at least h.
+
+    The window sees distinct values only, of which a graph of n edges has about the root of n.
+    """
+    counts = values.groupBy(*_NODE, F.least("core", "degree").alias("core")).count()
     at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("core")))
-    supported = counts.select("node", "degree", F.least("core", at_least).alias("core"))
-    return supported.groupBy("node", "degree").agg(F.max("core").alias("core"))
+    supported = counts.select(*_NODE, F.least("core", at_least).alias("core"))
+    return supported.groupBy(*_NODE).agg(F.max("core").alias("core"))
 
 
 def right_core_numbers(graph: BipartiteGraph) -> DataFrame:
     """Per right node: its `degree`, its exact `core` number and its `core_links` within that core.
 
     Taking the h-index of the neighbours' values over and over, starting from the degrees, falls
-    to the core numbers (Lü, Zhou, Zhang and Stanley, 2016).
+    to the core numbers (Lü, Zhou, Zhang and Stanley, 2016). It is done when their sum stands still.
     """
-
-    def left_cores(right: DataFrame) -> DataFrame:
-        return _h_index(graph.send(right, RIGHT))
-
-    start = graph.nodes(RIGHT).select("node", "degree", F.col("degree").alias("core"))
-    cores = _until_stable(start, lambda s: _h_index(graph.send(left_cores(s), LEFT)), F.sum("core"))
-    neighbours = graph.send(left_cores(cores), LEFT).groupBy("node", F.col("core").alias("theirs")).count()
+    degrees = graph.nodes(RIGHT).select(*_NODE, F.col("degree").alias("core"))
+    right, before = ScratchTable(degrees, total=F.sum("core")), None
+    while right.measures != before:
+        before = right.measures
+        with right as old:
+            left = _h_index(graph.send(old, RIGHT))
+            right = ScratchTable(_h_index(graph.send(left, LEFT)), total=F.sum("core"))
+
+    left = _h_index(graph.send(right.rows, RIGHT)).withColumnRenamed("core", "left_core")
     return (
-        cores.join(neighbours, "node")
-        .where(F.col("theirs") >= F.col("core"))
-        .groupBy("node", "degree", "core")
+        right.rows.join(graph.send(left, LEFT).groupBy("node", "left_core").count(), "node")
+        .where(F.col("left_core") >= F.col("core"))
+        .groupBy(*_NODE, "core")
         .agg(F.sum("count").alias("core_links"))
     )
 
 
-def _ordered_pairs(pairs: DataFrame, one: Column, other: Column) -> DataFrame:
-    ordered = pairs.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"), "moved")
-    distinct = ordered.where(F.col("high") != F.col("low")).groupBy("high", "low")
-    return distinct.agg(F.bool_or("moved").alias("moved"))
+def _edge_table(pairs: DataFrame, one: Column, other: Column, moved: Column) -> ScratchTable:
+    """The distinct (high, low) edges, without loops, and how many of them are `moved`."""
+    high, low = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
+    edges = pairs.where(one != other).groupBy(high, low).agg(F.bool_or(moved).alias("moved"))
+    return ScratchTable(edges, moved=F.count_if("moved"))
 
 
-def _hook_and_jump(edges: DataFrame) -> DataFrame:
+def _hook_and_jump(edges: DataFrame) -> ScratchTable:
     """Move every edge's ends to their parents, a node's parent being its smallest neighbour.
 
     The edge that ties a node to its parent keeps that node, and jumps to the grandparent.
     """
     ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
-    parents = ends.groupBy("node").agg(F.min("low"), F.count("*"))
-    for end in ("high", "low"):
-        lookup = parents.toDF(end, f"{end}_parent", f"{end}_degree")
-        edges = salted_join(edges, lookup, [end], f"{end}_degree")
-    ties_to_parent = F.col("low") == F.col("high_parent")
-    moved = ~ties_to_parent | (F.col("low") != F.col("low_parent"))
-    upper = F.when(ties_to_parent, F.col("high")).otherwise(F.col("high_parent"))
-    return _ordered_pairs(edges.withColumn("moved", moved), upper, F.col("low_parent"))
+    with ScratchTable(ends.groupBy("node").agg(F.min("low"), F.count("*"))) as parents:
+        for end in ("high", "low"):
+            lookup = parents.toDF(end, f"{end}_parent", f"{end}_degree")
+            edges = salted_join(edges, lookup, [end], f"{end}_degree")
+        ties_to_parent = F.col("low") == F.col("high_parent")
+        upper = F.when(ties_to_parent, F.col("high")).otherwise(F.col("high_parent"))
+        moved = ~ties_to_parent | (F.col("low") != F.col("low_parent"))
+        return _edge_table(edges, upper, F.col("low_parent"), moved)
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -117,11 +112,10 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     Paths halve with each step, and the edge list never grows (after Liu and Tarjan, 2019).
     """
     one, other = (F.col(name) for name in pairs.columns)
-    moves = F.count_if("moved")
-    edges = ScratchTable(_ordered_pairs(pairs.withColumn("moved", F.lit(True)), one, other), moves=moves)
-    while edges.measures["moves"]:
-        with edges as previous:
-            edges = ScratchTable(_hook_and_jump(previous.drop("moved")), moves=moves)
+    edges = _edge_table(pairs, one, other, moved=F.lit(True))
+    while edges.measures["moved"]:
+        with edges as old:
+            edges = _hook_and_jump(old.drop("moved"))
     return edges.rows.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -131,30 +125,27 @@ def propagate(graph: BipartiteGraph, priors: DataFrame, damping: float, steps: i
     `priors` has `node` and `mass`. The score is a weighted sum of where the priors' mass lies after
     0, 1, 2, ... hops. That mass is always on one side, so each step joins the edges only once.
     """
-    side = RIGHT
-    mass = materialize(graph.nodes(side).join(priors, "node"))
-    terms = [graph.nodes(s).select(F.lit(s).alias("side"), "node", F.lit(0.0).alias("score")) for s in OTHER_SIDE]
+    terms = [graph.all_nodes.select("side", "node", F.lit(0.0).alias("score"))]
+    side, arrived = RIGHT, priors
     for hop in range(steps + 1):
-        if hop:
-            shares = mass.select("node", "degree", (F.col("mass") / F.col("strength")).alias("share"))
-            arrived = graph.send(shares, side).groupBy("node")
-            side = OTHER_SIDE[side]
-            arrived = arrived.agg(F.sum(F.col("share") * F.col("weight")).alias("mass"))
-            mass = materialize(graph.nodes(side).join(arrived, "node"))
+        mass = materialize(graph.nodes(side).join(arrived, "node"))
         factor = damping**hop * (1 if hop == steps else 1 - damping)
         terms.append(mass.select(F.lit(side), "node", F.col("mass") * factor))
+        shares = mass.select(*_NODE, (F.col("mass") / F.col("strength")).alias("share"))
+        received = F.sum(F.col("share") * F.col("weight")).alias("mass")
+        side, arrived = _OTHER_SIDE[side], graph.send(shares, side).groupBy("node").agg(received)
     return reduce(DataFrame.union, terms).groupBy("side", "node").agg(F.sum("score").alias("score"))
 
 
 def _adopt_labels(graph: BipartiteGraph, labelled: DataFrame, side: str, links: int) -> DataFrame:
     """Give each node of the other side the label that most exceeds chance among its neighbours."""
-    labelled = labelled.select("node", "degree", "label")
-    volumes = labelled.groupBy("label").agg(F.sum("degree").alias("volume"), F.count("*").alias("n"))
-    offers = salted_join(labelled, volumes, ["label"], "n").drop("n")
-    votes = graph.send(offers, side).groupBy("node", "degree", "label", "volume").count()
+    sizes = F.sum("degree").alias("volume"), F.count("*").alias("members")
+    labelled = labelled.select(*_NODE, "label")
+    offers = salted_join(labelled, labelled.groupBy("label").agg(*sizes), ["label"], "members")
+    votes = graph.send(offers, side).groupBy(*_NODE, "label", "volume").count()
     gain = F.col("count") - F.col("degree") / links * F.col("volume")
     best = F.max(F.struct(gain.alias("gain"), "label", F.col("count").alias("inside")))
-    return votes.groupBy("node", "degree").agg(best.alias("best")).select("node", "degree", "best.*")
+    return votes.groupBy(*_NODE).agg(best.alias("best")).select(*_NODE, "best.*")
 
 
 def right_communities(graph: BipartiteGraph, tolerance: float = 0.01) -> DataFrame:
@@ -164,12 +155,11 @@ def right_communities(graph: BipartiteGraph, tolerance: float = 0.01) -> DataFra
     modularity (Barber, 2007), and the search ends when a pair of turns adds under `tolerance`.
     """
     links = max(graph.edges.count(), 1)
-    modularity = F.coalesce(F.sum("gain") / links, F.lit(0.0))
-    alone = graph.nodes(RIGHT).withColumns({"label": F.col("node"), "gain": F.lit(-float(links))})
-    right = ScratchTable(alone, modularity=modularity)
+    right = ScratchTable(graph.nodes(RIGHT).withColumn("label", F.col("node")))
+    modularity = float("-inf")
     while True:
-        before = right.measures["modularity"]
         with right as old, ScratchTable(_adopt_labels(graph, old, RIGHT, links)) as left:
-            right = ScratchTable(_adopt_labels(graph, left, LEFT, links), modularity=modularity)
-        if right.measures["modularity"] - before < tolerance:
+            right = ScratchTable(_adopt_labels(graph, left, LEFT, links), gain=F.sum("gain"))
+        before, modularity = modularity, (right.measures["gain"] or 0.0) / links
+        if modularity - before < tolerance:
             return right.rows.drop("gain")

@@ -14,7 +14,7 @@ from tillflow.functions.times import (
     join_time_parts,
     lenient_time_from_parts,
     parse_iso_time,
-    two_digits,
+    year_first,
 )
 from tillflow.operators.batch_records import MANUAL_BATCH_PREFIX, SOURCE_FILE
 from tillflow.operators.projection import keep_parsed, with_parsed
@@ -53,40 +53,46 @@ def _cell(cells: DataFrame, *names: str) -> Column:
     return F.coalesce(*present, F.lit(None).cast("string"))
 
 
-def time_rule(cells: DataFrame) -> Column:
-    """Which time layout decides a record's event time; 0 if none does.
+def _zero_padded(time_text: Column) -> Column:
+    return F.regexp_replace(time_text, r"-(?=\d[-T])", "-0")
+
+
+def _time_texts(cells: DataFrame) -> list[Column]:
+    """A record's time under each of the four rules, or null where a rule does not apply.
 
     1: a filled event_time. 2: Year, Month, Day and Time columns, whatever they hold.
     3: a day/month/year Transaction_Date beside Transaction_Time. 4: a filled Date&Time.
     """
     event_time, date, time, date_time = (_cell(cells, name) for name in OTHER_TIME_NAMES)
-    year, month, day, clock = (_cell(cells, name).isNotNull() for name in TIME_PART_NAMES)
-    return (
-        F.when(non_empty(event_time), 1)
-        .when(year & month & day & clock, 2)
-        .when(time.isNotNull() & (F.array_size(F.split(date, "/")) == 3), 3)
-        .when(non_empty(date_time), 4)
-        .otherwise(0)
-    )
+    parts = (trimmed(_cell(cells, name)) for name in TIME_PART_NAMES)
+    day_first = _zero_padded(F.concat(year_first(date), F.lit("T"), time))
+    return [
+        F.when(event_time != "", event_time),
+        _zero_padded(join_time_parts(*parts)),
+        F.when(F.array_size(F.split(date, "/")) == 3, day_first),
+        F.when(date_time != "", date_time),
+    ]
+
+
+def time_rule(cells: DataFrame) -> Column:
+    """The number of the first time rule that applies to a record; 0 if none does."""
+    rules = (F.when(text.isNotNull(), rule) for rule, text in enumerate(_time_texts(cells), 1))
+    return F.coalesce(*rules, F.lit(0))
 
 
-def record_event_time(cells: DataFrame) -> Column:
+def record_time(cells: DataFrame) -> Column:
     """The time by `time_rule`. If that rule's text is no ISO time, no later rule is tried."""
-    event_time, date, time, date_time = (_cell(cells, name) for name in OTHER_TIME_NAMES)
-    year, month, day, clock = (trimmed(_cell(cells, name)) for name in TIME_PART_NAMES)
-    dmy = [F.get(F.split(date, "/"), position) for position in range(3)]
-    rule = time_rule(cells)
-    text = (
-        F.when(rule == 1, event_time)
-        .when(rule == 2, join_time_parts(year, two_digits(month), two_digits(day), clock))
-        .when(rule == 3, join_time_parts(dmy[2], two_digits(dmy[1]), two_digits(dmy[0]), time))
-        .when(rule == 4, date_time)
-    )
-    return parse_iso_time(text)
+    return parse_iso_time(F.coalesce(*_time_texts(cells)))
+
+
+def with_record_time(cells: DataFrame, name: str) -> DataFrame:
+    """Add the `record_time` as a column that can be filtered on without being parsed again."""
+    chosen = with_parsed(cells, _time_text=F.coalesce(*_time_texts(cells)))
+    return with_parsed(chosen, **{name: parse_iso_time("_time_text")}).drop("_time_text")
 
 
 def user_number(user: Column) -> Column:
-    """The user as reports want it: a number, 0 if it is missing, and null if it is anything else."""
+    """The user as reports want it: a number, 0 if missing, and null for anything else."""
     return F.when(non_empty(user), number(user)).otherwise(0.0)
 
 
@@ -103,9 +109,21 @@ def resolve_text_columns(cells: DataFrame) -> list[Column]:
     return [or_empty(_cell(cells, *names)).alias(column) for column, names in TEXT_NAMES.items()]
 
 
-def _publishable(cells: DataFrame, event_time: Column, currency: Column) -> DataFrame:
-    known = [column_named(c) for c in cells.columns if c in (SOURCE_FILE, *KNOWN_HEADER_NAMES)]
-    return with_parsed(resolve_user(cells.select(known)), _time=event_time).select(
+def publishable_records(cells: DataFrame) -> DataFrame:
+    """Records as file_name, event_time, user_num, amount, currency and the four text columns.
+
+    Amounts are tagged, not converted. Compacted records take their currency from the name of their
+    batch. A snapshot of the raw source itself is in dollars, and its clock has no zone or fraction.
+    """
+    if set(cells.columns) == set(SOURCE_FIELDS.values()):
+        currency = F.lit("USD")
+        dated = with_parsed(cells, _time=lenient_time_from_parts(*TIME_PART_NAMES))
+    else:
+        known = (name for name in cells.columns if name in (SOURCE_FILE, *KNOWN_HEADER_NAMES))
+        is_manual = _cell(cells, SOURCE_FILE).startswith(MANUAL_BATCH_PREFIX)
+        currency = F.when(is_manual, "USD").otherwise("VND")
+        dated = with_record_time(cells.select(*map(column_named, known)), "_time")
+    return resolve_user(dated).select(
         _cell(cells, SOURCE_FILE).alias("file_name"),
         F.col("_time").alias("event_time"),
         "user_num",
@@ -115,18 +133,6 @@ def _publishable(cells: DataFrame, event_time: Column, currency: Column) -> Data
     )
 
 
-def publishable_records(cells: DataFrame) -> DataFrame:
-    """Records as event_time, user_num, amount, currency and the four text columns.
-
-    Amounts are tagged, not converted. Compacted records take their currency from the name of their
-    batch. A snapshot of the raw source itself is in dollars, and its clock has no zone or fraction.
-    """
-    if SOURCE_FILE not in cells.columns and set(cells.columns) == set(SOURCE_FIELDS.values()):
-        return _publishable(cells, lenient_time_from_parts(*TIME_PART_NAMES), F.lit("USD"))
-    is_manual = _cell(cells, SOURCE_FILE).startswith(MANUAL_BATCH_PREFIX)
-    return _publishable(cells, record_event_time(cells), F.when(is_manual, "USD").otherwise("VND"))
-
-
 def publishable_landed(landed: DataFrame) -> DataFrame:
     """Typed curated rows in the same form. A filter on their `event_time` reaches the scan."""
     return keep_parsed(landed, user_num=user_number(F.col("user_id"))).select(

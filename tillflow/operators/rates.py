@@ -76,75 +76,66 @@ def parse_rate_pages(pages: DataFrame) -> DataFrame:
 
 
 def parse_rate_cache(records: DataFrame) -> DataFrame:
-    """Turn (cache_date, usd_sell) records into (rate_date, usd_sell); undated ones are dropped."""
-    dated = records.select(parse_day_first_date("cache_date").alias("rate_date"), "usd_sell")
-    return dated.where(F.col("rate_date").isNotNull())
+    """From (cache_date, usd_sell) records, each day's greatest finite, non-zero rate or null."""
+    rate = F.col("usd_sell")
+    days = records.groupBy(parse_day_first_date("cache_date").alias("rate_date")).agg(
+        F.max(F.when(is_finite(rate) & (rate != 0), rate)).alias("usd_sell")
+    )
+    return days.where(F.col("rate_date").isNotNull())
+
 
+def daily_offers(cache: DataFrame, api: DataFrame, page: DataFrame) -> DataFrame:
+    """For each day that a source names: the preferred `usd_sell` and `rate_source`, if any.
 
-def _quotes(cache: DataFrame, api: DataFrame, page: DataFrame) -> DataFrame:
+    A source offers its earliest rate of the day. `<source>_fetches` counts its rows of that day,
+    and `<source>_usable` those with a rate.
+    """
     tagged = (
         rates.withColumn("source", F.lit(source))
         for source, rates in zip(RATE_SOURCES, (cache, api, page))
     )
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-
+    quotes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+    usable = F.col("usd_sell").isNotNull()
+    preference = F.array_position(F.lit(list(RATE_SOURCES)), F.col("source"))
+    offer = F.struct(preference, "fetched_at", "fetch_id", "usd_sell", "source")
+    best = F.min(F.when(usable, offer))
+    return quotes.groupBy("rate_date").agg(
+        best["usd_sell"].alias("usd_sell"),
+        best["source"].alias("rate_source"),
+        *(F.count_if(F.col("source") == s).alias(f"{s}_fetches") for s in RATE_SOURCES),
+        *(F.count_if((F.col("source") == s) & usable).alias(f"{s}_usable") for s in RATE_SOURCES),
+    )
 
-def _best_per_source(quotes: DataFrame) -> DataFrame:
-    """Per day and source: the `<source>_rate`, the number of `_fetches` and how many are `_usable`.
 
-    The cache offers its greatest valid rate, and the other two their earliest.
-    """
-    rate = F.col("usd_sell")
-    measures = []
-    for source in RATE_SOURCES:
-        of_source = F.col("source") == source
-        usable = of_source & is_finite(rate) & (rate != 0)
-        earliest = F.min_by(rate, F.when(usable, F.struct("fetched_at", "fetch_id")))
-        best = F.max(F.when(usable, rate)) if source == "cache" else earliest
-        measures += [
-            best.alias(f"{source}_rate"),
-            F.count_if(of_source).alias(f"{source}_fetches"),
-            F.count_if(usable).alias(f"{source}_usable"),
-        ]
-    return quotes.groupBy("rate_date").agg(*measures)
-
-
-def _preferred_rate() -> Column:
-    return F.coalesce(*(f"{source}_rate" for source in RATE_SOURCES))
-
-
-def rates_resolve(
-    cache: DataFrame, api: DataFrame, page: DataFrame, default_rate: float = DEFAULT_RATE
-) -> DataFrame:
-    """One row for every day from the first to the last that any source names.
+def _until_next(days: DataFrame) -> DataFrame:
+    """Repeat each row for every `_day` from its `rate_date` up to the next row's.
 
-    Besides `usd_sell` and `rate_source` it holds each source's own rate and fetch counts. A rate
-    never carries over to another day.
+    The window and the result both have at most one row per calendar day.
     """
-    quotes = _quotes(cache, api, page)
-    calendar = quotes.agg(F.sequence(F.min("rate_date"), F.max("rate_date")).alias("days"))
-    calendar = calendar.select(F.explode("days").alias("rate_date"))
-    days = _best_per_source(quotes.unionByName(calendar, allowMissingColumns=True))
-    sources = (F.when(F.col(f"{source}_rate").isNotNull(), source) for source in RATE_SOURCES)
-    return days.withColumns(
-        {
-            "usd_sell": F.coalesce(_preferred_rate(), F.lit(float(default_rate))),
-            "rate_source": F.coalesce(*sources, F.lit("default")),
-        }
+    next_date = F.lead("rate_date").over(Window.orderBy("rate_date"))
+    spans = days.withColumn("_until", F.coalesce(F.date_sub(next_date, 1), "rate_date"))
+    return spans.withColumn("_day", F.explode(F.sequence("rate_date", "_until"))).drop("_until")
+
+
+def rates_resolve(offers: DataFrame, default_rate: float = DEFAULT_RATE) -> DataFrame:
+    """A rate for every day from the first of the `daily_offers` to the last; none carries over."""
+    offered = (F.col("_day") == F.col("rate_date")) & F.col("usd_sell").isNotNull()
+    return _until_next(offers).select(
+        F.col("_day").alias("rate_date"),
+        F.when(offered, F.col("usd_sell")).otherwise(float(default_rate)).alias("usd_sell"),
+        F.when(offered, F.col("rate_source")).otherwise("default").alias("rate_source"),
     )
 
 
-def rates_daily_cache(cache: DataFrame, api: DataFrame, page: DataFrame) -> DataFrame:
-    """The cache with fetched rates merged in. Valid entries stay, and no default is cached."""
+def rates_daily_cache(offers: DataFrame) -> DataFrame:
+    """The cache after the `daily_offers` are merged in. Valid entries stay; no default enters."""
     action = (
-        F.when(F.col("cache_usable") > 0, "kept")
+        F.when(F.col("rate_source") == "cache", "kept")
         .when(F.col("cache_fetches") > 0, "replaced")
         .otherwise("inserted")
     )
-    merged = _best_per_source(_quotes(cache, api, page)).select(
-        "rate_date", _preferred_rate().alias("usd_sell"), action.alias("merge_action")
-    )
-    return merged.where(F.col("usd_sell").isNotNull())
+    known = offers.where(F.col("usd_sell").isNotNull())
+    return known.select("rate_date", "usd_sell", action.alias("merge_action"))
 
 
 def join_rates(
@@ -169,9 +160,6 @@ def join_last_known_rates(
     """
     known = rates.where(F.col("rate_source") != "default").select("rate_date", "usd_sell")
     last_known_day = F.lit(known.agg(F.max("rate_date")).first()[0]).cast("date")
-    next_day = F.lead("rate_date").over(Window.orderBy("rate_date"))
-    spans = known.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), "rate_date"))
-    daily = spans.withColumn("_day", F.explode(F.sequence("rate_date", "_until"))).drop("_until")
     lookup_day = F.when(day > last_known_day, last_known_day).otherwise(day)
-    joined = rows.join(F.broadcast(daily), lookup_day == F.col("_day"), "left").drop("_day")
-    return joined.fillna({"usd_sell": float(default_rate)})
+    joined = rows.join(F.broadcast(_until_next(known)), lookup_day == F.col("_day"), "left")
+    return joined.drop("_day").fillna({"usd_sell": float(default_rate)})

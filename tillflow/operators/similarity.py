@@ -36,8 +36,9 @@ def _rarest_first(links: DataFrame, min_size: int) -> DataFrame:
         }
     )
     if hot is not None:
-        spread = with_running_totals(hot, {"n": F.lit(1)}, F.col("tier"), [F.col("item")], ["owner"])
-        placed = placed.unionByName(spread)
+        placed = placed.unionByName(
+            with_running_totals(hot, {"n": F.lit(1)}, F.col("tier"), [F.col("item")], ["owner"])
+        )
     later = (F.col("n_overall") - F.col("n_so_far")).alias("later")
     ranked = placed.select("owner", "item", "audience", F.col("n_overall").alias("size"), later)
     return materialize(ranked.where(F.col("size") >= min_size))
@@ -61,7 +62,8 @@ def _candidates(ranked: DataFrame, threshold: Fraction, evidence: int) -> DataFr
         for side, tag in ((smaller, "a"), (larger, "b"))
     )
     in_order = F.struct("size_a", "owner_a") < F.struct("size_b", "owner_b")
-    reachable = F.least("room_a", "room_b", "size_a") * (p + q) >= p * (F.col("size_a") + F.col("size_b"))
+    most_shared = F.least("room_a", "room_b", "size_a")
+    reachable = most_shared * (p + q) >= p * (F.col("size_a") + F.col("size_b"))
     return (
         smaller.join(larger, ["item", "salt"])
         .where(in_order & reachable)

@@ -19,6 +19,8 @@ HOT_ROWS = 50_000
 HOT_KEYS = 20_000
 MAX_SALTS = 8_192
 
+_SALTED_COLUMNS = 4
+
 
 def _hottest(weighted_keys: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
     hot = weighted_keys.where(F.col(weight) > HOT_ROWS).select(*keys, F.col(weight).alias("_heat"))
@@ -33,12 +35,13 @@ def _salt_count(weight: str) -> Column:
 def with_salt(facts: DataFrame, weight: str) -> DataFrame:
     """Add a `salt` that spreads the rows of heavy keys, and is 0 for all others.
 
-    The salt follows from the row and its input partition. So exact copies spread too, and a task
-    that is run again after a failure salts its rows as it did before.
+    The salt follows from the row's leading columns and its input partition. So exact copies spread
+    too, and a task that is run again after a failure salts its rows as it did before.
     """
-    salts = _salt_count(weight)
-    salt = F.when(salts > 1, F.pmod(F.hash(*facts.columns, "_origin"), salts)).otherwise(0)
-    return facts.withColumn("_origin", F.spark_partition_id()).select(*facts.columns, salt.alias("salt"))
+    spread = F.hash("_origin", *facts.columns[:_SALTED_COLUMNS])
+    salt = F.when(F.col(weight) > HOT_ROWS, F.pmod(spread, _salt_count(weight))).otherwise(0)
+    placed = facts.withColumn("_origin", F.spark_partition_id())
+    return placed.withColumn("salt", salt).drop("_origin")
 
 
 def for_every_salt(lookup: DataFrame, weight: str) -> DataFrame:
@@ -51,15 +54,16 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join to a lookup with one row per key, that gives no task a whole hot key.
 
-    The lookup holds the weight, and is read twice. Select the needed fact columns first, because
-    the salt reads all of them.
+    The lookup holds the weight. It is read twice, so a costly one should be materialized.
     """
     weighted = facts.join(F.broadcast(_hottest(lookup, keys, weight)), list(keys), "left")
     salted = with_salt(weighted, "_heat").drop("_heat")
     return salted.join(for_every_salt(lookup, weight), [*keys, "salt"], how).drop("salt")
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str], counted: DataFrame) -> list[DataFrame | None]:
+def split_hot(
+    rows: DataFrame, keys: Sequence[str], counted: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys or None if there are none.
 
     Ordinary keys can then take a plain window, and only the hot ones pay for a method that
@@ -67,5 +71,6 @@ def split_hot(rows: DataFrame, keys: Sequence[str], counted: DataFrame) -> list[
     """
     hot = ScratchTable(_hottest(counted.groupBy(*keys).count(), keys, "count"), n=F.count("*"))
     if not hot.measures["n"]:
-        return [rows, None]
-    return [rows.join(F.broadcast(hot.rows), list(keys), how) for how in ("left_anti", "left_semi")]
+        return rows, None
+    listed = F.broadcast(hot.rows)
+    return rows.join(listed, list(keys), "left_anti"), rows.join(listed, list(keys), "left_semi")

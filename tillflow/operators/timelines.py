@@ -57,7 +57,7 @@ def with_nearest_time(
     within: timedelta,
     name: str,
 ) -> DataFrame:
-    """Add to each probe the nearest `time` among the events of its key, or null if none is in reach.
+    """Add to each probe the nearest `time` among its key's events; null if none is in reach.
 
     A positive `within` looks that far ahead and a negative one that far back; both ends count.
     Probes keep their number, and events are never paired with them.

@@ -57,7 +57,9 @@ def quarantine(raw: DataFrame, table_path: str) -> dict[str, int]:
     return counts
 
 
-def curate_transactions(spark: SparkSession, data_dir: str, rate: float = DEFAULT_RATE) -> DataFrame:
+def curate_transactions(
+    spark: SparkSession, data_dir: str, rate: float = DEFAULT_RATE
+) -> DataFrame:
     """The clean raw transactions in the curated form that the stream lands, at one fixed rate."""
     return project_curated(keep_clean(read_table(spark, data_dir, "card_transactions")), rate)
 

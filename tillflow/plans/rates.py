@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import DEFAULT_RATE
 from tillflow.operators.rates import (
+    daily_offers,
     parse_rate_cache,
     parse_rate_pages,
     parse_rate_payloads,
@@ -15,7 +16,7 @@ from tillflow.operators.rates import (
 )
 from tillflow.sources.scratch import scratch_folder
 from tillflow.sources.tables import read_table
-from tillflow.sources.versioned import Version, VersionedTable, parquet_writer
+from tillflow.sources.versioned import Version, VersionedTable, empty_frame, parquet_writer
 
 
 def read_rate_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -31,9 +32,16 @@ def write_daily_rates(
     spark: SparkSession, data_dir: str, rate_table: str, default_rate: float = DEFAULT_RATE
 ) -> DataFrame:
     """Write a new version of the daily rate table and return it. Running streams pick it up."""
-    rates = rates_resolve(*read_rate_sources(spark, data_dir), default_rate)
+    rates = rates_resolve(daily_offers(*read_rate_sources(spark, data_dir)), default_rate)
     table = VersionedTable(spark, rate_table)
-    return table.read(table.replace(rates.select("rate_date", "usd_sell", "rate_source")))
+    return table.read(table.replace(rates))
+
+
+def read_daily_rates(spark: SparkSession, rate_table: str | None) -> DataFrame:
+    """The current daily rates. Without a table there are none, so every day gets the default."""
+    if rate_table is None:
+        return empty_frame(spark, "rate_date date, usd_sell double, rate_source string")
+    return VersionedTable(spark, rate_table).read()
 
 
 def upsert_rate_cache(spark: SparkSession, data_dir: str, cache_table: str) -> DataFrame:
@@ -47,8 +55,9 @@ def upsert_rate_cache(spark: SparkSession, data_dir: str, cache_table: str) -> D
     old = table.latest()
     if not old.number:
         old = table.replace(records)
-    merged = rates_daily_cache(table.read(old).select("rate_date", "usd_sell"), api, page)
-    part = table.write_part(merged, parquet_writer(), kept=F.count_if(merged.merge_action == "kept"))
+    merged = rates_daily_cache(daily_offers(table.read(old), api, page))
+    kept = F.count_if(F.col("merge_action") == "kept")
+    part = table.write_part(merged, parquet_writer(), kept=kept)
     if old.schema.names == merged.columns and part.measures["kept"] == part.rows:
         return table.read(old)
     return table.read(table.commit(Version(old.number + 1, (part,), merged.schema)))

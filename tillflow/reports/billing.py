@@ -37,6 +37,7 @@ def _cents_where(condition: Column) -> Column:
 def card_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's monthly purchases, refunds and disputed amounts, with the running balance."""
     so_far = Window.partitionBy(*CARD).orderBy("month_start")
+    balance = F.sum(F.col("purchase_cents") - F.col("refund_cents")).over(so_far)
     return (
         _booked(read_table(spark, data_dir, "card_transactions"))
         .groupBy(*CARD, month_start("event_time").alias("month_start"))
@@ -46,7 +47,7 @@ def card_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
             (-_cents_where(F.col("cents") < 0)).alias("refund_cents"),
             _cents_where(is_fraud()).alias("disputed_cents"),
         )
-        .withColumn("balance_cents", F.sum(F.col("purchase_cents") - F.col("refund_cents")).over(so_far))
+        .withColumn("balance_cents", balance)
     )
 
 
@@ -65,7 +66,7 @@ def double_charges(
 def match_refunds(
     spark: SparkSession, data_dir: str, within: timedelta = timedelta(days=30)
 ) -> DataFrame:
-    """Each refund with the time of the latest equal purchase before it, or null if there is none."""
+    """Each refund with the time of the latest equal purchase before it; null if there is none."""
     raw = read_table(spark, data_dir, "card_transactions")
     signed = raw.where(non_empty("merchant_name") & F.col("amount").contains("-"))
     refunds = _booked(signed).where(F.col("cents") < 0).withColumn("cents", -F.col("cents"))

@@ -9,7 +9,7 @@ from tillflow.functions.money import amount_usd_abs, whole_dong
 from tillflow.operators.curation import keep_clean
 from tillflow.operators.messages import json_decode
 from tillflow.operators.payments import timed
-from tillflow.operators.rates import join_rates, rates_resolve
+from tillflow.operators.rates import daily_offers, join_rates, rates_resolve
 from tillflow.plans.rates import read_rate_sources, resolve_daily_rates
 from tillflow.sources.scratch import materialize
 from tillflow.sources.tables import read_table
@@ -18,26 +18,23 @@ from tillflow.sources.tables import read_table
 def rate_audit(
     spark: SparkSession, data_dir: str, baseline_days: int = 7, tolerance: float = 0.05
 ) -> DataFrame:
-    """Each day's rate with its sources' fetch counts, flagged if it strays from the recent median."""
-    days = materialize(rates_resolve(*read_rate_sources(spark, data_dir)))
+    """Each day's rate and fetch counts, flagged if the rate strays from the recent median."""
+    offers = materialize(daily_offers(*read_rate_sources(spark, data_dir)))
+    counts = ["api_fetches", "api_usable", "page_fetches", "page_usable"]
     following_days = F.sequence(F.date_add("rate_date", 1), F.date_add("rate_date", baseline_days))
     baselines = (
-        days.where(F.col("rate_source") != "default")
+        offers.where(F.col("usd_sell").isNotNull())
         .select(F.explode(following_days).alias("rate_date"), "usd_sell")
         .groupBy("rate_date")
         .agg(F.median("usd_sell").alias("baseline"))
     )
     strays = F.abs(F.col("usd_sell") - F.col("baseline")) > tolerance * F.col("baseline")
-    return days.join(baselines, "rate_date", "left").select(
-        "rate_date",
-        "usd_sell",
-        "rate_source",
-        "api_fetches",
-        "api_usable",
-        "page_fetches",
-        "page_usable",
-        "baseline",
-        strays.eqNullSafe(True).alias("suspicious"),
+    return (
+        rates_resolve(offers)
+        .join(offers.select("rate_date", *counts), "rate_date", "left")
+        .fillna(0, counts)
+        .join(baselines, "rate_date", "left")
+        .withColumn("suspicious", strays.eqNullSafe(True))
     )
 
 
@@ -49,14 +46,14 @@ def rate_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     value = whole_dong(F.col("usd"), F.col("usd_sell"))
     booked = join_rates(payments, rates, F.to_date("sent_at")).select(
-        "txn_date", "usd", value.alias("booked"), (F.col("rate_source") == "default").alias("default")
+        "txn_date", "usd", value.alias("booked"), F.col("rate_source").alias("booked_source")
     )
     return (
         join_rates(booked, rates, F.col("txn_date"))
         .groupBy("txn_date")
         .agg(
             F.count("*").alias("txn_count"),
-            F.count_if("default").alias("default_count"),
+            F.count_if(F.col("booked_source") == "default").alias("default_count"),
             F.sum("booked").alias("booked_vnd"),
             F.sum(value).alias("restated_vnd"),
             F.sum(value - F.col("booked")).alias("difference_vnd"),

@@ -94,7 +94,7 @@ def push_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_missed_by_mark(spark: SparkSession, data_dir: str, refresh_minutes: int = 10) -> DataFrame:
-    """Per landing day, the rows that a regular refresh never publishes because the mark is past them.
+    """Per landing day, the rows that are never published because they arrive behind the mark.
 
     The mark's course needs only the latest event time per refresh: one row per calendar interval.
     """
@@ -110,7 +110,7 @@ def rows_missed_by_mark(spark: SparkSession, data_dir: str, refresh_minutes: int
     marks = (
         rows.groupBy("refresh")
         .agg(F.max("event_time").alias("latest"), F.count("*").alias("n"))
-        .select("refresh", "n", F.greatest(F.max("latest").over(earlier), F.lit(EPOCH)).alias("mark"))
+        .withColumn("mark", F.greatest(F.max("latest").over(earlier), F.lit(EPOCH)))
     )
     time, mark = F.col("event_time"), F.col("mark")
     return (

@@ -41,13 +41,14 @@ def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fraud link with the ring that chains of links put it in, named after its first merchant.
+    """Every fraud link with its ring: all that chains of links connect it to.
 
-    Each card is replaced by ties between its first merchant and its others, so the search for
-    components runs on merchants alone.
+    Each card is replaced by ties between its smallest merchant and its others, so the search for
+    components runs on merchants alone. A ring is named after its smallest merchant.
     """
     links = materialize(_fraud_links(spark, data_dir))
-    cards = links.groupBy(*CARD).agg(F.min("merchant_name").alias("anchor"), F.count("*").alias("n"))
+    anchor = F.min("merchant_name").alias("anchor")
+    cards = links.groupBy(*CARD).agg(anchor, F.count("*").alias("n"))
     links = materialize(salted_join(links, cards, CARD, "n").drop("n"))
     roots = connected_components(links.select("merchant_name", "anchor"))
     merchants = materialize(
@@ -84,19 +85,19 @@ def fraud_risk_propagation(
     spark: SparkSession, data_dir: str, damping: float = 0.85, steps: int = 10
 ) -> DataFrame:
     """Every user's and merchant's exposure to the merchants with known fraud; scores sum to 1."""
-    pairs = _visits(spark, data_dir).groupBy(F.col("user_id").alias(LEFT), F.col("merchant_name").alias(RIGHT))
-    counts = pairs.agg(F.count("*").alias("weight"), F.count_if(is_fraud()).alias("frauds"))
+    pairs = _visits(spark, data_dir).groupBy("user_id", "merchant_name")
+    counts = pairs.agg(F.count("*"), F.count_if(is_fraud())).toDF(LEFT, RIGHT, "weight", "frauds")
     links = ScratchTable(counts, frauds=F.sum("frauds"))
     with links as rows:
         share = F.sum("frauds") / F.lit(links.measures["frauds"])
-        priors = rows.where(F.col("frauds") > 0).groupBy(F.col(RIGHT).alias("node")).agg(share.alias("mass"))
+        priors = rows.where(F.col("frauds") > 0).groupBy(RIGHT).agg(share).toDF("node", "mass")
         scores = propagate(BipartiteGraph(rows), priors, damping, steps)
     node_type = F.when(F.col("side") == LEFT, "user").otherwise("merchant")
     return scores.select(node_type.alias("node_type"), F.col("node").alias("node_id"), "score")
 
 
 def merchant_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merchants grouped by shared customers, each beside its community's fraud rate and ticket size.
+    """Merchants grouped by shared customers, each beside its peers' fraud rate and ticket size.
 
     A community is named after its merchant with the most customers. `inside_share` is the share
     of a merchant's customers who belong to its community; it is low for those who serve everyone.
@@ -111,8 +112,12 @@ def merchant_communities(spark: SparkSession, data_dir: str) -> DataFrame:
         "purchases": F.count(purchase),
         "spent": F.sum(purchase),
     }
-    trade = with_parsed(visits, cents=cents("amount")).groupBy(F.col("merchant_name").alias("node"))
-    merchants = materialize(labels.join(trade.agg(*(t.alias(n) for n, t in totals.items())), "node"))
+    trade = (
+        with_parsed(visits, cents=cents("amount"))
+        .groupBy(F.col("merchant_name").alias("node"))
+        .agg(*(total.alias(name) for name, total in totals.items()))
+    )
+    merchants = materialize(labels.join(trade, "node"))
     peers = merchants.groupBy("label").agg(
         F.max_by("node", F.struct("degree", "node")).alias("community_id"),
         F.count("*").alias("community_merchants"),
@@ -133,7 +138,10 @@ def merchant_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_linked_users(
-    spark: SparkSession, data_dir: str, threshold: Fraction = Fraction(1, 2), min_merchants: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    threshold: Fraction = Fraction(1, 2),
+    min_merchants: int = 10,
 ) -> DataFrame:
     """Pairs of users who pay nearly the same set of merchants, a sign of linked accounts."""
     links = _visits(spark, data_dir).select("user_id", "merchant_name").distinct()

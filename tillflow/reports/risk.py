@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.flags import NO_ERROR_WORDS, has_error, is_fraud
-from tillflow.functions.text import folded, non_empty, or_empty
+from tillflow.functions.text import folded, non_empty
 from tillflow.functions.times import bucket_2h, is_weekend
 from tillflow.operators.payments import timed
 from tillflow.operators.projection import with_parsed
@@ -75,10 +75,9 @@ def fraud_hotspots(
 def error_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each single reason in the comma-separated error field occurs, per channel."""
     raw = read_table(spark, data_dir, "card_transactions").withColumn("channel", folded("use_chip"))
-    pieces = F.transform(F.split(or_empty("error_text"), ","), folded)
-    failed = with_parsed(
-        raw.where(non_empty("error_text")), reasons=F.array_except(pieces, F.lit(list(NO_ERROR_WORDS)))
-    )
+    pieces = F.transform(F.split("error_text", ","), folded)
+    real_reasons = F.array_except(pieces, F.lit(list(NO_ERROR_WORDS)))
+    failed = with_parsed(raw.where(non_empty("error_text")), reasons=real_reasons)
     reasons = (
         failed.withColumn("reason", F.explode("reasons"))
         .groupBy("channel", "reason")

@@ -84,19 +84,20 @@ def rapid_state_changes(spark: SparkSession, data_dir: str, within_minutes: int
     A card's sightings are ordered a day at a time. Those near a day's end are lent to the next.
     """
     raw = read_table(spark, data_dir, "card_transactions").where(has_card())
-    located = raw.withColumn("to_state", F.upper(trimmed("merchant_state"))).where(non_empty("to_state"))
+    located = raw.withColumn("to_state", F.upper(trimmed("merchant_state")))
     second, reach = F.unix_seconds("event_time"), within_minutes * MINUTE
     own_period, next_period = (F.floor((second + ahead) / max(DAY, reach)) for ahead in (0, reach))
     in_order = Window.partitionBy(*CARD, "period").orderBy("event_time", "to_state")
     gap_minutes = ((second - F.lag(second).over(in_order)) / MINUTE).cast("int")
     return (
-        timed(located)
+        timed(located.where(F.col("to_state") != ""))
         .select(*CARD, "event_time", "to_state")
         .distinct()
         .withColumn("period", F.explode(F.sequence(own_period, next_period)))
         .withColumns({"from_state": F.lag("to_state").over(in_order), "gap_minutes": gap_minutes})
         .where(F.col("period") == own_period)
-        .where((F.col("from_state") != F.col("to_state")) & (F.col("gap_minutes") <= within_minutes))
+        .where(F.col("from_state") != F.col("to_state"))
+        .where(F.col("gap_minutes") <= within_minutes)
         .drop("period")
     )
 
@@ -118,7 +119,8 @@ def _habits_by_selection(purchases: DataFrame) -> DataFrame:
     counts = purchases.groupBy(user).agg(F.count("*").alias("purchases"))
     medians = materialize(exact_median(purchases, user, "cents", "median_cents").join(counts, user))
     centred = purchases.join(F.broadcast(medians), user)
-    spreads = exact_median(centred.withColumn("deviation", _deviation()), user, "deviation", "spread_cents")
+    deviations = centred.withColumn("deviation", _deviation())
+    spreads = exact_median(deviations, user, "deviation", "spread_cents")
     return centred.join(F.broadcast(spreads), user)
 
 
@@ -128,7 +130,8 @@ def user_amount_outliers(
     """Purchases far above their user's median, measured in median absolute deviations."""
     raw = read_table(spark, data_dir, "card_transactions").where(non_empty("user_id"))
     purchases = priced(timed(raw)).where(F.col("cents") > 0)
-    ordinary, hot = split_hot(purchases.select(*CARD, "event_time", "merchant_name", "cents"), ["user_id"], raw)
+    purchases = purchases.select(*CARD, "event_time", "merchant_name", "cents")
+    ordinary, hot = split_hot(purchases, ["user_id"], raw)
     habits = _habits_by_window(ordinary)
     if hot is not None:
         habits = habits.unionByName(_habits_by_selection(materialize(hot)))
@@ -138,9 +141,12 @@ def user_amount_outliers(
 
 
 def common_points_of_compromise(
-    spark: SparkSession, data_dir: str, lookback: timedelta = timedelta(days=30), min_victims: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    lookback: timedelta = timedelta(days=30),
+    min_victims: int = 3,
 ) -> DataFrame:
-    """Merchants that many cards visited shortly before their first fraud: likely places of theft."""
+    """Likely places of card theft: merchants that many cards visited before their first fraud."""
     raw = read_table(spark, data_dir, "card_transactions").where(has_card())
     cards = raw.groupBy(*CARD).agg(
         F.min(F.when(is_fraud(), payment_time())).alias("onset"), F.count("*").alias("card_rows")

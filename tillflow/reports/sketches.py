@@ -72,7 +72,9 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_heavy_merchants(spark: SparkSession, data_dir: str, min_share: float = 0.0045) -> DataFrame:
+def approx_heavy_merchants(
+    spark: SparkSession, data_dir: str, min_share: float = 0.0045
+) -> DataFrame:
     """Each month's dominant merchants, without a counter for every merchant.
 
     The default share lies far enough between 0.4% and 0.5% that the summary's error can neither
@@ -85,7 +87,7 @@ def approx_heavy_merchants(spark: SparkSession, data_dir: str, min_share: float
         timed(raw.where(non_empty("merchant_name")))
         .groupBy(month_start("event_time").alias("month_start"))
         .agg(F.count("*").alias("month_rows"), frequent.alias("frequent"))
-        .select("month_start", "month_rows", F.inline("frequent").alias("merchant_name", "est_count"))
+        .select("*", F.inline("frequent").alias("merchant_name", "est_count"))
         .where(F.col("est_count") >= min_share * F.col("month_rows"))
         .select("month_start", "merchant_name", "month_rows", "est_count")
     )

@@ -25,8 +25,8 @@ def _scores(users: DataFrame, measures: list[str]) -> dict[str, Column]:
 
     Only the smallest value of each level is collected, so scoring the users needs no join.
     """
-    values = users.select(*(F.col(name).cast("double") for name in measures))
-    counts = value_distribution(values.unpivot([], measures, "measure", "value"), "value", ["measure"])
+    values = users.unpivot([], measures, "measure", "value")
+    counts = value_distribution(values, "value", ["measure"])
     level = F.expr(f"1 + {SCORE_LEVELS} * (n_so_far - n) div n_overall").alias("level")
     floors = counts.groupBy("measure", level).agg(F.min("value").alias("floor")).collect()
     scores = dict.fromkeys(measures, F.lit(1))

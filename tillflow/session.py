@@ -13,16 +13,29 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-TUNING_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Used only where the session has no value of its own.
+PREFERRED_SETTINGS = {
+    # Split a skewed join even if the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Batch files are a few kilobytes each; the default would start a task for every 32 of them.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Writes by route or status have a handful of folders, and need not sort their rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Sketches are small, so a task can keep many in memory before it falls back to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
+
+# These can only be chosen before the session starts.
+STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to a session made elsewhere."""
-    for key, value in REQUIRED_SETTINGS.items():
+    """Make a session fit for the library. Reading a table or folder through it does this too."""
+    unset = {k: v for k, v in PREFERRED_SETTINGS.items() if spark.conf.get(k, None) is None}
+    for key, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)
     return spark
 
@@ -31,5 +44,5 @@ def build_session(
     app_name: str = "tillflow", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Create a session for the jobs. Cluster sizing is left to spark-submit or `settings`."""
-    builder = SparkSession.builder.appName(app_name)
-    return prepare_session(builder.config(map={**TUNING_SETTINGS, **(settings or {})}).getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
+    return prepare_session(builder.config(map=dict(settings or {})).getOrCreate())

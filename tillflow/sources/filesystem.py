@@ -4,22 +4,34 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def task_filesystem(path: str) -> tuple[FileSystem, str]:
+    """A qualified or absolute local path for Python code in a task, which has no Hadoop client."""
+    uri = f"file:{path}" if path.startswith("/") else path.replace("s3a://", "s3://", 1)
+    return FileSystem.from_uri(quote(uri, safe=":/@"))
+
+
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, posixpath.join(self.path, name))
 
+    def qualified(self) -> str:
+        """The path with its scheme, so that it means the same place to every reader."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -70,6 +82,7 @@ class TemporaryFolder(Location):
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         super().__init__(spark, posixpath.join(parent, f"{label}-{uuid.uuid4().hex}"))
+        self.path = self.qualified()
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 

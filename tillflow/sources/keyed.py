@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.sources.versioned import Part, Version, VersionedTable, parquet_writer
-
-# How many small parts may pile up before they are rewritten as one.
-_PARTS_PER_FOLD = 8
+from tillflow.sources.versioned import (
+    Part,
+    Version,
+    VersionedTable,
+    fold_small_parts,
+    parquet_writer,
+)
 
 
 class KeyedTable:
@@ -89,13 +92,9 @@ class KeyedTable:
         return newest.select(*self.keys, "_newest.*")
 
     def _fold(self, parts: tuple[Part, ...]) -> tuple[Part, ...]:
-        """Rewrite the recent parts as one, sparing older parts that outweigh them."""
-        start = len(parts) - _PARTS_PER_FOLD
-        if start < 0 or parts[start].rows > sum(part.rows for part in parts[start + 1 :]):
-            return parts
-        while start and parts[start - 1].rows <= sum(part.rows for part in parts[start:]):
-            start -= 1
-        newest = self._newest(parts[start:])
-        if start == 0:
-            newest = newest.where("_live")
-        return (*parts[:start], self._write(newest))
+        def rewrite(recent: tuple[Part, ...]) -> Part:
+            # Retired keys can be forgotten only when no older part may still hold them.
+            newest = self._newest(recent)
+            return self._write(newest.where("_live") if recent == parts else newest)
+
+        return fold_small_parts(parts, rewrite)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.schemas import CURATED_SCHEMA
+from tillflow.session import prepare_session
 from tillflow.sources.filesystem import Location
 
 _PREFIX = "part-"
@@ -36,7 +37,8 @@ def append_once(rows: DataFrame, folder: str, load: str) -> None:
 def read_landed(spark: SparkSession, folder: str, schema: str = CURATED_SCHEMA) -> DataFrame:
     """All landed rows, each with its `file_name` and the time `landed_at` when that appeared."""
     return (
-        spark.read.schema(schema)
+        prepare_session(spark)
+        .read.schema(schema)
         .options(**_READ_OPTIONS)
         .parquet(folder)
         .select(
@@ -49,5 +51,5 @@ def read_landed(spark: SparkSession, folder: str, schema: str = CURATED_SCHEMA)
 
 def scan_new_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Landed rows as a stream. Its checkpoint tracks the files taken, so none has to be moved."""
-    reader = spark.readStream.schema(CURATED_SCHEMA)
+    reader = prepare_session(spark).readStream.schema(CURATED_SCHEMA)
     return reader.options(**_READ_OPTIONS, **ANY_FILE_AGE).parquet(folder)

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -72,3 +73,13 @@ class ScratchTable:
 def materialize(rows: DataFrame) -> DataFrame:
     """The same rows, computed once and read back from the shared folder."""
     return ScratchTable(rows).rows
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows while they are used several times. Lineage stays, so lost blocks are rebuilt."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.schemas import MESSAGE_SCHEMA
+from tillflow.session import prepare_session
 from tillflow.sources.filesystem import Location
 from tillflow.sources.landing import ANY_FILE_AGE, append_once
 
 logger = logging.getLogger(__name__)
 
+_KAFKA_SCHEME = "kafka://"
+
 SEND_ATTEMPTS = 3
 SEND_ERRORS = (OSError, Py4JJavaError, PySparkException)
 
@@ -67,7 +70,8 @@ class KafkaTopic:
         writer.options(**self._options(PRODUCER_SETTINGS), topic=self.name).save()
 
     def subscribe(self, spark: SparkSession, progress: str, skip_backlog: bool) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(
+        source = prepare_session(spark).readStream.format("kafka")
+        reader = source.options(
             **self._options({}),
             subscribe=self.name,
             startingOffsets="latest" if skip_backlog else "earliest",
@@ -118,7 +122,7 @@ class FolderTopic:
         if not saved_start.exists():
             saved_start.create_text(str(self._newest_file_time(spark) if skip_backlog else -1))
         start = F.timestamp_micros(F.lit(int(saved_start.read_text())))
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**ANY_FILE_AGE)
+        reader = prepare_session(spark).readStream.schema(MESSAGE_SCHEMA).options(**ANY_FILE_AGE)
         messages = reader.parquet(self.path, recursiveFileLookup=True)
         return messages.where(F.col("_metadata.file_modification_time") > start)
 
@@ -130,3 +134,13 @@ class FolderTopic:
     def _newest_file_time(self, spark: SparkSession) -> int:
         files = spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
         return files.agg(F.max(F.unix_micros("modificationTime"))).first()[0] or -1
+
+
+def topic_at(address: str) -> Topic:
+    """The topic for `kafka://servers/name`, or for a folder."""
+    if not address.startswith(_KAFKA_SCHEME):
+        return FolderTopic(address)
+    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    if not servers or not name:
+        raise ValueError(f"expected {_KAFKA_SCHEME}host:port/name, got {address}")
+    return KafkaTopic(servers, name)

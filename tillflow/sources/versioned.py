@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,6 +23,9 @@ from tillflow.sources.scratch import measured
 
 Writer = Callable[[DataFrame, str], None]
 
+# How many small parts may pile up before they are rewritten as one.
+PARTS_PER_FOLD = 8
+
 
 @dataclass(frozen=True)
 class Part:
@@ -58,7 +62,46 @@ def parquet_writer(*partition_by: str) -> Writer:
     return lambda rows, path: rows.write.partitionBy(*partition_by).parquet(path)
 
 
+def fold_small_parts(
+    parts: tuple[Part, ...], rewrite: Callable[[tuple[Part, ...]], Part]
+) -> tuple[Part, ...]:
+    """Once enough recent parts have piled up, `rewrite` them as one.
+
+    An older part that outweighs all later ones is spared. A row is therefore rewritten only when
+    its part at least doubles, and the number of parts grows with the logarithm of the rows.
+    """
+
+    def outweighs_later(index: int) -> bool:
+        return parts[index].rows > sum(part.rows for part in parts[index + 1 :])
+
+    start = next((i for i in range(len(parts)) if not outweighs_later(i)), len(parts))
+    if len(parts) - start < PARTS_PER_FOLD:
+        return parts
+    return (*parts[:start], rewrite(parts[start:]))
+
+
+def latest_parts(spark: SparkSession, parent: str, pattern: str) -> DataFrame:
+    """The current parts of all tables in `parent` that match a pattern, found by one Spark job.
+
+    Each has its `path` relative to `parent`, and its table's `columns`.
+    """
+    schema = "parts array<struct<folder string>>, schema struct<fields array<struct<name string>>>"
+    try:
+        records = spark.read.schema(schema).json(f"{parent}/{pattern}/_versions/*.json")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty_frame(spark, "path string, columns array<string>")
+    table = F.element_at(F.split("_metadata.file_path", "/"), -3).alias("table")
+    number = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
+    latest = records.groupBy(table).agg(F.max_by(F.struct("parts", "schema"), number).alias("v"))
+    parts = latest.select("table", F.inline("v.parts"), "v.schema.fields")
+    return parts.select(F.concat_ws("/", "table", "folder"), "fields.name").toDF("path", "columns")
+
+
 class VersionedTable:
+    """The versions under one path, which need not exist yet."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path

@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.flags import has_error
-from tillflow.functions.times import MINUTE, floor_time
 from tillflow.functions.text import non_empty
+from tillflow.functions.times import MINUTE, floor_time
 from tillflow.operators.messages import json_decode
 from tillflow.operators.ordering import with_predecessors
 from tillflow.operators.payments import cents_or_zero, has_card, priced, timed
 from tillflow.operators.timelines import with_nearest_time
 from tillflow.schemas import CARD, TOPIC_POSITION
 from tillflow.sources.keyed import KeyedTable
-from tillflow.streaming.increments import held, increment
+from tillflow.sources.scratch import held
+from tillflow.streaming.increments import increment
 from tillflow.streaming.monitor import MergingMonitor
 
 BURST_SIZE = 3
@@ -37,7 +38,9 @@ class CardBursts(MergingMonitor):
     """
 
     def _quarters(self) -> KeyedTable:
-        schema = "quarter timestamp, user_id string, card_no string, txn_count bigint, net_cents bigint"
+        schema = (
+            "quarter timestamp, user_id string, card_no string, txn_count bigint, net_cents bigint"
+        )
         return self._table("quarters", schema, ["quarter", *CARD])
 
     def _alerts(self) -> KeyedTable:
@@ -63,9 +66,10 @@ class CardBursts(MergingMonitor):
                 stored.withColumn("changed", F.lit(False))
                 .unionByName(new.rows.withColumn("changed", F.lit(True)))
                 .groupBy(*CARD, hour["start"].alias("window_start"))
-                .agg(*(F.sum(name).alias(name) for name in measures), F.bool_or("changed").alias("changed"))
+                .agg(F.bool_or("changed").alias("changed"), *(F.sum(n).alias(n) for n in measures))
             )
-            self._alerts().upsert(hours.where(F.col("changed") & (F.col("txn_count") >= BURST_SIZE)), load)
+            bursts = hours.where(F.col("changed") & (F.col("txn_count") >= BURST_SIZE))
+            self._alerts().upsert(bursts, load)
             quarters.accumulate(new.rows, measures, load, new.near("quarter"))
 
     def result(self) -> DataFrame:
@@ -119,9 +123,8 @@ class ErrorStreaks(MergingMonitor):
 
     def merge(self, messages: DataFrame, load: str) -> None:
         tails = self._tails()
-        cards = json_decode(messages).where(has_card())
-        outcomes = cards.select(*self._SEQUENCE, "msg_offset", "sent_at", has_error().alias("failed"))
-        with held(outcomes) as new:
+        outcomes = json_decode(messages).where(has_card()).withColumn("failed", has_error())
+        with held(outcomes.select(*self._SEQUENCE, "msg_offset", "sent_at", "failed")) as new:
             stored = tails.read().join(new, list(self._SEQUENCE), "left_semi")
             stored = stored.select(*self._SEQUENCE, F.inline("tail"))
             attempts = new.unionByName(stored, allowMissingColumns=True)
@@ -147,7 +150,9 @@ class RetryMatcher(MergingMonitor):
         return self._table("successes", self._ATTEMPT_SCHEMA, ["event_time", *self._PURCHASE])
 
     def _failures(self) -> KeyedTable:
-        schema = f"{self._ATTEMPT_SCHEMA}, partition_no bigint, msg_offset bigint, retry_time timestamp"
+        schema = (
+            f"{self._ATTEMPT_SCHEMA}, partition_no bigint, msg_offset bigint, retry_time timestamp"
+        )
         return self._table("failures", schema, ["event_time", *self._PURCHASE, *TOPIC_POSITION])
 
     def merge(self, messages: DataFrame, load: str) -> None:

@@ -14,12 +14,11 @@ from tillflow.functions.money import DEFAULT_RATE
 from tillflow.operators.curation import keep_clean, project_curated
 from tillflow.operators.messages import json_decode
 from tillflow.operators.rates import join_rates
-from tillflow.plans.rates import write_daily_rates
+from tillflow.plans.rates import read_daily_rates, write_daily_rates
 from tillflow.schemas import CURATED_COLUMNS
 from tillflow.sources.landing import append_once, read_landed
 from tillflow.sources.scratch import scratch_folder
 from tillflow.sources.tables import stream_table
-from tillflow.sources.versioned import VersionedTable
 from tillflow.streaming.runner import start_batches, stream_fan_out
 
 logger = logging.getLogger(__name__)
@@ -40,9 +39,7 @@ def stream_curate(
     repeated messages pass through. `keep` names message columns to carry along.
     """
     clean = keep_clean(json_decode(messages))
-    if rate_table is None:
-        return project_curated(clean, default_rate, keep)
-    rates = VersionedTable(messages.sparkSession, rate_table).read()
+    rates = read_daily_rates(messages.sparkSession, rate_table)
     rated = join_rates(clean, rates, F.to_date("sent_at"), default_rate)
     return project_curated(rated, F.col("usd_sell"), keep)
 

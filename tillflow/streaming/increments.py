@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import from_micros
+from tillflow.sources.scratch import held
 
 # A filter of more ranges than this costs more than it saves, so the closest ones are joined.
 _MAX_RANGES = 24
@@ -45,16 +46,6 @@ class Increment:
         return reduce(operator.or_, overlaps, F.lit(False))
 
 
-@contextmanager
-def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache a batch's rows while they are used several times, so messages are decoded once."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def increment(rows: DataFrame, time: str) -> Iterator[Increment]:
     """Hold a batch's rows, with the ranges that their `time` lies in.

@@ -18,7 +18,7 @@ from tillflow.streaming.runner import stream_resume
 
 
 def card_profiles(messages: DataFrame) -> DataFrame:
-    """Totals per card. The last merchant goes by payment time, so a late message cannot replace it."""
+    """Totals per card. The last merchant goes by payment time, not by time of arrival."""
     latest_first = F.struct("event_time", *TOPIC_POSITION)
     return (
         timed(json_decode(messages).where(has_card()))

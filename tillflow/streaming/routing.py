@@ -15,7 +15,7 @@ from tillflow.streaming.runner import sink_parquet_stream
 
 
 def route() -> Column:
-    """The first outcome that applies to a decoded message. Curation keeps exactly the clean ones."""
+    """The first outcome that applies to a decoded message. Curation keeps the clean ones."""
     return (
         F.when(~F.col("well_formed"), "malformed")
         .when(is_fraud(), "fraud")

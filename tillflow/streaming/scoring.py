@@ -35,8 +35,10 @@ class FraudScorer(Monitor):
         return self.spark.read.schema(schema).parquet(f"{self.folder}/scores")
 
 
-def stream_fraud_scoring(spark: SparkSession, data_dir: str, until: datetime = HISTORY_END) -> DataFrame:
-    """Learn from the transactions before `until`, then stream the stored messages past the model."""
+def stream_fraud_scoring(
+    spark: SparkSession, data_dir: str, until: datetime = HISTORY_END
+) -> DataFrame:
+    """Learn from the transactions before `until`, then score the stored messages as a stream."""
     model_path = f"{scratch_folder(spark)}/model"
     train_fraud_model(read_table(spark, data_dir, "card_transactions"), model_path, until)
     return FraudScorer(spark, model_path).replay(data_dir)
