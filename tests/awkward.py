@@ -156,7 +156,7 @@ def _page(rng: Random) -> str | None:
 
 
 def _fetches(rng: Random, count: int) -> list[dict]:
-    times = (at(rng.choice(_DAYS[1:5])) + timedelta(days=rng.randrange(-5, 1)) for _ in range(count))
+    times = (at(rng.choice(_DAYS[1:5])) - timedelta(days=rng.randrange(6)) for _ in range(count))
     return [{"fetch_id": count - n, "fetched_at": time} for n, time in enumerate(times)]
 
 
@@ -185,7 +185,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         ],
         "rate_pages": [fetch | {"html": _page(rng)} for fetch in _fetches(rng, 30)],
         "rate_cache": [
-            *({"cache_date": day, "usd_sell": 25_400.0 + n} for n, day in enumerate(cache_dates * 2)),
+            *({"cache_date": d, "usd_sell": 25_400.0 + n} for n, d in enumerate(cache_dates * 2)),
             *({"cache_date": "31/08/2024", "usd_sell": bad} for bad in (0.0, None, float("nan"))),
         ],
         "push_marks": [{"destination": name, "mark_text": text} for name, text in marks.items()],

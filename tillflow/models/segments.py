@@ -39,13 +39,13 @@ def _scaled(scaling: dict[str, dict[str, float]]) -> list[Column]:
 def fit_segments(users: DataFrame, path: str, segments: int = 5, seed: int = 7) -> None:
     """Cluster the users by k-means on standardised habits; save scaling and centres as JSON."""
     moments = (F.struct(F.avg(name), F.stddev_pop(name)) for name in HABITS)
-    count, *spreads = users.agg(F.count("*"), *moments).first()
+    spreads = users.agg(*moments).first()
     scaling = {
         name: {"mean": mean or 0.0, "factor": 1 / sd if sd and sd > _MIN_DEVIATION else 0.0}
         for name, (mean, sd) in zip(HABITS, spreads)
     }
     centres = [[0.0] * len(HABITS)]
-    if count:
+    if any(scale["factor"] for scale in scaling.values()):
         points = users.select(array_to_vector(F.array(*_scaled(scaling))).alias("features"))
         model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit(points)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())

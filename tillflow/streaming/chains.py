@@ -96,7 +96,8 @@ class ResendFilter(MergingMonitor):
         _merge_into_chains(self._chains(), spans, self._CONTENT, RESEND_GAP, measures, load)
 
     def result(self) -> DataFrame:
-        return self._chains().read().select("original.*", "msg_key", "msg_value", "copies")
+        original = (f"original.{name}" for name in (*TOPIC_POSITION, "sent_at"))
+        return self._chains().read().select(*original, "msg_key", "msg_value", "copies")
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
