@@ -7,7 +7,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 from tillflow import build_session
-from tillflow.operators import ordering, skew
+from tillflow.operators import graphs, ordering, skew
 from tillflow.sources import versioned
 
 
@@ -46,6 +46,8 @@ def as_if_huge(monkeypatch, spark):
     """Make small tables take the paths of huge ones: hot keys, many blocks, no free broadcasts."""
     monkeypatch.setattr(skew, "HOT_ROWS", 60)
     monkeypatch.setattr(ordering, "BLOCK_WIDTH", 16)
+    monkeypatch.setattr(graphs, "LARGE_GRAPH_LINKS", 100)
+    monkeypatch.setattr(graphs, "LINKS_PER_PARTITION", 150)
     monkeypatch.setattr(versioned, "PARTS_PER_FOLD", 2)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield

@@ -6,6 +6,7 @@ written to the shared checkpoint folder, so a lost executor costs part of one st
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,19 +19,42 @@ LEFT, RIGHT = "left", "right"
 _OTHER_SIDE = {LEFT: RIGHT, RIGHT: LEFT}
 _NODE = ("node", "degree")
 
+# Up to about this size the nodes' state is small enough for Spark to broadcast it to the edges.
+LARGE_GRAPH_LINKS = 20_000_000
+LINKS_PER_PARTITION = 1_000_000
+
 
 class BipartiteGraph:
-    """A graph of distinct (left, right, weight) links. The two sides have separate ids."""
+    """A graph of distinct (left, right, weight) links. The two sides have separate ids.
+
+    Use it in a `with` block. A large graph then keeps its edges cached, partitioned by either end,
+    so that each step shuffles the nodes' state and not the edges.
+    """
 
     def __init__(self, links: DataFrame) -> None:
-        with ScratchTable(links.select(LEFT, RIGHT, "weight")) as edges:
+        stored = ScratchTable(links.select(LEFT, RIGHT, "weight"), links=F.count("*"))
+        self.links = stored.measures["links"]
+        with stored as edges:
             ends = edges.unpivot("weight", [LEFT, RIGHT], "side", "node")
             totals = F.count("*").alias("degree"), F.sum("weight").alias("strength")
             self.all_nodes = materialize(ends.groupBy("side", "node").agg(*totals))
             for side in (LEFT, RIGHT):
                 degrees = self.nodes(side).select(*_NODE).toDF(side, f"{side}_degree")
                 edges = salted_join(edges, degrees, [side], f"{side}_degree")
-            self.edges = materialize(edges)
+            edges = materialize(edges)
+        self._edges_from = {side: with_salt(edges, f"{side}_degree") for side in (LEFT, RIGHT)}
+
+    def __enter__(self) -> BipartiteGraph:
+        if self.links > LARGE_GRAPH_LINKS:
+            partitions = math.ceil(self.links / LINKS_PER_PARTITION)
+            for side, edges in self._edges_from.items():
+                placed = edges.repartition(partitions, side, "salt")
+                self._edges_from[side] = placed.sortWithinPartitions(side, "salt").persist()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for edges in self._edges_from.values():
+            edges.unpersist()
 
     def nodes(self, side: str) -> DataFrame:
         """One side's `node` ids, each with its `degree` and its total weight `strength`."""
@@ -44,7 +68,7 @@ class BipartiteGraph:
         other = _OTHER_SIDE[side]
         payload = [name for name in state.columns if name not in _NODE]
         senders = for_every_salt(state, "degree").withColumnRenamed("node", side)
-        delivered = with_salt(self.edges, f"{side}_degree").join(senders, [side, "salt"])
+        delivered = self._edges_from[side].join(senders, [side, "salt"])
         receiver = F.col(other).alias("node"), F.col(f"{other}_degree").alias("degree")
         return delivered.select(*receiver, "weight", *payload)
 
@@ -154,7 +178,7 @@ def right_communities(graph: BipartiteGraph, tolerance: float = 0.01) -> DataFra
     The sides take turns to pick their best labels given the other's. No turn lowers the two-sided
     modularity (Barber, 2007), and the search ends when a pair of turns adds under `tolerance`.
     """
-    links = max(graph.edges.count(), 1)
+    links = max(graph.links, 1)
     right = ScratchTable(graph.nodes(RIGHT).withColumn("label", F.col("node")))
     modularity = float("-inf")
     while True:

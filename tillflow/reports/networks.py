@@ -73,7 +73,9 @@ def fraud_ring_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep in the network of fraud links each merchant lies: its exact k-core number."""
     card = F.concat_ws(":", F.length("user_id"), *CARD)
     links = _fraud_links(spark, data_dir).select(card, "merchant_name", F.lit(1))
-    return right_core_numbers(BipartiteGraph(links.toDF(LEFT, RIGHT, "weight"))).select(
+    with BipartiteGraph(links.toDF(LEFT, RIGHT, "weight")) as graph:
+        cores = right_core_numbers(graph)
+    return cores.select(
         F.col("node").alias("merchant_name"),
         F.col("degree").alias("fraud_cards"),
         F.col("core").cast("int").alias("core_no"),
@@ -88,10 +90,10 @@ def fraud_risk_propagation(
     pairs = _visits(spark, data_dir).groupBy("user_id", "merchant_name")
     counts = pairs.agg(F.count("*"), F.count_if(is_fraud())).toDF(LEFT, RIGHT, "weight", "frauds")
     links = ScratchTable(counts, frauds=F.sum("frauds"))
-    with links as rows:
+    with links as rows, BipartiteGraph(rows) as graph:
         share = F.sum("frauds") / F.lit(links.measures["frauds"])
         priors = rows.where(F.col("frauds") > 0).groupBy(RIGHT).agg(share).toDF("node", "mass")
-        scores = propagate(BipartiteGraph(rows), priors, damping, steps)
+        scores = propagate(graph, priors, damping, steps)
     node_type = F.when(F.col("side") == LEFT, "user").otherwise("merchant")
     return scores.select(node_type.alias("node_type"), F.col("node").alias("node_id"), "score")
 
@@ -104,7 +106,8 @@ def merchant_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     visits = _visits(spark, data_dir)
     links = visits.select("user_id", "merchant_name", F.lit(1)).distinct()
-    labels = right_communities(BipartiteGraph(links.toDF(LEFT, RIGHT, "weight")))
+    with BipartiteGraph(links.toDF(LEFT, RIGHT, "weight")) as graph:
+        labels = right_communities(graph)
     purchase = F.when(F.col("cents") > 0, F.col("cents"))
     totals = {
         "payments": F.count("*"),

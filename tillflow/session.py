@@ -23,6 +23,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Sketches are small, so a task can keep many in memory before it falls back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A small micro-batch is cached in a few partitions, and not in one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # These can only be chosen before the session starts.

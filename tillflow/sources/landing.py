@@ -17,6 +17,8 @@ _READ_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": f"{_PREFIX}*{_SU
 
 # By default a file stream ignores files a week older than the newest, such as restored ones.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# A long backlog is taken in batches of this size, so that progress is saved along the way.
+BOUNDED_BATCHES = {"maxBytesPerTrigger": str(64 * 2**30)}
 
 
 def is_data_file(file_name: str = "file_name") -> Column:
@@ -52,4 +54,4 @@ def read_landed(spark: SparkSession, folder: str, schema: str = CURATED_SCHEMA)
 def scan_new_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Landed rows as a stream. Its checkpoint tracks the files taken, so none has to be moved."""
     reader = prepare_session(spark).readStream.schema(CURATED_SCHEMA)
-    return reader.options(**_READ_OPTIONS, **ANY_FILE_AGE).parquet(folder)
+    return reader.options(**_READ_OPTIONS, **ANY_FILE_AGE, **BOUNDED_BATCHES).parquet(folder)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.schemas import TABLE_SCHEMAS
 from tillflow.session import prepare_session
 from tillflow.sources.filesystem import Location
+from tillflow.sources.landing import ANY_FILE_AGE, BOUNDED_BATCHES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,10 +15,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream. Its path is given as a pattern, which may match a single file."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, whole: bool = False) -> DataFrame:
+    """The table as a stream of batches of files, in no useful order, or `whole` in one batch."""
     table = Location(spark, data_dir) / f"{name}.parquet"
     if not table.exists():
         raise FileNotFoundError(table.path)
     reader = prepare_session(spark).readStream.schema(TABLE_SCHEMAS[name])
+    reader = reader.options(**ANY_FILE_AGE, **({} if whole else BOUNDED_BATCHES))
+    # A stream wants a folder, but a pattern may also match a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -59,6 +59,7 @@ class KafkaTopic:
     servers: str
     name: str
     settings: Mapping[str, str] = field(default_factory=dict)
+    max_messages_per_batch: int = 200_000_000
 
     def _options(self, defaults: Mapping[str, str]) -> dict[str, str]:
         settings = {"bootstrap.servers": self.servers, **defaults, **self.settings}
@@ -75,6 +76,7 @@ class KafkaTopic:
             **self._options({}),
             subscribe=self.name,
             startingOffsets="latest" if skip_backlog else "earliest",
+            maxOffsetsPerTrigger=self.max_messages_per_batch,
             # Card numbers are few, so partitions are very uneven; this cuts up the large ones.
             minPartitions=spark.sparkContext.defaultParallelism,
         )

@@ -79,10 +79,10 @@ class CardBursts(MergingMonitor):
 class ErrorStreaks(MergingMonitor):
     """One alert when a card fails three times in a row within a partition, however long it goes on.
 
-    It relies on what a topic guarantees: a later batch holds later offsets. The state is each
-    card's last three messages.
+    The state is each card's last three messages.
     """
 
+    needs_offset_order = True
     _SEQUENCE = ("partition_no", *CARD)
 
     def _tails(self) -> KeyedTable:

@@ -20,6 +20,9 @@ class Monitor(ABC):
     A new instance on the same folder resumes where the last one stopped.
     """
 
+    # Whether later batches must hold later offsets. A topic ensures that; a table's files do not.
+    needs_offset_order = False
+
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = folder or scratch_folder(spark)
@@ -39,7 +42,8 @@ class Monitor(ABC):
 
     def replay(self, data_dir: str) -> DataFrame:
         """The result after streaming the messages that a data folder holds."""
-        return self.catch_up(stream_table(self.spark, data_dir, "card_messages"))
+        whole = self.needs_offset_order
+        return self.catch_up(stream_table(self.spark, data_dir, "card_messages", whole))
 
     def _table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         """Only a stream's last batch can be replayed, so the table remembers one load."""
