@@ -35,6 +35,11 @@ _DAMAGE = {
     "error_text": [" ", "No", "none", "FALSE ", "Bad PIN, bad pin,", "no,none", "Bad PIN,Timeout"],
     "is_fraud": ["no", "No ", "TRUE", "1", "pending", "\tyes\n"],
 }
+_LONG_MERCHANT_NUMBERS = [
+    *("5.64508E+18", "5645079084298985012"),
+    *("-1.20000E+17", "-120000000000000001", "-120000000000000002"),
+    "9.99999E+18",
+]
 _BROKEN_MESSAGES = [None, b"", b"null", b"[]", b"{}", b"ping", b'{"User": "1"', b'{"User": "\xff"}']
 _BATCH_CELLS = {
     "User": ["7", "8", " 9 ", "guest"],
@@ -69,7 +74,7 @@ def _transaction(rng: Random, time: datetime) -> dict:
         time,
         user_id="7" if hot else str(rng.randrange(10, 38)),
         card_no="0" if hot else rng.choice("001"),
-        amount=rng.choice([*["$10.00", "$12.50", "$9.99"] * 5, "$-10.00", "$-12.50", "$900.00"]),
+        amount=rng.choice([*["$10.00", "$12.50", "$2.00"] * 5, "$-10.00", "$-12.50", "$900.00"]),
         use_chip=rng.choice(["Chip Transaction", "Online Transaction"]),
         merchant_name=str(rng.randrange(2 if hot or rng.random() < 0.3 else 18)),
         merchant_city=rng.choice(["ONLINE", "Northfold", "Southfold"]),
@@ -163,6 +168,7 @@ def _fetches(rng: Random, count: int) -> list[dict]:
 def awkward_tables() -> dict[str, list[dict]]:
     rng = Random(1)
     transactions = [_transaction(rng, _time(rng)) for _ in range(2000)]
+    transactions += [transaction(merchant_name=name) for name in _LONG_MERCHANT_NUMBERS]
     landed_rows = [_landed(rng) for _ in range(1500)]
     cache_dates = ["29/02/2024", "28/01/2024", "2/4/2024", "30/02/2024", "2024-04-01", None]
     marks = {
@@ -206,7 +212,7 @@ def awkward_tables() -> dict[str, list[dict]]:
                 "destination": rng.choice(["regional", "unmarked"]),
                 "sent_at": _time(rng),
                 "n_rows": rng.choice([100, 40]),
-                "http_status": rng.choice([200, *[500, 202, None] * 12]),
+                "http_status": rng.choice([200, *[500, 429, 202, None] * 9]),
             }
             for _ in range(500)
         ],

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, run_sql
 from tillflow.catalog import QUERIES
 from tillflow.crosscheck import crosscheck_sql, statement_names
 
@@ -20,6 +20,10 @@ def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, as_if_huge, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, crosscheck_sql(name))
 
 
+def test_the_awkward_tables_give_every_query_something_to_find(awkward_dir):
+    assert [name for name in STATED if not run_sql(awkward_dir, crosscheck_sql(name))] == []
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, crosscheck_sql(name))

@@ -81,6 +81,13 @@ def test_every_tier_is_used_in_order(spark, data_dir, tmp_path):
     ]
 
 
+def test_the_lenient_table_reads_decimals_on_pages(spark, tmp_path):
+    data_dir = write_tables(tmp_path, rate_pages=[page("<tr><td>USD</td><td>25,450.00</td></tr>")])
+    for lenient, expected in ((False, 2_545_000), (True, 25_450)):
+        table = write_daily_rates(spark, data_dir, f"{tmp_path}/rates", lenient=lenient)
+        assert table.first().usd_sell == expected
+
+
 def test_joins_keep_every_row_once(spark, data_dir, tmp_path):
     table = write_daily_rates(spark, data_dir, f"{tmp_path}/rates")
     days = [date(2023, 1, 1), date(2024, 1, 2), date(2024, 1, 4), date(2030, 1, 1), None]

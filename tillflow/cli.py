@@ -64,13 +64,15 @@ _OTHER_OPTIONS = {
     "until": {"type": _time, "required": True, "help": "learn from rows before this ISO time"},
     "basic": {"action": "store_true", "help": "send only the nine basic fields"},
     "max-connections": {"type": int, "help": "most tasks that call the endpoint at once"},
+    "convert-with": {"help": "daily rate table with which to send backfilled dollars as dong"},
+    "lenient": {"action": "store_true", "help": "skip damaged items; read page decimals as such"},
     "watch": {"required": True, "choices": list(MONITORS), "help": "which monitor to run"},
     "name": {"required": True, "choices": list(QUERIES), "metavar": "NAME", "help": "see `list`"},
     "output": {"help": "new Parquet folder for the result; without it the first rows are shown"},
 }
 _STREAM = ("interval", "once")
 _RATES = ("rate-table", "default-rate")
-_DESTINATION = ("endpoint", "destination", "state", "basic", "max-connections")
+_DESTINATION = ("endpoint", "destination", "state", "basic", "max-connections", "convert-with")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -92,9 +94,13 @@ def _messages(spark: SparkSession, args: Namespace, progress: str) -> DataFrame:
 
 
 def _destination(spark: SparkSession, args: Namespace) -> publish.Destination:
-    endpoint = endpoint_at(spark, args.endpoint)
     return publish.Destination(
-        args.destination, endpoint, args.state, args.basic, max_connections=args.max_connections
+        name=args.destination,
+        endpoint=endpoint_at(spark, args.endpoint),
+        state=args.state,
+        basic=args.basic,
+        max_connections=args.max_connections,
+        convert_with=args.convert_with,
     )
 
 
@@ -109,10 +115,10 @@ def _produce(spark: SparkSession, args: Namespace) -> bool:
     return produce.produce(spark, args.source, topic_at(args.topic), args.multiline).failed_rows > 0
 
 
-@_command("rates", "data", "table", "default-rate")
+@_command("rates", "data", "table", "default-rate", "lenient")
 def _rates(spark: SparkSession, args: Namespace) -> None:
     """Write the daily rate table from stored fetches."""
-    rates.write_daily_rates(spark, args.data, args.table, args.default_rate)
+    rates.write_daily_rates(spark, args.data, args.table, args.default_rate, args.lenient)
 
 
 @_command("cache-rates", "data", "table")

@@ -141,7 +141,7 @@ def _fit(cases: DataFrame) -> LogisticRegressionModel:
     assembler = VectorAssembler(inputCols=encoded, outputCol="features")
     examples = assembler.transform(encoder.transform(cases.unionByName(anchors)))
     regression = LogisticRegression(
-        labelCol="fraud_flag", weightCol="count", regParam=1e-3, maxIter=40, tol=1e-4
+        labelCol="fraud_flag", weightCol="count", regParam=1e-3, maxIter=20, tol=1e-4
     )
     with held(examples.select("features", "fraud_flag", "count")) as vectors:
         return regression.fit(vectors)

@@ -20,6 +20,7 @@ from tillflow.operators.projection import with_parsed
 BATCH_PREFIX = "batch_"
 MANUAL_BATCH_PREFIX = "batch_manual_"
 BATCH_SUFFIX = ".csv"
+BATCH_GLOB = f"{BATCH_PREFIX}*{BATCH_SUFFIX}"
 
 SOURCE_FILE = "source_file"
 

@@ -26,9 +26,9 @@ def json_decode(messages: DataFrame) -> DataFrame:
     fields = ", ".join(f"`{name}` string" for name in SOURCE_FIELDS.values())
     seal = F.xxhash64("msg_value")
     sealed = parse_sealed(quote_numbers(text, SOURCE_FIELDS.values()), fields, seal)
-    parsed = with_parsed(messages, _sealed=sealed, _seal=seal)
-    record = unseal(F.col("_sealed"), F.col("_seal"))
-    return parsed.select(
+    parsed = messages.withColumn("_sealed", sealed)
+    record = F.col("_record")
+    return with_parsed(parsed, _record=unseal(F.col("_sealed"), seal)).select(
         *messages.columns,
         record.isNotNull().alias("well_formed"),
         *(record[name].alias(column) for column, name in SOURCE_FIELDS.items()),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.html_text import row_cells, table_body_rows
 from tillflow.functions.json_text import STRICT_JSON, parse_sealed, unseal
-from tillflow.functions.money import DEFAULT_RATE
+from tillflow.functions.money import DEFAULT_RATE, whole_dong
 from tillflow.functions.text import is_finite, number
 from tillflow.functions.times import parse_day_first_date
 from tillflow.operators.projection import with_parsed
@@ -163,3 +163,11 @@ def join_last_known_rates(
     lookup_day = F.when(day > last_known_day, last_known_day).otherwise(day)
     joined = rows.join(F.broadcast(_until_next(known)), lookup_day == F.col("_day"), "left")
     return joined.drop("_day").fillna({"usd_sell": float(default_rate)})
+
+
+def in_dong(rows: DataFrame, rates: DataFrame, default_rate: float = DEFAULT_RATE) -> DataFrame:
+    """Publishable rows with dollar amounts converted at their own day's rate, keeping the sign."""
+    rated = join_last_known_rates(rows, rates, F.to_date("event_time"), default_rate)
+    converted = whole_dong(F.col("amount"), F.col("usd_sell"))
+    amount = F.when(F.col("currency") == CURRENCY, converted).otherwise(F.col("amount"))
+    return rated.withColumns({"amount": amount, "currency": F.lit("VND")}).select(*rows.columns)

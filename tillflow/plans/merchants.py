@@ -45,8 +45,8 @@ def merge_load(totals: KeyedTable, landed: DataFrame, load: str) -> None:
     measures = {"txn_count": F.sum, "total_vnd": F.sum, "loads": F.sum, "last_landed_at": F.max}
     staged = ScratchTable(additions, days=F.collect_set(F.col("txn_date").cast("string")))
     with staged as rows:
-        days = [F.lit(day).cast("date") for day in staged.measures["days"]]
-        totals.accumulate(rows, measures, load, within=F.col("txn_date").isin(days))
+        days = ", ".join(f"DATE '{day}'" for day in staged.measures["days"]) or "NULL"
+        totals.accumulate(rows, measures, load, within=F.expr(f"txn_date IN ({days})"))
 
 
 def merge_daily_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:

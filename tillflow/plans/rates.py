@@ -19,22 +19,32 @@ from tillflow.sources.tables import read_table
 from tillflow.sources.versioned import Version, VersionedTable, empty_frame, parquet_writer
 
 
-def read_rate_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The rates in a data folder's cache records, service answers and page copies."""
+def read_rate_sources(
+    spark: SparkSession, data_dir: str, lenient: bool = False
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rates in a data folder's cache records, service answers and page copies.
+
+    `lenient` looks past a damaged item of an answer, and reads `25,450.00` on a page as a decimal.
+    """
+    pages = parse_rate_pages(read_table(spark, data_dir, "rate_pages"))
     return (
         parse_rate_cache(read_table(spark, data_dir, "rate_cache")),
-        parse_rate_payloads(read_table(spark, data_dir, "rate_payloads")),
-        parse_rate_pages(read_table(spark, data_dir, "rate_pages")),
+        parse_rate_payloads(read_table(spark, data_dir, "rate_payloads"), skip_unreadable=lenient),
+        pages.withColumn("usd_sell", F.col("usd_sell_decimal")) if lenient else pages,
     )
 
 
 def write_daily_rates(
-    spark: SparkSession, data_dir: str, rate_table: str, default_rate: float = DEFAULT_RATE
+    spark: SparkSession,
+    data_dir: str,
+    rate_table: str,
+    default_rate: float = DEFAULT_RATE,
+    lenient: bool = False,
 ) -> DataFrame:
     """Write a new version of the daily rate table and return it. Running streams pick it up."""
-    rates = rates_resolve(daily_offers(*read_rate_sources(spark, data_dir)), default_rate)
+    offers = daily_offers(*read_rate_sources(spark, data_dir, lenient))
     table = VersionedTable(spark, rate_table)
-    return table.read(table.replace(rates))
+    return table.read(table.replace(rates_resolve(offers, default_rate)))
 
 
 def read_daily_rates(spark: SparkSession, rate_table: str | None) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import amount_usd_abs, whole_dong
+from tillflow.operators.batch_records import batch_cells
 from tillflow.operators.curation import keep_clean
+from tillflow.operators.layouts import KNOWN_HEADER_NAMES, publishable_records
 from tillflow.operators.messages import json_decode
 from tillflow.operators.payments import timed
-from tillflow.operators.rates import daily_offers, join_rates, rates_resolve
+from tillflow.operators.rates import daily_offers, in_dong, join_rates, rates_resolve
 from tillflow.plans.rates import read_rate_sources, resolve_daily_rates
 from tillflow.sources.scratch import materialize
 from tillflow.sources.tables import read_table
@@ -59,3 +61,22 @@ def rate_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(value - F.col("booked")).alias("difference_vnd"),
         )
     )
+
+
+def batch_totals_in_dong(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payment day, the value of the batch records with backfilled dollars converted to dong.
+
+    Reports that add up the amounts as they are sent mix the two currencies.
+    """
+    cells = batch_cells(read_table(spark, data_dir, "batch_files"), KNOWN_HEADER_NAMES)
+    records = publishable_records(cells).where(F.col("event_time").isNotNull())
+    tagged = records.withColumn("backfilled", F.col("currency") == "USD")
+    return (
+        in_dong(tagged, resolve_daily_rates(spark, data_dir))
+        .groupBy(F.to_date("event_time").alias("txn_date"))
+        .agg(
+            F.count("*").alias("txn_count"),
+            F.count_if("backfilled").alias("backfilled_count"),
+            F.sum("amount").alias("total_vnd"),
+        )
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from http import HTTPStatus
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +44,31 @@ def delivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report destination and day: requests made, rows accepted and refused, and why."""
+    status = F.col("http_status")
+    requests = (
+        read_table(spark, data_dir, "push_log")
+        .groupBy("destination", "run_id", "batch_no")
+        .agg(
+            F.to_date(F.min("sent_at")).alias("sent_date"),
+            F.max("n_rows").alias("n_rows"),
+            F.bool_or(status.eqNullSafe(ACCEPTED)).alias("accepted"),
+            F.bool_or(status == HTTPStatus.TOO_MANY_REQUESTS.value).alias("throttled"),
+            F.bool_and(status.isNull()).alias("unanswered"),
+        )
+    )
+    refused = ~F.col("accepted")
+    return requests.groupBy("destination", "sent_date").agg(
+        F.count("*").alias("requests"),
+        F.count_if(refused).alias("refused_requests"),
+        F.count_if(refused & F.col("throttled")).alias("throttled_requests"),
+        F.count_if("unanswered").alias("unanswered_requests"),
+        F.sum(F.when(refused, 0).otherwise(F.col("n_rows"))).alias("accepted_rows"),
+        F.sum(F.when(refused, F.col("n_rows")).otherwise(0)).alias("refused_rows"),
+    )
+
+
 def _join_stretches(stretches: DataFrame, scope: list[str]) -> DataFrame:
     """Join the stretches of failed requests that follow each other directly within a scope."""
     in_order = Window.partitionBy(*scope).orderBy("first_batch")

@@ -13,6 +13,7 @@ from tillflow.functions.times import DAY, HOUR, MINUTE
 from tillflow.operators.payments import cents_or_zero, has_card, payment_time, priced, timed
 from tillflow.operators.quantiles import exact_median
 from tillflow.operators.skew import salted_join, split_hot
+from tillflow.operators.timelines import with_nearest_time
 from tillflow.schemas import CARD
 from tillflow.sources.scratch import materialize
 from tillflow.sources.tables import read_table
@@ -163,3 +164,21 @@ def common_points_of_compromise(
         .where(F.col("victim_count") >= min_victims)
         .withColumn("victim_share", F.col("victim_count") / F.col("card_count"))
     )
+
+
+def card_testing(
+    spark: SparkSession,
+    data_dir: str,
+    probe_cents: int = 200,
+    large_cents: int = 10_000,
+    within: timedelta = timedelta(hours=1),
+) -> DataFrame:
+    """Large purchases soon after a tiny one, the way thieves check that a stolen card works."""
+    raw = read_table(spark, data_dir, "card_transactions").where(has_card())
+    payments = priced(raw)
+    large = timed(payments.where(F.col("cents") >= large_cents))
+    probes = timed(payments.where(F.col("cents").between(1, probe_cents)))
+    probed = with_nearest_time(large, probes, CARD, "event_time", -within, "probe_time")
+    return probed.where(F.col("probe_time").isNotNull()).select(
+        *CARD, "probe_time", "event_time", "merchant_name", "cents", is_fraud().alias("reported")
+    )

@@ -35,6 +35,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """Paths below this folder that match the pattern, relative to the folder."""
         depth = pattern.count("/") + 1

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime, timedelta
-from functools import reduce
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import from_micros
 from tillflow.sources.scratch import held
 
 # A filter of more ranges than this costs more than it saves, so the closest ones are joined.
 _MAX_RANGES = 24
 
-TimeRange = tuple[datetime, datetime]
+# The first and the last microsecond since the epoch.
+TimeRange = tuple[int, int]
 
 
 def _fewest_ranges(ranges: list[TimeRange]) -> list[TimeRange]:
@@ -39,11 +37,13 @@ class Increment:
         A stored row lasts from `first` to `last`. The filter is made of plain comparisons, which
         the Parquet reader uses to skip data.
         """
+        slack = reach // timedelta(microseconds=1)
         overlaps = (
-            (F.col(last or first) >= F.lit(begin) - reach) & (F.col(first) <= F.lit(end) + reach)
+            f"({last or first} >= timestamp_micros({begin - slack})"
+            f" AND {first} <= timestamp_micros({end + slack}))"
             for begin, end in self.ranges
         )
-        return reduce(operator.or_, overlaps, F.lit(False))
+        return F.expr(" OR ".join(overlaps) or "false")
 
 
 @contextmanager
@@ -55,5 +55,5 @@ def increment(rows: DataFrame, time: str) -> Iterator[Increment]:
     with held(rows):
         micros = F.unix_micros(time)
         days = rows.groupBy(F.unix_date(F.to_date(time))).agg(F.min(micros), F.max(micros))
-        ranges = sorted((from_micros(low), from_micros(high)) for _, low, high in days.collect())
+        ranges = sorted((low, high) for _, low, high in days.collect())
         yield Increment(rows, _fewest_ranges(ranges))
