@@ -209,7 +209,7 @@ def awkward_tables() -> dict[str, list[dict]]:
             {
                 "run_id": rng.choice([0, 0, 0, 1]),
                 "batch_no": rng.randrange(-20, 100),
-                "destination": rng.choice(["regional", "unmarked"]),
+                "destination": rng.choice(["regional", "ancient", "unmarked"]),
                 "sent_at": _time(rng),
                 "n_rows": rng.choice([100, 40]),
                 "http_status": rng.choice([200, *[500, 429, 202, None] * 9]),

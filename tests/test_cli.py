@@ -6,8 +6,8 @@ from tests.builders import transaction, write_source_csv
 from tillflow import cli
 from tillflow.catalog import MONITORS
 from tillflow.plans.merchants import daily_totals_table
-from tillflow.sources.endpoints import FolderEndpoint
-from tillflow.sources.outbox import Delivery, Outbox
+from tillflow.sources.inbox import received_rows
+from tillflow.sources.outbox import Outbox
 from tillflow.sources.versioned import VersionedTable
 from tillflow.streaming.scoring import FraudScorer
 
@@ -23,7 +23,7 @@ def run(spark, tmp_path):
 
 
 def received(spark, tmp_path) -> list[tuple]:
-    rows = FolderEndpoint(f"{tmp_path}/inbox").received_rows(spark)
+    rows = received_rows(spark, f"{tmp_path}/inbox")
     return sorted(rows.select("user_num", "amount", "fraud_flag").collect())
 
 
@@ -51,7 +51,7 @@ def test_refused_rows_end_the_chain_with_a_failure(spark, tmp_path, run, monkeyp
     chain = f"chain --topic @topic --root @chain --from-start {DESTINATION}"
     run("produce --source @raw.csv --topic @topic")
     with monkeypatch.context() as patch:
-        patch.setattr(Outbox, "deliver", lambda *_: Delivery(accepted_rows=0, refused_rows=1))
+        patch.setattr(Outbox, "send", lambda *_: None)
         assert run(chain) == 1
     assert run(chain) == 0 and received(spark, tmp_path) == [(1, 250_000, 0)]
 

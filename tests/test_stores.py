@@ -1,5 +1,6 @@
 """Versioned tables, keyed tables, marks and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -8,9 +9,9 @@ import pytest
 
 from tests.builders import at
 from tillflow.functions.times import EPOCH
+from tillflow.scratch import ScratchTable, scratch_folder, scratch_scope
 from tillflow.sources.keyed import KeyedTable
 from tillflow.sources.marks import MarkStore
-from tillflow.sources.scratch import ScratchTable, scratch_folder
 from tillflow.sources.versioned import Part, VersionedTable, fold_small_parts, parquet_writer
 
 
@@ -27,6 +28,16 @@ def test_only_committed_versions_are_read_and_old_ones_are_not_deleted(spark, tm
         table.commit(first)
 
 
+def test_versions_are_ordered_by_number_across_shelves(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    first = table.replace(spark.range(1))
+    for number in (9, 10, 999, 1000, 10_000):
+        table.commit(replace(first, number=number))
+        assert table.latest().number == number
+    (tmp_path / "_versions" / "0000011").mkdir()
+    assert table.latest().number == 10_000
+
+
 @pytest.mark.parametrize("sizes", [[1] * 3000, list(range(3000, 0, -1)), [0, 1, 500] * 1000])
 def test_folding_keeps_parts_few_and_rewrites_each_row_rarely(sizes):
     parts, rewritten = (), []
@@ -92,6 +103,14 @@ def test_a_scratch_table_removes_its_own_folder_only(spark):
     assert neighbour.exists() and not file.exists()
 
 
+def test_a_scope_removes_what_was_made_inside_it(spark):
+    outside = Path(urlsplit(scratch_folder(spark)).path)
+    with scratch_scope():
+        inside = Path(urlsplit(scratch_folder(spark)).path)
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -39,11 +40,10 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def glob(self, pattern: str) -> list[str]:
-        """Paths below this folder that match the pattern, relative to the folder."""
-        depth = pattern.count("/") + 1
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The names in this folder that match a pattern, greatest first; none if it is missing."""
         matches = self._fs.globStatus((self / pattern)._path) or []
-        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+        return (match.getPath().getName() for match in reversed(matches))
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

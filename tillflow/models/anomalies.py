@@ -13,7 +13,7 @@ from tillflow.operators.payments import priced, timed
 from tillflow.operators.projection import with_parsed
 from tillflow.operators.skew import salted_join
 from tillflow.schemas import CARD
-from tillflow.sources.scratch import ScratchTable
+from tillflow.scratch import ScratchTable
 from tillflow.sources.tables import read_table
 
 # Every user starts with this many imaginary payments that follow the habits of all users.
@@ -58,7 +58,7 @@ def unlabelled_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     described = with_parsed(
         priced(timed(raw)),
         fraud_flag=is_fraud_flag(),
-        size=features.amount_size(),
+        size=features.amount_size(F.col("cents") / 100),
         **{name: habit.level for name, habit in habits.items()},
     )
     payments = described.select(*shown, "size", *habits)

@@ -33,14 +33,14 @@ def hashed(text: Column, levels: int) -> Feature:
     return Feature(F.pmod(F.hash(text), F.lit(levels)), levels)
 
 
-def amount_size() -> Column:
+def amount_size(dollars: Column) -> Column:
     """The amount in `SIZE_STEPS` per doubling. Whole numbers add up the same in any order."""
-    return F.floor(SIZE_STEPS * F.log2(F.abs("cents") + 1))
+    return F.floor(SIZE_STEPS * F.log2(F.abs(dollars) + 0.01))
 
 
-def amount_band() -> Feature:
-    """Doublings of the amount from 32 cents to about 1,300 dollars; refunds stand apart."""
-    return banded(F.log2(F.col("cents") + 1), 5, 17)
+def amount_band(dollars: Column) -> Feature:
+    """Doublings of the amount from 25 cents to 1,024 dollars; refunds stand apart."""
+    return banded(F.log2(dollars + 0.01), -2, 10)
 
 
 def channel() -> Feature:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import DAY, HOUR
 from tillflow.operators.payments import dated_spending
-from tillflow.sources.scratch import materialize
+from tillflow.scratch import materialize
 from tillflow.sources.tables import read_table
 
 FORECAST_START = datetime(2024, 9, 17, tzinfo=UTC)

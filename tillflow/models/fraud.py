@@ -20,15 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.flags import is_fraud_flag
+from tillflow.functions.money import signed_amount
 from tillflow.functions.text import folded, or_empty
 from tillflow.functions.times import month_start
 from tillflow.models import features
 from tillflow.models.features import Feature
 from tillflow.operators.payments import priced, timed
-from tillflow.operators.projection import with_parsed
+from tillflow.operators.projection import keep_parsed, with_parsed
 from tillflow.operators.skew import salted_join
 from tillflow.schemas import CARD
-from tillflow.sources.scratch import ScratchTable, held, materialize, scratch_folder
+from tillflow.scratch import ScratchTable, held, materialize, scratch_folder
 from tillflow.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -81,7 +82,7 @@ def _profiles() -> list[_Profile]:
 
 def _own_features() -> dict[str, Feature]:
     return {
-        "payment_size": features.amount_band(),
+        "payment_size": features.amount_band(F.col("dollars")),
         "hour_of_day": Feature(F.hour("event_time"), 24),
         "channel": features.channel(),
         "region": features.region(),
@@ -119,11 +120,11 @@ def scorable_payments(raw: DataFrame, keep: Sequence[str] = _PAYMENT) -> DataFra
         "fraud_flag": is_fraud_flag(),
         "user_key": or_empty("user_id"),
         "merchant_key": or_empty("merchant_name"),
-        "size": features.amount_size(),
+        "size": features.amount_size(F.col("dollars")),
         "state_bit": F.call_function("shiftleft", F.lit(1).cast("bigint"), state),
     }
-    payments = with_parsed(_with_levels(priced(timed(raw)), own), **for_profiles)
-    return payments.select(*keep, *for_profiles, *own)
+    payments = _with_levels(keep_parsed(timed(raw), dollars=signed_amount("amount")), own)
+    return with_parsed(payments, **for_profiles).select(*keep, *for_profiles, *own)
 
 
 def _fit(cases: DataFrame) -> LogisticRegressionModel:
@@ -170,8 +171,9 @@ class FraudModel:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         regression = LogisticRegressionModel.load(f"{path}/regression")
-        weights = iter(regression.coefficients.toArray().tolist())
-        self._intercept = regression.intercept
+        # Later decimals only reflect the order in which tasks finished during the fit.
+        self._intercept = round(regression.intercept, 4)
+        weights = iter(regression.coefficients.toArray().round(4).tolist())
         self._weights = {name: list(islice(weights, n)) for name, n in _level_counts().items()}
         self._profiles = {p.key: spark.read.parquet(f"{path}/{p.name}") for p in _profiles()}
 
@@ -196,7 +198,7 @@ def area_under_roc(scored: DataFrame) -> float:
 def _score_later_payments(
     spark: SparkSession, data_dir: str, until: datetime
 ) -> tuple[FraudModel, DataFrame]:
-    raw = read_table(spark, data_dir, "card_transactions")
+    raw = priced(read_table(spark, data_dir, "card_transactions"))
     path = f"{scratch_folder(spark)}/model"
     train_fraud_model(raw, path, until)
     model = FraudModel(spark, path)

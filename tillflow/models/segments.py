@@ -9,11 +9,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.filesystem import Location
 from tillflow.functions.text import non_empty
 from tillflow.functions.times import is_weekend
 from tillflow.operators.payments import dated_spending
-from tillflow.sources.filesystem import Location
-from tillflow.sources.scratch import materialize, scratch_folder
+from tillflow.scratch import materialize, scratch_folder
 from tillflow.sources.tables import read_table
 
 HABITS = ("mean_log_vnd", "mean_hour", "weekend_share", "online_share")

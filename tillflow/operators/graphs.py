@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators.skew import for_every_salt, salted_join, with_salt
-from tillflow.sources.scratch import ScratchTable, materialize
+from tillflow.scratch import ScratchTable, materialize
 
 LEFT, RIGHT = "left", "right"
 _OTHER_SIDE = {LEFT: RIGHT, RIGHT: LEFT}

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators.skew import salted_join
-from tillflow.sources.scratch import materialize
+from tillflow.scratch import materialize
 
 # How many consecutive whole numbers (offsets, positions, small amounts) make one block.
 BLOCK_WIDTH = 65_536

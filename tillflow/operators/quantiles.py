@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.ordering import magnitude_block
 from tillflow.operators.skew import salted_join
-from tillflow.sources.scratch import materialize
+from tillflow.scratch import materialize
 
 
 def _whole_quotient(dividend: Column, divisor: int) -> Column:

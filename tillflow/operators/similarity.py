@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.ordering import with_running_totals
 from tillflow.operators.skew import for_every_salt, salted_join, split_hot, with_salt
-from tillflow.sources.scratch import ScratchTable, materialize
+from tillflow.scratch import ScratchTable, materialize
 
 # How many rare items two owners must be seen to share before their whole sets are compared.
 _EVIDENCE = 3

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.sources.scratch import ScratchTable
+from tillflow.scratch import ScratchTable
 
 # A key is hot above this many rows.
 HOT_ROWS = 50_000

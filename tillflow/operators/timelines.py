@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import floor_time
+from tillflow.operators.skew import salted_join
+from tillflow.scratch import materialize
 
 Aggregate = Callable[[str], Column]
 
@@ -67,11 +69,12 @@ def with_nearest_time(
         probes.select(*keys, time, F.lit(True).alias("_probe"))
         .union(events.select(*keys, time, F.lit(False)))
         .groupBy(*keys, time)
-        .agg(F.bool_or("_probe").alias("_probe"), F.bool_or(~F.col("_probe")).alias("_event"))
+        .agg(F.count_if("_probe").alias("_probes"), F.bool_or(~F.col("_probe")).alias("_event"))
     )
     towards_probe = Window.partitionBy(*keys).orderBy(F.desc(time) if ahead else F.asc(time))
     nearest = F.last(F.when(F.col("_event"), F.col(time)), ignorenulls=True).over(towards_probe)
     limit = F.col(time) + within
     in_reach = F.col(name) <= limit if ahead else F.col(name) >= limit
-    matches = moments.withColumn(name, nearest).where(F.col("_probe") & in_reach)
-    return probes.join(matches.select(*keys, time, name), [*keys, time], "left")
+    matches = moments.withColumn(name, nearest).where((F.col("_probes") > 0) & in_reach)
+    matches = materialize(matches.drop("_event"))
+    return salted_join(probes, matches, [*keys, time], "_probes", "left").drop("_probes")

@@ -13,7 +13,7 @@ from tillflow.operators.payments import payment_time
 from tillflow.operators.projection import with_parsed
 from tillflow.operators.rates import join_last_known_rates
 from tillflow.plans.rates import resolve_daily_rates
-from tillflow.sources.scratch import scratch_folder
+from tillflow.scratch import scratch_folder
 from tillflow.sources.tables import read_table
 from tillflow.sources.versioned import VersionedTable, parquet_writer
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillflow.functions.text import non_empty, or_empty
 from tillflow.functions.times import month_start
 from tillflow.operators.payments import dated_spending, timed
+from tillflow.scratch import ScratchTable, scratch_folder
 from tillflow.sources.keyed import KeyedTable
-from tillflow.sources.scratch import ScratchTable, scratch_folder
 from tillflow.sources.tables import read_table
 from tillflow.sources.versioned import VersionedTable
 

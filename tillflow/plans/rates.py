@@ -14,7 +14,7 @@ from tillflow.operators.rates import (
     rates_daily_cache,
     rates_resolve,
 )
-from tillflow.sources.scratch import scratch_folder
+from tillflow.scratch import scratch_folder
 from tillflow.sources.tables import read_table
 from tillflow.sources.versioned import Version, VersionedTable, empty_frame, parquet_writer
 

@@ -10,8 +10,9 @@ from tillflow.functions.money import DEFAULT_RATE
 from tillflow.plans.compact import CompactionReport, compact_snapshot
 from tillflow.plans.export import export_landed
 from tillflow.plans.publish import Destination, PublishReport, publish_snapshot
+from tillflow.scratch import scratch_folder
 from tillflow.sources.endpoints import FolderEndpoint
-from tillflow.sources.scratch import scratch_folder
+from tillflow.sources.inbox import received_rows
 from tillflow.sources.tables import stream_table
 from tillflow.streaming.curate import start_landing
 
@@ -60,7 +61,7 @@ def topic_to_bi_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     endpoint = FolderEndpoint(f"{root}/endpoint")
     messages = stream_table(spark, data_dir, "card_messages")
     run_chain(messages, root, Destination("dashboard", endpoint, f"{root}/state"))
-    return endpoint.received_rows(spark).select(
+    return received_rows(spark, endpoint.path).select(
         "user_num",
         "date_time",
         "amount",

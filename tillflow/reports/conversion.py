@@ -13,7 +13,7 @@ from tillflow.operators.messages import json_decode
 from tillflow.operators.payments import timed
 from tillflow.operators.rates import daily_offers, in_dong, join_rates, rates_resolve
 from tillflow.plans.rates import read_rate_sources, resolve_daily_rates
-from tillflow.sources.scratch import materialize
+from tillflow.scratch import materialize
 from tillflow.sources.tables import read_table
 
 

@@ -11,8 +11,8 @@ from tillflow.functions.money import finite_or_zero
 from tillflow.functions.times import EPOCH, MICROS_PER_SECOND, MINUTE
 from tillflow.operators.ordering import position_block
 from tillflow.operators.skew import salted_join
+from tillflow.scratch import materialize
 from tillflow.sources.endpoints import ACCEPTED
-from tillflow.sources.scratch import materialize
 from tillflow.sources.tables import read_table
 
 

@@ -24,7 +24,7 @@ from tillflow.operators.projection import with_parsed
 from tillflow.operators.similarity import similar_sets
 from tillflow.operators.skew import salted_join
 from tillflow.schemas import CARD
-from tillflow.sources.scratch import ScratchTable, materialize
+from tillflow.scratch import ScratchTable, materialize
 from tillflow.sources.tables import read_table
 
 

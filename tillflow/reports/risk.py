@@ -10,7 +10,7 @@ from tillflow.functions.text import folded, non_empty
 from tillflow.functions.times import bucket_2h, is_weekend
 from tillflow.operators.payments import timed
 from tillflow.operators.projection import with_parsed
-from tillflow.sources.scratch import ScratchTable
+from tillflow.scratch import ScratchTable
 from tillflow.sources.tables import read_table
 
 _COUNTS = ("txn_count", "fraud_count", "error_count")

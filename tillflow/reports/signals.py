@@ -15,7 +15,7 @@ from tillflow.operators.quantiles import exact_median
 from tillflow.operators.skew import salted_join, split_hot
 from tillflow.operators.timelines import with_nearest_time
 from tillflow.schemas import CARD
-from tillflow.sources.scratch import materialize
+from tillflow.scratch import materialize
 from tillflow.sources.tables import read_table
 
 
@@ -54,14 +54,16 @@ def _velocity_by_minute(payments: DataFrame) -> DataFrame:
     """The same for hot cards: the window sees one row per minute, and is joined back by minute."""
     minute = [*CARD, "event_time"]
     minutes = payments.groupBy(*minute).agg(F.count("*").alias("n"), F.sum("cents").alias("total"))
-    activity = _with_recent_activity(minutes, F.col("n"), F.col("total")).drop("n", "total")
-    first_visits = payments.groupBy(*CARD, "merchant_name").agg(
-        F.min("event_time").alias("event_time"), F.lit(True).alias("new_merchant")
+    activity = materialize(_with_recent_activity(minutes, F.col("n"), F.col("total")))
+    visited = [*CARD, "merchant_name"]
+    visits = payments.groupBy(*visited).agg(
+        F.min("event_time").alias("first_visit"), F.count("*").alias("visits")
     )
+    with_visits = salted_join(payments, materialize(visits), visited, "visits")
     return (
-        payments.join(activity, minute)
-        .join(first_visits, [*minute, "merchant_name"], "left")
-        .fillna({"new_merchant": False})
+        salted_join(with_visits, activity, minute, "n")
+        .withColumn("new_merchant", F.col("event_time") == F.col("first_visit"))
+        .drop("n", "total", "first_visit", "visits")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.text import folded, non_empty, or_empty
 from tillflow.functions.times import month_start
 from tillflow.operators.payments import dated_spending, priced, timed
-from tillflow.sources.scratch import scratch_folder
+from tillflow.scratch import scratch_folder
 from tillflow.sources.tables import read_table
 from tillflow.sources.versioned import VersionedTable
 

@@ -14,7 +14,7 @@ from tillflow.functions.text import non_empty, or_empty
 from tillflow.operators.ordering import in_sorted_blocks, with_rank, with_running_totals
 from tillflow.operators.payments import dated_spending
 from tillflow.operators.quantiles import exact_median, exact_percentile
-from tillflow.sources.scratch import materialize
+from tillflow.scratch import materialize
 from tillflow.sources.tables import read_table
 
 _A_MONDAY = date(2024, 1, 1)

@@ -9,7 +9,7 @@ from tillflow.functions.text import non_empty
 from tillflow.functions.times import month_start
 from tillflow.operators.ordering import value_distribution
 from tillflow.operators.payments import dated_spending
-from tillflow.sources.scratch import ScratchTable
+from tillflow.scratch import ScratchTable
 from tillflow.sources.tables import read_table
 
 SCORE_LEVELS = 5

@@ -10,11 +10,14 @@ import re
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tillflow.sources.filesystem import TemporaryFolder
+from tillflow.filesystem import TemporaryFolder
+
+_SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,11 +32,26 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _new_folder(spark: SparkSession) -> TemporaryFolder:
-    return TemporaryFolder(spark, _shared_folder(spark), "tillflow")
+    folder = TemporaryFolder(spark, _shared_folder(spark), "tillflow")
+    _SCOPE.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch data made inside the block when it ends, for work that repeats forever."""
+    folders: list[TemporaryFolder] = []
+    token = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new shared folder that lasts until the application ends."""
+    """A new shared folder that lasts until the application, or a `scratch_scope`, ends."""
     return _new_folder(spark).path
 
 

@@ -48,6 +48,17 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._newest(self._table.latest().parts).where("_live").select(*self.columns)
 
+    def matching(
+        self, rows: DataFrame, keys: Sequence[str], within: Column | None = None
+    ) -> DataFrame:
+        """The stored rows that agree with one of `rows` in the given key columns, nulls included.
+
+        `within` is a filter on key columns that narrows the read.
+        """
+        stored = self.read() if within is None else self.read().where(within)
+        wanted = rows.select(*keys).distinct()
+        return stored.join(wanted, [stored[k].eqNullSafe(wanted[k]) for k in keys], "left_semi")
+
     def upsert(self, rows: DataFrame, load: str, retired: DataFrame | None = None) -> None:
         """Store `rows`, which have distinct keys, and drop the other keys that `retired` holds."""
         current = self._table.latest()
@@ -55,8 +66,7 @@ class KeyedTable:
             return
         changes = rows.withColumn("_live", F.lit(True))
         if retired is not None:
-            gone = retired.select(*self.keys).subtract(rows.select(*self.keys))
-            gone = gone.withColumn("_live", F.lit(False))
+            gone = retired.select(*self.keys, F.lit(False).alias("_live"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         changes = changes.withColumn("_change", F.lit(current.number + 1))
         part = self._write(changes)
@@ -73,9 +83,9 @@ class KeyedTable:
     ) -> None:
         """Combine additions with the stored rows of their keys, by an aggregate per column.
 
-        `within` is a filter on key columns that all additions pass. It narrows the stored read.
+        All additions must pass the filter `within`.
         """
-        stored = self.read().where(within).join(additions, self.keys, "left_semi")
+        stored = self.matching(additions, self.keys, within)
         combined = (aggregate(name).alias(name) for name, aggregate in measures.items())
         self.upsert(stored.unionByName(additions).groupBy(*self.keys).agg(*combined), load)
 
@@ -88,7 +98,9 @@ class KeyedTable:
         if len(parts) <= 1:
             return changes
         values = F.struct(*(name for name in self._schema.names if name not in self.keys))
-        newest = changes.groupBy(*self.keys).agg(F.max_by(values, "_change").alias("_newest"))
+        # Within one change, a stored row outranks the retirement of its key.
+        recency = 2 * F.col("_change") + F.col("_live").cast("int")
+        newest = changes.groupBy(*self.keys).agg(F.max_by(values, recency).alias("_newest"))
         return newest.select(*self.keys, "_newest.*")
 
     def _fold(self, parts: tuple[Part, ...]) -> tuple[Part, ...]:

@@ -7,9 +7,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.filesystem import Location
 from tillflow.schemas import CURATED_SCHEMA
 from tillflow.session import prepare_session
-from tillflow.sources.filesystem import Location
 
 _PREFIX = "part-"
 _SUFFIX = ".parquet"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.csv_text import csv_cells
 from tillflow.operators.batch_records import BATCH_GLOB, locate_cells, spread_cells
 from tillflow.operators.skew import salted_join
-from tillflow.sources.scratch import materialize
+from tillflow.scratch import materialize
 
 # Up to this many wanted files are picked out of the listing; beyond that all files are opened.
 _MAX_PICKED_FILES = 50_000

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.filesystem import Location
 from tillflow.schemas import TABLE_SCHEMAS
 from tillflow.session import prepare_session
-from tillflow.sources.filesystem import Location
 from tillflow.sources.landing import ANY_FILE_AGE, BOUNDED_BATCHES
 
 # A small Parquet table has few row groups, and one task reads each. Where every row holds a

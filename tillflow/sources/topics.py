@@ -16,9 +16,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.filesystem import Location
 from tillflow.schemas import MESSAGE_SCHEMA
 from tillflow.session import prepare_session
-from tillflow.sources.filesystem import Location
 from tillflow.sources.landing import ANY_FILE_AGE, append_once
 
 logger = logging.getLogger(__name__)

@@ -1,8 +1,8 @@
 """Tables that are replaced by writing a new version, never by deleting the old one.
 
-Spark writes the data into a fresh subfolder. A small file `_versions/<number>.json` then names the
-subfolders that make up the version. Readers follow the highest number, so they never see a write
-that failed or is still going on, and of two writers who race for a number only one wins.
+Spark writes the data into a fresh subfolder. A small numbered record under `_versions` then names
+the subfolders that make up the version. Readers follow the highest number, so they never see a
+write that failed or is still going on, and of two writers who race for a number only one wins.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.sources.filesystem import Location
-from tillflow.sources.scratch import measured
+from tillflow.filesystem import Location
+from tillflow.scratch import measured
 
 Writer = Callable[[DataFrame, str], None]
 
@@ -87,12 +87,12 @@ def latest_parts(spark: SparkSession, parent: str, pattern: str) -> DataFrame:
     """
     schema = "parts array<struct<folder string>>, schema struct<fields array<struct<name string>>>"
     try:
-        records = spark.read.schema(schema).json(f"{parent}/{pattern}/_versions/*.json")
+        records = spark.read.schema(schema).json(f"{parent}/{pattern}/_versions/*/*.json")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return empty_frame(spark, "path string, columns array<string>")
-    table = F.element_at(F.split("_metadata.file_path", "/"), -3).alias("table")
+    table = F.element_at(F.split("_metadata.file_path", "/"), -4).alias("table")
     number = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
     latest = records.groupBy(table).agg(F.max_by(F.struct("parts", "schema"), number).alias("v"))
     parts = latest.select("table", F.inline("v.parts"), "v.schema.fields")
@@ -107,13 +107,21 @@ class VersionedTable:
         self.path = path
         self._versions = Location(spark, f"{path}/_versions")
 
+    def _record(self, number: int) -> Location:
+        """Records are shelved by the thousand, so the latest is found in two short listings."""
+        return self._versions / f"{number // 1000:07d}/{number:010d}.json"
+
     def latest(self) -> Version:
         """The complete version with the greatest number."""
-        stems = (name.removesuffix(".json") for name in self._versions.glob("*.json"))
-        number = max((int(stem) for stem in stems if stem.isdecimal()), default=0)
+        numbers = (
+            int(name.removesuffix(".json"))
+            for shelf in self._versions.names_descending("[0-9]*")
+            for name in (self._versions / shelf).names_descending("[0-9]*.json")
+        )
+        number = next(numbers, 0)
         if not number:
             return Version()
-        record = json.loads((self._versions / f"{number}.json").read_text())
+        record = json.loads(self._record(number).read_text())
         parts = tuple(Part(**part) for part in record["parts"])
         return Version(number, parts, StructType.fromJson(record["schema"]), tuple(record["loads"]))
 
@@ -135,7 +143,7 @@ class VersionedTable:
             "schema": version.schema.jsonValue(),
             "loads": version.loads,
         }
-        (self._versions / f"{version.number}.json").create_text(json.dumps(record))
+        self._record(version.number).create_text(json.dumps(record))
         return version
 
     def replace(
@@ -164,6 +172,6 @@ class VersionedTable:
 
         A write that is still going on is among them, so a policy should spare recent folders.
         """
-        folders = set(Location(self.spark, self.path).glob("data-*"))
+        folders = set(Location(self.spark, self.path).names_descending("data-*"))
         used = {part.folder for part in self.latest().parts}
         return [f"{self.path}/{folder}" for folder in sorted(folders - used)]

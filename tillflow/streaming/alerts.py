@@ -19,8 +19,8 @@ from tillflow.operators.ordering import with_predecessors
 from tillflow.operators.payments import cents_or_zero, has_card, priced, timed
 from tillflow.operators.timelines import with_nearest_time
 from tillflow.schemas import CARD, TOPIC_POSITION
+from tillflow.scratch import held
 from tillflow.sources.keyed import KeyedTable
-from tillflow.sources.scratch import held
 from tillflow.streaming.increments import increment
 from tillflow.streaming.monitor import MergingMonitor
 
@@ -61,7 +61,7 @@ class CardBursts(MergingMonitor):
         hour = F.window("quarter", f"{BURST_MINUTES} minutes", f"{BURST_STEP_MINUTES} minutes")
         with increment(additions, "quarter") as new:
             nearby = new.near("quarter", reach=timedelta(minutes=BURST_MINUTES))
-            stored = quarters.read().where(nearby).join(new.rows, list(CARD), "left_semi")
+            stored = quarters.matching(new.rows, CARD, nearby)
             hours = (
                 stored.withColumn("changed", F.lit(False))
                 .unionByName(new.rows.withColumn("changed", F.lit(True)))
@@ -125,8 +125,7 @@ class ErrorStreaks(MergingMonitor):
         tails = self._tails()
         outcomes = json_decode(messages).where(has_card()).withColumn("failed", has_error())
         with held(outcomes.select(*self._SEQUENCE, "msg_offset", "sent_at", "failed")) as new:
-            stored = tails.read().join(new, list(self._SEQUENCE), "left_semi")
-            stored = stored.select(*self._SEQUENCE, F.inline("tail"))
+            stored = tails.matching(new, self._SEQUENCE).select(*self._SEQUENCE, F.inline("tail"))
             attempts = new.unionByName(stored, allowMissingColumns=True)
             self._alerts().upsert(self._new_alerts(attempts), load)
             tails.upsert(self._new_tails(attempts), load)
@@ -160,10 +159,10 @@ class RetryMatcher(MergingMonitor):
         usable = json_decode(messages).where(has_card() & non_empty("merchant_name"))
         attempts = priced(timed(usable)).select(*failures.keys, has_error().alias("failed"))
         with increment(attempts, "event_time") as new:
+            nearby = new.near("event_time", reach=RETRY_WITHIN)
 
             def with_stored(rows: DataFrame, table: KeyedTable) -> DataFrame:
-                nearby = table.read().where(new.near("event_time", reach=RETRY_WITHIN))
-                stored = nearby.join(new.rows, list(self._PURCHASE), "left_semi")
+                stored = table.matching(new.rows, self._PURCHASE, nearby)
                 return rows.select(*table.keys).union(stored.select(*table.keys))
 
             succeeded = new.rows.where(~F.col("failed")).select(*successes.keys)

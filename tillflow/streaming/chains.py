@@ -38,9 +38,7 @@ def _merge_into_chains(
     if chains.has_load(load):
         return
     with increment(spans.select(*chains.columns), "first_time") as new:
-        nearby = chains.read().where(new.near(*_SPAN, reach=max_gap))
-        same_key = [nearby[key].eqNullSafe(new.rows[key]) for key in keys]
-        touched = nearby.join(new.rows, same_key, "left_semi")
+        touched = chains.matching(new.rows, keys, new.near(*_SPAN, reach=max_gap))
         merged = merge_spans(touched.unionByName(new.rows), keys, max_gap, measures)
         chains.upsert(merged, load, retired=touched)
 

@@ -16,8 +16,8 @@ from tillflow.operators.messages import json_decode
 from tillflow.operators.rates import join_rates
 from tillflow.plans.rates import read_daily_rates, write_daily_rates
 from tillflow.schemas import CURATED_COLUMNS
+from tillflow.scratch import scratch_folder
 from tillflow.sources.landing import append_once, read_landed
-from tillflow.sources.scratch import scratch_folder
 from tillflow.sources.tables import stream_table
 from tillflow.streaming.runner import start_batches, stream_fan_out
 

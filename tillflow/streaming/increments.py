@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.sources.scratch import held
+from tillflow.scratch import held
 
 # A filter of more ranges than this costs more than it saves, so the closest ones are joined.
 _MAX_RANGES = 24

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.scratch import scratch_folder
 from tillflow.sources.keyed import KeyedTable
-from tillflow.sources.scratch import scratch_folder
 from tillflow.sources.tables import stream_table
 from tillflow.streaming.runner import start_batches
 

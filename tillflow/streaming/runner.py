@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillflow.sources.filesystem import Location
+from tillflow.filesystem import Location
+from tillflow.scratch import scratch_scope
 
 _POLL_SECONDS = 1
 
@@ -49,8 +50,12 @@ def start_batches(
     handler can tell what it has stored already. Names from different progress folders never clash.
     """
     stream_id = (Location(stream.sparkSession, progress) / "stream-id").remember(uuid.uuid4().hex)
-    writer = stream.writeStream.foreachBatch(lambda rows, n: handle(rows, f"{stream_id}-{n:09d}"))
-    return stream_resume(writer, progress, interval)
+
+    def handle_batch(rows: DataFrame, batch_no: int) -> None:
+        with scratch_scope():
+            handle(rows, f"{stream_id}-{batch_no:09d}")
+
+    return stream_resume(stream.writeStream.foreachBatch(handle_batch), progress, interval)
 
 
 def stream_fan_out(starters: Sequence[Callable[[], StreamingQuery]], endless: bool) -> None:

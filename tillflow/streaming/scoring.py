@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.models.fraud import FraudModel, scorable_payments, train_fraud_model
 from tillflow.operators.messages import json_decode
 from tillflow.schemas import TOPIC_POSITION
-from tillflow.sources.scratch import scratch_folder
+from tillflow.scratch import scratch_folder
 from tillflow.sources.tables import read_table
 from tillflow.streaming.monitor import Monitor
 from tillflow.streaming.runner import sink_parquet_stream
