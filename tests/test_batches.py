@@ -15,7 +15,8 @@ from tillflow.operators.layouts import publishable_records
 from tillflow.plans import compact
 from tillflow.plans.export import backfill_raw, export_landed
 from tillflow.schemas import CURATED_COLUMNS, EXPORT_FIELDS
-from tillflow.sources.batch_folder import scan_csv_batches
+from tillflow.scratch import materialize
+from tillflow.sources.batch_folder import list_pieces, scan_csv_batches
 from tillflow.sources.csv_files import project_raw, typed_export_rows, with_field_names, write_csv
 from tillflow.sources.snapshots import scan_curated_snapshot, scan_snapshot, write_snapshot
 from tillflow.sources.versioned import VersionedTable
@@ -121,6 +122,17 @@ def test_changed_and_withdrawn_files_leave_the_snapshot(batches, compacted):
     assert users(compacted()[1]) == ["10", "3"]
 
 
+def test_a_file_that_cannot_be_read_to_its_end_is_skipped(spark, batches):
+    for name in ("whole", "cut", "gone"):
+        (batches / f"batch_{name}.csv").write_text(f"\ufeffUser\n{name}\n{name}", encoding="utf-8")
+    pieces = materialize(list_pieces(spark, str(batches)))
+    (batches / "batch_cut.csv").write_text("User\ncut\n")
+    (batches / "batch_gone.csv").rename(batches / "withdrawn.csv")
+    scan = scan_csv_batches(spark, str(batches), pieces)
+    assert users(scan.cells) == ["whole", "whole"]
+    assert scan.unreadable_files == ["batch_cut.csv", "batch_gone.csv"]
+
+
 def test_without_records_the_old_snapshot_stays(batches, compacted):
     assert compacted()[1].count() == 0
     (batches / "batch_1.csv").write_text("User\n1\n")

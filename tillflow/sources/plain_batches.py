@@ -1,15 +1,15 @@
 """Plain CSV files in the batch folder, each with a header of its own.
 
-Spark's CSV reader binds the columns of all files by position. So these are read as lines instead:
-once to find every file's header, and once more to pair the other lines with it. Neither pass holds
-a file whole, and a large file is shared by many tasks.
+Spark's CSV reader binds the columns of all files by position. So these are read as numbered lines
+instead, and each file's first line is then joined to its others. Every file is opened once, none
+is held whole, and a large one is shared by many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.csv_text import csv_cells
@@ -19,6 +19,8 @@ from tillflow.scratch import materialize
 
 # Up to this many wanted files are picked out of the listing; beyond that all files are opened.
 _MAX_PICKED_FILES = 50_000
+# The line reader drops a byte order mark, so a whole file may come up short by this much.
+_BOM_BYTES = 3
 
 
 def _listing_filter(files: DataFrame) -> Column:
@@ -29,65 +31,60 @@ def _listing_filter(files: DataFrame) -> Column:
     return F.expr(f"hash(file_id) IN ({', '.join(codes)})")
 
 
+def _numbered_lines(folder: str, files: DataFrame) -> DataFrame:
+    """Each `line` of the files, with its `position` and size. A read error ends a file early."""
+    reader = files.sparkSession.read.options(lineSep="\n", ignoreCorruptFiles=True)
+    text = F.col("value")
+    return (
+        reader.text(folder, pathGlobFilter=BATCH_GLOB)
+        .select(F.col("_metadata.file_name").alias("file_id"), "_metadata.file_block_start", text)
+        .where(_listing_filter(files))
+        .select(
+            "file_id",
+            F.struct("file_block_start", F.monotonically_increasing_id()),
+            F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text),
+            F.octet_length(text) + 1,
+        )
+        .toDF("file_id", "position", "line", "bytes")
+    )
+
+
+def _inspect(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each file's name and header, and whether it was read to its end and is UTF-8 text."""
+    contents = lines.groupBy("file_id").agg(
+        F.min(F.when(F.col("line") != "", F.struct("position", "line"))).alias("first"),
+        F.bool_and(F.is_valid_utf8("line")).alias("is_text"),
+        F.sum("bytes").alias("bytes_read"),
+        F.count("*").alias("lines"),
+    )
+    whole = F.col("bytes_read") + _BOM_BYTES >= F.col("length")
+    readable = (whole & F.col("is_text")).eqNullSafe(True)
+    return files.join(contents, "file_id", "left").withColumns(
+        {
+            "file_name": F.url_decode(F.replace("file_id", F.lit("+"), F.lit("%2B"))),
+            "header": F.when(readable, csv_cells("first.line")),
+            "readable": readable,
+        }
+    )
+
+
 class PlainBatches:
-    """One or more files of a folder, given by `file_id`, the name as Spark escapes it in URLs."""
+    """One or more files of a folder, given by `length` and `file_id`, the name escaped for URLs."""
 
     def __init__(self, folder: str, files: DataFrame) -> None:
-        self._spark, self._folder = files.sparkSession, folder
-        self._wanted = _listing_filter(files)
-        inspected = materialize(self._inspect(files))
+        self._lines = materialize(_numbered_lines(folder, files))
+        inspected = materialize(_inspect(files, self._lines))
+        unreadable = inspected.where(~F.col("readable")).select("file_name")
         self.readable = inspected.where("readable")
-        unreadable = inspected.where(~F.col("readable")).select("file_id", "file_name").collect()
-        self.unreadable_names = sorted(file.file_name for file in unreadable)
-        self._wanted &= ~F.col("file_id").isin([file.file_id for file in unreadable])
+        self.unreadable_names = sorted(name for (name,) in unreadable.collect())
 
     def header_names(self, at_most: int) -> set[str]:
         names = self.readable.select(F.explode("header")).distinct()
         return {name for (name,) in names.take(at_most)}
 
     def cells(self, columns: Mapping[str, str]) -> DataFrame:
-        """The cell frame of the readable files; `columns` maps header names to columns.
-
-        One copy of each header line is dropped. A window group is one block of one file, and its
-        shuffle also packs small files into few tasks. A read error fails the job this time, so no
-        file is ever half read.
-        """
+        """The cell frame of the readable files; `columns` maps header names to columns."""
         files = locate_cells(self.readable, columns)
-        lines = self._lines(tolerant=False).where(F.col("line") != "")
-        lines = salted_join(lines, files, ["file_id"], "lines")
-        is_header = F.col("line") == F.col("header_line")
-        group = Window.partitionBy("file_id", F.when(~is_header, F.col("block"))).orderBy("block")
-        numbered = lines.withColumn("copy", F.row_number().over(group))
-        return spread_cells(numbered.where(~is_header | (F.col("copy") > 1)), columns.values())
-
-    def _lines(self, tolerant: bool) -> DataFrame:
-        reader = self._spark.read.options(lineSep="\n", ignoreCorruptFiles=tolerant)
-        text = F.col("value")
-        line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-        return (
-            reader.text(self._folder, pathGlobFilter=BATCH_GLOB)
-            .select("_metadata.file_name", "_metadata.file_block_start", line)
-            .toDF("file_id", "block", "line")
-            .where(self._wanted)
-        )
-
-    def _inspect(self, files: DataFrame) -> DataFrame:
-        """Add each file's name and header, and whether it can be opened and is UTF-8 text."""
-        in_file_order = F.when(F.col("line") != "", F.struct("block", "line_no", "line"))
-        contents = (
-            self._lines(tolerant=True)
-            .withColumn("line_no", F.monotonically_increasing_id())
-            .groupBy("file_id")
-            .agg(
-                F.min(in_file_order)["line"].alias("header_line"),
-                F.bool_and(F.is_valid_utf8("line")).alias("readable"),
-                F.count("*").alias("lines"),
-            )
-        )
-        return files.join(contents, "file_id", "left").withColumns(
-            {
-                "file_name": F.url_decode(F.replace("file_id", F.lit("+"), F.lit("%2B"))),
-                "header": F.when(F.col("readable"), csv_cells("header_line")),
-                "readable": F.col("readable").eqNullSafe(True),
-            }
-        )
+        lines = salted_join(self._lines.where(F.col("line") != ""), files, ["file_id"], "lines")
+        records = lines.where(F.col("position") != F.col("first.position"))
+        return spread_cells(records, columns.values())
