@@ -21,7 +21,7 @@ _MINUTES = [0, 0, 1, 5, 10, 11, 30, 60, 61, 91, 1379, 1380, 1409, 1435, 1439]
 _DAMAGE = {
     "user_id": ["U12", " 7 ", " ", "1e2", "1e999", "nan", "007"],
     "card_no": ["01", " 0"],
-    "txn_year": ["24", "2024.0", " 2024", "1969", "0000", "٢٠٢٤"],
+    "txn_year": ["24", "2024.0", " 2024", "1969", "0000", "0204", "9999", "٢٠٢٤"],
     "txn_month": ["13", "02", "??", "-1", "+2", "001", "99999999999"],
     "txn_day": ["30", "31", " ", "0", "7 "],
     "txn_time": ["6:21", "06:21:33", "25:61", "24:00", "06:21\n", "-1:00", "06:21Z", "06:21:60"],

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -40,10 +39,13 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def names_descending(self, pattern: str) -> Iterator[str]:
-        """The names in this folder that match a pattern, greatest first; none if it is missing."""
+    def glob(self, pattern: str) -> Iterator[str]:
+        """The qualified paths below this folder that match a pattern, greatest first."""
         matches = self._fs.globStatus((self / pattern)._path) or []
-        return (match.getPath().getName() for match in reversed(matches))
+        return (match.getPath().toString() for match in reversed(matches))
+
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        return map(posixpath.basename, self.glob(pattern))
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -54,7 +56,8 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create this file whole or not at all; raise FileExistsError if it is already there."""
-        draft = Location(self.spark, posixpath.dirname(self.path)) / f".draft-{uuid.uuid4().hex}"
+        folder = Location(self.spark, posixpath.dirname(self.qualified()))
+        draft = folder / f".draft-{uuid.uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())

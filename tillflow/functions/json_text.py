@@ -21,13 +21,17 @@ def parse_sealed(text: Column, fields: str, seal: Column) -> Column:
     that the text cannot anticipate, such as its own hash. The seal comes out in second place only
     if exactly one complete value precedes it. Pass the result to `unseal`.
     """
-    document = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
-    return F.from_json(document, f"array<struct<{fields}, {_SEAL} bigint>>", STRICT_JSON)
+    document = F.concat(
+        F.lit('{"values":['), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]}")
+    )
+    schema = f"values array<struct<{fields}, {_SEAL} string>>, damaged string"
+    return F.from_json(document, schema, STRICT_JSON | {"columnNameOfCorruptRecord": "damaged"})
 
 
 def unseal(parsed: Column, seal: Column) -> Column:
     """The object from `parse_sealed`, or null if the text was anything but one whole object."""
-    return F.when(F.get(parsed, 1)[_SEAL] == seal, F.get(parsed, 0))
+    sealed = F.get(parsed["values"], 1)[_SEAL] == seal.cast("string")
+    return F.when(sealed & parsed["damaged"].isNull(), F.get(parsed["values"], 0))
 
 
 def quote_numbers(text: Column, field_names: Iterable[str]) -> Column:

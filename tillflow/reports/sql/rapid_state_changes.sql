@@ -5,6 +5,6 @@ WITH sightings AS (
     FROM transactions WHERE has_card AND event_time IS NOT NULL AND to_state <> ''
 )
 SELECT *, lag(to_state) OVER w AS from_state,
-       date_diff('minute', lag(event_time) OVER w, event_time)::INT AS gap_minutes
+       try_cast(date_diff('minute', lag(event_time) OVER w, event_time) AS INT) AS gap_minutes
 FROM sightings WINDOW w AS (PARTITION BY user_id, card_no ORDER BY event_time, to_state)
 QUALIFY from_state <> to_state AND gap_minutes <= 60

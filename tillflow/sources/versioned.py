@@ -13,7 +13,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -86,12 +85,10 @@ def latest_parts(spark: SparkSession, parent: str, pattern: str) -> DataFrame:
     Each has its `path` relative to `parent`, and its table's `columns`.
     """
     schema = "parts array<struct<folder string>>, schema struct<fields array<struct<name string>>>"
-    try:
-        records = spark.read.schema(schema).json(f"{parent}/{pattern}/_versions/*/*.json")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    paths = list(Location(spark, parent).glob(f"{pattern}/_versions/*/*.json"))
+    if not paths:
         return empty_frame(spark, "path string, columns array<string>")
+    records = spark.read.schema(schema).json(paths)
     table = F.element_at(F.split("_metadata.file_path", "/"), -4).alias("table")
     number = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
     latest = records.groupBy(table).agg(F.max_by(F.struct("parts", "schema"), number).alias("v"))
