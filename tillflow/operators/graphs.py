@@ -37,7 +37,7 @@ class BipartiteGraph:
         with stored as edges:
             ends = edges.unpivot("weight", [LEFT, RIGHT], "side", "node")
             totals = F.count("*").alias("degree"), F.sum("weight").alias("strength")
-            self.all_nodes = materialize(ends.groupBy("side", "node").agg(*totals))
+            self._nodes = materialize(ends.groupBy("side", "node").agg(*totals))
             for side in (LEFT, RIGHT):
                 degrees = self.nodes(side).select(*_NODE).toDF(side, f"{side}_degree")
                 edges = salted_join(edges, degrees, [side], f"{side}_degree")
@@ -58,7 +58,7 @@ class BipartiteGraph:
 
     def nodes(self, side: str) -> DataFrame:
         """One side's `node` ids, each with its `degree` and its total weight `strength`."""
-        return self.all_nodes.where(F.col("side") == side).drop("side")
+        return self._nodes.where(F.col("side") == side).drop("side")
 
     def send(self, state: DataFrame, side: str) -> DataFrame:
         """Deliver the rows of `state`, which has `node` and `degree`, to the nodes' neighbours.
@@ -149,16 +149,20 @@ def propagate(graph: BipartiteGraph, priors: DataFrame, damping: float, steps: i
     `priors` has `node` and `mass`. The score is a weighted sum of where the priors' mass lies after
     0, 1, 2, ... hops. That mass is always on one side, so each step joins the edges only once.
     """
-    terms = [graph.all_nodes.select("side", "node", F.lit(0.0).alias("score"))]
-    side, arrived = RIGHT, priors
+    side, terms = RIGHT, []
+    arrived = graph.nodes(side).join(priors, "node", "left").fillna({"mass": 0.0})
     for hop in range(steps + 1):
-        mass = materialize(graph.nodes(side).join(arrived, "node"))
+        mass = materialize(arrived)
         factor = damping**hop * (1 if hop == steps else 1 - damping)
         terms.append(mass.select(F.lit(side), "node", F.col("mass") * factor))
         shares = mass.select(*_NODE, (F.col("mass") / F.col("strength")).alias("share"))
-        received = F.sum(F.col("share") * F.col("weight")).alias("mass")
-        side, arrived = _OTHER_SIDE[side], graph.send(shares, side).groupBy("node").agg(received)
-    return reduce(DataFrame.union, terms).groupBy("side", "node").agg(F.sum("score").alias("score"))
+        receivers = graph.send(shares, side).groupBy(*_NODE)
+        arrived = receivers.agg(
+            F.sum("weight").alias("strength"), F.sum(F.col("share") * F.col("weight")).alias("mass")
+        )
+        side = _OTHER_SIDE[side]
+    scores = reduce(DataFrame.union, terms).toDF("side", "node", "score")
+    return scores.groupBy("side", "node").agg(F.sum("score").alias("score"))
 
 
 def _adopt_labels(graph: BipartiteGraph, labelled: DataFrame, side: str, links: int) -> DataFrame:

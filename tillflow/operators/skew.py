@@ -38,10 +38,10 @@ def with_salt(facts: DataFrame, weight: str) -> DataFrame:
     The salt follows from the row's leading columns and its input partition. So exact copies spread
     too, and a task that is run again after a failure salts its rows as it did before.
     """
-    spread = F.hash("_origin", *facts.columns[:_SALTED_COLUMNS])
+    spread = F.hash(*facts.columns[:_SALTED_COLUMNS]).cast("bigint") + F.col("_origin")
     salt = F.when(F.col(weight) > HOT_ROWS, F.pmod(spread, _salt_count(weight))).otherwise(0)
     placed = facts.withColumn("_origin", F.spark_partition_id())
-    return placed.withColumn("salt", salt).drop("_origin")
+    return placed.withColumn("salt", salt.cast("int")).drop("_origin")
 
 
 def for_every_salt(lookup: DataFrame, weight: str) -> DataFrame:

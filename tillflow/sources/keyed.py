@@ -21,8 +21,8 @@ class KeyedTable:
     """An upsert writes only the changed rows; a read takes each key's newest row.
 
     So the cost of a load follows its own size and not the table's. A filter on key columns passes
-    through the read to the Parquet scan. Parts are sorted by key, so the key that readers filter
-    on should come first.
+    through the read to the Parquet scan. Parts are sorted by the first key, which should be
+    the one that readers filter on.
 
     The names of merged loads are committed together with their rows, which makes offering a load
     twice harmless. `loads_kept` limits how many names are remembered.
@@ -46,7 +46,7 @@ class KeyedTable:
         return load in self._table.latest().loads
 
     def read(self) -> DataFrame:
-        return self._newest(self._table.latest().parts).where("_live").select(*self.columns)
+        return self._current(lambda changes: changes)
 
     def matching(
         self, rows: DataFrame, keys: Sequence[str], within: Column | None = None
@@ -55,9 +55,13 @@ class KeyedTable:
 
         `within` is a filter on key columns that narrows the read.
         """
-        stored = self.read() if within is None else self.read().where(within)
         wanted = rows.select(*keys).distinct()
-        return stored.join(wanted, [stored[k].eqNullSafe(wanted[k]) for k in keys], "left_semi")
+
+        def narrow(changes: DataFrame) -> DataFrame:
+            near = changes if within is None else changes.where(within)
+            return near.join(wanted, [near[k].eqNullSafe(wanted[k]) for k in keys], "left_semi")
+
+        return self._current(narrow)
 
     def upsert(self, rows: DataFrame, load: str, retired: DataFrame | None = None) -> None:
         """Store `rows`, which have distinct keys, and drop the other keys that `retired` holds."""
@@ -93,10 +97,17 @@ class KeyedTable:
         typed = changes.select(*(F.col(c.name).cast(c.dataType) for c in self._schema))
         return self._table.write_part(typed.sortWithinPartitions(self.keys[0]), parquet_writer())
 
-    def _newest(self, parts: tuple[Part, ...]) -> DataFrame:
-        changes = self._table.read(Version(parts=parts, schema=self._schema))
-        if len(parts) <= 1:
-            return changes
+    def _changes(self, parts: tuple[Part, ...]) -> DataFrame:
+        return self._table.read(Version(parts=parts, schema=self._schema))
+
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The live rows among the keys that `narrow` keeps, which it picks before any shuffle."""
+        parts = self._table.latest().parts
+        changes = narrow(self._changes(parts))
+        newest = self._newest(changes) if len(parts) > 1 else changes
+        return newest.where("_live").select(*self.columns)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in self._schema.names if name not in self.keys))
         # Within one change, a stored row outranks the retirement of its key.
         recency = 2 * F.col("_change") + F.col("_live").cast("int")
@@ -106,7 +117,7 @@ class KeyedTable:
     def _fold(self, parts: tuple[Part, ...]) -> tuple[Part, ...]:
         def rewrite(recent: tuple[Part, ...]) -> Part:
             # Retired keys can be forgotten only when no older part may still hold them.
-            newest = self._newest(recent)
+            newest = self._newest(self._changes(recent))
             return self._write(newest.where("_live") if recent == parts else newest)
 
         return fold_small_parts(parts, rewrite)
