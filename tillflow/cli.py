@@ -282,6 +282,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, and return the exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():

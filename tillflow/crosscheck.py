@@ -38,4 +38,5 @@ def expand_sql(statement: str) -> str:
 
 
 def crosscheck_sql(name: str) -> str:
+    """The named statement, ready to run."""
     return expand_sql(_statement(name))

@@ -28,6 +28,7 @@ def trimmed(text: ColumnOrName) -> Column:
 
 
 def or_empty(text: ColumnOrName) -> Column:
+    """The text, with null as empty."""
     return F.coalesce(text, F.lit(""))
 
 

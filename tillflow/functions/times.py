@@ -128,6 +128,7 @@ def bucket_2h(time: ColumnOrName) -> Column:
 
 
 def month_start(time: ColumnOrName) -> Column:
+    """The first day of the time's month."""
     return F.trunc(F.to_date(time), "month")
 
 
@@ -137,10 +138,12 @@ def weekday_num(time: ColumnOrName) -> Column:
 
 
 def weekday_name_en(time: ColumnOrName) -> Column:
+    """The full English name, such as Monday."""
     return F.date_format(time, "EEEE")
 
 
 def weekday_label_vi(time: ColumnOrName) -> Column:
+    """The Vietnamese label of the weekday; null without a time."""
     day = F.dayofweek(time)
     numbered = F.concat(F.lit(_NUMBERED_DAY_PREFIX), day.cast("string"))
     return F.when(day == 1, _SUNDAY_LABEL).otherwise(numbered)

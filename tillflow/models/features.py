@@ -44,6 +44,7 @@ def amount_band(dollars: Column) -> Feature:
 
 
 def channel() -> Feature:
+    """One of `CHANNELS`; level 0 for anything else."""
     position = F.array_position(F.lit(list(CHANNELS)), folded("use_chip"))
     return Feature(position.cast("int"), len(CHANNELS) + 1)
 

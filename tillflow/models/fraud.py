@@ -191,6 +191,7 @@ class FraudModel:
 
 
 def area_under_roc(scored: DataFrame) -> float:
+    """The chance that a fraud has a higher `score` than another payment."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="fraud_flag")
     return evaluator.evaluate(scored)
 

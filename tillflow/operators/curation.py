@@ -20,10 +20,12 @@ CLEARED_LABEL = "No"
 
 
 def is_cleared() -> Column:
+    """The fraud label is exactly `CLEARED_LABEL`."""
     return F.col("is_fraud").eqNullSafe(CLEARED_LABEL)
 
 
 def is_error_free() -> Column:
+    """The error field is null or empty; even a space or `No` counts as an error."""
     return F.col("error_text").isNull() | (F.col("error_text") == "")
 
 

@@ -97,6 +97,7 @@ def user_number(user: Column) -> Column:
 
 
 def record_user(cells: DataFrame) -> Column:
+    """The `user_number` of a record's user cell."""
     return user_number(_cell(cells, *USER_NAMES))
 
 
@@ -106,6 +107,7 @@ def resolve_user(cells: DataFrame) -> DataFrame:
 
 
 def resolve_text_columns(cells: DataFrame) -> list[Column]:
+    """Merchant, city, error and label as exact text, and empty where a file lacks them."""
     return [or_empty(_cell(cells, *names)).alias(column) for column, names in TEXT_NAMES.items()]
 
 

@@ -20,6 +20,7 @@ _BLOCKS_PER_E_FOLD = 1_024
 
 
 def position_block(position: Column) -> Column:
+    """The block of a whole number, such as an offset."""
     return F.floor(position / BLOCK_WIDTH)
 
 

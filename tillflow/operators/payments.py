@@ -23,6 +23,7 @@ def payment_time() -> Column:
 
 
 def cents_or_zero() -> Column:
+    """A raw row's signed cents; 0 if its amount is unreadable."""
     return F.coalesce(cents("amount"), F.lit(0))
 
 

@@ -15,6 +15,7 @@ from tillflow.sources.versioned import VersionedTable
 
 
 def daily_totals_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored totals per day and merchant; empty until a load is merged."""
     schema = (
         "txn_date date, merchant_name string, txn_count bigint, total_vnd double, loads int, "
         "last_landed_at timestamp"
@@ -92,6 +93,7 @@ def category_versions(raw: DataFrame) -> DataFrame:
 
 
 def write_merchant_dimension(raw: DataFrame, table_path: str) -> DataFrame:
+    """Replace the table by the `category_versions` of the raw history, and return it."""
     table = VersionedTable(raw.sparkSession, table_path)
     return table.read(table.replace(category_versions(raw)))
 

@@ -17,6 +17,8 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ProduceReport:
+    """The outcome of one producer run."""
+
     total_rows: int
     sent_rows: int
     failed_rows: int

@@ -19,6 +19,8 @@ from tillflow.streaming.curate import start_landing
 
 @dataclass(frozen=True)
 class RefreshReport:
+    """The outcome of both stages of a refresh."""
+
     compaction: CompactionReport
     publishing: PublishReport
 

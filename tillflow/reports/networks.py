@@ -98,6 +98,21 @@ def fraud_risk_propagation(
     return scores.select(node_type.alias("node_type"), F.col("node").alias("node_id"), "score")
 
 
+def _trade(visits: DataFrame) -> DataFrame:
+    """Per merchant `node`: its payments, frauds and purchases, and the cents spent on those."""
+    purchase = F.when(F.col("cents") > 0, F.col("cents"))
+    return (
+        with_parsed(visits, cents=cents("amount"))
+        .groupBy(F.col("merchant_name").alias("node"))
+        .agg(
+            F.count("*").alias("payments"),
+            F.count_if(is_fraud()).alias("frauds"),
+            F.count(purchase).alias("purchases"),
+            F.sum(purchase).alias("spent"),
+        )
+    )
+
+
 def merchant_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants grouped by shared customers, each beside its peers' fraud rate and ticket size.
 
@@ -108,19 +123,7 @@ def merchant_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     links = visits.select("user_id", "merchant_name", F.lit(1)).distinct()
     with BipartiteGraph(links.toDF(LEFT, RIGHT, "weight")) as graph:
         labels = right_communities(graph)
-    purchase = F.when(F.col("cents") > 0, F.col("cents"))
-    totals = {
-        "payments": F.count("*"),
-        "frauds": F.count_if(is_fraud()),
-        "purchases": F.count(purchase),
-        "spent": F.sum(purchase),
-    }
-    trade = (
-        with_parsed(visits, cents=cents("amount"))
-        .groupBy(F.col("merchant_name").alias("node"))
-        .agg(*(total.alias(name) for name, total in totals.items()))
-    )
-    merchants = materialize(labels.join(trade, "node"))
+    merchants = materialize(labels.join(_trade(visits), "node"))
     peers = merchants.groupBy("label").agg(
         F.max_by("node", F.struct("degree", "node")).alias("community_id"),
         F.count("*").alias("community_merchants"),

@@ -46,6 +46,7 @@ class KeyedTable:
         return load in self._table.latest().loads
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         return self._current(lambda changes: changes)
 
     def matching(

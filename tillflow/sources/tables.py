@@ -22,6 +22,7 @@ def _shared_out(rows: DataFrame, name: str, table: Location) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables in `TABLE_SCHEMAS`, with its declared types."""
     table = Location(prepare_session(spark), f"{data_dir}/{name}.parquet")
     return _shared_out(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table.path), name, table)
 

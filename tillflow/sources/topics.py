@@ -42,6 +42,8 @@ PRODUCER_SETTINGS = {
 
 
 class Topic(Protocol):
+    """Where the producer sends messages, and streams read them."""
+
     def send(self, messages: DataFrame) -> None:
         """Append messages, retrying failed sends; raise one of `SEND_ERRORS` if that fails."""
 

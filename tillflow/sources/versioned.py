@@ -161,6 +161,7 @@ class VersionedTable:
         return self.spark.read.schema(version.schema).parquet(*self.paths(version.parts))
 
     def read_or_empty(self, schema: StructType | str, version: Version | None = None) -> DataFrame:
+        """As `read`, but a table without a version gives no rows of the given schema."""
         version = version or self.latest()
         return self.read(version) if version.number else empty_frame(self.spark, schema)
 

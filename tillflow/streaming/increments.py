@@ -28,6 +28,8 @@ def _fewest_ranges(ranges: list[TimeRange]) -> list[TimeRange]:
 
 @dataclass(frozen=True)
 class Increment:
+    """A batch's rows, and ranges of time that cover all of them."""
+
     rows: DataFrame
     ranges: list[TimeRange]
 

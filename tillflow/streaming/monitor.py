@@ -37,6 +37,7 @@ class Monitor(ABC):
         """The stored result as it stands."""
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
+        """Take the waiting messages, and return the result."""
         self.start(messages).awaitTermination()
         return self.result()
 
