@@ -16,7 +16,8 @@ def spark():
     """A local session that, like a cluster, runs a failed task a second time."""
     settings = {
         "spark.master": "local[*,2]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

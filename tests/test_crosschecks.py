@@ -1,4 +1,10 @@
-"""Every query that SQL can state gives the rows of its statement, on three kinds of data."""
+"""Every query that SQL can state gives the rows of its statement, on three kinds of data.
+
+A query on small tables leaves most cores idle, so the checks on one data folder run side by side.
+Each test then reports the outcome of its own query.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -10,14 +16,37 @@ STATED = sorted(set(QUERIES) & statement_names())
 UNSTATED = sorted(set(QUERIES) - statement_names())
 
 
+@pytest.fixture(scope="module")
+def outcomes() -> dict[tuple[str, str], Future]:
+    return {}
+
+
+@pytest.fixture
+def assert_matches(spark, request, outcomes):
+    """The first call checks all selected cases of the calling test; later ones look theirs up."""
+
+    def check(name: str, data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, crosscheck_sql(name))
+
+    def outcome(name: str, data_dir: str) -> None:
+        if (name, data_dir) not in outcomes:
+            cases = (item for item in request.session.items if item.function is request.function)
+            with ThreadPoolExecutor(max_workers=6) as pool:
+                for selected in (case.callspec.params["name"] for case in cases):
+                    outcomes[selected, data_dir] = pool.submit(check, selected, data_dir)
+        outcomes[name, data_dir].result()
+
+    return outcome
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, crosscheck_sql(name))
+def test_on_sample_tables(assert_matches, sample_dir, name):
+    assert_matches(name, sample_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, as_if_huge, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, crosscheck_sql(name))
+def test_on_awkward_tables_with_hot_keys(assert_matches, awkward_dir, as_if_huge, name):
+    assert_matches(name, awkward_dir)
 
 
 def test_the_awkward_tables_give_every_query_something_to_find(awkward_dir):
@@ -25,8 +54,8 @@ def test_the_awkward_tables_give_every_query_something_to_find(awkward_dir):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, crosscheck_sql(name))
+def test_on_empty_tables(assert_matches, empty_dir, name):
+    assert_matches(name, empty_dir)
 
 
 @pytest.mark.parametrize("name", UNSTATED)
