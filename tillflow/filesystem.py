@@ -56,12 +56,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create this file whole or not at all; raise FileExistsError if it is already there."""
         folder = Location(self.spark, posixpath.dirname(self.qualified()))
         draft = folder / f".draft-{uuid.uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.rename(self)

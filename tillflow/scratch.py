@@ -20,7 +20,8 @@ from tillflow.filesystem import TemporaryFolder
 _SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a local session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
@@ -32,7 +33,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _new_folder(spark: SparkSession) -> TemporaryFolder:
-    folder = TemporaryFolder(spark, _shared_folder(spark), "tillflow")
+    folder = TemporaryFolder(spark, shared_folder(spark), "tillflow")
     _SCOPE.get([]).append(folder)
     return folder
 
