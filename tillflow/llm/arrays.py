@@ -87,8 +87,11 @@ def as_blobs(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def from_blobs(blobs: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    flat = np.frombuffer(b"".join(blobs.to_numpy(zero_copy_only=False)), dtype)
-    return flat, bounds_of(byte_lengths(blobs) // flat.itemsize)
+    """Binary or text values without nulls as flat numbers and bounds. The bytes are not copied."""
+    wide = blobs.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    edges = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(data[edges[0] : edges[-1]], dtype), (edges - edges[0]) // dtype.itemsize
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -96,3 +99,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """At each position, a hash of the `length` elements from there, made by doubling shorter ones."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        hashes = scramble(hashes[:-step]) + hashes[step:] * np.uint64(3)
+        covered += step
+    return hashes

@@ -5,11 +5,23 @@ The results carry digests in place of texts and token ids, so that runs are chea
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import decontamination, search, sharding, simhash
-from tillflow.llm.frames import read_corpus_table
+from tillflow.llm import (
+    decontamination,
+    language_model,
+    packing,
+    pii,
+    search,
+    sharding,
+    simhash,
+    substrings,
+    toxicity,
+    unigrams,
+)
+from tillflow.llm.frames import in_fold, read_corpus_table, store
+from tillflow.llm.pii_examples import seed_examples
 from tillflow.scratch import scratch_folder
 
 
@@ -19,12 +31,73 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def _listed(spans: Column) -> Column:
+    texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(texts, ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the certain spans."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.fit_span_model(seed_examples(spark)))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(_listed(certain), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each piece of each document with its place in a sequence, and a checksum of its ids."""
+    pieces = packing.cut_pieces(read_corpus_table(spark, data_dir, "documents"))
+    digest = F.crc32("ids").alias("ids_crc32")
+    return packing.pack_pieces(pieces.select("doc_id", "start", "length", digest, "doc_tokens"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under two models that learn from six sevenths of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    folded = docs.select("doc_id", in_fold(7, 2).alias("held_out"), "text")
+    with store(language_model.with_subword_ids(folded)) as encoded:
+        training = encoded.where(~F.col("held_out"))
+        model = language_model.fit_language_model(training)
+        scored = language_model.with_log_probability(encoded, model).drop("ids")
+        both = unigrams.unigram_scores(scored, training)
+    return both.select(*(name for name in both.columns if name != "score"), "score")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
     """For each embedding whose id is divisible by `every`, the k best among all the others."""
     vectors = search.quantize(read_corpus_table(spark, data_dir, "embeddings"))
     return search.top_k(vectors.where(F.col("vec_id") % every == 0), vectors, k)
 
 
+def labelled_toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of two thirds of the folder's labels. The other third is kept for measuring it."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.fit_toxicity(docs, labels.where(~in_fold(3, 1)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was kept from the model."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = toxicity.with_toxicity(docs, labelled_toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", in_fold(3, 1).alias("held_out"), "score", predicted)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of what is left."""
+    kept = substrings.remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shards, and read back which shard each one is in."""
     docs = read_corpus_table(spark, data_dir, "documents")
