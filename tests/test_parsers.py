@@ -87,3 +87,17 @@ def test_rate_pages(spark, sample_dir):
     pages += awkward_tables()["rate_pages"]
     found = [row.usd_sell for row in parse_rate_pages(frame(spark, "rate_pages", pages)).collect()]
     assert found == [rate_by_python(page["html"]) for page in pages]
+
+
+def test_numbers_keep_their_spelling_and_strings_and_nested_values_gain_no_quotes(spark):
+    cases = {
+        '{"Amount"' + " " * 17 + ": 12.50 }": "12.50",
+        r'{"\u0041mount":12.50}': "12.50",
+        r'{"Zip":"\\","x":[{"y":1.0}],"MCC":-0,"Amount":1E3}': "1E3",
+        r'{"Amount":"\"Amount\":1.50,}","Zip":1.0}': '"Amount":1.50,}',
+        '{"Amount":{"Zip":1.5}}': '{"Zip":1.5}',
+        '{"Amount":1.50.1}': None,
+    }
+    messages = (message(0, text.encode(), at("2024-01-01")) for text in cases)
+    decoded = json_decode(frame(spark, "card_messages", messages))
+    assert [row.amount for row in decoded.collect()] == list(cases.values())

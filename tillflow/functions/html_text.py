@@ -1,7 +1,10 @@
-"""The cell texts of HTML tables."""
+"""The cell texts of HTML tables, which may be nested."""
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,52 +12,83 @@ from tillflow.functions.text import ColumnOrName
 
 _INVISIBLE = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?</\1\s*>"
 _TAG = r"""<(/?[a-zA-Z][^\s/>]*+)(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+>"""
+_TABLE_TAG = r"(?i)<(/?t(?:able|head|body|foot|[rdh]))>"
+_BARE_TAG = r"</?[a-zA-Z][^>]*+>"
+_OUTER_SPACE = r"\A[\s\p{Z}]++|[\s\p{Z}]++\z"
+
+# Old entities, such as `&nbsp`, count without their semicolon too. The longest name wins.
+_OLD_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+_OLD_ENTITY = f"^&({'|'.join(_OLD_NAMES)})"
+_NAMED_ENTITY = r"^&(\w++;)"
+_NUMBERED_ENTITY = r"^&#(?:(\d++)|[xX](\p{XDigit}++));?"
+
+
+def _content(closers: str) -> str:
+    """Markup up to the next of those tags in the same table, whose depth is the first group."""
+    return rf"(?:[^<]++|<(?!/?(?:{closers}) \1>))*+"
+
+
+# These apply to tags like `<tr 2>`, which carry the depth of their table. Rows and cells are taken
+# by looking ahead, so that those of an inner table are found as well.
+_SECTIONS = "table|thead|tbody|tfoot"
+_BODY = rf"(?i)<tbody (\d+)>{_content(_SECTIONS)}"
+_ROW = rf"(?i)<tr (\d+)>(?=({_content(_SECTIONS + '|tr')}))"
+_CELL = rf"(?i)<td (\d+)>(?=({_content(_SECTIONS + '|tr|td|th')}))"
+
+
+def _with_depths(bare: Column) -> Column:
+    """Write into each table tag how many tables are open around it."""
 
-# These apply after every tag has been reduced to its bare name. A body that holds an inner table
-# resumes where that table ends.
-_WITHIN_SECTION = r"(?:[^<]++|<(?!/?t(?:able|head|body|foot)>))*+"
-_BODY = rf"(?i)<tbody>{_WITHIN_SECTION}|</table>{_WITHIN_SECTION}(?=</tbody>)"
-_ROW = r"(?i)<tr>((?:[^<]++|<(?!/?t(?:r|body|able)>))*+)"
-_CELL = r"(?i)<td>((?:[^<]++|<(?!/?t[dh]>))*+)"
-_TAG_OR_EDGE = r"[\s\p{Z}]*+(?:</?[a-zA-Z][^>]*+>[\s\p{Z}]*+|\z)|\A[\s\p{Z}]++"
-
-# Named character entities that occur in tables of figures. Others are left as written.
-_NAMED_ENTITIES = {
-    "&nbsp;": "\u00a0",
-    "&ensp;": "\u2002",
-    "&emsp;": "\u2003",
-    "&thinsp;": "\u2009",
-    "&comma;": ",",
-    "&period;": ".",
-    "&amp;": "&",
-}
+    def state(depth: Column, markup: Column) -> Column:
+        return F.struct(depth.alias("depth"), markup.alias("markup"))
+
+    def mark(so_far: Column, stretch: Column) -> Column:
+        depth = so_far["depth"] + stretch.ilike("<table>%").cast("int")
+        marked = F.regexp_replace(stretch, F.lit(_TABLE_TAG), F.format_string("<$1 %d>", depth))
+        after = F.greatest(depth - stretch.ilike("%</table>").cast("int"), F.lit(0))
+        return state(after, F.concat(so_far["markup"], marked))
+
+    stretches = F.split(bare, "(?i)(?=<table>)|(?<=</table>)")
+    return F.aggregate(stretches, state(F.lit(0), F.lit("")), mark)["markup"]
 
 
 def table_body_rows(html: ColumnOrName) -> Column:
     """The inner markup of every `tr` inside a `tbody`, in page order, without attributes."""
     bare = F.regexp_replace(F.regexp_replace(html, _INVISIBLE, "<x>"), _TAG, "<$1>")
-    bodies = F.array_join(F.regexp_extract_all(bare, F.lit(_BODY), 0), "")
-    return F.regexp_extract_all(bodies, F.lit(_ROW))
+    bodies = F.regexp_extract_all(_with_depths(bare), F.lit(_BODY), 0)
+    return F.flatten(F.transform(bodies, lambda body: F.regexp_extract_all(body, F.lit(_ROW), 2)))
+
+
+def _numbered_character(text: Column) -> Column:
+    decimal, hexadecimal = (F.regexp_extract(text, _NUMBERED_ENTITY, group) for group in (1, 2))
+    in_range = F.when(hexadecimal.rlike(r"^0*.{1,6}\z"), F.conv(hexadecimal, 16, 10))
+    code = F.coalesce(in_range, decimal).try_cast("int")
+    is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    character = F.decode(F.unhex(F.format_string("0000FEFF%08X", code)), "UTF-32")
+    return F.when(is_character, character).otherwise("�")
 
 
-def _decode_leading_entity(piece: Column) -> Column:
-    entity = F.regexp_extract(piece, r"^&#?\w+;", 0)
-    named = F.create_map(*(F.lit(text) for pair in _NAMED_ENTITIES.items() for text in pair))
-    decimal = F.regexp_extract(entity, r"^&#(\d{1,7});", 1).try_cast("int")
-    hexadecimal = F.conv(F.regexp_extract(entity, r"^&#[xX](\p{XDigit}{1,6});", 1), 16, 10)
-    code = F.coalesce(decimal, hexadecimal.try_cast("int"))
-    code_unit = F.unhex(F.lpad(F.hex(code), 4, "0"))
-    numbered = F.when(code.between(1, 0xD7FF), F.decode(code_unit, "UTF-16BE"))
-    character = F.coalesce(F.try_element_at(named, entity), numbered, entity)
-    return F.concat(character, F.substr(piece, F.length(entity) + 1))
+def _decode_leading_entity(text: Column) -> Column:
+    characters = F.from_json(F.lit(json.dumps(html5)), "map<string, string>")
 
+    def by_name(name: Column) -> Column:
+        return F.concat(F.try_element_at(characters, name), F.substr(text, F.length(name) + 2))
 
-def _cell_text(markup: Column) -> Column:
-    decoded = F.array_join(F.transform(F.split(markup, "(?=&)"), _decode_leading_entity), "")
-    markup = F.when(markup.contains("&"), decoded).otherwise(markup)
-    return F.regexp_replace(markup, _TAG_OR_EDGE, "")
+    names = F.array(*(F.regexp_extract(text, entity, 1) for entity in (_NAMED_ENTITY, _OLD_ENTITY)))
+    named = F.get(F.array_compact(F.transform(F.array_remove(names, ""), by_name)), 0)
+    numbered = F.concat(_numbered_character(text), F.regexp_replace(text, _NUMBERED_ENTITY, ""))
+    return F.coalesce(F.when(text.rlike(_NUMBERED_ENTITY), numbered), named, text)
+
+
+def _plain_text(piece: Column) -> Column:
+    decoded = F.array_join(F.transform(F.split(piece, "(?=&)"), _decode_leading_entity), "")
+    return F.regexp_replace(F.when(piece.contains("&"), decoded).otherwise(piece), _OUTER_SPACE, "")
 
 
 def row_cells(row_markup: Column) -> Column:
-    """The text of each `td` in one of `table_body_rows`: its pieces, stripped and joined."""
-    return F.transform(F.regexp_extract_all(row_markup, F.lit(_CELL)), _cell_text)
+    """The text of each `td` in one of `table_body_rows`: its pieces, decoded, stripped and joined."""
+
+    def text_of(cell: Column) -> Column:
+        return F.array_join(F.transform(F.split(cell, _BARE_TAG), _plain_text), "")
+
+    return F.transform(F.regexp_extract_all(row_markup, F.lit(_CELL), 2), text_of)

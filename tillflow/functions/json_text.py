@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +9,8 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _SEAL = "__seal"
 _UNUSUAL_NUMBER = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0"
+_STRING = r'"(?:[^"\\]++|\\(?s:.)?)*+"?'
+_BRACKET_OR_STRETCH = rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_STRING})++'
 
 
 def parse_sealed(text: Column, fields: str, seal: Column) -> Column:
@@ -34,11 +34,23 @@ def unseal(parsed: Column, seal: Column) -> Column:
     return F.when(sealed & parsed["damaged"].isNull(), F.get(parsed["values"], 0))
 
 
-def quote_numbers(text: Column, field_names: Iterable[str]) -> Column:
-    """Put quotes around those numbers of the named fields that Spark would spell differently.
+def quote_numbers(text: Column) -> Column:
+    """Put quotes around those numbers of an object's own fields that Spark would respell.
 
-    Read into a string field, `12.50` would become `12.5` and `1e3` would become `1000.0`.
+    Read into a string field, `12.50` would become `12.5` and `1e3` would become `1000.0`. Strings
+    and nested values are left alone.
     """
-    names = "|".join(rf"\Q{name}\E" for name in field_names)
-    value = rf"\s*+({_UNUSUAL_NUMBER})(?=\s*+[,}}])"
-    return F.regexp_replace(text, rf':(?={value})(?<="(?:{names})"\s{{0,16}}:){value}', ':"$1"')
+    value = rf":\s*+(?:{_UNUSUAL_NUMBER})\s*+(?:,|\z)"
+    up_to_number = rf'\G((?:[^":]++|{_STRING}|(?!{value}):)*+:\s*+)({_UNUSUAL_NUMBER})'
+
+    def state(depth: Column, done: Column) -> Column:
+        return F.struct(depth.alias("depth"), done.alias("done"))
+
+    def take(so_far: Column, token: Column) -> Column:
+        depth = so_far["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        quoted = F.when(depth == 1, F.regexp_replace(token, up_to_number, '$1"$2"')).otherwise(token)
+        return state(depth, F.concat(so_far["done"], quoted))
+
+    tokens = F.regexp_extract_all(text, F.lit(_BRACKET_OR_STRETCH), 0)
+    rewritten = F.aggregate(tokens, state(F.lit(0), F.lit("")), take)["done"]
+    return F.when(text.rlike(rf":\s*+(?:{_UNUSUAL_NUMBER})"), rewritten).otherwise(text)

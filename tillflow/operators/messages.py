@@ -25,7 +25,7 @@ def json_decode(messages: DataFrame) -> DataFrame:
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     fields = ", ".join(f"`{name}` string" for name in SOURCE_FIELDS.values())
     seal = F.xxhash64("msg_value")
-    sealed = parse_sealed(quote_numbers(text, SOURCE_FIELDS.values()), fields, seal)
+    sealed = parse_sealed(quote_numbers(text), fields, seal)
     parsed = messages.withColumn("_sealed", sealed)
     record = F.col("_record")
     return with_parsed(parsed, _record=unseal(F.col("_sealed"), seal)).select(
