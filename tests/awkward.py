@@ -39,6 +39,7 @@ _LONG_MERCHANT_NUMBERS = [
     *("5.64508E+18", "5645079084298985012"),
     *("-1.20000E+17", "-120000000000000001", "-120000000000000002"),
     "9.99999E+18",
+    *("5.6451E+18", "5645100000000000007"),
 ]
 _BROKEN_MESSAGES = [None, b"", b"null", b"[]", b"{}", b"ping", b'{"User": "1"', b'{"User": "\xff"}']
 _BATCH_CELLS = {
@@ -140,6 +141,20 @@ def _batch_files(rng: Random) -> list[dict]:
     ]
 
 
+def _batch_changes(files: list[dict]) -> list[dict]:
+    rng = Random(3)
+    return [
+        {
+            "change_id": change_id,
+            "file_name": rng.choice([*files[:12], {"file_name": "batch_new.csv"}])["file_name"],
+            "changed_at": at(rng.choice(_DAYS)),
+            "action": rng.choice(["upload", "upload", "upload", "withdraw", "WITHDRAW", None]),
+            "file_text": rng.choice(files)["file_text"],
+        }
+        for change_id in range(30)
+    ]
+
+
 def _payload(rng: Random) -> str | None:
     sells = ["25450.00", 25460.5, " 25470 ", "0", -1, None, "-", "25,450.00"]
     quotes = [{"currencyCode": "USD", "sell": rng.choice(sells)} for _ in range(3)]
@@ -180,11 +195,13 @@ def awkward_tables() -> dict[str, list[dict]]:
         "junk": "2024-13-4",
         "blank": None,
     }
+    batch_files = _batch_files(rng)
     return {
         "card_transactions": transactions + transactions[:150],
         "card_messages": awkward_messages(),
         "landed_transactions": landed_rows + landed_rows[:100],
-        "batch_files": _batch_files(rng),
+        "batch_files": batch_files,
+        "batch_changes": _batch_changes(batch_files),
         "rate_payloads": [
             fetch | {"http_status": rng.choice([200] * 6 + [None, 400]), "payload": _payload(rng)}
             for fetch in _fetches(rng, 60)

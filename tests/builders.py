@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.functions.times import to_micros
 from tillflow.schemas import SOURCE_FIELDS, TABLE_SCHEMAS
 
 _ARROW_TYPES = {
@@ -29,6 +30,10 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def micros(text: str) -> int:
+    return to_micros(at(text))
+
+
 def transaction(time: datetime | str = "2024-01-07 06:21", **fields) -> dict:
     time = at(time) if isinstance(time, str) else time
     return {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
@@ -11,11 +12,13 @@ _MESSAGE = "made to die by the test"
 
 
 @contextmanager
-def dying(owner: object, method: str, after: bool) -> Iterator[None]:
-    """Expect the block to fail, because `owner.method` raises before or after doing its work."""
-    real = getattr(owner, method)
+def dying(owner: object, method: str, after: bool, call: int = 1) -> Iterator[None]:
+    """Expect the block to fail, as that `call` of `owner.method` raises before or after its work."""
+    real, calls = getattr(owner, method), count(1)
 
     def die(*args, **kwargs):
+        if next(calls) < call:
+            return real(*args, **kwargs)
         if after:
             real(*args, **kwargs)
         raise RuntimeError(_MESSAGE)

@@ -7,17 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import TEXTS, awkward_tables
-from tests.builders import add_file, at, frame, landed, transaction, write_source_csv
+from tests.builders import add_file, at, frame, landed, micros, transaction, write_source_csv
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import dying
 from tillflow.crosscheck import crosscheck_sql
+from tillflow.operators.batch_records import batch_cells
 from tillflow.operators.layouts import publishable_records
 from tillflow.plans import compact
 from tillflow.plans.export import backfill_raw, export_landed
 from tillflow.schemas import CURATED_COLUMNS, EXPORT_FIELDS
 from tillflow.scratch import materialize
-from tillflow.sources.batch_folder import list_pieces, scan_csv_batches
+from tillflow.sources import landing as landing_folder
+from tillflow.sources import plain_batches
+from tillflow.sources.batch_folder import BatchScan, list_pieces, read_batches, scan_csv_batches
 from tillflow.sources.csv_files import project_raw, typed_export_rows, with_field_names, write_csv
+from tillflow.sources.published import PublishedBatches
 from tillflow.sources.snapshots import scan_curated_snapshot, scan_snapshot, write_snapshot
 from tillflow.sources.versioned import VersionedTable
 
@@ -54,7 +58,7 @@ def test_export_gives_back_the_landed_values(spark, tmp_path, export):
     rows += [landed(None, amount_vnd=amount) for amount in (None, 1e22, float("inf"), 1e22)]
     add_file(tmp_path / "landing", "landed_transactions", rows)
     assert export(1) == {"batch_20240301_000000.csv": len(rows)}
-    exported = typed_export_rows(scan_csv_batches(spark, f"{tmp_path}/batches").cells)
+    exported = typed_export_rows(read_batches(spark, f"{tmp_path}/batches"))
     original = frame(spark, "landed_transactions", rows).select(*CURATED_COLUMNS)
     assert_same_rows(rows_of(exported), rows_of(original))
 
@@ -74,18 +78,30 @@ def test_export_writes_nothing_without_new_rows(tmp_path, export):
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_a_failed_export_neither_loses_nor_repeats_rows(spark, tmp_path, export, after_publishing):
     add_file(tmp_path / "landing", "landed_transactions", [landed(user_id="1")])
-    with dying(VersionedTable, "commit", after=after_publishing):
+    with dying(PublishedBatches, "publish", after=after_publishing):
         export(1)
-    assert scan_csv_batches(spark, f"{tmp_path}/batches").cells.count() == after_publishing
+    assert read_batches(spark, f"{tmp_path}/batches").count() == after_publishing
     add_file(tmp_path / "landing", "landed_transactions", [landed(user_id="2")])
     export(2)
-    assert users(scan_csv_batches(spark, f"{tmp_path}/batches").cells) == ["1", "2"]
+    assert users(read_batches(spark, f"{tmp_path}/batches")) == ["1", "2"]
+
+
+@pytest.mark.parametrize("noted", [False, True])
+def test_an_export_in_several_steps_appears_whole(spark, tmp_path, monkeypatch, export, noted):
+    monkeypatch.setitem(landing_folder.BOUNDED_BATCHES, "maxBytesPerTrigger", "1")
+    for user in "123":
+        add_file(tmp_path / "landing", "landed_transactions", [landed(user_id=user)])
+    with dying(VersionedTable, "commit", after=noted, call=2):
+        export(1)
+    assert read_batches(spark, f"{tmp_path}/batches").count() == 0
+    assert export(2) == {"batch_20240301_000000.csv": 3}
+    assert users(read_batches(spark, f"{tmp_path}/batches")) == ["1", "2", "3"]
 
 
 def test_a_second_backfill_replaces_the_batch_in_the_snapshot(spark, tmp_path, batches, compacted):
     def upload(rows: list[dict]) -> dict[str, int]:
         source = write_source_csv(tmp_path / "raw.csv", rows)
-        return backfill_raw(spark, source, str(batches), at("2024-10-01 08:30"), multiline=True)
+        return backfill_raw(spark, source, str(batches), at("2024-10-01 08:30"))
 
     with pytest.raises(FileNotFoundError):
         backfill_raw(spark, f"{tmp_path}/raw.csv", str(batches))
@@ -128,11 +144,63 @@ def test_a_file_that_cannot_be_read_to_its_end_is_skipped(spark, batches):
     pieces = materialize(list_pieces(spark, str(batches)))
     (batches / "batch_cut.csv").write_text("User\ncut\n")
     (batches / "batch_gone.csv").rename(batches / "withdrawn.csv")
-    scan = scan_csv_batches(spark, str(batches), pieces)
-    assert users(scan.cells) == ["whole", "whole"]
+    (scan,) = scan_csv_batches(spark, str(batches), pieces)
+    assert users(scan.cells({"User": "User"})) == ["whole", "whole"]
     assert scan.unreadable_files == ["batch_cut.csv", "batch_gone.csv"]
 
 
+@pytest.mark.parametrize("lost", [1, 3])
+def test_a_file_that_lacks_its_last_few_bytes_is_not_whole(spark, batches, lost):
+    (batches / "batch_1.csv").write_text("User\n1\n" + "2" * lost)
+    pieces = materialize(list_pieces(spark, str(batches)))
+    (batches / "batch_1.csv").write_text("User\n1\n")
+    (scan,) = scan_csv_batches(spark, str(batches), pieces)
+    assert scan.unreadable_files == ["batch_1.csv"]
+
+
+def test_a_file_that_shrinks_between_the_two_passes_fails_the_run(batches, compacted, monkeypatch):
+    def shrink_first(scan, columns, cells=BatchScan.cells):
+        (batches / "batch_1.csv").write_text("User\n1\n")
+        return cells(scan, columns)
+
+    (batches / "batch_1.csv").write_text("User\n1\n2\n")
+    monkeypatch.setattr(BatchScan, "cells", shrink_first)
+    with pytest.raises(RuntimeError, match="1 records instead of 2"):
+        compacted()
+
+
+def test_both_readers_skip_a_byte_order_mark_and_odd_names_are_read(spark, batches, compacted):
+    file = {"file_name": "batch_2024-01-05T10:00 'é'.csv", "file_text": "\ufeffUser\n7\n"}
+    (batches / "batch_1.csv").write_bytes(file["file_text"].encode())
+    (batches / file["file_name"]).write_text("User\n8\n")
+    assert sorted(compacted()[1].collect()) == [("batch_1.csv", "7"), (file["file_name"], "8")]
+    assert users(batch_cells(frame(spark, "batch_files", [file]), ["User"])) == ["7"]
+
+
+def test_a_very_wide_file_gets_a_header_of_its_own(spark, tmp_path, batches, compacted):
+    (batches / "batch_1.csv").write_text("User\n1\n")
+    names = ",".join(f"c{n}" for n in range(2000))
+    (batches / "batch_2.csv").write_text(f"User,{names}\n2,{names}\n")
+    report, cells = compacted()
+    assert sorted(cells.select("User", "c1999").collect()) == [("1", None), ("2", "c1999")]
+    headers = (file.read_text().splitlines()[0] for file in tmp_path.glob("snapshots/*/*.csv"))
+    assert report.total_rows == 2 and {line.count(",") for line in headers} == {1, 2001}
+
+
+def test_many_files_are_read_in_groups_and_an_idle_run_writes_nothing(
+    tmp_path, batches, compacted, monkeypatch
+):
+    monkeypatch.setattr(plain_batches, "FILES_PER_SCAN", 2)
+    for name in "abcde":
+        (batches / f"batch_{name}.csv").write_text(f"User\n{name}\n")
+    (batches / "batch_broken.csv").write_bytes(b"\xff")
+    assert users(compacted()[1]) == list("abcde")
+    written = set(tmp_path.glob("snapshots/**/*"))
+    report, _ = compacted()
+    assert (report.rows_read, report.n_unreadable) == (0, 1)
+    assert set(tmp_path.glob("snapshots/**/*")) == written
+
+
 def test_without_records_the_old_snapshot_stays(batches, compacted):
     assert compacted()[1].count() == 0
     (batches / "batch_1.csv").write_text("User\n1\n")
@@ -157,7 +225,7 @@ def test_parts_behind_a_time_are_not_read(spark, tmp_path, batches, compacted):
         text = f"User,event_time\n{month},2024-0{month}-01T00:00"
         (batches / f"batch_{month}.csv").write_text(text)
         compacted()
-    assert users(scan_snapshot(spark, f"{tmp_path}/snapshots", after=at("2024-01-01"))) == ["2"]
+    assert users(scan_snapshot(spark, f"{tmp_path}/snapshots", after=micros("2024-01-01"))) == ["2"]
 
 
 def test_the_greatest_complete_snapshot_is_read_with_declared_types(spark, tmp_path):

@@ -38,6 +38,8 @@ def test_stage_by_stage_from_the_csv_to_the_endpoint(spark, tmp_path, empty_dir,
         f"publish --snapshots @snapshots {DESTINATION}",
         "backfill --source @raw.csv --batches @batches --time 2024-10-01T08:30",
         f"refresh --batches @batches --snapshots @snapshots {DESTINATION}",
+        f"repair --snapshots @snapshots --received @inbox --since 2024-01-15 {DESTINATION}",
+        "current-files --store @snapshots",
         "merge-totals --landing @landing --load first --table @totals",
         "compact-landed --landing @landing --table @monthly",
     ]
@@ -72,7 +74,7 @@ def test_a_rerun_replaces_the_table(spark, tmp_path, run, capsys, command, rows)
     for _ in range(2):
         assert run(f"{command} --source @raw.csv --table @table") == 0
     assert VersionedTable(spark, f"{tmp_path}/table").read().count() == rows
-    run("unused-folders --table @table")
+    run("unused-folders --root @ --older-than 0")
     assert len(capsys.readouterr().out.split()) == 1
 
 

@@ -1,15 +1,19 @@
 """From the raw CSV to the topic. No broker is involved: Kafka is tested as far as its options."""
 
+import csv
 import json
-from unittest.mock import MagicMock
+from unittest.mock import DEFAULT, MagicMock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import TEXTS
 from tests.builders import csv_text, transaction, write_source_csv
 from tillflow.plans.produce import produce
 from tillflow.schemas import SOURCE_FIELDS
+from tillflow.session import setting
 from tillflow.sources import topics
+from tillflow.sources.csv_files import scan_raw_csv
 from tillflow.sources.topics import FolderTopic, KafkaTopic, topic_at
 
 NAMES = list(SOURCE_FIELDS.values())
@@ -23,7 +27,7 @@ def test_every_row_is_sent_with_its_exact_text(spark, tmp_path):
     rows = [transaction(merchant_city=text, is_fraud="Yes") for text in TEXTS * 2]
     rows.append(dict.fromkeys(SOURCE_FIELDS, ""))
     topic = FolderTopic(f"{tmp_path}/topic")
-    report = produce(spark, write_source_csv(tmp_path / "raw.csv", rows), topic, multiline=True)
+    report = produce(spark, write_source_csv(tmp_path / "raw.csv", rows), topic)
     assert (report.total_rows, report.sent_rows, report.failed_rows) == (len(rows), len(rows), 0)
     assert sent(spark, topic) == [dict(zip(NAMES, row.values())) for row in rows]
 
@@ -51,19 +55,72 @@ def test_nothing_is_sent_without_the_input_or_a_column(spark, tmp_path):
 
 @pytest.mark.parametrize(("failures", "sent_rows"), [(2, 1), (3, 0)])
 def test_a_send_is_tried_three_times(spark, tmp_path, monkeypatch, failures, sent_rows):
-    write = MagicMock(side_effect=[OSError("disk away")] * failures + [None])
+    outcomes = [OSError("disk away")] * failures + [DEFAULT]
+    write = MagicMock(wraps=topics.append_once, side_effect=outcomes)
     monkeypatch.setattr(topics, "append_once", write)
     source = write_source_csv(tmp_path / "raw.csv", [transaction()])
     report = produce(spark, source, FolderTopic(f"{tmp_path}/topic"))
     assert (write.call_count, report.sent_rows, report.failed_rows) == (3, sent_rows, 1 - sent_rows)
 
 
+def test_only_refused_messages_are_tried_again_and_counted_as_failed(spark, tmp_path, monkeypatch):
+    refused_keys = iter([["1", "2"], ["2"], ["2"]])
+    monkeypatch.setattr(
+        FolderTopic, "refusal", lambda _: F.when(F.col("msg_key").isin(next(refused_keys)), "full")
+    )
+    source = write_source_csv(tmp_path / "raw.csv", (transaction(card_no=n) for n in "00112"))
+    topic = FolderTopic(f"{tmp_path}/topic")
+    report = produce(spark, source, topic, given_up=f"{tmp_path}/lost")
+    assert (report.total_rows, report.sent_rows, report.failed_rows) == (5, 4, 1)
+    assert [message["Card"] for message in sent(spark, topic)] == list("0011")
+    assert sorted(report.by_key().collect()) == [
+        ("0", 2, 2, 0, 0, 2, 100),
+        ("1", 2, 2, 0, 2, 4, 100),
+        ("2", 1, 0, 1, 1, 3, 0),
+    ]
+    lost = spark.read.parquet(f"{tmp_path}/lost").select("msg_key", "refusal", "attempts")
+    assert lost.collect() == [("2", "full", 3)]
+
+
+@pytest.mark.parametrize(("error", "sent_rows"), [(None, 1), (OSError("broker away"), 0)])
+def test_kafka_gets_no_oversized_message_and_none_twice(
+    spark, tmp_path, monkeypatch, error, sent_rows
+):
+    def write(_, messages) -> None:
+        keys.extend(message.msg_key for message in messages.collect())
+        if error:
+            raise error
+
+    keys, rows = [], [transaction(card_no="1"), transaction(zip="9" * 600)]
+    monkeypatch.setattr(KafkaTopic, "write", write)
+    topic = KafkaTopic("a:1", "payments", {"max.request.size": "900"})
+    report = produce(spark, write_source_csv(tmp_path / "raw.csv", rows), topic)
+    assert (keys, report.sent_rows, report.total_rows) == (["1"], sent_rows, 2)
+
+
+def test_a_blank_line_in_a_fully_quoted_file_is_no_row(spark, tmp_path):
+    row = list(transaction(merchant_city="two\r\nlines").values())
+    with (tmp_path / "raw.csv").open("w", newline="") as file:
+        csv.writer(file, quoting=csv.QUOTE_ALL).writerows([NAMES, row, [], row])
+    assert list(map(list, scan_raw_csv(spark, file.name).collect())) == [row, row]
+
+
+def test_many_tasks_share_a_file_unless_it_has_a_quoted_line_break(spark, tmp_path):
+    for name, city in (("plain", 'Old "Mill", East'), ("broken", "two\nlines")):
+        rows = [transaction(user_id=name, merchant_city=city)] * 200
+        write_source_csv(tmp_path / f"{name}.csv", rows)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4k"):
+        raw = scan_raw_csv(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+        files = raw.groupBy("user_id").agg(F.count("*"), F.count_distinct("task") > 1).collect()
+    assert sorted(files) == [("broken", 200, False), ("plain", 200, True)]
+
+
 def test_kafka_options():
     assert topic_at("kafka://a:1,b:2/payments") == KafkaTopic("a:1,b:2", "payments")
     topic = KafkaTopic("a:1", "payments", {"acks": "all"})
     messages, spark = MagicMock(), MagicMock()
 
-    topic.send(messages)
+    topic.write(messages)
     written = messages.select().write.format("kafka").options.call_args.kwargs
     assert (written["topic"], written["kafka.bootstrap.servers"]) == ("payments", "a:1")
     assert (written["kafka.acks"], written["kafka.retries"]) == ("all", "3")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at
+from tests.builders import micros
 from tillflow.catalog import QUERIES
 from tillflow.operators.layouts import publishable_landed
 from tillflow.operators.report_rows import filter_since_mark
@@ -44,7 +44,7 @@ def test_curation_parses_once_and_never_shuffles(spark, sample_dir, tmp_path, pl
 
 def test_the_mark_reaches_the_scan_and_unused_columns_are_not_read(spark, sample_dir, plan_of):
     rows = publishable_landed(read_table(spark, sample_dir, "landed_transactions"))
-    plan = plan_of(filter_since_mark(rows, at("2024-06-01")))
+    plan = plan_of(filter_since_mark(rows, micros("2024-06-01")))
     assert "GreaterThan(event_time" in plan and "day_label" not in plan
 
 

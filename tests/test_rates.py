@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame, write_tables
 from tillflow.operators import rates
 from tillflow.plans.rates import upsert_rate_cache, write_daily_rates
+from tillflow.reports.conversion import batch_totals_in_dong
 from tillflow.sources.versioned import VersionedTable
 
 
@@ -64,6 +65,15 @@ def test_figures_on_the_rate_page(spark):
         "<tr><th>USD</th><td>25,450</td></tr>": (None, None),
         "<script>'<tr><td>USD</td><td>25,450</td></tr>'</script>": (None, None),
         f"<tr><td>{inner_table}</td></tr><tr><td>USD</td><td>25,450</td></tr>": (25_450, 25_450),
+        f"<tr><td>{inner_table}</td><td>USD</td><td>25,450</td></tr>": (25_450, 25_450),
+        f"<tr><td>USD<td>25,100<td>{inner_table}<td>25,450</tr>": (25_450, 25_450),
+        f"<tr><td>USD<td>25,100<td>25,450{inner_table}</tr>": (25_100, 25_100),
+        "<tr><td><table><tr><td>USD<td>25,450</table></td></tr>": (25_450, 25_450),
+        "<tr><td>USD<td>25,100<td>25,450&nbsp</tr>": (25_450, 25_450),
+        "<tr><td>USD<td>25,100<td>&NonBreakingSpace;25&#44450&#x2C;</tr>": (25_100, 25_100),
+        "<tr><td>USD<td>25,100<td>&NonBreakingSpace;25,450</tr>": (25_450, 25_450),
+        "<tr><td>USD<td>25,100<td>25&#60;b&#62;450</tr>": (25_100, 25_100),
+        "<tr><td>USD & &#0; &#xD800; &#x1F600 &#xFFFFFFFFFFFFFFFFF; &no;<td>25,450": (25_450, 25_450),
         "<tr><td>EUR<td>1" * 20_000 + "<tr><td>USD<td>25,450": (25_450, 25_450),
     }
     parsed = rates.parse_rate_pages(frame(spark, "rate_pages", map(page, cases))).collect()
@@ -100,6 +110,33 @@ def test_joins_keep_every_row_once(spark, data_dir, tmp_path):
     assert joined(rates.join_last_known_rates) == [25_000, 25_470, 25_500, 25_500, 25_000]
 
 
+def test_the_last_known_rate_carries_over_years_up_to_a_stray_date(spark):
+    known = [(date(2023, 12, 30), 1.0), (date(2025, 1, 2), 2.0), (date(9999, 12, 31), 3.0)]
+    table = spark.createDataFrame(known, "rate_date date, usd_sell double")
+    table = table.withColumn("rate_source", F.lit("cache"))
+    expected = {
+        date(2023, 12, 29): 25_000,
+        date(2023, 12, 31): 1,
+        date(2025, 1, 1): 1,
+        date(2025, 1, 2): 2,
+        date(9999, 12, 30): 2,
+        date(9999, 12, 31): 3,
+    }
+    days = spark.createDataFrame(list(zip(expected)), "day date")
+    rated = rates.join_last_known_rates(days, table, F.col("day"))
+    assert dict(rated.select("day", "usd_sell").collect()) == expected
+
+
+def test_totals_in_dong_count_every_user_and_read_page_decimals(spark, tmp_path):
+    text = "User,Date&Time,Amount\nguest,2024-01-01T10:00,$1\n7,2024-01-01T11:00,$-0.50\n7,,$9"
+    data_dir = write_tables(
+        tmp_path,
+        batch_files=[{"file_name": "batch_manual_1.csv", "file_text": text}],
+        rate_pages=[page("<tr><td>USD</td><td>25,450.00</td></tr>")],
+    )
+    assert batch_totals_in_dong(spark, data_dir).collect() == [(date(2024, 1, 1), 2, 2, 12_725)]
+
+
 def test_a_second_merge_into_the_cache_changes_nothing(spark, data_dir, tmp_path):
     cache = f"{tmp_path}/cache"
     first = sorted(upsert_rate_cache(spark, data_dir, cache).collect())

@@ -1,15 +1,17 @@
 """Versioned tables, keyed tables, marks and scratch space."""
 
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import at
-from tillflow.functions.times import EPOCH
+from tests.builders import at, micros
 from tillflow.scratch import ScratchTable, scratch_folder, scratch_scope
+from tillflow.session import setting
 from tillflow.sources.keyed import KeyedTable
 from tillflow.sources.marks import MarkStore
 from tillflow.sources.versioned import Part, VersionedTable, fold_small_parts, parquet_writer
@@ -73,13 +75,24 @@ def test_keyed_table_follows_a_dictionary_through_upserts_and_folds(spark, tmp_p
     assert dict(table.read().collect()) == expected
 
 
+def test_the_files_of_a_table_keyed_by_time_do_not_overlap(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "time timestamp, n bigint", ["time", "n"])
+    time = F.lit(at("2024-01-01")) + F.lit(timedelta(days=1)) * (F.col("id") % 200)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        table.upsert(spark.range(4000).select(time, "id").toDF("time", "n"), "load")
+    stored = VersionedTable(spark, str(tmp_path)).read().groupBy("_metadata.file_name")
+    spans = sorted(row[1:] for row in stored.agg(F.min("time"), F.max("time")).collect())
+    assert len(spans) > 4 and all(one[1] <= other[0] for one, other in zip(spans, spans[1:]))
+
+
 def test_marks_never_move_back_and_leave_each_other_alone(spark, tmp_path):
     marks = MarkStore(spark, str(tmp_path))
-    assert marks.get("a") == EPOCH
-    marks.advance("a", at("2024-03-01 00:00:00.000001"))
-    marks.advance("b", at("2024-01-01"))
-    marks.advance("a", at("2024-02-01"))
-    assert (marks.get("a"), marks.get("b")) == (at("2024-03-01 00:00:00.000001"), at("2024-01-01"))
+    assert marks.get("a") == 0
+    marks.advance("a", micros("2024-03-01 00:00:00.000001"))
+    marks.advance("b", micros("2024-01-01"))
+    marks.advance("a", micros("2024-02-01"))
+    assert marks.get("a") == micros("2024-03-01 00:00:00.000001")
+    assert marks.get("b") == micros("2024-01-01")
 
 
 def test_two_publishers_that_race_both_keep_their_marks(spark, tmp_path, monkeypatch):
@@ -87,12 +100,12 @@ def test_two_publishers_that_race_both_keep_their_marks(spark, tmp_path, monkeyp
 
     def commit_after_a_rival(table, version):
         monkeypatch.undo()
-        marks.advance("rival", at("2024-01-01"))
+        marks.advance("rival", micros("2024-01-01"))
         return commit(table, version)
 
     monkeypatch.setattr(VersionedTable, "commit", commit_after_a_rival)
-    marks.advance("mine", at("2024-02-01"))
-    assert (marks.get("rival"), marks.get("mine")) == (at("2024-01-01"), at("2024-02-01"))
+    marks.advance("mine", micros("2024-02-01"))
+    assert (marks.get("rival"), marks.get("mine")) == (micros("2024-01-01"), micros("2024-02-01"))
 
 
 def test_a_scratch_table_removes_its_own_folder_only(spark):

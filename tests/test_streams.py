@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from tests.awkward import awkward_messages
-from tests.builders import add_file, at, frame, landed, message, transaction
+from tests.builders import add_file, at, frame, landed, message, transaction, write_tables
 from tests.compare import assert_matches_sql
 from tests.faults import dying
 from tillflow.catalog import MONITORS
@@ -16,7 +16,7 @@ from tillflow.crosscheck import crosscheck_sql
 from tillflow.plans.publish import Destination
 from tillflow.plans.refresh import curation_progress, run_chain
 from tillflow.sources.endpoints import FolderEndpoint
-from tillflow.sources.landing import read_landed
+from tillflow.sources.landing import BOUNDED_BATCHES, read_landed
 from tillflow.sources.topics import FolderTopic
 from tillflow.sources.versioned import VersionedTable
 from tillflow.streaming import curate
@@ -73,8 +73,7 @@ def test_monitors_across_batches_restarts_and_a_crash(
         return monitor.catch_up(feed.stream(monitor.progress))
 
     messages = awkward_messages()
-    if name != "streaks":
-        Random(7).shuffle(messages)
+    Random(7).shuffle(messages)
     for start, end in ((0, 700), (700, 710), (710, len(messages))):
         feed.add(messages[start:end])
         if start == 710 and name != "routes":
@@ -93,6 +92,28 @@ def test_a_streak_that_spans_restarts_raises_one_alert(spark, tmp_path, feed):
     assert alerts.select("first_offset", "alert_offset").collect() == [(10, 15)]
 
 
+@pytest.mark.parametrize("name", MONITORS)
+def test_monitors_on_tiny_batches_out_of_order(spark, tmp_path, monkeypatch, feed, name):
+    """Late messages here break one streak, complete another, and lie just before a matched retry."""
+
+    def attempt(offset: int, minute: int, error: str = "Bad PIN") -> dict:
+        time = at("2024-08-01 10:00") + timedelta(minutes=minute)
+        return message(offset, transaction(time, error_text=error), time)
+
+    batches = [
+        [attempt(3, 8), attempt(9, 15, error="")],
+        [attempt(5, 50), attempt(7, 50)],
+        [attempt(6, 90, error=""), attempt(1, 0)],
+    ]
+    monkeypatch.setitem(BOUNDED_BATCHES, "maxBytesPerTrigger", "1")
+    for batch in batches:
+        feed.add(batch)
+    monitor = MONITORS[name](spark, f"{tmp_path}/monitor")
+    result = monitor.catch_up(feed.stream(monitor.progress)).drop("msg_key", "msg_value")
+    data_dir = write_tables(tmp_path, card_messages=sum(batches, []))
+    assert_matches_sql(result, data_dir, crosscheck_sql(STATEMENTS[name]))
+
+
 def test_a_delayed_message_joins_two_sessions_across_midnight(spark, tmp_path, feed):
     for times in (["2024-08-01 23:30", "2024-08-02 00:30"], ["2024-08-02 00:00"]):
         feed.add([message(0, transaction(time), at("2024-08-02 01:00")) for time in times])

@@ -7,20 +7,31 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.catalog import MONITORS, QUERIES
 from tillflow.functions.money import DEFAULT_RATE
+from tillflow.functions.times import EPOCH, to_micros
 from tillflow.models.fraud import train_fraud_model
-from tillflow.plans import compact, export, history, merchants, produce, publish, rates, refresh
+from tillflow.plans import (
+    compact,
+    export,
+    history,
+    merchants,
+    produce,
+    publish,
+    rates,
+    refresh,
+    repair,
+    storage,
+)
 from tillflow.session import build_session
 from tillflow.sources.csv_files import scan_raw_csv
 from tillflow.sources.endpoints import endpoint_at
 from tillflow.sources.landing import read_landed, scan_new_parquet
 from tillflow.sources.topics import topic_at
-from tillflow.sources.versioned import VersionedTable
 from tillflow.streaming.arrivals import publish_by_arrival
 from tillflow.streaming.curate import LANDING_INTERVAL, run_curation
 from tillflow.streaming.monitor import Monitor
@@ -35,13 +46,17 @@ def _time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 _REQUIRED_OPTIONS = {
     "source": "raw transaction CSV, a file or a folder",
     "topic": "kafka://host:port/name, or a folder",
     "data": "folder of the standard tables",
     "landing": "folder of landed Parquet files",
     "batches": "folder of CSV batches",
-    "snapshots": "folder of snapshot versions",
+    "snapshots": "folder of snapshot versions, or of plain CSV parts to publish",
     "progress": "folder in which this job saves its position",
     "state": "folder of marks, outboxes and receipts",
     "endpoint": "report endpoint: an http(s) URL, or a folder",
@@ -50,10 +65,14 @@ _REQUIRED_OPTIONS = {
     "table": "folder of the stored table",
     "folder": "folder of the job's progress, state and result",
     "model": "folder of the fraud model",
+    "received": "folder of the requests that the endpoint accepted",
+    "store": "a batch folder or a snapshot folder",
     "load": "name of the load; a name that was merged before is skipped",
 }
 _OTHER_OPTIONS = {
-    "multiline": {"action": "store_true", "help": "quoted cells may hold line breaks"},
+    "given-up": {"help": "Parquet folder for the messages that the topic kept refusing"},
+    "since": {"type": _time, "default": EPOCH, "help": "the report's first mark, an ISO time"},
+    "older-than": {"type": _hours, "default": storage.LONGEST_WRITE, "help": "hours (24)"},
     "rate-table": {"help": "daily rate table; without it all days have the default rate"},
     "default-rate": {"type": float, "default": DEFAULT_RATE, "help": "dong per dollar"},
     "interval": {"default": LANDING_INTERVAL, "help": "time between batches (%(default)s)"},
@@ -109,10 +128,10 @@ def _watch(monitor: Monitor, args: Namespace) -> None:
     monitor.start(messages, _interval(args)).awaitTermination()
 
 
-@_command("produce", "source", "topic", "multiline")
+@_command("produce", "source", "topic", "given-up")
 def _produce(spark: SparkSession, args: Namespace) -> bool:
     """Send every row of a raw CSV to the topic."""
-    return produce.produce(spark, args.source, topic_at(args.topic), args.multiline).failed_rows > 0
+    return produce.produce(spark, args.source, topic_at(args.topic), args.given_up).failed_rows > 0
 
 
 @_command("rates", "data", "table", "default-rate", "lenient")
@@ -147,10 +166,10 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     export.export_landed(spark, args.landing, args.batches, args.progress, args.time)
 
 
-@_command("backfill", "source", "batches", "time", "multiline")
+@_command("backfill", "source", "batches", "time")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Upload a raw CSV as a manual batch."""
-    export.backfill_raw(spark, args.source, args.batches, args.time, args.multiline)
+    export.backfill_raw(spark, args.source, args.batches, args.time)
 
 
 @_command("compact", "batches", "snapshots")
@@ -173,6 +192,14 @@ def _refresh(spark: SparkSession, args: Namespace) -> bool:
     return report.publishing.refused_rows > 0
 
 
+@_command("repair", "snapshots", "received", "since", *_DESTINATION)
+def _repair(spark: SparkSession, args: Namespace) -> bool:
+    """Send the rows that the mark skipped, and list delivered rows that no longer exist."""
+    destination, since = _destination(spark, args), to_micros(args.since)
+    report = repair.repair_report(spark, args.snapshots, args.received, destination, since)
+    return report.refused_rows > 0
+
+
 @_command("chain", "topic", "root", *_DESTINATION, *_RATES, "from-start")
 def _chain(spark: SparkSession, args: Namespace) -> bool:
     """Take the waiting messages through every stage to the endpoint."""
@@ -201,24 +228,24 @@ def _advance_marks(spark: SparkSession, args: Namespace) -> None:
     publish.advance_marks(spark, args.data, args.state).show(truncate=False)
 
 
-@_command("curate-history", "source", "table", *_RATES, "multiline")
+@_command("curate-history", "source", "table", *_RATES)
 def _curate_history(spark: SparkSession, args: Namespace) -> None:
     """Curate a raw CSV in batch, each payment at its own day's rate."""
-    raw = scan_raw_csv(spark, args.source, args.multiline)
+    raw = scan_raw_csv(spark, args.source)
     daily = rates.read_daily_rates(spark, args.rate_table)
     history.curate_history(raw, daily, args.table, args.default_rate)
 
 
-@_command("quarantine", "source", "table", "multiline")
+@_command("quarantine", "source", "table")
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Split a raw CSV into accepted and quarantined rows."""
-    history.quarantine(scan_raw_csv(spark, args.source, args.multiline), args.table)
+    history.quarantine(scan_raw_csv(spark, args.source), args.table)
 
 
-@_command("merchant-dimension", "source", "table", "multiline")
+@_command("merchant-dimension", "source", "table")
 def _merchant_dimension(spark: SparkSession, args: Namespace) -> None:
     """Write the history of the merchants' category codes."""
-    merchants.write_merchant_dimension(scan_raw_csv(spark, args.source, args.multiline), args.table)
+    merchants.write_merchant_dimension(scan_raw_csv(spark, args.source), args.table)
 
 
 @_command("merge-totals", "landing", "load", "table")
@@ -241,10 +268,10 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
     _watch(MONITORS[args.watch](spark, args.folder), args)
 
 
-@_command("train", "source", "model", "until", "multiline")
+@_command("train", "source", "model", "until")
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Learn a fraud model from a labelled raw CSV."""
-    train_fraud_model(scan_raw_csv(spark, args.source, args.multiline), args.model, args.until)
+    train_fraud_model(scan_raw_csv(spark, args.source), args.model, args.until)
 
 
 @_command("score", "model", "topic", "folder", *_STREAM, "from-start")
@@ -263,10 +290,18 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
-@_command("unused-folders", "table")
+@_command("current-files", "store")
+def _current_files(spark: SparkSession, args: Namespace) -> None:
+    """Print the CSV files that hold each record of a store once."""
+    for path in storage.current_files(spark, args.store):
+        print(path)
+
+
+@_command("unused-folders", "root", "older-than")
 def _unused_folders(spark: SparkSession, args: Namespace) -> None:
-    """Print the data folders that a stored table no longer needs."""
-    print("\n".join(VersionedTable(spark, args.table).unused_folders()))
+    """Print the data folders that the tables under a root no longer need."""
+    for folder in storage.unused_folders(spark, args.root, args.older_than):
+        print(folder.path)
 
 
 def _parser() -> argparse.ArgumentParser:

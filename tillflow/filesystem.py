@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import posixpath
+import time
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# The folders that this run has made. They are the only ones that the library ever removes.
+_OWN_FOLDERS: set[str] = set()
+
 
 def task_filesystem(path: str) -> tuple[FileSystem, str]:
     """A qualified or absolute local path for Python code in a task, which has no Hadoop client."""
@@ -40,6 +45,16 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def age_seconds(self) -> float:
+        return time.time() - self._fs.getFileStatus(self._path).getModificationTime() / 1000
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def subfolder_names(self) -> list[str]:
+        children = self._fs.listStatus(self._path)
+        return sorted(child.getPath().getName() for child in children if child.isDirectory())
+
     def glob(self, pattern: str) -> Iterator[str]:
         """The qualified paths below this folder that match a pattern, greatest first."""
         matches = self._fs.globStatus((self / pattern)._path) or []
@@ -49,11 +64,12 @@ class Location:
         return map(posixpath.basename, self.glob(pattern))
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def starts_with(self, prefix: bytes) -> bool:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readNBytes(len(prefix))) == prefix
 
     def create_text(self, text: str) -> None:
         self.create_bytes(text.encode())
@@ -84,19 +100,26 @@ class Location:
             raise FileExistsError(target.path)
         raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def own_subfolder(self, label: str) -> str:
+        """The qualified path of a uniquely named folder that this run is about to make."""
+        path = (self / f"{label}-{uuid.uuid4().hex}").qualified()
+        _OWN_FOLDERS.add(path)
+        return path
 
-class TemporaryFolder(Location):
-    """A new, uniquely named folder that goes when the application ends, or earlier on request.
+    def remove_if_own(self) -> bool:
+        """Remove this folder if this run made it as an `own_subfolder`, and tell whether it did."""
+        if self.path not in _OWN_FOLDERS:
+            return False
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
+        _OWN_FOLDERS.discard(self.path)
+        return True
 
-    These are the only folders that the library ever removes.
-    """
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder that goes when the application ends, or earlier on request."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        super().__init__(spark, posixpath.join(parent, f"{label}-{uuid.uuid4().hex}"))
-        self.path = self.qualified()
-        self._fs.mkdirs(self._path)
+        super().__init__(spark, Location(spark, parent).own_subfolder(label))
+        self.make_folder()
         self._fs.deleteOnExit(self._path)
-
-    def remove(self) -> None:
-        self._fs.cancelDeleteOnExit(self._path)
-        self._fs.delete(self._path, True)

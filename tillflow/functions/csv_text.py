@@ -11,8 +11,10 @@ _CELL_AND_COMMA = r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'
 
 
 def csv_lines(text: ColumnOrName) -> Column:
-    """The non-empty lines of a file, without their LF or CRLF."""
-    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    """The non-empty lines of a file, without their LF or CRLF and without a byte order mark."""
+    text = as_column(text)
+    unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.array_remove(F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def _unquoted(cell: Column) -> Column:

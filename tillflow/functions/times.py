@@ -30,9 +30,14 @@ _SUNDAY_LABEL = "Chủ Nhật"
 _NUMBERED_DAY_PREFIX = "Thứ "
 
 
-def from_micros(micros: int) -> datetime:
-    """An exact, zone-aware datetime. Collected timestamps would be in the machine's local zone."""
-    return EPOCH + timedelta(microseconds=micros)
+def to_micros(time: datetime) -> int:
+    """Microseconds since the epoch. Unlike a datetime, they also reach beyond the year 9999."""
+    return (time - EPOCH) // timedelta(microseconds=1)
+
+
+def at_micros(micros: int | None) -> Column:
+    """The timestamp so many microseconds after the epoch."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
 def join_time_parts(

@@ -10,16 +10,13 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import amount_bi, finite_or_zero
 from tillflow.functions.text import column_named, non_empty, number, or_empty, trimmed
-from tillflow.functions.times import (
-    join_time_parts,
-    lenient_time_from_parts,
-    parse_iso_time,
-    year_first,
-)
+from tillflow.functions.times import join_time_parts, parse_iso_time, year_first
 from tillflow.operators.batch_records import MANUAL_BATCH_PREFIX, SOURCE_FILE
 from tillflow.operators.projection import keep_parsed, with_parsed
 from tillflow.schemas import EXPORT_FIELDS, SOURCE_FIELDS
 
+DOLLARS, DONG = "USD", "VND"
+
 # Header names that may stand for each value, in order of preference.
 USER_NAMES = ("User", "Card")
 AMOUNT_NAMES = ("Amount", "Amount_VND")
@@ -101,46 +98,45 @@ def record_user(cells: DataFrame) -> Column:
     return user_number(_cell(cells, *USER_NAMES))
 
 
-def resolve_user(cells: DataFrame) -> DataFrame:
-    """Add `user_num`, and drop the records whose user is no number."""
-    return keep_parsed(cells, user_num=record_user(cells))
-
-
 def resolve_text_columns(cells: DataFrame) -> list[Column]:
     """Merchant, city, error and label as exact text, and empty where a file lacks them."""
     return [or_empty(_cell(cells, *names)).alias(column) for column, names in TEXT_NAMES.items()]
 
 
-def publishable_records(cells: DataFrame) -> DataFrame:
-    """Records as file_name, event_time, user_num, amount, currency and the four text columns.
+def known_cells(cells: DataFrame) -> DataFrame:
+    """The cell frame without the columns that no rule here reads."""
+    known = {SOURCE_FILE, *KNOWN_HEADER_NAMES}
+    return cells.select(*(column_named(name) for name in cells.columns if name in known))
 
-    Amounts are tagged, not converted. Compacted records take their currency from the name of their
-    batch. A snapshot of the raw source itself is in dollars, and its clock has no zone or fraction.
+
+def aligned_records(cells: DataFrame, currency: str = DONG) -> DataFrame:
+    """All records as file_name, event_time, user_num, amount, currency and the four text columns.
+
+    Amounts are tagged, not converted: those of a manual batch as dollars, the others as `currency`.
     """
-    if set(cells.columns) == set(SOURCE_FIELDS.values()):
-        currency = F.lit("USD")
-        dated = with_parsed(cells, _time=lenient_time_from_parts(*TIME_PART_NAMES))
-    else:
-        known = (name for name in cells.columns if name in (SOURCE_FILE, *KNOWN_HEADER_NAMES))
-        is_manual = _cell(cells, SOURCE_FILE).startswith(MANUAL_BATCH_PREFIX)
-        currency = F.when(is_manual, "USD").otherwise("VND")
-        dated = with_record_time(cells.select(*map(column_named, known)), "_time")
-    return resolve_user(dated).select(
+    is_manual = _cell(cells, SOURCE_FILE).startswith(MANUAL_BATCH_PREFIX)
+    dated = with_record_time(known_cells(cells), "_time")
+    return with_parsed(dated, user_num=record_user(cells)).select(
         _cell(cells, SOURCE_FILE).alias("file_name"),
         F.col("_time").alias("event_time"),
         "user_num",
         amount_bi(_cell(cells, *AMOUNT_NAMES)).alias("amount"),
-        currency.alias("currency"),
+        F.when(is_manual, DOLLARS).otherwise(currency).alias("currency"),
         *resolve_text_columns(cells),
     )
 
 
+def publishable_records(cells: DataFrame, currency: str = DONG) -> DataFrame:
+    """The `aligned_records` whose user is a number, as report endpoints require."""
+    return aligned_records(cells, currency).where(F.col("user_num").isNotNull())
+
+
 def publishable_landed(landed: DataFrame) -> DataFrame:
     """Typed curated rows in the same form. A filter on their `event_time` reaches the scan."""
     return keep_parsed(landed, user_num=user_number(F.col("user_id"))).select(
         "event_time",
         "user_num",
         finite_or_zero("amount_vnd").alias("amount"),
-        F.lit("VND").alias("currency"),
+        F.lit(DONG).alias("currency"),
         *(or_empty(column).alias(column) for column in TEXT_NAMES),
     )

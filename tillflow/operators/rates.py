@@ -20,6 +20,8 @@ PAGE_RATE_FLOOR = 20_000
 # Rate sources in order of preference; a day without any has the source "default".
 RATE_SOURCES = ("cache", "api", "page")
 
+_AFTER_ALL_YEARS = 10_000
+
 
 def _fetch_columns() -> list[Column | str]:
     return ["fetch_id", "fetched_at", F.to_date("fetched_at").alias("rate_date")]
@@ -143,9 +145,10 @@ def join_rates(
 ) -> DataFrame:
     """Add the `usd_sell` and `rate_source` of `day` to a table or stream, keeping every row once.
 
-    The rates have one row per calendar day, which bounds the broadcast whatever the data's size.
+    Only the days with a real rate are broadcast, one row each. All others get `default_rate`.
     """
-    daily = rates.select(F.col("rate_date").alias("_day"), "usd_sell", "rate_source")
+    real = rates.where(F.col("rate_source") != "default")
+    daily = real.select(F.col("rate_date").alias("_day"), "usd_sell", "rate_source")
     joined = rows.join(F.broadcast(daily), day == F.col("_day"), "left").drop("_day")
     return joined.fillna({"usd_sell": float(default_rate), "rate_source": "default"})
 
@@ -155,14 +158,27 @@ def join_last_known_rates(
 ) -> DataFrame:
     """Add the latest real rate on or before `day` as `rate_date` and `usd_sell`.
 
-    Each rate is spread over the days until the next one. That turns the as-of lookup into a
-    broadcast join on the day, again with one row per calendar day, so `rows` is never shuffled.
+    A rate is spread over the days of its year until the next one, and from then on over whole
+    years. The as-of lookup is then two broadcast joins, whose size a stray date hardly changes.
     """
-    known = rates.where(F.col("rate_source") != "default").select("rate_date", "usd_sell")
-    last_known_day = F.lit(known.agg(F.max("rate_date")).first()[0]).cast("date")
-    lookup_day = F.when(day > last_known_day, last_known_day).otherwise(day)
-    joined = rows.join(F.broadcast(_until_next(known)), lookup_day == F.col("_day"), "left")
-    return joined.drop("_day").fillna({"usd_sell": float(default_rate)})
+    known = rates.where(F.col("rate_source") != "default").select(
+        "rate_date",
+        F.struct("rate_date", "usd_sell").alias("rate"),
+        F.lead("rate_date").over(Window.orderBy("rate_date")).alias("next"),
+    )
+    year, next_year = F.year("rate_date"), F.coalesce(F.year("next"), F.lit(_AFTER_ALL_YEARS))
+    last_day = F.least(F.date_sub("next", 1), F.make_date(year, F.lit(12), F.lit(31)))
+    days = known.select(F.explode(F.sequence("rate_date", last_day)), "rate")
+    years = known.where(next_year > year).select(F.explode(F.sequence(year + 1, next_year)), "rate")
+    same_year = F.when(day.isNotNull(), F.least(F.year(day), F.lit(_AFTER_ALL_YEARS)))
+    rate = F.coalesce("_of_day", "_of_year")
+    return (
+        rows.join(F.broadcast(days.toDF("_day", "_of_day")), day == F.col("_day"), "left")
+        .join(F.broadcast(years.toDF("_year", "_of_year")), same_year == F.col("_year"), "left")
+        .withColumns({name: rate[name] for name in ("rate_date", "usd_sell")})
+        .drop("_day", "_of_day", "_year", "_of_year")
+        .fillna({"usd_sell": float(default_rate)})
+    )
 
 
 def in_dong(rows: DataFrame, rates: DataFrame, default_rate: float = DEFAULT_RATE) -> DataFrame:

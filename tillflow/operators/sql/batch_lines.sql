@@ -1,7 +1,8 @@
 -- The non-empty lines of the batch files, numbered from the header on, with their cells.
 WITH files AS (
     SELECT file_name, modified_at,
-           list_filter(regexp_split_to_array(file_text, '\r?\n'), lambda l: l <> '') AS lines
+           list_filter(regexp_split_to_array(regexp_replace(file_text, '^\x{FEFF}', ''), '\r?\n'),
+                       lambda l: l <> '') AS lines
     FROM batch_files
     WHERE file_name GLOB 'batch_*.csv'
 ), numbered AS (

@@ -4,44 +4,68 @@ from __future__ import annotations
 
 import logging
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.operators.messages import json_encode
 from tillflow.sources.csv_files import scan_raw_csv
-from tillflow.sources.topics import SEND_ERRORS, Topic
+from tillflow.sources.topics import SEND_ATTEMPTS, Topic
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ProduceReport:
-    """The outcome of one producer run."""
+    """One producer run. `outcomes` has each message with its `attempts` and last `refusal`."""
 
     total_rows: int
     sent_rows: int
     failed_rows: int
     elapsed_seconds: float
+    outcomes: DataFrame = field(repr=False)
+
+    def by_key(self) -> DataFrame:
+        """The counts for each message key."""
+        sent = F.count_if(F.col("refusal").isNull())
+        return self.outcomes.groupBy("msg_key").agg(
+            F.count("*").alias("total_rows"),
+            sent.alias("sent_rows"),
+            F.count("refusal").alias("failed_rows"),
+            F.count_if(F.col("attempts") > 1).alias("retried_rows"),
+            F.sum("attempts").alias("attempts"),
+            (100 * sent / F.count("*")).alias("success_pct"),
+        )
 
 
 def produce(
-    spark: SparkSession, source: str, topic: Topic, multiline: bool = False
+    spark: SparkSession, source: str, topic: Topic, given_up: str | None = None
 ) -> ProduceReport:
-    """Send every row of `source` as one message, unfiltered.
+    """Send every row of `source` as one message, unfiltered, trying each up to three times.
 
-    The source is read through first, so a missing file or column raises before anything is sent.
-    If the topic still fails after its retries, all rows count as failed because none is confirmed;
-    a broker may hold some of them all the same.
+    A missing file or column raises before anything is sent. Only refused messages are tried again,
+    and those that are given up are added to the Parquet folder `given_up`. If a broker breaks off
+    after its client's own retries, the unconfirmed messages count as failed and are not repeated.
     """
     started = time.monotonic()
-    raw = scan_raw_csv(spark, source, multiline)
-    total = sent = raw.count()
-    try:
-        topic.send(json_encode(raw))
-    except SEND_ERRORS:
-        logger.exception("could not send the rows of %s", source)
-        sent = 0
-    report = ProduceReport(total, sent, total - sent, time.monotonic() - started)
+    pending, outcomes, sent = json_encode(scan_raw_csv(spark, source)), [], 0
+    for attempt in range(1, SEND_ATTEMPTS + 1):
+        answers = topic.send(pending)
+        outcomes.append(answers.accepted.withColumn("attempts", F.lit(attempt)))
+        pending, sent = answers.refused.drop("refusal"), sent + answers.n_accepted
+        if answers.uncertain or not answers.n_refused:
+            break
+    failed = answers.refused.withColumn("attempts", F.lit(attempt))
+    if given_up and answers.n_refused:
+        failed.write.mode("append").parquet(given_up)
+    report = ProduceReport(
+        total_rows=sent + answers.n_refused,
+        sent_rows=sent,
+        failed_rows=answers.n_refused,
+        elapsed_seconds=time.monotonic() - started,
+        outcomes=reduce(DataFrame.union, outcomes, failed),
+    )
     logger.info("%s", report)
     return report

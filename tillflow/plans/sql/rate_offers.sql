@@ -13,7 +13,8 @@ WITH cached AS (
     FROM rates_from_json JOIN rate_payloads USING (fetch_id) GROUP BY rate_date
 ), page AS (
     SELECT rate_date, count(*) AS page_fetches, count(usd_sell) AS page_usable,
-           any_value(usd_sell ORDER BY fetched_at, fetch_id) AS page_rate
+           any_value(usd_sell ORDER BY fetched_at, fetch_id) AS page_rate,
+           any_value(usd_sell_decimal ORDER BY fetched_at, fetch_id) AS page_decimal
     FROM rates_from_html JOIN rate_pages USING (fetch_id) GROUP BY rate_date
 )
 SELECT * FROM cached FULL JOIN api USING (rate_date) FULL JOIN page USING (rate_date)

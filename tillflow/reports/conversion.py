@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import amount_usd_abs, whole_dong
 from tillflow.operators.batch_records import batch_cells
 from tillflow.operators.curation import keep_clean
-from tillflow.operators.layouts import KNOWN_HEADER_NAMES, publishable_records
+from tillflow.operators.layouts import DOLLARS, KNOWN_HEADER_NAMES, aligned_records
 from tillflow.operators.messages import json_decode
 from tillflow.operators.payments import timed
 from tillflow.operators.rates import daily_offers, in_dong, join_rates, rates_resolve
@@ -66,13 +66,16 @@ def rate_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_totals_in_dong(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per payment day, the value of the batch records with backfilled dollars converted to dong.
 
-    Reports that add up the amounts as they are sent mix the two currencies.
+    Reports that add up the amounts as they are sent mix the two currencies. Every dated record
+    counts, whoever its user is, and `25,450.00` on a rate page is read as a decimal.
     """
     cells = batch_cells(read_table(spark, data_dir, "batch_files"), KNOWN_HEADER_NAMES)
-    records = publishable_records(cells).where(F.col("event_time").isNotNull())
-    tagged = records.withColumn("backfilled", F.col("currency") == "USD")
+    records = aligned_records(cells).where(F.col("event_time").isNotNull())
+    tagged = records.withColumn("backfilled", F.col("currency") == DOLLARS)
+    cache, api, page = read_rate_sources(spark, data_dir)
+    offers = daily_offers(cache, api, page.withColumn("usd_sell", F.col("usd_sell_decimal")))
     return (
-        in_dong(tagged, resolve_daily_rates(spark, data_dir))
+        in_dong(tagged, materialize(offers))
         .groupBy(F.to_date("event_time").alias("txn_date"))
         .agg(
             F.count("*").alias("txn_count"),

@@ -90,6 +90,9 @@ TABLE_SCHEMAS = {
     "card_messages": MESSAGE_SCHEMA,
     "landed_transactions": f"file_name string, landed_at timestamp, {CURATED_SCHEMA}",
     "batch_files": "file_name string, modified_at timestamp, file_text string",
+    "batch_changes": (
+        "change_id bigint, file_name string, changed_at timestamp, action string, file_text string"
+    ),
     "rate_payloads": "fetch_id bigint, fetched_at timestamp, http_status int, payload string",
     "rate_pages": "fetch_id bigint, fetched_at timestamp, html string",
     "rate_cache": "cache_date string, usd_sell double",

@@ -48,7 +48,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _SCOPE.reset(token)
         for folder in folders:
-            folder.remove()
+            folder.remove_if_own()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -80,7 +80,7 @@ class ScratchTable:
 
     def discard(self) -> None:
         """Free the space now instead of when the application ends."""
-        self._folder.remove()
+        self._folder.remove_if_own()
 
     def __enter__(self) -> DataFrame:
         return self.rows

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType, TimestampType
 
 from tillflow.sources.versioned import (
     Part,
@@ -21,8 +21,8 @@ class KeyedTable:
     """An upsert writes only the changed rows; a read takes each key's newest row.
 
     So the cost of a load follows its own size and not the table's. A filter on key columns passes
-    through the read to the Parquet scan. Parts are sorted by the first key, which should be
-    the one that readers filter on.
+    through the read to the Parquet scan. The first key should be the one that readers filter on. If
+    it is a time, each file holds a range of its own, so a late row reads only the files near it.
 
     The names of merged loads are committed together with their rows, which makes offering a load
     twice harmless. `loads_kept` limits how many names are remembered.
@@ -96,6 +96,8 @@ class KeyedTable:
 
     def _write(self, changes: DataFrame) -> Part:
         typed = changes.select(*(F.col(c.name).cast(c.dataType) for c in self._schema))
+        if isinstance(self._schema[self.keys[0]].dataType, DateType | TimestampType):
+            typed = typed.repartitionByRange(*self.keys)
         return self._table.write_part(typed.sortWithinPartitions(self.keys[0]), parquet_writer())
 
     def _changes(self, parts: tuple[Part, ...]) -> DataFrame:

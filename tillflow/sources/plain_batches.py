@@ -1,90 +1,148 @@
-"""Plain CSV files in the batch folder, each with a header of its own.
+"""Plain CSV files in a folder, each with a header of its own.
 
 Spark's CSV reader binds the columns of all files by position. So these are read as numbered lines
-instead, and each file's first line is then joined to its others. Every file is opened once, none
-is held whole, and a large one is shared by many tasks.
+instead, where they lie. A first pass finds each file's header and checks that it is whole, and a
+second gives the records their cells. No line is shuffled, and many tasks share a large file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from codecs import BOM_UTF8
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillflow.filesystem import Location
 from tillflow.functions.csv_text import csv_cells
-from tillflow.operators.batch_records import BATCH_GLOB, locate_cells, spread_cells
-from tillflow.operators.skew import salted_join
-from tillflow.scratch import materialize
+from tillflow.operators.batch_records import spread_cells
+from tillflow.sources.versioned import small_frame
 
-# Up to this many wanted files are picked out of the listing; beyond that all files are opened.
-_MAX_PICKED_FILES = 50_000
-# The line reader drops a byte order mark, so a whole file may come up short by this much.
-_BOM_BYTES = 3
+# Files are read in groups of this many, which bounds what is collected and broadcast about them.
+FILES_PER_SCAN = 20_000
+# Hadoop looks for a checksum file beside each local file, and cannot if the name holds a colon.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
-def _listing_filter(files: DataFrame) -> Column:
-    """A filter on `file_id` that passes at least these files, and acts before any is opened."""
-    codes = [str(code) for (code,) in files.select(F.hash("file_id")).take(_MAX_PICKED_FILES + 1)]
-    if len(codes) > _MAX_PICKED_FILES:
-        return F.lit(True)
-    return F.expr(f"hash(file_id) IN ({', '.join(codes)})")
+class Content(NamedTuple):
+    """The header `names` of a file or part, and the number of its records."""
 
+    names: tuple[str, ...]
+    rows: int
 
-def _numbered_lines(folder: str, files: DataFrame) -> DataFrame:
-    """Each `line` of the files, with its `position` and size. A read error ends a file early."""
-    reader = files.sparkSession.read.options(lineSep="\n", ignoreCorruptFiles=True)
+
+def list_files(folder: Location, pattern: str) -> DataFrame:
+    """Each file's `length`, its name escaped for URLs as `file_id`, and its state as `piece`."""
+    files = folder.spark.read.load(folder.path, "binaryFile", pathGlobFilter=pattern)
+    file_id = F.col("_metadata.file_name")
+    stamp = F.concat_ws("/", file_id, "length", F.unix_micros("modificationTime"))
+    return files.select(stamp.alias("piece"), file_id.alias("file_id"), "length")
+
+
+def in_groups(pieces: DataFrame) -> Iterator[list[Row]]:
+    """A listing in the order of its names, `FILES_PER_SCAN` at a time."""
+    rows = pieces.orderBy("piece").toLocalIterator()
+    while group := list(islice(rows, FILES_PER_SCAN)):
+        yield group
+
+
+def _numbered_lines(
+    folder: Location, pattern: str, files: Sequence[Row], skip_errors: bool
+) -> DataFrame:
+    """Each `line` of the files. The filter on their names acts before any file is opened."""
+    reader = folder.spark.read.options(**_WITHOUT_CHECKSUM_FILES, ignoreCorruptFiles=skip_errors)
+    # Escaping for URLs leaves neither a double quote nor a backslash in a name.
+    wanted = ", ".join(f'"{file.file_id}"' for file in files)
     text = F.col("value")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return (
-        reader.text(folder, pathGlobFilter=BATCH_GLOB)
-        .select(F.col("_metadata.file_name").alias("file_id"), "_metadata.file_block_start", text)
-        .where(_listing_filter(files))
+        reader.text(folder.path, lineSep="\n", pathGlobFilter=pattern)
+        .where(f"_metadata.file_name IN ({wanted})")
         .select(
-            "file_id",
-            F.struct("file_block_start", F.monotonically_increasing_id()),
-            F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text),
-            F.octet_length(text) + 1,
+            F.col("_metadata.file_name").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line_id"),
+            line.alias("line"),
+            (F.octet_length(text) + 1).alias("bytes"),
         )
-        .toDF("file_id", "position", "line", "bytes")
     )
 
 
-def _inspect(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each file's name and header, and whether it was read to its end and is UTF-8 text."""
-    contents = lines.groupBy("file_id").agg(
-        F.min(F.when(F.col("line") != "", F.struct("position", "line"))).alias("first"),
+def _inspect(lines: DataFrame) -> dict[str, Row]:
+    """Per file that has a line: its header, its records, and how many bytes of text were read."""
+    filled = F.col("line") != ""
+    files = lines.groupBy("file_id").agg(
+        F.min(F.when(filled, F.struct("block", "line_id", "line"))).alias("first"),
+        F.greatest(F.count_if(filled) - 1, F.lit(0)).alias("records"),
         F.bool_and(F.is_valid_utf8("line")).alias("is_text"),
         F.sum("bytes").alias("bytes_read"),
-        F.count("*").alias("lines"),
-    )
-    whole = F.col("bytes_read") + _BOM_BYTES >= F.col("length")
-    readable = (whole & F.col("is_text")).eqNullSafe(True)
-    return files.join(contents, "file_id", "left").withColumns(
-        {
-            "file_name": F.url_decode(F.replace("file_id", F.lit("+"), F.lit("%2B"))),
-            "header": F.when(readable, csv_cells("first.line")),
-            "readable": readable,
-        }
     )
-
-
-class PlainBatches:
-    """One or more files of a folder, given by `length` and `file_id`, the name escaped for URLs."""
-
-    def __init__(self, folder: str, files: DataFrame) -> None:
-        self._lines = materialize(_numbered_lines(folder, files))
-        inspected = materialize(_inspect(files, self._lines))
-        unreadable = inspected.where(~F.col("readable")).select("file_name")
-        self.readable = inspected.where("readable")
-        self.unreadable_names = sorted(name for (name,) in unreadable.collect())
-
-    def header_names(self, at_most: int) -> set[str]:
-        names = self.readable.select(F.explode("header")).distinct()
-        return {name for (name,) in names.take(at_most)}
+    about_header = {
+        "header": F.when(F.col("is_text") & (F.col("records") > 0), csv_cells("first.line")),
+        "header_id": F.col("first.line_id"),
+        "header_hash": F.xxhash64("first.line"),
+    }
+    return {row.file_id: row for row in files.withColumns(about_header).drop("first").collect()}
+
+
+class PlainFiles:
+    """A group of files from `list_files`. `contents` describes the readable ones, by piece.
+
+    A file is unreadable if it is not UTF-8 text or ends before its listed length. An error while
+    reading raises, unless `skip_errors` lets it end that file.
+    """
+
+    def __init__(
+        self, folder: Location, pattern: str, files: Sequence[Row], skip_errors: bool
+    ) -> None:
+        self._folder = folder
+        self._lines = _numbered_lines(folder, pattern, files, skip_errors)
+        self._with_records: list[Row] = []
+        self.contents: dict[str, Content] = {}
+        self.unreadable_names: list[str] = []
+        inspected = _inspect(self._lines)
+        for file in files:
+            found = inspected.get(file.file_id)
+            if not self._is_readable(file, found):
+                self.unreadable_names.append(unquote(file.file_id))
+            elif found and found.records:
+                self.contents[file.piece] = Content(tuple(found.header), found.records)
+                self._with_records.append(found)
+            else:
+                self.contents[file.piece] = Content((), 0)
+
+    def _is_readable(self, file: Row, found: Row | None) -> bool:
+        if found is None or not found.is_text:
+            return file.length == 0
+        missing = file.length - found.bytes_read
+        # The line reader drops a byte order mark without telling.
+        if 0 < missing <= len(BOM_UTF8):
+            return (self._folder / unquote(file.file_id)).starts_with(BOM_UTF8)
+        return missing <= 0
 
     def cells(self, columns: Mapping[str, str]) -> DataFrame:
         """The cell frame of the readable files; `columns` maps header names to columns."""
-        files = locate_cells(self.readable, columns)
-        lines = salted_join(self._lines.where(F.col("line") != ""), files, ["file_id"], "lines")
-        records = lines.where(F.col("position") != F.col("first.position"))
+
+        def described(file: Row) -> tuple:
+            first_place = {name: place for place, name in reversed(list(enumerate(file.header)))}
+            places = [first_place.get(name, -1) for name in columns]
+            return file.file_id, unquote(file.file_id), file.header_id, file.header_hash, places
+
+        schema = (
+            "file_id string, file_name string, header_id bigint, header_hash bigint, "
+            "places array<int>"
+        )
+        files = small_frame(self._folder.spark, list(map(described, self._with_records)), schema)
+        is_record = (
+            F.when(F.col("line_id") != F.col("header_id"), F.col("line") != "")
+            .when(F.xxhash64("line") == F.col("header_hash"), False)
+            .otherwise(F.raise_error(f"files in {self._folder.path} changed while they were read"))
+        )
+        records = self._lines.join(F.broadcast(files), "file_id").where(is_record)
         return spread_cells(records, columns.values())

@@ -9,30 +9,18 @@ from tillflow.schemas import TABLE_SCHEMAS
 from tillflow.session import prepare_session
 from tillflow.sources.landing import ANY_FILE_AGE, BOUNDED_BATCHES
 
-# A small Parquet table has few row groups, and one task reads each. Where every row holds a
-# document to parse, shuffling so little to all cores costs less than leaving them idle.
-_DOCUMENT_TABLES = ("card_messages", "batch_files")
-_SMALL_TABLE_BYTES = range(2**19, 2**25)
-
-
-def _shared_out(rows: DataFrame, name: str, table: Location) -> DataFrame:
-    if name in _DOCUMENT_TABLES and table.size() in _SMALL_TABLE_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return rows
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in `TABLE_SCHEMAS`, with its declared types."""
-    table = Location(prepare_session(spark), f"{data_dir}/{name}.parquet")
-    return _shared_out(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table.path), name, table)
+    reader = prepare_session(spark).read.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, whole: bool = False) -> DataFrame:
-    """The table as a stream of batches of files, in no useful order, or `whole` in one batch."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as a stream of bounded batches of files, in no useful order."""
     table = Location(prepare_session(spark), f"{data_dir}/{name}.parquet")
     if not table.exists():
         raise FileNotFoundError(table.path)
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    reader = reader.options(**ANY_FILE_AGE, **({} if whole else BOUNDED_BATCHES))
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**ANY_FILE_AGE, **BOUNDED_BATCHES)
     # A stream wants a folder, but a pattern may also match a single file.
-    return _shared_out(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), name, table)
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -7,19 +7,20 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.filesystem import Location
 from tillflow.schemas import MESSAGE_SCHEMA
+from tillflow.scratch import materialize, measured
 from tillflow.session import prepare_session
-from tillflow.sources.landing import ANY_FILE_AGE, append_once
+from tillflow.sources.landing import ANY_FILE_AGE, BOUNDED_BATCHES, append_once
 
 logger = logging.getLogger(__name__)
 
@@ -38,14 +39,47 @@ PRODUCER_SETTINGS = {
     "retries": str(SEND_ATTEMPTS),
     "retry.backoff.ms": "100",
     "request.timeout.ms": "30000",
+    "max.request.size": "1048576",
 }
+# At most what Kafka adds to a key and a value when it puts them into a request of their own.
+_KAFKA_FRAMING_BYTES = 96
+
+
+@dataclass(frozen=True)
+class Answers:
+    """What a topic said to one offer of messages. Each refused one has a `refusal` that says why.
+
+    `uncertain` means that the topic broke off without answers, and may hold some refused messages.
+    """
+
+    accepted: DataFrame
+    refused: DataFrame
+    n_accepted: int
+    n_refused: int
+    uncertain: bool = False
+
+
+def _offer(
+    messages: DataFrame, refusal: Column, write: Callable[[DataFrame], None], atomic: bool
+) -> Answers:
+    """Write the messages that have no `refusal`, and count both kinds in the same pass."""
+    judged, welcome = messages.withColumn("refusal", refusal), F.col("refusal").isNull()
+    counts = {"n_accepted": F.count_if(welcome), "n_refused": F.count("refusal")}
+    try:
+        counted = measured(judged, lambda rows: write(rows.where(welcome)), **counts)
+    except SEND_ERRORS as error:
+        logger.exception("the topic could not be written")
+        failed = messages.withColumn("refusal", F.lit(type(error).__name__))
+        return Answers(judged.limit(0), failed, 0, failed.count(), uncertain=not atomic)
+    refused = materialize(judged.where(~welcome)) if counted["n_refused"] else judged.limit(0)
+    return Answers(judged.where(welcome), refused, **counted)
 
 
 class Topic(Protocol):
     """Where the producer sends messages, and streams read them."""
 
-    def send(self, messages: DataFrame) -> None:
-        """Append messages, retrying failed sends; raise one of `SEND_ERRORS` if that fails."""
+    def send(self, messages: DataFrame) -> Answers:
+        """Offer each message once. A refused one does not stop the others."""
 
     def subscribe(self, spark: SparkSession, progress: str, skip_backlog: bool) -> DataFrame:
         """The message stream for the consumer that keeps its progress in `progress`.
@@ -67,7 +101,13 @@ class KafkaTopic:
         settings = {"bootstrap.servers": self.servers, **defaults, **self.settings}
         return {f"kafka.{key}": value for key, value in settings.items()}
 
-    def send(self, messages: DataFrame) -> None:
+    def send(self, messages: DataFrame) -> Answers:
+        """Oversized messages are held back, since the connector would fail their whole task."""
+        limit = int({**PRODUCER_SETTINGS, **self.settings}["max.request.size"])
+        size = F.octet_length("msg_key") + F.octet_length("msg_value") + _KAFKA_FRAMING_BYTES
+        return _offer(messages, F.when(size > limit, "too large"), self.write, atomic=False)
+
+    def write(self, messages: DataFrame) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         writer = records.write.format("kafka")
         writer.options(**self._options(PRODUCER_SETTINGS), topic=self.name).save()
@@ -102,7 +142,14 @@ class FolderTopic:
         """Everything that was sent so far."""
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
-    def send(self, messages: DataFrame) -> None:
+    def refusal(self) -> Column:
+        """Why a message of the next offer is refused, or null. A plain folder refuses none."""
+        return F.lit(None).cast("string")
+
+    def send(self, messages: DataFrame) -> Answers:
+        return _offer(messages, self.refusal(), self.write, atomic=True)
+
+    def write(self, messages: DataFrame) -> None:
         first_offset = self._next_offset(messages.sparkSession)
         records = messages.select(
             F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).alias("partition_no"),
@@ -111,22 +158,15 @@ class FolderTopic:
             F.col("msg_key").cast("binary"),
             F.col("msg_value").cast("binary"),
         )
-        load = f"sent-{uuid.uuid4().hex}"
-        for attempt in range(1, SEND_ATTEMPTS + 1):
-            try:
-                append_once(records, self.path, load)
-                return
-            except SEND_ERRORS:
-                if attempt == SEND_ATTEMPTS:
-                    raise
-                logger.warning("attempt %d to write to %s failed", attempt, self.path)
+        append_once(records, self.path, f"sent-{uuid.uuid4().hex}")
 
     def subscribe(self, spark: SparkSession, progress: str, skip_backlog: bool) -> DataFrame:
         saved_start = Location(spark, progress) / "topic-start"
         if not saved_start.exists():
             saved_start.create_text(str(self._newest_file_time(spark) if skip_backlog else -1))
         start = F.timestamp_micros(F.lit(int(saved_start.read_text())))
-        reader = prepare_session(spark).readStream.schema(MESSAGE_SCHEMA).options(**ANY_FILE_AGE)
+        reader = prepare_session(spark).readStream.schema(MESSAGE_SCHEMA)
+        reader = reader.options(**ANY_FILE_AGE, **BOUNDED_BATCHES)
         messages = reader.parquet(self.path, recursiveFileLookup=True)
         return messages.where(F.col("_metadata.file_modification_time") > start)
 

@@ -8,13 +8,15 @@ write that failed or is still going on, and of two writers who race for a number
 from __future__ import annotations
 
 import json
-import uuid
+import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillflow.filesystem import Location
@@ -24,6 +26,8 @@ Writer = Callable[[DataFrame, str], None]
 
 # How many small parts may pile up before they are rewritten as one.
 PARTS_PER_FOLD = 8
+# Matches the folders that `VersionedTable.write_part` makes.
+PART_GLOB = "data-" + "[0-9a-f]" * 32
 
 
 @dataclass(frozen=True)
@@ -57,6 +61,14 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).limit(0).select(*columns)
 
 
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A frame of names and counts that are already at hand. No Python task is needed to read it."""
+    fields = StructType.fromDDL(schema)
+    if not rows:
+        return empty_frame(spark, fields)
+    return spark.createDataFrame(pa.table(list(zip(*rows)), to_arrow_schema(fields)), fields)
+
+
 def parquet_writer(*partition_by: str) -> Writer:
     return lambda rows, path: rows.write.partitionBy(*partition_by).parquet(path)
 
@@ -79,23 +91,6 @@ def fold_small_parts(
     return (*parts[:start], rewrite(parts[start:]))
 
 
-def latest_parts(spark: SparkSession, parent: str, pattern: str) -> DataFrame:
-    """The current parts of all tables in `parent` that match a pattern, found by one Spark job.
-
-    Each has its `path` relative to `parent`, and its table's `columns`.
-    """
-    schema = "parts array<struct<folder string>>, schema struct<fields array<struct<name string>>>"
-    paths = list(Location(spark, parent).glob(f"{pattern}/_versions/*/*.json"))
-    if not paths:
-        return empty_frame(spark, "path string, columns array<string>")
-    records = spark.read.schema(schema).json(paths)
-    table = F.element_at(F.split("_metadata.file_path", "/"), -4).alias("table")
-    number = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
-    latest = records.groupBy(table).agg(F.max_by(F.struct("parts", "schema"), number).alias("v"))
-    parts = latest.select("table", F.inline("v.parts"), "v.schema.fields")
-    return parts.select(F.concat_ws("/", "table", "folder"), "fields.name").toDF("path", "columns")
-
-
 class VersionedTable:
     """The versions under one path, which need not exist yet."""
 
@@ -127,11 +122,9 @@ class VersionedTable:
 
     def write_part(self, rows: DataFrame, writer: Writer, /, **measures: Column) -> Part:
         """Write rows into a new subfolder. They stay invisible until a version names the part."""
-        folder = f"data-{uuid.uuid4().hex}"
-        taken = measured(
-            rows, lambda df: writer(df, f"{self.path}/{folder}"), _rows=F.count("*"), **measures
-        )
-        return Part(folder, taken.pop("_rows"), taken)
+        path = Location(self.spark, self.path).own_subfolder("data")
+        taken = measured(rows, lambda df: writer(df, path), _rows=F.count("*"), **measures)
+        return Part(posixpath.basename(path), taken.pop("_rows"), taken)
 
     def commit(self, version: Version) -> Version:
         """Make a version visible; raise FileExistsError if another writer took its number."""
@@ -170,6 +163,6 @@ class VersionedTable:
 
         A write that is still going on is among them, so a policy should spare recent folders.
         """
-        folders = set(Location(self.spark, self.path).names_descending("data-*"))
+        folders = set(Location(self.spark, self.path).names_descending(PART_GLOB))
         used = {part.folder for part in self.latest().parts}
         return [f"{self.path}/{folder}" for folder in sorted(folders - used)]

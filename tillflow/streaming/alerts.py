@@ -19,7 +19,7 @@ from tillflow.operators.ordering import with_predecessors
 from tillflow.operators.payments import cents_or_zero, has_card, priced, timed
 from tillflow.operators.timelines import with_nearest_time
 from tillflow.schemas import CARD, TOPIC_POSITION
-from tillflow.scratch import held
+from tillflow.scratch import ScratchTable, held
 from tillflow.sources.keyed import KeyedTable
 from tillflow.streaming.increments import increment
 from tillflow.streaming.monitor import MergingMonitor
@@ -79,10 +79,10 @@ class CardBursts(MergingMonitor):
 class ErrorStreaks(MergingMonitor):
     """One alert when a card fails three times in a row within a partition, however long it goes on.
 
-    The state is each card's last three messages.
+    Messages that come in offset order need only their card's last three. One that comes late has
+    its card's alerts worked out again from the history, which is otherwise never read.
     """
 
-    needs_offset_order = True
     _SEQUENCE = ("partition_no", *CARD)
 
     def _tails(self) -> KeyedTable:
@@ -97,10 +97,17 @@ class ErrorStreaks(MergingMonitor):
             "partition_no bigint, alert_offset bigint, user_id string, card_no string, "
             "first_offset bigint, alert_at timestamp"
         )
-        return self._table("alerts", schema, ["partition_no", "alert_offset"])
+        return self._table("alerts", schema, [*self._SEQUENCE, "alert_offset"])
+
+    def _history(self) -> KeyedTable:
+        schema = (
+            "partition_no bigint, user_id string, card_no string, msg_offset bigint, "
+            "sent_at timestamp, failed boolean"
+        )
+        return self._table("history", schema, [*CARD, *TOPIC_POSITION])
 
     def _new_alerts(self, attempts: DataFrame) -> DataFrame:
-        """Messages that complete a streak. Stored messages have no `sent_at` and raise nothing."""
+        """Messages that complete a streak. Those of a tail have no `sent_at` and raise nothing."""
         outcome = F.struct("msg_offset", "failed")
         previous = F.col("previous")
         failed_before = F.transform(previous, lambda p: p["failed"].eqNullSafe(True))
@@ -112,6 +119,12 @@ class ErrorStreaks(MergingMonitor):
             .withColumnsRenamed({"msg_offset": "alert_offset", "sent_at": "alert_at"})
         )
 
+    def _overtaken(self, attempts: DataFrame) -> DataFrame:
+        """The cards with a new message that lies before one of their tail."""
+        is_new, offset = F.col("sent_at").isNotNull(), F.col("msg_offset")
+        late = F.min(F.when(is_new, offset)) < F.max(F.when(~is_new, offset))
+        return attempts.groupBy(*self._SEQUENCE).agg(late.alias("late")).where("late")
+
     def _new_tails(self, attempts: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._SEQUENCE).orderBy(F.desc("msg_offset"))
         return (
@@ -122,13 +135,21 @@ class ErrorStreaks(MergingMonitor):
         )
 
     def merge(self, messages: DataFrame, load: str) -> None:
-        tails = self._tails()
+        tails, alerts, history = self._tails(), self._alerts(), self._history()
         outcomes = json_decode(messages).where(has_card()).withColumn("failed", has_error())
         with held(outcomes.select(*self._SEQUENCE, "msg_offset", "sent_at", "failed")) as new:
             stored = tails.matching(new, self._SEQUENCE).select(*self._SEQUENCE, F.inline("tail"))
             attempts = new.unionByName(stored, allowMissingColumns=True)
-            self._alerts().upsert(self._new_alerts(attempts), load)
+            late = ScratchTable(self._overtaken(attempts), cards=F.count("*"))
+            judged, revised = attempts, None
+            if late.measures["cards"]:
+                in_order = stored.join(late.rows, list(self._SEQUENCE), "left_anti")
+                judged = new.unionByName(in_order, allowMissingColumns=True)
+                judged = judged.unionByName(history.matching(late.rows, self._SEQUENCE))
+                revised = alerts.matching(late.rows, self._SEQUENCE)
+            alerts.upsert(self._new_alerts(judged), load, retired=revised)
             tails.upsert(self._new_tails(attempts), load)
+            history.upsert(new, load)
 
     def result(self) -> DataFrame:
         return self._alerts().read()
@@ -137,7 +158,8 @@ class ErrorStreaks(MergingMonitor):
 class RetryMatcher(MergingMonitor):
     """Each failed payment with the time of its successful retry, if one came within ten minutes.
 
-    Either message may arrive first, so both failures and successes are kept.
+    Either message may arrive first, so both failures and successes are kept. A batch matches
+    the stored failures near it again, so it reads the successes twice as far.
     """
 
     _PURCHASE = (*CARD, "merchant_name", "cents")
@@ -159,16 +181,16 @@ class RetryMatcher(MergingMonitor):
         usable = json_decode(messages).where(has_card() & non_empty("merchant_name"))
         attempts = priced(timed(usable)).select(*failures.keys, has_error().alias("failed"))
         with increment(attempts, "event_time") as new:
-            nearby = new.near("event_time", reach=RETRY_WITHIN)
 
-            def with_stored(rows: DataFrame, table: KeyedTable) -> DataFrame:
+            def with_stored(rows: DataFrame, table: KeyedTable, reach: timedelta) -> DataFrame:
+                nearby = new.near("event_time", reach=reach)
                 stored = table.matching(new.rows, self._PURCHASE, nearby)
                 return rows.select(*table.keys).union(stored.select(*table.keys))
 
             succeeded = new.rows.where(~F.col("failed")).select(*successes.keys)
             matched = with_nearest_time(
-                with_stored(new.rows.where("failed"), failures),
-                with_stored(succeeded, successes),
+                with_stored(new.rows.where("failed"), failures, RETRY_WITHIN),
+                with_stored(succeeded, successes, 2 * RETRY_WITHIN),
                 self._PURCHASE,
                 "event_time",
                 RETRY_WITHIN,

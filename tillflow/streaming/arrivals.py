@@ -13,10 +13,7 @@ from tillflow.streaming.runner import start_batches
 
 def _flush(spark: SparkSession, destination: Destination) -> int:
     """Send what the outbox still owes; returns the number of rows that remain refused."""
-    outbox = destination.outbox(spark)
-    deliveries = destination.deliver(outbox)
-    outbox.close([delivery.shipment for delivery in deliveries if not delivery.refused_rows])
-    return sum(delivery.refused_rows for delivery in deliveries)
+    return sum(delivery.refused_rows for delivery in destination.flush(spark))
 
 
 def publish_by_arrival(
