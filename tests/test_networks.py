@@ -4,14 +4,16 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from tests.builders import transaction, write_tables
 from tests.compare import rows_of, run_sql
 from tillflow.crosscheck import crosscheck_sql
+from tillflow.operators import graphs
 from tillflow.operators.graphs import connected_components
-from tillflow.operators.similarity import similar_sets
+from tillflow.operators.similarity import candidate_pairs, similar_sets
 from tillflow.reports import networks
 
 
@@ -58,6 +60,22 @@ def test_cores_with_a_dense_block_a_hub_and_a_tail(spark, tmp_path, as_if_huge):
     assert_cores_match_peeling(spark, write_tables(tmp_path, card_transactions=rows))
 
 
+def test_a_chain_of_a_thousand_cards_takes_few_steps_and_a_cycle_stays(spark, tmp_path):
+    chain = [(f"c{n}", f"m{n + step}") for n in range(1000) for step in (0, 1)]
+    cycle = [(f"r{n}", f"m{-((n + step) % 20)}") for n in range(20) for step in (0, 1)]
+    rows = [transaction(user_id=c, merchant_name=m, is_fraud="Yes") for c, m in chain + cycle]
+    with patch.object(graphs, "_h_index", wraps=graphs._h_index) as half_steps:
+        assert_cores_match_peeling(spark, write_tables(tmp_path, card_transactions=rows))
+    assert half_steps.call_count < 20
+
+
+def test_strangers_among_few_merchants_are_hardly_ever_paired(spark):
+    rng = Random(8)
+    links = [(user, shop, 11) for user in range(2000) for shop in [-1, *rng.sample(range(500), 10)]]
+    table = spark.createDataFrame(links, "owner int, item int, size int")
+    assert candidate_pairs(table, Fraction(1, 2), miss_rate=0.01).count() < 500
+
+
 @pytest.mark.parametrize(("threshold", "min_size"), [(Fraction(1, 2), 10), (Fraction(3, 4), 1)])
 def test_similar_sets_miss_no_pair(spark, as_if_huge, threshold, min_size):
     rng, sets = Random(5), {}

@@ -6,6 +6,7 @@ written to the shared checkpoint folder, so a lost executor costs part of one st
 
 from __future__ import annotations
 
+import itertools
 import math
 from functools import reduce
 
@@ -18,6 +19,7 @@ from tillflow.scratch import ScratchTable, materialize
 LEFT, RIGHT = "left", "right"
 _OTHER_SIDE = {LEFT: RIGHT, RIGHT: LEFT}
 _NODE = ("node", "degree")
+_STEPS_PER_COLLAPSE = 6
 
 # Up to about this size the nodes' state is small enough for Spark to broadcast it to the edges.
 LARGE_GRAPH_LINKS = 20_000_000
@@ -84,19 +86,55 @@ def _h_index(values: DataFrame) -> DataFrame:
     return supported.groupBy(*_NODE).agg(F.max("core").alias("core"))
 
 
+def _collapse_chains(graph: BipartiteGraph, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Lower at once the right nodes that h-index steps would lower one after the other.
+
+    A node at level k is tight if at most k of its neighbours reach k, and failing if fewer do. A
+    tight node falls with any such neighbour, so a failing one takes down all tight nodes of its
+    level that are connected to it.
+    """
+    senders = left.select(*_NODE, F.col("node").alias("sender"), F.col("core").alias("left_core"))
+    links = salted_join(graph.send(senders, LEFT).drop("degree"), right, ["node"], "degree")
+    ids = {
+        side: F.struct(F.lit(side).alias("side"), F.col(column).alias("node"))
+        for side, column in ((LEFT, "sender"), (RIGHT, "node"))
+    }
+    with ScratchTable(links.withColumns(ids).select(LEFT, RIGHT, "left_core", "core")) as edges:
+        ends = edges.select(LEFT, "left_core", "core")
+        ends = ends.union(edges.select(RIGHT, "core", "left_core"))
+        supported = ends.toDF("id", "core", "other").where("other >= core").groupBy("id", "core")
+        tight = materialize(supported.count().where("count <= core"))
+        level = edges.where("left_core = core").select(LEFT, RIGHT)
+        for side in (LEFT, RIGHT):
+            level = level.join(tight.select(F.col("id").alias(side)), side, "left_semi")
+        roots = connected_components(level).toDF("id", "root")
+    chains = tight.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    fallen = chains.join(chains.where("count < core").select("root"), "root", "left_semi")
+    drops = fallen.where(F.col("id.side") == RIGHT).select("id.node", F.lit(1).alias("drop"))
+    lowered = (F.col("core") - F.zeroifnull("drop")).alias("core")
+    return right.join(drops, "node", "left").select(*_NODE, lowered)
+
+
 def right_core_numbers(graph: BipartiteGraph) -> DataFrame:
     """Per right node: its `degree`, its exact `core` number and its `core_links` within that core.
 
     Taking the h-index of the neighbours' values over and over, starting from the degrees, falls
     to the core numbers (Lü, Zhou, Zhang and Stanley, 2016). It is done when their sum stands still.
+    A step takes only one node off each end of a chain, so every few steps chains are collapsed.
     """
     degrees = graph.nodes(RIGHT).select(*_NODE, F.col("degree").alias("core"))
-    right, before = ScratchTable(degrees, total=F.sum("core")), None
-    while right.measures != before:
-        before = right.measures
+    right = ScratchTable(degrees, total=F.sum("core"))
+    for step in itertools.count(1):
+        before, collapsing = right.measures, step % _STEPS_PER_COLLAPSE == 0
         with right as old:
             left = _h_index(graph.send(old, RIGHT))
-            right = ScratchTable(_h_index(graph.send(left, LEFT)), total=F.sum("core"))
+            if collapsing:
+                lowered = _collapse_chains(graph, left, old)
+            else:
+                lowered = _h_index(graph.send(left, LEFT))
+            right = ScratchTable(lowered, total=F.sum("core"))
+        if right.measures == before and not collapsing:
+            break
 
     left = _h_index(graph.send(right.rows, RIGHT)).withColumnRenamed("core", "left_core")
     return (
@@ -176,7 +214,7 @@ def _adopt_labels(graph: BipartiteGraph, labelled: DataFrame, side: str, links:
     return votes.groupBy(*_NODE).agg(best.alias("best")).select(*_NODE, "best.*")
 
 
-def right_communities(graph: BipartiteGraph, tolerance: float = 0.01) -> DataFrame:
+def right_communities(graph: BipartiteGraph, tolerance: float) -> DataFrame:
     """Per right node: its community's `label`, its `degree` and how many links stay `inside`.
 
     The sides take turns to pick their best labels given the other's. No turn lowers the two-sided

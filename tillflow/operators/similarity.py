@@ -2,91 +2,73 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.ordering import with_running_totals
-from tillflow.operators.skew import for_every_salt, salted_join, split_hot, with_salt
+from tillflow.operators.skew import for_every_salt, salted_join, with_salt
 from tillflow.scratch import ScratchTable, materialize
 
-# How many rare items two owners must be seen to share before their whole sets are compared.
-_EVIDENCE = 3
-# Into how many pieces the equally popular items of one huge set are cut.
-_SHARDS = 1_024
-# An owner of a popular item meets many others, so it weighs as this many rows when salting.
-_PAIRING_COST = 25
+# Two owners meet only if they agree in so many different items, which strangers hardly ever do.
+_ITEMS_PER_KEY = 4
 
 
-def _rarest_first(links: DataFrame, min_size: int) -> DataFrame:
-    """Add each item's `audience`, the owner's set `size`, and how many items come `later`.
+def _band_keys(links: DataFrame, threshold: Fraction, miss_rate: float) -> DataFrame:
+    """One `key` per owner and band, by one-permutation MinHash (Li, Owen and Zhang, 2012).
 
-    All owners order their items alike, from rare to popular.
+    A band hashes the items into a few bins, and its key is made of the least hash in each. Large
+    sets share it with the chance threshold ** bins, and small ones with about half of that.
     """
-    audiences = materialize(links.groupBy("item").agg(F.count("*").alias("audience")))
-    tier = F.floor(F.log2("audience") * 4) * _SHARDS + F.pmod(F.hash("item"), F.lit(_SHARDS))
-    tiered = salted_join(links, audiences, ["item"], "audience").withColumn("tier", tier)
-    ordinary, hot = split_hot(tiered, ["owner"], links)
-    owner = Window.partitionBy("owner")
-    placed = ordinary.withColumns(
-        {
-            "n_so_far": F.row_number().over(owner.orderBy("tier", "item")),
-            "n_overall": F.count("*").over(owner),
-        }
+    chance = float(threshold) ** _ITEMS_PER_KEY / 2
+    bands = F.sequence(F.lit(1), F.lit(math.ceil(math.log(miss_rate) / math.log1p(-chance))))
+    banded = links.select("owner", "size", F.xxhash64("item").alias("code"))
+    dice = F.xxhash64("code", "band")
+    least = (F.min(F.when(F.pmod(dice, _ITEMS_PER_KEY) == n, dice)) for n in range(_ITEMS_PER_KEY))
+    return (
+        banded.withColumn("band", F.explode(bands))
+        .groupBy("owner", "size", "band")
+        .agg(F.xxhash64(*least).alias("key"))
+        .drop("band")
     )
-    if hot is not None:
-        placed = placed.unionByName(
-            with_running_totals(hot, {"n": F.lit(1)}, F.col("tier"), [F.col("item")], ["owner"])
-        )
-    later = (F.col("n_overall") - F.col("n_so_far")).alias("later")
-    ranked = placed.select("owner", "item", "audience", F.col("n_overall").alias("size"), later)
-    return materialize(ranked.where(F.col("size") >= min_size))
 
 
-def _candidates(ranked: DataFrame, threshold: Fraction, evidence: int) -> DataFrame:
-    """Pairs that share `evidence` items early enough in both sets to still reach the threshold.
-
-    Sets of sizes a and b must share t(a + b)/(1 + t) items. So their first few shared items have
-    all the others after them, which rules out the popular items at the end of every set.
-    """
-    p, q = threshold.as_integer_ratio()
-    room = F.col("later") + evidence
-    entries = ranked.withColumn("cost", F.col("audience") * _PAIRING_COST)
-    smaller = for_every_salt(entries.where(room * (p + q) >= 2 * p * F.col("size")), "cost")
-    larger = with_salt(entries.where(room * q >= p * F.col("size")), "cost")
+def candidate_pairs(links: DataFrame, threshold: Fraction, miss_rate: float) -> DataFrame:
+    """From (owner, item, size) links, the owners that share a band key and have fitting sizes."""
+    with ScratchTable(_band_keys(links, threshold, miss_rate)) as keys:
+        crowds = materialize(keys.groupBy("key").count().where("count > 1"))
+        shared = materialize(salted_join(keys, crowds, ["key"], "count"))
+    weighed = shared.withColumn("pairs", F.col("count") * F.col("count"))
     smaller, larger = (
-        side.select("item", "salt", "owner", "size", room).toDF(
-            "item", "salt", f"owner_{tag}", f"size_{tag}", f"room_{tag}"
-        )
-        for side, tag in ((smaller, "a"), (larger, "b"))
+        salted(weighed, "pairs")
+        .select("key", "salt", "owner", "size")
+        .toDF("key", "salt", f"owner_{tag}", f"size_{tag}")
+        for salted, tag in ((for_every_salt, "a"), (with_salt, "b"))
     )
     in_order = F.struct("size_a", "owner_a") < F.struct("size_b", "owner_b")
-    most_shared = F.least("room_a", "room_b", "size_a")
-    reachable = most_shared * (p + q) >= p * (F.col("size_a") + F.col("size_b"))
-    return (
-        smaller.join(larger, ["item", "salt"])
-        .where(in_order & reachable)
-        .groupBy("owner_a", "size_a", "owner_b", "size_b")
-        .count()
-        .where(F.col("count") >= evidence)
-        .drop("count")
-    )
+    fitting = F.col("size_a") * threshold.denominator >= F.col("size_b") * threshold.numerator
+    pairs = smaller.join(larger, ["key", "salt"]).where(in_order & fitting)
+    return pairs.drop("key", "salt").distinct()
 
 
-def similar_sets(links: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+def similar_sets(
+    links: DataFrame, threshold: Fraction, min_size: int, miss_rate: float = 0.01
+) -> DataFrame:
     """From distinct (owner, item) links, the owners whose Jaccard similarity reaches the threshold.
 
-    Returns owner_a < owner_b, the number of `shared` items and the `similarity`. Prefix and
-    position filters (Xiao, Wang, Lin and Yu, 2008) pick the pairs to check, and miss none. The
-    check is a join on single items, so no set is ever held whole.
+    Returns owner_a < owner_b, the number of `shared` items and the `similarity`, both exact. A pair
+    at the threshold is missed with a chance of about `miss_rate`, and closer ones far more rarely.
+    The check is a join on single items, so no set is ever held whole.
     """
     with ScratchTable(links) as stored:
-        ranked = _rarest_first(stored, min_size)
-    evidence = max(1, min(_EVIDENCE, int(threshold * min_size)))
-    candidates = for_every_salt(_candidates(ranked, threshold, evidence), "size_a")
-    items_a = with_salt(ranked.select(F.col("owner").alias("owner_a"), "item", "size"), "size")
-    items_b = ranked.select(F.col("owner").alias("owner_b"), "item")
+        sizes = stored.groupBy("owner").agg(F.count("*").alias("size"))
+        sized = salted_join(stored, sizes.where(F.col("size") >= min_size), ["owner"], "size")
+        # With an owner's items side by side, its bands are aggregated before they are shuffled.
+        sized = materialize(with_salt(sized, "size").repartition("owner", "salt").drop("salt"))
+    candidates = for_every_salt(candidate_pairs(sized, threshold, miss_rate), "size_a")
+    items_a = with_salt(sized.select(F.col("owner").alias("owner_a"), "item", "size"), "size")
+    items_b = sized.select(F.col("owner").alias("owner_b"), "item")
     either = F.col("size_a") + F.col("size_b") - F.col("shared")
     return (
         candidates.join(items_a, ["owner_a", "salt"])

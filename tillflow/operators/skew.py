@@ -12,24 +12,27 @@ from pyspark.sql import functions as F
 
 from tillflow.scratch import ScratchTable
 
-# A key is hot above this many rows.
+# No key is hot below this many rows.
 HOT_ROWS = 50_000
-# At most this many of the hottest keys are broadcast. Every other key then holds less than one
-# part in HOT_KEYS of the rows, and takes the ordinary path.
-HOT_KEYS = 20_000
-MAX_SALTS = 8_192
 
+# A hot key is cut finer than the shuffle is, so that its slices fall evenly on the partitions.
+_SLICES_PER_PARTITION = 4
 _SALTED_COLUMNS = 4
 
 
+def _slices(rows: DataFrame) -> int:
+    return _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _hottest(weighted_keys: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
-    hot = weighted_keys.where(F.col(weight) > HOT_ROWS).select(*keys, F.col(weight).alias("_heat"))
-    return hot.orderBy(F.desc("_heat"), *keys).limit(HOT_KEYS)
+    """Every key that alone outweighs a slice of the rows. There are fewer of them than slices."""
+    heavy = weighted_keys.select(*keys, F.col(weight).alias("_heat")).where(f"_heat > {HOT_ROWS}")
+    return heavy.where(F.col("_heat") * _slices(heavy) > heavy.agg(F.sum("_heat")).scalar())
 
 
-def _salt_count(weight: str) -> Column:
+def _salt_count(rows: DataFrame, weight: str) -> Column:
     needed = F.greatest(F.ceil(F.col(weight) / HOT_ROWS), F.lit(1))
-    return F.least(needed, F.lit(MAX_SALTS)).cast("int")
+    return F.least(needed, F.lit(_slices(rows))).cast("int")
 
 
 def with_salt(facts: DataFrame, weight: str) -> DataFrame:
@@ -39,14 +42,16 @@ def with_salt(facts: DataFrame, weight: str) -> DataFrame:
     too, and a task that is run again after a failure salts its rows as it did before.
     """
     spread = F.hash(*facts.columns[:_SALTED_COLUMNS]).cast("bigint") + F.col("_origin")
-    salt = F.when(F.col(weight) > HOT_ROWS, F.pmod(spread, _salt_count(weight))).otherwise(0)
+    salts = _salt_count(facts, weight)
+    salt = F.when(F.col(weight) > HOT_ROWS, F.pmod(spread, salts)).otherwise(0)
     placed = facts.withColumn("_origin", F.spark_partition_id())
     return placed.withColumn("salt", salt.cast("int")).drop("_origin")
 
 
 def for_every_salt(lookup: DataFrame, weight: str) -> DataFrame:
     """Repeat each row for every `salt` that `with_salt` may give to a key of its weight."""
-    return lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), _salt_count(weight) - 1)))
+    salts = F.sequence(F.lit(0), _salt_count(lookup, weight) - 1)
+    return lookup.withColumn("salt", F.explode(salts))
 
 
 def salted_join(
@@ -54,7 +59,7 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join to a lookup with one row per key, that gives no task a whole hot key.
 
-    The lookup holds the weight. It is read twice, so a costly one should be materialized.
+    The lookup holds the weight. It is read more than once, so a costly one should be materialized.
     """
     weighted = facts.join(F.broadcast(_hottest(lookup, keys, weight)), list(keys), "left")
     salted = with_salt(weighted, "_heat").drop("_heat")

@@ -113,16 +113,17 @@ def _trade(visits: DataFrame) -> DataFrame:
     )
 
 
-def merchant_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchant_communities(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
     """Merchants grouped by shared customers, each beside its peers' fraud rate and ticket size.
 
     A community is named after its merchant with the most customers. `inside_share` is the share
     of a merchant's customers who belong to its community; it is low for those who serve everyone.
+    The search ends when a step raises the modularity by less than `tolerance`.
     """
     visits = _visits(spark, data_dir)
     links = visits.select("user_id", "merchant_name", F.lit(1)).distinct()
     with BipartiteGraph(links.toDF(LEFT, RIGHT, "weight")) as graph:
-        labels = right_communities(graph)
+        labels = right_communities(graph, tolerance)
     merchants = materialize(labels.join(_trade(visits), "node"))
     peers = merchants.groupBy("label").agg(
         F.max_by("node", F.struct("degree", "node")).alias("community_id"),
@@ -148,8 +149,12 @@ def approx_linked_users(
     data_dir: str,
     threshold: Fraction = Fraction(1, 2),
     min_merchants: int = 10,
+    miss_rate: float = 0.01,
 ) -> DataFrame:
-    """Pairs of users who pay nearly the same set of merchants, a sign of linked accounts."""
+    """Pairs of users who pay nearly the same set of merchants, a sign of linked accounts.
+
+    All figures are exact. A pair right at the threshold is missed with a chance of `miss_rate`.
+    """
     links = _visits(spark, data_dir).select("user_id", "merchant_name").distinct()
-    pairs = similar_sets(links.toDF("owner", "item"), threshold, min_merchants)
+    pairs = similar_sets(links.toDF("owner", "item"), threshold, min_merchants, miss_rate)
     return pairs.toDF("user_a", "user_b", "shared_merchants", "similarity")

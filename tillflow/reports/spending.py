@@ -14,7 +14,7 @@ from tillflow.functions.text import non_empty, or_empty
 from tillflow.operators.ordering import in_sorted_blocks, with_rank, with_running_totals
 from tillflow.operators.payments import dated_spending
 from tillflow.operators.quantiles import exact_median, exact_percentile
-from tillflow.scratch import materialize
+from tillflow.scratch import ScratchTable, materialize
 from tillflow.sources.tables import read_table
 
 _A_MONDAY = date(2024, 1, 1)
@@ -199,15 +199,18 @@ def unusual_hours(spark: SparkSession, data_dir: str, z_limit: int = 3) -> DataF
     """Hours with far more payments than the same hour has in the other weeks, empty ones included.
 
     The test is done in whole numbers, so an hour exactly at the limit is never let in by rounding.
+    Empty hours add nothing to any sum, so they are only counted and never made.
     """
     hour = F.floor(F.unix_seconds("event_time") / times.HOUR).alias("hour")
     counts = _spending(spark, data_dir).groupBy(hour).agg(F.count("*").alias("txn_count"))
-    calendar = counts.agg(F.sequence(F.min("hour"), F.max("hour")).alias("hours"))
-    hours = calendar.select(F.explode("hours").alias("hour")).join(counts, "hour", "left").fillna(0)
+    filled = ScratchTable(counts, first=F.min("hour"), last=F.max("hour"))
+    first, last = (F.lit(filled.measures[end]).cast("bigint") for end in ("first", "last"))
+    spans = F.col("hour") - first, last - F.col("hour")
+    n = 1 + sum(F.floor(span / _HOURS_PER_WEEK) for span in spans)
     peers = Window.partitionBy(F.pmod("hour", F.lit(_HOURS_PER_WEEK)))
     count = F.col("txn_count").cast("decimal(14, 0)")
-    n, total, squares = (F.sum(value).over(peers) for value in (F.lit(1), count, count * count))
-    scored = hours.withColumns(
+    total, squares = (F.sum(value).over(peers) for value in (count, count * count))
+    scored = filled.rows.withColumns(
         {
             "usual_count": total.cast("double") / n,
             "excess": n * count - total,
