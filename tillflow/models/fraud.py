@@ -35,6 +35,7 @@ from tillflow.sources.tables import read_table
 logger = logging.getLogger(__name__)
 
 TRAINING_END = datetime(2024, 7, 1, tzinfo=UTC)
+MAX_ITERATIONS = 100
 
 _PAYMENT = (*CARD, "event_time", "merchant_name", "cents")
 
@@ -127,7 +128,7 @@ def scorable_payments(raw: DataFrame, keep: Sequence[str] = _PAYMENT) -> DataFra
     return with_parsed(payments, **for_profiles).select(*keep, *for_profiles, *own)
 
 
-def _fit(cases: DataFrame) -> LogisticRegressionModel:
+def _fit(cases: DataFrame, max_iterations: int) -> LogisticRegressionModel:
     """Fit to rows of feature levels, each with a `fraud_flag` and the `count` it stands for."""
     sizes = _level_counts()
     # One case of each class at the top levels fixes the encoding's width, and keeps the fit
@@ -142,17 +143,23 @@ def _fit(cases: DataFrame) -> LogisticRegressionModel:
     assembler = VectorAssembler(inputCols=encoded, outputCol="features")
     examples = assembler.transform(encoder.transform(cases.unionByName(anchors)))
     regression = LogisticRegression(
-        labelCol="fraud_flag", weightCol="count", regParam=1e-3, maxIter=20, tol=1e-4
+        labelCol="fraud_flag", weightCol="count", regParam=1e-3, maxIter=max_iterations, tol=1e-4
     )
     with held(examples.select("features", "fraud_flag", "count")) as vectors:
-        return regression.fit(vectors)
+        model = regression.fit(vectors)
+    if model.summary.totalIterations >= max_iterations:
+        logger.warning("the fraud model has not converged after %d iterations", max_iterations)
+    return model
 
 
-def train_fraud_model(raw: DataFrame, path: str, until: datetime = TRAINING_END) -> None:
+def train_fraud_model(
+    raw: DataFrame, path: str, until: datetime = TRAINING_END, max_iterations: int = MAX_ITERATIONS
+) -> None:
     """Learn from the raw transactions before `until`, and save the model in the new folder `path`.
 
     A training row sees the profiles as they stood before its month, so it cannot read its own
-    label from them. Rows with equal features are fitted as one weighted row.
+    label from them. Rows with equal features are fitted as one weighted row. A fit that has not
+    converged after `max_iterations` is kept, with a warning.
     """
     history = scorable_payments(raw, keep=["event_time"]).where(F.col("event_time") < F.lit(until))
     with ScratchTable(history.withColumn("month", month_start("event_time"))) as payments:
@@ -163,7 +170,8 @@ def train_fraud_model(raw: DataFrame, path: str, until: datetime = TRAINING_END)
             known = profile.before_each_month(monthly)
             examples = salted_join(examples, known, [profile.key, "month"], "_rows").drop("_rows")
         examples = _with_levels(examples, _relative_features())
-        _fit(examples.groupBy(*_level_counts(), "fraud_flag").count()).save(f"{path}/regression")
+        cases = examples.groupBy(*_level_counts(), "fraud_flag").count()
+        _fit(cases, max_iterations).save(f"{path}/regression")
 
 
 class FraudModel:
@@ -197,20 +205,23 @@ def area_under_roc(scored: DataFrame) -> float:
 
 
 def _score_later_payments(
-    spark: SparkSession, data_dir: str, until: datetime
+    spark: SparkSession, data_dir: str, until: datetime, max_iterations: int
 ) -> tuple[FraudModel, DataFrame]:
     raw = priced(read_table(spark, data_dir, "card_transactions"))
     path = f"{scratch_folder(spark)}/model"
-    train_fraud_model(raw, path, until)
+    train_fraud_model(raw, path, until, max_iterations)
     model = FraudModel(spark, path)
     return model, model.score(scorable_payments(raw).where(F.col("event_time") >= F.lit(until)))
 
 
 def fraud_classifier(
-    spark: SparkSession, data_dir: str, until: datetime = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    until: datetime = TRAINING_END,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn from the transactions before `until`, and give each later one a fraud probability."""
-    _, scored = _score_later_payments(spark, data_dir, until)
+    _, scored = _score_later_payments(spark, data_dir, until, max_iterations)
     scores = ScratchTable(
         scored.select(*_PAYMENT, "fraud_flag", "score"),
         payments=F.count("*"),
@@ -228,13 +239,14 @@ def fraud_score_reasons(
     until: datetime = TRAINING_END,
     min_score: float = 0.2,
     max_reasons: int = 3,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """For each later transaction with a high score, the features that raised it most.
 
     `odds_factor` is how many times a feature multiplies the odds of fraud, compared with its
     average effect on all scored payments. The model is additive, so these factors are exact.
     """
-    model, scored = _score_later_payments(spark, data_dir, until)
+    model, scored = _score_later_payments(spark, data_dir, until, max_iterations)
     shown, effects = [*_PAYMENT, "score"], model.effects()
     table = ScratchTable(
         scored.withColumns(effects).select(*shown, *effects),

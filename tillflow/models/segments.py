@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -16,6 +17,9 @@ from tillflow.operators.payments import dated_spending
 from tillflow.scratch import materialize, scratch_folder
 from tillflow.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 100
 HABITS = ("mean_log_vnd", "mean_hour", "weekend_share", "online_share")
 
 # A habit that varies less than this is constant apart from rounding, and is ignored.
@@ -36,8 +40,17 @@ def _scaled(scaling: dict[str, dict[str, float]]) -> list[Column]:
     return [(F.col(name) - scaling[name]["mean"]) * scaling[name]["factor"] for name in HABITS]
 
 
-def fit_segments(users: DataFrame, path: str, segments: int = 5, seed: int = 7) -> None:
-    """Cluster the users by k-means on standardised habits; save scaling and centres as JSON."""
+def fit_segments(
+    users: DataFrame,
+    path: str,
+    segments: int = 5,
+    seed: int = 7,
+    max_iterations: int = MAX_ITERATIONS,
+) -> None:
+    """Cluster the users by k-means on standardised habits; save scaling and centres as JSON.
+
+    Centres that still move after `max_iterations` are kept, with a warning.
+    """
     moments = (F.struct(F.avg(name), F.stddev_pop(name)) for name in HABITS)
     spreads = users.agg(*moments).first()
     scaling = {
@@ -47,7 +60,9 @@ def fit_segments(users: DataFrame, path: str, segments: int = 5, seed: int = 7)
     centres = [[0.0] * len(HABITS)]
     if any(scale["factor"] for scale in scaling.values()):
         points = users.select(array_to_vector(F.array(*_scaled(scaling))).alias("features"))
-        model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit(points)
+        model = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=1e-3).fit(points)
+        if model.summary.numIter >= max_iterations:
+            logger.warning("the segments have not converged after %d iterations", max_iterations)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
     saved = {"scaling": scaling, "centres": centres}
     Location(users.sparkSession, path).create_text(json.dumps(saved))
@@ -64,9 +79,11 @@ def assign_segments(users: DataFrame, path: str) -> DataFrame:
     return users.withColumn("segment", nearest.cast("int"))
 
 
-def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_segments(
+    spark: SparkSession, data_dir: str, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Users in five segments, by payment size, time of day, weekend habit and online share."""
     users = materialize(user_habits(read_table(spark, data_dir, "landed_transactions")))
     path = f"{scratch_folder(spark)}/segments.json"
-    fit_segments(users, path)
+    fit_segments(users, path, max_iterations=max_iterations)
     return assign_segments(users, path)

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.models.fraud import FraudModel, scorable_payments, train_fraud_model
+from tillflow.models.fraud import MAX_ITERATIONS, FraudModel, scorable_payments, train_fraud_model
 from tillflow.operators.messages import json_decode
 from tillflow.schemas import TOPIC_POSITION
 from tillflow.scratch import scratch_folder
@@ -36,9 +36,13 @@ class FraudScorer(Monitor):
 
 
 def stream_fraud_scoring(
-    spark: SparkSession, data_dir: str, until: datetime = HISTORY_END
+    spark: SparkSession,
+    data_dir: str,
+    until: datetime = HISTORY_END,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn from the transactions before `until`, then score the stored messages as a stream."""
     model_path = f"{scratch_folder(spark)}/model"
-    train_fraud_model(read_table(spark, data_dir, "card_transactions"), model_path, until)
+    history = read_table(spark, data_dir, "card_transactions")
+    train_fraud_model(history, model_path, until, max_iterations)
     return FraudScorer(spark, model_path).replay(data_dir)
