@@ -13,7 +13,7 @@ _MESSAGE = "made to die by the test"
 
 @contextmanager
 def dying(owner: object, method: str, after: bool, call: int = 1) -> Iterator[None]:
-    """Expect the block to fail, as that `call` of `owner.method` raises before or after its work."""
+    """Expect the block to fail: that `call` of `owner.method` raises before or after its work."""
     real, calls = getattr(owner, method), count(1)
 
     def die(*args, **kwargs):

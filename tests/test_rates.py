@@ -73,7 +73,7 @@ def test_figures_on_the_rate_page(spark):
         "<tr><td>USD<td>25,100<td>&NonBreakingSpace;25&#44450&#x2C;</tr>": (25_100, 25_100),
         "<tr><td>USD<td>25,100<td>&NonBreakingSpace;25,450</tr>": (25_450, 25_450),
         "<tr><td>USD<td>25,100<td>25&#60;b&#62;450</tr>": (25_100, 25_100),
-        "<tr><td>USD & &#0; &#xD800; &#x1F600 &#xFFFFFFFFFFFFFFFFF; &no;<td>25,450": (25_450, 25_450),
+        "<tr><td>USD & &#0; &#xD800; &#x1F600 &#xFFFFFFFFFFFFFFFFF; &no;<td>25,450": (25_450,) * 2,
         "<tr><td>EUR<td>1" * 20_000 + "<tr><td>USD<td>25,450": (25_450, 25_450),
     }
     parsed = rates.parse_rate_pages(frame(spark, "rate_pages", map(page, cases))).collect()

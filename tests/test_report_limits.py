@@ -9,7 +9,17 @@ from tests.compare import rows_of
 from tests.faults import dying
 from tillflow.plans.history import quarantine
 from tillflow.plans.merchants import daily_totals_table, merge_load
-from tillflow.reports import billing, delivery, signals, spending
+from tillflow.reports import (
+    batches,
+    billing,
+    conversion,
+    delivery,
+    networks,
+    quality,
+    signals,
+    spending,
+    users,
+)
 from tillflow.sources.versioned import VersionedTable
 
 START = datetime(2024, 1, 1, 23, 30)
@@ -84,6 +94,163 @@ def test_rows_meet_the_mark_of_earlier_refreshes_only(report):
     assert report(delivery.rows_missed_by_mark, columns, landed_transactions=rows) == [(3, 1, 1)]
 
 
+def test_a_payment_in_the_year_9999_adds_empty_peers_without_making_them(report):
+    weeks = (datetime(9999, 12, 31) - START).days // 7
+    rows = [landed(START), landed(after(weeks=weeks))]
+    usual = report(spending.unusual_hours, ["usual_count"], landed_transactions=rows)
+    assert usual == [(2 / (weeks + 1),)] * 2
+
+
+def batch(name: str, text: str | None, **elapsed) -> dict:
+    return {"file_name": name, "file_text": text, "modified_at": after(**elapsed)}
+
+
+def request(batch_no: int, status: int | None, n_rows: int = 100, **elapsed) -> dict:
+    line = {"run_id": 1, "batch_no": batch_no, "destination": "desk", "sent_at": after(**elapsed)}
+    return line | {"n_rows": n_rows, "http_status": status}
+
+
+def test_a_record_at_the_mark_is_not_new_and_a_guest_is_not_ready(report):
+    records = ["1,2024-01-01T00:00", ",2024-01-01T00:00:00.1", "guest,2024-01-02T00:00", "", "2,"]
+    text = "\n".join(["Card,event_time", *records])
+    counts = report(
+        batches.stage_row_counts,
+        ["stage", "n_rows", "is_empty"],
+        landed_transactions=[landed(file_name="part-0.parquet.tmp")],
+        batch_files=[batch("batch_1.csv", text), batch("Batch_2.csv", text)],
+        push_marks=[{"destination": "dashboard_feed", "mark_text": "2024-01-01T07:00+07:00"}],
+    )
+    assert counts == [
+        ("compacted", 4, False),
+        ("new", 2, False),
+        ("ready", 1, False),
+        ("staged", 0, True),
+    ]
+
+
+def test_blank_lines_are_no_records_but_short_and_long_ones_are(report):
+    files = [
+        batch("batch_1.csv", '\r\na,"b,c"\r\n1\n\n \n1,2,3'),
+        batch("batch_2.csv", "a,b,c\n"),
+        batch("batch_3.csv", ""),
+        batch("batch_4.csv", None),
+        batch("batch_5.CSV", None),
+    ]
+    columns = ["file_name", "status", "n_columns", "n_rows"]
+    assert [row[1:] for row in report(batches.batch_row_counts, columns, batch_files=files)] == [
+        ("read", 2, 3),
+        ("read", 3, 0),
+        ("read", 0, 0),
+        ("unreadable", None, None),
+        ("ignored", None, None),
+    ]
+
+
+def test_the_last_second_of_a_day_is_a_usable_time_and_midnight_at_24_is_not(report):
+    clocks = [" 00:00 ", "23:59:59", "24:00", "6:21", None]
+    rows = [transaction("2024-02-29", txn_time=clock) for clock in clocks]
+    rows.append(transaction("2024-02-29", txn_day="30"))
+    columns = ["total_rows", "valid_rows", "missing_rows", "first_time", "last_time"]
+    profile = report(quality.event_time_profile, columns, card_transactions=rows)
+    assert profile == [(6, 2, 4, datetime(2024, 2, 29), datetime(2024, 2, 29, 23, 59, 59))]
+
+
+def test_a_row_is_sent_if_any_attempt_was_queued(report):
+    lines = [(1, 1, 1, "queued", 0)] * 2 + [(1, 2, 1, "failed", 0), (1, 2, 2, "queued", 1)]
+    lines += [(1, 3, 1, "Queued", 2.5), (1, 4, 3, None, 1), (2, 1, 1, "queued", 9)]
+    names = ["run_id", "row_no", "attempt", "outcome"]
+    log = [dict(zip(names, line), logged_at=after(seconds=line[-1])) for line in lines]
+    counts = ["sent_rows", "failed_rows", "retried_rows"]
+    columns = ["run_id", *counts, "success_pct", "rows_per_second"]
+    runs = report(delivery.delivery_stats, columns, send_log=log)
+    assert runs == [(1, 2, 2, 2, 50, 1.6), (2, 1, 0, 0, 100, None)]
+
+
+def test_a_success_or_a_missing_number_ends_an_outage(report):
+    log = [request(1, 202), request(2, None, 40), request(2, 500, 60), request(4, 500)]
+    log += [request(5, 500), request(5, 200), request(6, 429)]
+    columns = ["first_batch", "last_batch", "lost_rows", "recovered"]
+    outages = report(delivery.push_outages, columns, push_log=log)
+    assert outages == [(1, 2, 160, True), (4, 4, 100, True), (6, 6, 100, False)]
+
+
+def test_a_request_counts_on_its_first_day_and_is_accepted_if_it_ever_was(report):
+    log = [request(1, 429), request(1, 200, minutes=40), request(2, 429, 30, minutes=29)]
+    log.append(request(3, None, 5, minutes=30))
+    columns = ["sent_date", "throttled_requests", "unanswered_requests"]
+    columns += ["accepted_rows", "refused_rows"]
+    days = report(delivery.endpoint_health, columns, push_log=log)
+    assert days == [(date(2024, 1, 1), 1, 0, 100, 30), (date(2024, 1, 2), 0, 1, 0, 5)]
+
+
+def test_only_the_same_line_under_the_same_header_in_an_earlier_file_is_seen(report):
+    files = [
+        batch("batch_c.csv", "h\n1\n1\n2"),
+        batch("batch_a.csv", "h\r\n1\r\n1\r\n2 \r\n3", minutes=1),
+        batch("batch_b.csv", "h\n3", minutes=1),
+        batch("batch_d.csv", "H\n1", minutes=2),
+    ]
+    columns = ["file_name", "n_rows", "seen_rows", "first_source", "full_copy"]
+    assert report(batches.overlapping_batches, columns, batch_files=files) == [
+        ("batch_a.csv", 4, 2, "batch_c.csv", False),
+        ("batch_b.csv", 1, 1, "batch_a.csv", True),
+    ]
+
+
+def test_a_rate_is_suspicious_beyond_five_percent_of_the_last_seven_days(report):
+    rates = {1: 20_000.0, 8: 21_000.0, 15: 22_051.0, 23: 99_000.0}
+    cache = [{"cache_date": f"{day:02d}/01/2024", "usd_sell": rate} for day, rate in rates.items()]
+    columns = ["rate_source", "rate_date", "baseline", "suspicious"]
+    days = report(conversion.rate_audit, columns, rate_cache=cache)
+    cached = [row[2:] for row in days if row[0] == "cache"]
+    assert cached == [(None, False), (20_000, False), (21_000, True), (None, False)]
+
+
+def test_risk_swings_between_a_merchant_and_its_customers(report):
+    rows = [transaction(user_id="a", merchant_name="m", is_fraud="Yes")]
+    rows += [transaction(user_id="b", merchant_name="m")] * 3 + [transaction(merchant_name="x")]
+    nodes = report(networks.fraud_risk_propagation, ["node_id", "score"], card_transactions=rows)
+    merchant = 0.15 * (1 + 0.85**2 + 0.85**4 + 0.85**6 + 0.85**8) + 0.85**10
+    expected = {"m": merchant, "a": (1 - merchant) / 4, "b": (1 - merchant) * 3 / 4, "x": 0, "8": 0}
+    assert dict(nodes) == pytest.approx(expected)
+
+
+def test_an_outlier_lies_beyond_ten_spreads_of_at_least_twenty_purchases(report):
+    amounts = ["$9"] * 6 + ["$10"] * 6 + ["$11"] * 6 + ["$20", "$20.01"]
+    rows = [transaction(amount=amount) for amount in amounts]
+    rows += [transaction(user_id="19", amount=amount) for amount in ["$0", *amounts[1:]]]
+    columns = ["user_id", "cents", "median_cents", "spread_cents"]
+    outliers = report(signals.user_amount_outliers, columns, card_transactions=rows)
+    assert outliers == [("8", 2001, 1000, 100)]
+
+
+def test_a_cohort_is_followed_through_idle_months(report):
+    visits = [("1", "2024-01-31 23:59"), ("2", "2024-01-01"), ("1", "2024-03-01")]
+    visits += [("3", "2024-02-01"), ("", "2024-09-01")]
+    rows = [landed(time, user_id=user) for user, time in visits]
+    columns = ["cohort_month", "months_since", "retention"]
+    months = report(users.cohort_retention, columns, landed_transactions=rows)
+    expected = [(1, 0, 1), (1, 1, 0), (1, 2, 0.5), (2, 0, 1), (2, 1, 0)]
+    assert [(cohort.month, *rest) for cohort, *rest in months] == expected
+
+
+def test_a_card_is_tested_with_two_dollars_and_used_within_the_hour(report):
+    purchases = [("1", 0, "$2"), ("1", 60, "$100"), ("1", 61, "$500"), ("1", 5, "$99.99")]
+    purchases += [("2", 0, "$2.01"), ("2", 1, "$500")]
+    rows = [transaction(after(minutes=m), card_no=card, amount=usd) for card, m, usd in purchases]
+    found = report(signals.card_testing, ["card_no", "probe_time", "cents"], card_transactions=rows)
+    assert found == [("1", START, 10_000)]
+
+
+def test_a_cut_merchant_number_is_repaired_only_if_one_number_fits(report):
+    names = ["5.6451E+18", "5645104000000000000", "5645106000000000000"]
+    names += ["-1E+17", "-100000000000000001", "-100000000000000002"]
+    rows = [transaction(merchant_name=name) for name in names]
+    columns = ["merchant_name", "candidates", "repaired_name"]
+    repairs = report(quality.repair_merchant_numbers, columns, card_transactions=rows)
+    assert repairs == [("-1E+17", 2, None), ("5.6451E+18", 1, "5645104000000000000")]
+
+
 def test_quarantine_counts_every_reason_of_a_row(spark, tmp_path):
     rows = [transaction(), transaction(is_fraud="no", txn_time="6:21"), transaction(is_fraud=None)]
     counts = quarantine(frame(spark, "card_transactions", rows), str(tmp_path))

@@ -94,7 +94,7 @@ def test_a_streak_that_spans_restarts_raises_one_alert(spark, tmp_path, feed):
 
 @pytest.mark.parametrize("name", MONITORS)
 def test_monitors_on_tiny_batches_out_of_order(spark, tmp_path, monkeypatch, feed, name):
-    """Late messages here break one streak, complete another, and lie just before a matched retry."""
+    """Late messages break one streak, complete another, and lie just before a matched retry."""
 
     def attempt(offset: int, minute: int, error: str = "Bad PIN") -> dict:
         time = at("2024-08-01 10:00") + timedelta(minutes=minute)

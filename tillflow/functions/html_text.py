@@ -86,7 +86,7 @@ def _plain_text(piece: Column) -> Column:
 
 
 def row_cells(row_markup: Column) -> Column:
-    """The text of each `td` in one of `table_body_rows`: its pieces, decoded, stripped and joined."""
+    """The text of each `td` in one of `table_body_rows`: its decoded pieces, stripped, joined."""
 
     def text_of(cell: Column) -> Column:
         return F.array_join(F.transform(F.split(cell, _BARE_TAG), _plain_text), "")

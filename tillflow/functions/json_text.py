@@ -47,9 +47,10 @@ def quote_numbers(text: Column) -> Column:
         return F.struct(depth.alias("depth"), done.alias("done"))
 
     def take(so_far: Column, token: Column) -> Column:
-        depth = so_far["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
-        quoted = F.when(depth == 1, F.regexp_replace(token, up_to_number, '$1"$2"')).otherwise(token)
-        return state(depth, F.concat(so_far["done"], quoted))
+        step = token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        depth = so_far["depth"] + step
+        quoted = F.when(depth == 1, F.regexp_replace(token, up_to_number, '$1"$2"'))
+        return state(depth, F.concat(so_far["done"], F.coalesce(quoted, token)))
 
     tokens = F.regexp_extract_all(text, F.lit(_BRACKET_OR_STRETCH), 0)
     rewritten = F.aggregate(tokens, state(F.lit(0), F.lit("")), take)["done"]

@@ -1,4 +1,4 @@
-"""Bring a report in line with the snapshot, after late and corrected records slipped past its mark."""
+"""Bring a report in line with the snapshot, after its mark skipped late or corrected records."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ class RepairReport:
 
 def report_gaps(owed: DataFrame, held: DataFrame) -> DataFrame:
     """The rows that the two sides hold unequally often, with `owed_rows` and `held_rows`."""
-    both = owed.select(*ALIKE, "currency").unionByName(held.select(*ALIKE), allowMissingColumns=True)
+    both = owed.select(*ALIKE, "currency").union(held.select(*ALIKE, F.lit(None)))
     counts = both.groupBy(*ALIKE).agg(
         F.count("currency").alias("owed_rows"),
         F.count_if(F.col("currency").isNull()).alias("held_rows"),

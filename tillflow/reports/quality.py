@@ -127,17 +127,18 @@ def repair_merchant_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant numbers that a spreadsheet cut to `5.64508E+18`, and the real number behind each.
 
     `repaired_name` is null unless exactly one intact number in the table would be cut to that.
+    Trailing zeros may be missing, as in `5.6451E+18`.
     """
     name = F.col("merchant_name")
     merchants = read_table(spark, data_dir, "card_transactions").groupBy(name).count()
-    damaged = merchants.where(name.rlike(r"^-?\d\.\d{5}E\+\d\d\z"))
-    as_cut = F.format_string("%.5E", name.cast("double"))
+    damaged = merchants.where(name.rlike(r"^-?\d(\.\d{1,5})?E\+\d\d\z"))
+    as_cut = F.format_string("%.5E", name.try_cast("double"))
     originals = (
         merchants.where(name.rlike(r"^-?[1-9]\d{11,18}\z"))
         .groupBy(as_cut.alias("cut"))
         .agg(F.count("*").alias("candidates"), F.min(name).alias("original"))
     )
-    return damaged.join(originals, name == F.col("cut"), "left").select(
+    return damaged.join(originals, as_cut == F.col("cut"), "left").select(
         name,
         F.col("count").alias("txn_count"),
         F.zeroifnull("candidates").alias("candidates"),

@@ -6,5 +6,6 @@ WITH merchants AS (
 )
 SELECT merchant_name, txn_count, count(original) AS candidates,
        CASE WHEN count(original) = 1 THEN min(original) END AS repaired_name
-FROM merchants LEFT JOIN intact ON cut = merchant_name
-WHERE regexp_full_match(merchant_name, '-?\d\.\d{5}E\+\d\d') GROUP BY merchant_name, txn_count
+FROM merchants LEFT JOIN intact ON cut = printf('%.5E', try_cast(merchant_name AS DOUBLE))
+WHERE regexp_full_match(merchant_name, '-?\d(\.\d{1,5})?E\+\d\d')
+GROUP BY merchant_name, txn_count

@@ -61,9 +61,9 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).limit(0).select(*columns)
 
 
-def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A frame of names and counts that are already at hand. No Python task is needed to read it."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not rows:
         return empty_frame(spark, fields)
     return spark.createDataFrame(pa.table(list(zip(*rows)), to_arrow_schema(fields)), fields)
