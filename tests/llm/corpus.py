@@ -19,6 +19,9 @@ CLASHING = (
     "ids length start number slot bucket n Shard n_words listed possible verdict dotted.name"
 ).split()
 
+_ODD_CHARACTERS = (
+    "  ÉCOLE École nbsp \x1c\x85 😀 İ J̌\x00 tab\there.\r\nEnd, <|endoftext|> it's "
+)
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -45,7 +48,7 @@ def odd_documents() -> list[Document]:
         (902, ""),
         (903, " \t\r\n\x0b\x0c"),
         (904, "One"),
-        (905, "  ÉCOLE École\u00a0nbsp \x1c\x85 😀 İ J\u030c\x00 tab\there.\r\nEnd, <|endoftext|> it's "),
+        (905, _ODD_CHARACTERS),
         (906, prose(906, 30_000)),
         (907, "x" * 50_000),
         (908, prose(908, 70)),
@@ -69,9 +72,8 @@ def frame(spark: SparkSession, documents: list[Document], partitions: int = 3) -
 
 def assert_extras_kept(result: DataFrame, replaced: tuple[str, ...] = ()) -> None:
     kept = [name for name in CLASHING if name.lower() not in replaced]
-    assert [tuple(row) for row in result.select(*(f"`{n}`" for n in kept)).distinct().collect()] == [
-        tuple(kept)
-    ]
+    values = result.select(*(f"`{name}`" for name in kept)).distinct().collect()
+    assert values == [tuple(kept)]
     assert len({name.lower() for name in result.columns}) == len(result.columns)
 
 

@@ -72,7 +72,8 @@ def test_odd_rows_match_brute_force_without_any_broadcast(spark, as_if_huge, mon
         (6, "item a nameless"),
         (None, TEN),
     ]
-    result = decontamination.contamination(corpus.frame(spark, documents), items_frame(spark, ITEMS))
+    docs = corpus.frame(spark, documents)
+    result = decontamination.contamination(docs, items_frame(spark, ITEMS))
     rows = ((*row[:3], tuple(row[3])) for row in rows_of(result))
     assert Counter(rows) == Counter(brute_force(documents, ITEMS))
 
@@ -88,7 +89,7 @@ def test_a_full_index_gives_proximity_matches_up_to_the_slop(spark):
 
 
 def test_only_contaminated_rows_are_dropped(spark):
-    clean = [(1, TEN.replace("two", "two and")), (2, None), (None, "fine"), (3, "fine"), (3, "fine")]
+    clean = [(1, TEN.replace("two", "two and")), (2, None), (None, "fine"), *[(3, "fine")] * 2]
     docs = corpus.frame(spark, [*clean, (1, TEN), (None, f"so {TEN}")])
     kept = decontamination.drop_contaminated(docs, items_frame(spark, ITEMS))
     assert Counter(rows_of(kept.select("doc_id", "text"))) == Counter(clean)

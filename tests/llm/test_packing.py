@@ -16,7 +16,8 @@ from tillflow.llm import packing, queries, subwords
 
 
 def expected_pieces(documents, max_tokens: int) -> Counter:
-    tokenizer, pieces = Tokenizer.from_buffer(subwords.read_vocabulary(packing.VOCABULARY)), Counter()
+    tokenizer = Tokenizer.from_buffer(subwords.read_vocabulary(packing.VOCABULARY))
+    pieces = Counter()
     for doc_id, text in documents:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         for start in range(0, len(ids), max_tokens):
@@ -47,7 +48,8 @@ def test_odd_documents_can_be_read_back_from_the_sequences(spark):
     packed = packing.pack_documents(corpus.frame(spark, documents), max_tokens=100)
     rows = packed.collect()
     sizes = sequence_sizes(rows, 100)
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(packed, 100, 7).collect()}
+    assembled = packing.assemble_sequences(packed, max_tokens=100, pad_id=7)
+    sequences = {row.sequence_id: row for row in assembled.collect()}
     pieces = Counter()
     for row in rows:
         ids = np.frombuffer(sequences[row.sequence_id].ids, "<u4")[row.offset :][: row.length]

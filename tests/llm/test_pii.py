@@ -67,7 +67,8 @@ def test_the_sample_has_the_strict_spans_and_secrets_besides(spark, sample_dir):
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, model):
     dice = random.Random(1)
-    parts = [*"0123456789 .-+@(_)aé😀\n", "255", "256", "0007.", "a@b.c", "+1 555", "4111 1111 1111 1111"]
+    parts = [*"0123456789 .-+@(_)aé😀\n", "255", "256", "0007.", "a@b.c", "+1 555"]
+    parts += ["4111 1111 1111 1111"]
     parts += ["1.", "12.", "1.2.3.4", "4111111111111111@x.y", "79927398713", "00000000"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(30))) for _ in range(3_000)] + [None]
     found = pii.find_personal_data(corpus.frame(spark, [(None, text) for text in texts]), model)

@@ -38,8 +38,9 @@ def test_the_sample_matches_its_sql(spark, sample_dir):
 
 def test_ties_odd_vectors_and_several_blocks_match_brute_force(spark):
     dice = random.Random(1)
-    embeddings = [(i, [dice.uniform(-1, 1) for _ in range(6)] if i % 3 else [0.9] * 6) for i in range(300)]
-    embeddings += [(300, None), (350, [1.0, None]), (400, [math.nan]), (401, [-math.inf]), (None, [9.0])]
+    vectors = ([dice.uniform(-1, 1) for _ in range(6)] if i % 3 else [0.9] * 6 for i in range(300))
+    embeddings = [*enumerate(vectors), (300, None), (350, [1.0, None])]
+    embeddings += [(400, [math.nan]), (401, [-math.inf]), (None, [9.0])]
     embeddings += [(450, []), (500, [0.0] * 6), (-50, [-0.001, 2.0]), (551, [3.0] * 9)] * 2
     assert searched(spark, embeddings, 5, block_rows=7) == brute_force(embeddings, 5)
 

@@ -7,7 +7,7 @@ from tillflow.llm.frames import document_key
 from tillflow.llm.sharding import assign_shards, write_shards
 
 
-def split_bit_by_bit(rows: list[tuple[int, str, int]], limit: int, bits: str = "") -> dict[int, str]:
+def split_bit_by_bit(rows: list[tuple], limit: int, bits: str = "") -> dict[int, str]:
     """Extendible hashing on (doc_id, hash bits, size) rows."""
     if len(rows) < 2 or sum(size for _, _, size in rows) <= limit:
         return {doc_id: f"b{bits}" for doc_id, _, _ in rows}

@@ -81,7 +81,8 @@ def test_a_clique_is_passed_on_as_one_link_per_member():
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     one, other, third = (corpus.prose(seed, 80) for seed in range(3))
-    documents = [(5, one), (3, one), (3, one), (None, one), (3, other), (None, third), (8, ""), (7, None)]
+    documents = [(5, one), (3, one), (3, one), (None, one), (3, other), (None, third)]
+    documents += [(8, ""), (7, None)]
     kept = simhash.drop_near_duplicates(corpus.frame(spark, documents))
     expected = [(3, one), (3, other), (None, third), (7, None)]
     assert Counter(rows_of(kept.select("doc_id", "text"))) == Counter(expected)

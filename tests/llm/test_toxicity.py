@@ -55,7 +55,8 @@ def test_held_out_documents_of_the_larger_sample_are_told_apart(spark, sample_di
 
 def test_an_insult_is_found_anywhere_in_a_long_text(spark, model):
     long_text = corpus.prose(5, 20_000)
-    toxic = [f"{long_text} SNARKFACE!", f"Grublet, {long_text}", f"{long_text} grubwits {long_text}"]
+    toxic = [f"{long_text} SNARKFACE!", f"Grublet, {long_text}"]
+    toxic.append(f"{long_text} grubwits {long_text}")
     clean = [long_text, corpus.prose(77_777, 200), "ka", "ka"]
     wordless = [None, "", " ... "]
     docs = corpus.frame(spark, [(None, text) for text in toxic + clean + wordless])
@@ -69,14 +70,15 @@ def test_an_insult_is_found_anywhere_in_a_long_text(spark, model):
 def test_a_score_does_not_depend_on_the_rows_beside_it(spark, model):
     def scores(partitions: int) -> list[float]:
         docs = corpus.frame(spark, corpus.odd_documents(), partitions)
-        return sorted(score for (score,) in toxicity.with_toxicity(docs, model).select("score").collect())
+        return sorted(row.score for row in toxicity.with_toxicity(docs, model).collect())
 
     assert scores(1) == pytest.approx(scores(16), abs=1e-5)
 
 
 def test_the_sample_keeps_to_its_bounds(spark, examples):
     tables = labelled(spark, *examples)
-    assert Counter(toxicity._sample(*tables, 40, 10**6)["toxic"].to_pylist()) <= Counter({0: 30, 1: 10})
+    labels = toxicity._sample(*tables, 40, 10**6)["toxic"].to_pylist()
+    assert Counter(labels) <= Counter({0: 30, 1: 10})
     texts = toxicity._sample(*tables, 4_000, 30_000)["text"].to_pylist()
     assert 25_000 < sum(len(text.encode()) for text in texts) <= 30_000
 

@@ -19,6 +19,7 @@ def pages(spark, urls):
 
 def test_the_longest_rule_decides_and_then_the_list(spark):
     long_path = "/" + "a" * 100_000
+    respelled = "ftp://me@WWW.spam.org.:443//a/?utm_id=1&y=2&x=1#z"
     cases = {
         "http://A.Example.COM/en/1?x#y": ("a.example.com", "/en/1", "example.com/en/", BLOCK),
         "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", ALLOW),
@@ -27,7 +28,7 @@ def test_the_longest_rule_decides_and_then_the_list(spark):
         "http://example.com?/en/": ("example.com", "", None, ALLOW),
         "x://É.org/a://b\nc#d": ("É.org", "/a://b\nc", None, ALLOW),
         "http://listed.com/page": ("listed.com", "/page", "com/", ALLOW),
-        "ftp://me@WWW.spam.org.:443//a/?utm_id=1&y=2&x=1#z": ("me@www.spam.org.:443", "//a/", None, BLOCK),
+        respelled: ("me@www.spam.org.:443", "//a/", None, BLOCK),
         "http://spam.org/a?x=1": ("spam.org", "/a", None, ALLOW),
         f"http://spam.org{long_path}": ("spam.org", long_path, None, ALLOW),
         "spam.org/a?x=1&y=2": ("", "", None, ALLOW),

@@ -102,7 +102,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """At each position, a hash of the `length` elements from there, made by doubling shorter ones."""
+    """At each position, a hash of the `length` elements from there, made from shorter ones."""
     covered = 1
     while covered < length:
         step = min(covered, length - covered)

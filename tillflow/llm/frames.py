@@ -15,6 +15,7 @@ from tillflow.shipping import ship_library
 
 BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 32
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,7 +56,7 @@ def untuck(rows: DataFrame, *results: str) -> DataFrame:
 
 def store(rows: DataFrame, /, **measures: Column) -> ScratchTable:
     """Write rows to the shared folder, and free the shuffle files that led to them at once."""
-    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return ScratchTable(rows, **measures)
 
 

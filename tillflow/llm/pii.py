@@ -98,16 +98,18 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     rows = tuck(docs, spans=F.transform(propose(F.col("text")), describe))
     chance = model.trees.sql("s.features")
-    scored = F.expr(f"transform(spans, s -> struct(s.start, s.kind, s.end, s.certain, {chance} AS chance))")
+    fields = f"s.start, s.kind, s.end, s.certain, {chance} AS chance"
+    scored = F.expr(f"transform(spans, s -> struct({fields}))")
     least = F.lit(list(model.thresholds))
     chosen = F.filter(scored, lambda s: s["certain"] | (s["chance"] >= least[s["kind"]]))
     names = F.lit(list(KINDS))
-    spans = F.transform(F.sort_array(_without_nested(chosen)), lambda s: s.withField("kind", names[s["kind"]]))
+    in_order = F.sort_array(_without_nested(chosen))
+    spans = F.transform(in_order, lambda s: s.withField("kind", names[s["kind"]]))
     return untuck(rows.withColumn("spans", spans), "spans")
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with a mark like `[EMAIL]` for each span. Spans that overlap share the first mark."""
+    """The text with a mark like `[EMAIL]` for each span. Overlapping spans share the first."""
 
     def rewrite(wide: Column, found: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
@@ -116,7 +118,8 @@ def redacted(text: Column, spans: Column) -> Column:
 
         def up_to_mark(span: Column, i: Column) -> Column:
             mark = F.format_string("[%s]", F.upper(span["kind"]))
-            return F.when(span["start"] >= reach[i], F.concat(between(reach[i], span["start"]), mark))
+            marked = F.concat(between(reach[i], span["start"]), mark)
+            return F.when(span["start"] >= reach[i], marked)
 
         rest = between(F.element_at(reach, -1), F.length(text))
         return F.concat(F.array_join(F.transform(found, up_to_mark), ""), rest)

@@ -37,21 +37,26 @@ _LOCAL, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]++"
 _AT = r"(?: ?[\[({](?i:at)[\])}] ?| (?:at|AT|@) )"
 _DOT = r"(?: ?[\[({](?i:dot)[\])}] ?| (?:dot|DOT) |\.)"
 _DIGIT = "[0-9]"
+_SPELLED_EMAIL = rf"(?<!{_LOCAL}){_LOCAL}++{_AT}{_LABEL}(?:{_DOT}{_LABEL})++"
+_GROUPED_CARD = r"\b[0-9]{4}(?:(?:[ .-]?[0-9]{4}){3}|[ .-]?[0-9]{6}[ .-]?[0-9]{5})\b"
+_GROUPED_PHONE = r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|\b[0-9]{2,5})(?:[ .-]?[0-9]{3,4}){2}\b"
+# The documented prefixes of some widely used kinds of access key.
+_ACCESS_KEY = r"\b(?:(?:AKIA|ASIA)[A-Z0-9]{16}\b|(?:gh[ops]|[sr]k_live)_\w{20,}+)"
 
 GENERATORS = (
     Generator("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}(?:\.{_LABEL})++", "@", True),
     Generator("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _DIGIT, True),
     Generator("card", r"[0-9](?:[ -]?[0-9]){11,}+", _DIGIT, True),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", _DIGIT, True),
-    Generator("email", rf"(?<!{_LOCAL}){_LOCAL}++{_AT}{_LABEL}(?:{_DOT}{_LABEL})++", r"[Tt][\])}]| (?:@|dot|DOT) "),
+    Generator("email", _SPELLED_EMAIL, r"[Tt][\])}]| (?:@|dot|DOT) "),
     Generator("ip", r"(?<![0-9])[0-9]{1,3}+(?:\[?\.\]?[0-9]{1,3}+){3}(?![0-9])", _DIGIT),
     Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?+\p{XDigit}{1,4}+){2,7}+(?!\w)", ":"),
-    Generator("card", r"\b[0-9]{4}(?:(?:[ .-]?[0-9]{4}){3}|[ .-]?[0-9]{6}[ .-]?[0-9]{5})\b", _DIGIT),
-    Generator("phone", r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|\b[0-9]{2,5})(?:[ .-]?[0-9]{3,4}){2}\b", _DIGIT),
+    Generator("card", _GROUPED_CARD, _DIGIT),
+    Generator("phone", _GROUPED_PHONE, _DIGIT),
     Generator("phone", r"\b0[0-9](?:[ .-][0-9]{2}){4}\b", _DIGIT),
     Generator("ssn", r"\b[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}\b", _DIGIT),
     Generator("secret", r"""(?<=[=:] ?["']?)[\w+/!#$%^&*@.-]{8,}+""", "[=:]"),
-    Generator("secret", r"\b(?:(?:AKIA|ASIA)[A-Z0-9]{16}\b|(?:gh[ops]|[sr]k_live)_\w{20,}+)", "IA|_"),
+    Generator("secret", _ACCESS_KEY, "IA|_"),
 )
 
 # Words that, just before a span, speak for its kind; and words that speak against any.
@@ -97,7 +102,7 @@ def _locate(generator: Column, values: Column, gaps: Column) -> Column:
 
 
 def propose(text: Column) -> Column:
-    """All generators' spans: kind (its place in `KINDS`), strict, start, end, value, before, after."""
+    """All proposals: kind (its place in `KINDS`), strict, start, end, value, before and after."""
     needs = sorted({generator.needs for generator in GENERATORS})
     generators = F.array(
         *(
@@ -130,7 +135,7 @@ def _count(value: Column, pattern: str) -> Column:
 def passes_luhn(value: Column) -> Column:
     digits = F.reverse(F.regexp_extract_all(value, F.lit(_DIGIT), 0).cast("array<int>"))
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    terms = F.transform(digits, lambda digit, i: F.when(i % 2 == 1, doubled[digit]).otherwise(digit))
+    terms = F.transform(digits, lambda d, i: F.when(i % 2 == 1, doubled[d]).otherwise(d))
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10 == 0
 
 
@@ -156,7 +161,8 @@ def _cue(words: tuple[str, ...]) -> str:
 def features(span: Column) -> Column:
     """Small whole numbers that describe a span's format and its context."""
     value, before, after = span["value"], span["before"], span["after"]
-    counts = [F.length(value), *(_count(value, p) for p in (_DIGIT, "[a-z]", "[A-Z]", " ", "-", r"\."))]
+    symbols = _DIGIT, "[a-z]", "[A-Z]", " ", "-", r"\."
+    counts = [F.length(value), *(_count(value, symbol) for symbol in symbols)]
     flags = [
         *(span["kind"] == number for number in range(len(KINDS))),
         span["strict"],

@@ -15,10 +15,26 @@ from tillflow.llm.pii_candidates import COUNTER_CUES, CUES, passes_luhn
 
 # Personal unless the words before them say otherwise.
 _PLAIN = {
-    "email": ("~~~~.~~~@~~~~~.com", "~~~~~ [at] ~~~~ [dot] org", "~~~##(at)~~~~~~.de", "~~~~ at ~~~~~ dot net"),
-    "ip": ("1##.##.#.1##", "##[.]1##[.]##[.]#", "2%%%:%%%::%%:%%%%", "2%%%:%%%:%%%%:%:%%:%%%%:%%%:%%%%"),
+    "email": (
+        "~~~~.~~~@~~~~~.com",
+        "~~~~~ [at] ~~~~ [dot] org",
+        "~~~##(at)~~~~~~.de",
+        "~~~~ at ~~~~~ dot net",
+    ),
+    "ip": (
+        "1##.##.#.1##",
+        "##[.]1##[.]##[.]#",
+        "2%%%:%%%::%%:%%%%",
+        "2%%%:%%%:%%%%:%:%%:%%%%:%%%:%%%%",
+    ),
     "card": ("4##############!", "5### #### #### ###!", "4###.####.####.###!", "37##-######-####!"),
-    "phone": ("+1 (###) ###-####", "+44 ## #### ####", "(###) ###-####", "###-###-####", "0# ## ## ## ##"),
+    "phone": (
+        "+1 (###) ###-####",
+        "+44 ## #### ####",
+        "(###) ###-####",
+        "###-###-####",
+        "0# ## ## ## ##",
+    ),
     "ssn": ("###-##-####",),
     "secret": ("AKIA^^^#^^^^#^^^^^^^", "AKIA^^^^^^^^^^^^^^^^", "ghp_~^#~~^^~#~^~~#^^~~#^~~^#"),
 }
@@ -36,7 +52,10 @@ _HARMLESS = {
     "card": ("978-#-##-######-#", "1############", "#" * 24),
     "secret": ("//~~~~~.org/~~~", "^~~~~~~~~", "####-##-##"),
 }
-_OPENINGS = ("", "see ", "and then ", "de la ", "Thanks.\n", "it is ", "found in 2019 ", "name = ", "note: ")
+_SHAPES = {"plain": _PLAIN, "ambiguous": _AMBIGUOUS, "harmless": _HARMLESS}
+_HEXADECIMAL = "0123456789abcdef"
+_OPENINGS = ("", "see ", "and then ", "de la ", "Thanks.\n", "it is ", "found in 2019 ")
+_FIELDS = ("name = ", "note: ")
 _JOINERS = (" ", ": ", "=", ' = "', " is ", " number: ")
 _ENDINGS = ("", ".", " and so on", ", oder", '"', "\nNext line", " (at home)")
 _UNITS = (" km", " USD", " bytes", " people", ".5")
@@ -50,13 +69,13 @@ def seed_examples(spark: SparkSession, n_examples: int = 8_000) -> DataFrame:
         return listed[F.pmod(F.xxhash64("id", *map(F.lit, dice)), F.size(listed)).cast("int")]
 
     def fill(symbol: Column, place: Column) -> Column:
-        alphabets = string.digits, string.ascii_lowercase, string.ascii_uppercase, "0123456789abcdef"
+        alphabets = string.digits, string.ascii_lowercase, string.ascii_uppercase, _HEXADECIMAL
         alphabet = F.get(F.lit(list(alphabets)), F.position(symbol, F.lit("#~^%")) - 1)
         return F.coalesce(pick(F.split(alphabet, ""), place), symbol)
 
     shapes = [
         [clarity, kind, shape, "|".join(CUES[kind])]
-        for clarity, table in (("plain", _PLAIN), ("ambiguous", _AMBIGUOUS), ("harmless", _HARMLESS))
+        for clarity, table in _SHAPES.items()
         for kind, of_kind in table.items()
         for shape in of_kind
     ]
@@ -74,7 +93,7 @@ def seed_examples(spark: SparkSession, n_examples: int = 8_000) -> DataFrame:
     opening = (
         F.when(setting == "cue", F.concat(pick(F.split("cues", r"\|"), "word"), joiner))
         .when(setting == "counter", F.concat(pick(COUNTER_CUES, "word"), joiner))
-        .otherwise(pick(_OPENINGS, "word"))
+        .otherwise(pick(_OPENINGS + _FIELDS, "word"))
     )
     ending = F.when(setting == "unit", pick(_UNITS, "end")).otherwise(pick(_ENDINGS, "end"))
     parts = filled.withColumns({"opening": opening, "value": F.coalesce(checked, "draft")})

@@ -32,7 +32,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
     return F.array_join(texts, ",")
 
 
@@ -43,7 +43,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     certain = F.filter("spans", lambda span: span["certain"])
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter(certain, lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     return found.select(
         "doc_id",

@@ -158,7 +158,8 @@ def remove_repeated_passages(
 
     def cut(texts: pa.Array, positions: pa.Array) -> pa.Array:
         parts = arrays.runs(arrays.byte_lengths(texts), arrays.TEXT_BYTES_AT_ONCE)
-        return pa.concat_arrays([_without_windows(texts[p], positions[p], window_words) for p in parts])
+        cuts = [_without_windows(texts[part], positions[part], window_words) for part in parts]
+        return pa.concat_arrays(cuts)
 
     ship_library(docs.sparkSession)
     result = F.arrow_udf(cut, "text string, n_words long, n_removed long")("text", "positions")

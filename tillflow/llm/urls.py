@@ -66,7 +66,9 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     outcomes = (
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     )
