@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,10 @@ def plain_baseline(documents, training) -> list[tuple]:
 def tiny_model() -> language_model.LanguageModel:
     """Random weights over seven ids, of which 6 ends a text."""
     dice = np.random.default_rng(1)
-    shape = Shape(window=5, stride=3, width=4, classes=3, embedded_ids=4)
-    model = language_model._untrained(dice.integers(0, 9, (7, 64)) ** 3.0, shape, 0)
-    for values in model.weights.values():
+    shape = Shape(window=5, stride=3, width=4, classes=3, symbols=5, shared=1)
+    counts = (dice.integers(0, 9, size).astype(np.float32) ** 3 for size in (7, (5, 5)))
+    model = language_model.counted_model(*counts, shape, seed=0)
+    for values in model.predictor.weights.values():
         values[:] = dice.normal(size=values.shape)
     return model
 
@@ -57,6 +59,12 @@ def test_the_sample_has_the_exact_baseline_and_junk_scores_worst(spark, sample_d
     assert -5 < typical < 0
 
 
+def test_the_model_beats_the_baseline_on_held_out_documents(spark, sample_dir):
+    scored = queries.language_model_scores(spark, str(Path(sample_dir).with_name("sf0.1")))
+    score, base_score = scored.where("held_out").groupBy().sum("score", "base_score").first()
+    assert score > base_score
+
+
 @pytest.mark.parametrize("learnt", [slice(3, None), slice(0)], ids=["most rows", "no rows"])
 def test_the_baseline_is_exact_on_odd_rows_with_few_frequent_words(spark, monkeypatch, learnt):
     monkeypatch.setattr(unigrams, "FREQUENT_WORDS", 20)
@@ -71,13 +79,15 @@ def test_the_baseline_is_exact_on_odd_rows_with_few_frequent_words(spark, monkey
 def test_attention_learns_what_only_an_earlier_word_tells(spark):
     pairs = {"red": "apple", "blue": "sky", "green": "grass", "black": "night"}
     dice = np.random.default_rng(1)
-    texts = [" ".join(f"{c} as the {pairs[c]}" for c in dice.choice(list(pairs), 200)) for _ in range(900)]
+    colours = (dice.choice(list(pairs), 200) for _ in range(900))
+    texts = [" ".join(f"{colour} as the {pairs[colour]}" for colour in text) for text in colours]
     documents = list(enumerate(texts)) + corpus.odd_documents()
     encoded = materialize(language_model.with_subword_ids(corpus.frame(spark, documents, 2)))
     model = language_model.fit_language_model(encoded)
 
     fitting, crossed = "red as the apple blue as the sky", "red as the sky blue as the apple"
-    asked = corpus.frame(spark, [(1, fitting), (2, crossed), (3, fitting.upper()), *corpus.odd_documents()])
+    probes = [(1, fitting), (2, crossed), (3, fitting.upper())]
+    asked = corpus.frame(spark, probes + corpus.odd_documents())
     scored = language_model.with_log_probability(language_model.with_subword_ids(asked), model)
     scores = dict(scored.select("text", "score").collect())
     assert scores[fitting] == pytest.approx(scores[fitting.upper()], rel=1e-4)
@@ -96,28 +106,33 @@ def test_the_chances_of_all_next_ids_add_up_to_one(tiny_model, length):
     assert (10 ** (longer - so_far)).sum() == pytest.approx(1, abs=1e-3)
 
 
-def test_windows_overlap_but_stay_inside_their_document(tiny_model):
-    spans, bounds = tiny_model.windows(np.array([0, 1, 2, 3, 6, 5, 6]), np.array([0, 5, 7]), 3)
+def test_windows_overlap_but_stay_inside_their_document():
+    ids, shape = np.array([0, 1, 2, 3, 6, 5, 6]), Shape(window=5, stride=3)
+    spans, bounds = language_model.context_windows(ids, np.array([0, 5, 7]), shape)
     assert spans.tolist() == [[-1, -1, -1, 0, 1, 2], [0, 1, 2, 3, 6, -1], [-1, -1, -1, 5, 6, -1]]
     assert bounds.tolist() == [0, 2, 3]
 
 
-def test_the_fast_power_is_close_and_never_overflows():
-    values = np.array([-1e9, -50, -3.3, 0, 0.5, 7, 49.9, 1e9], np.float32)
-    ratio = attention.power_of_two(values.copy()) / np.exp2(values.clip(-50, 50))
-    assert (0.999 < ratio).all() and (ratio < 1.062).all()
+def test_huge_weights_do_not_overflow():
+    dice = np.random.default_rng(1)
+    shapes = attention.initial_weights(6, 3, 4, 2, 0)
+    weights = {n: dice.normal(0, 1e4, w.shape).astype(np.float32) for n, w in shapes.items()}
+    forward = attention.Pass(weights, np.ones((6, 3), np.float32), dice.integers(0, 6, (50, 4)), 3)
+    chances = forward.probabilities(dice.integers(0, 3, (50, 3)))
+    assert (0 < chances).all() and (chances <= 1).all()
 
 
-def test_the_network_has_the_right_gradients(monkeypatch):
-    monkeypatch.setattr(attention, "power_of_two", np.exp2)
+def test_the_network_has_the_right_gradients():
     dice = np.random.default_rng(1)
     shapes = attention.initial_weights(6, 3, 4, 2, 0)
     weights = {name: dice.normal(size=values.shape) for name, values in shapes.items()}
-    inputs, classes, counted = (dice.integers(0, high, (4, 5)) for high in (6, 3, 2))
+    prior, inputs = dice.dirichlet(np.ones(3), 6), dice.integers(0, 6, (5, 4))
+    classes, counted = (dice.integers(0, high, (5, 3)) for high in (3, 2))
 
     def loss() -> float:
-        return -(np.log2(attention.Pass(weights, inputs, 4).probabilities(classes)) * counted).sum()
+        chances = attention.Pass(weights, prior, inputs, 3).probabilities(classes)
+        return -(np.log(chances) * counted).sum()
 
-    gradients = attention.Pass(weights, inputs, 4).gradients(classes, counted > 0)
+    gradients = attention.Pass(weights, prior, inputs, 3).gradients(classes, counted > 0)
     for name, values in weights.items():
         assert_gradient(loss, values, gradients[name])
