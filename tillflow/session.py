@@ -26,6 +26,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A small micro-batch is cached in a few partitions, and not in one per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A Python worker holds several copies of a batch, and lives outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 # For sessions that the library starts itself.
