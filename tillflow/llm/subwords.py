@@ -23,8 +23,8 @@ from tokenizers import Tokenizer
 from tillflow.llm import arrays
 
 ID_TYPE = np.dtype("<u4")
-# About 150 MB for each Python worker. Longer words than these are not worth remembering.
-CACHED_WORDS = 1_000_000
+# About 90 MB for each Python worker. Longer words than these are not worth remembering.
+CACHED_WORDS = 600_000
 _CACHED_WORD_CHARS = 40
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\x00"
@@ -83,7 +83,8 @@ def _detach_punctuation(texts: pa.Array) -> pa.Array:
     data, bounds = arrays.from_blobs(texts, np.dtype(np.uint8))
     letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     cuts = np.flatnonzero(letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))) + 1
-    spaced = arrays.as_blobs(np.insert(data, cuts, ord(" ")), bounds + np.searchsorted(cuts, bounds))
+    widened = bounds + np.searchsorted(cuts, bounds)
+    spaced = arrays.as_blobs(np.insert(data, cuts, ord(" ")), widened)
     return spaced.view(pa.string())
 
 
