@@ -172,7 +172,7 @@ def test_a_file_that_shrinks_between_the_two_passes_fails_the_run(batches, compa
 def test_both_readers_skip_a_byte_order_mark_and_odd_names_are_read(spark, batches, compacted):
     file = {"file_name": "batch_2024-01-05T10:00 'é'.csv", "file_text": "\ufeffUser\n7\n"}
     (batches / "batch_1.csv").write_bytes(file["file_text"].encode())
-    (batches / file["file_name"]).write_text("User\n8\n")
+    (batches / file["file_name"]).write_bytes("\ufeffUser\n8\n".encode())
     assert sorted(compacted()[1].collect()) == [("batch_1.csv", "7"), (file["file_name"], "8")]
     assert users(batch_cells(frame(spark, "batch_files", [file]), ["User"])) == ["7"]
 

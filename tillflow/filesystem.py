@@ -9,9 +9,13 @@ from collections.abc import Iterator
 from contextlib import closing
 from urllib.parse import quote
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+_CHECKSUM_FILE_SYSTEM = "org.apache.hadoop.fs.ChecksumFileSystem"
+
 # The folders that this run has made. They are the only ones that the library ever removes.
 _OWN_FOLDERS: set[str] = set()
 
@@ -68,8 +72,14 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def starts_with(self, prefix: bytes) -> bool:
-        with closing(self._fs.open(self._path)) as stream:
-            return bytes(stream.readNBytes(len(prefix))) == prefix
+        """False also for a file that cannot be read. Local checksum files are not consulted."""
+        checked = is_instance_of(self.spark.sparkContext._gateway, self._fs, _CHECKSUM_FILE_SYSTEM)
+        filesystem = self._fs.getRawFileSystem() if checked else self._fs
+        try:
+            with closing(filesystem.open(self._path)) as stream:
+                return bytes(stream.readNBytes(len(prefix))) == prefix
+        except Py4JJavaError:
+            return False
 
     def create_text(self, text: str) -> None:
         self.create_bytes(text.encode())
