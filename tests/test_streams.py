@@ -1,6 +1,7 @@
 """Streams give the same result however they are cut, stopped and restarted."""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from functools import partial
 from random import Random
@@ -92,8 +93,7 @@ def test_a_streak_that_spans_restarts_raises_one_alert(spark, tmp_path, feed):
     assert alerts.select("first_offset", "alert_offset").collect() == [(10, 15)]
 
 
-@pytest.mark.parametrize("name", MONITORS)
-def test_monitors_on_tiny_batches_out_of_order(spark, tmp_path, monkeypatch, feed, name):
+def test_every_monitor_on_tiny_batches_out_of_order(spark, tmp_path, monkeypatch, feed):
     """Late messages break one streak, complete another, and lie just before a matched retry."""
 
     def attempt(offset: int, minute: int, error: str = "Bad PIN") -> dict:
@@ -108,10 +108,16 @@ def test_monitors_on_tiny_batches_out_of_order(spark, tmp_path, monkeypatch, fee
     monkeypatch.setitem(BOUNDED_BATCHES, "maxBytesPerTrigger", "1")
     for batch in batches:
         feed.add(batch)
-    monitor = MONITORS[name](spark, f"{tmp_path}/monitor")
-    result = monitor.catch_up(feed.stream(monitor.progress)).drop("msg_key", "msg_value")
     data_dir = write_tables(tmp_path, card_messages=sum(batches, []))
-    assert_matches_sql(result, data_dir, crosscheck_sql(STATEMENTS[name]))
+
+    def check(name: str) -> None:
+        monitor = MONITORS[name](spark, f"{tmp_path}/{name}")
+        result = monitor.catch_up(feed.stream(monitor.progress)).drop("msg_key", "msg_value")
+        assert_matches_sql(result, data_dir, crosscheck_sql(STATEMENTS[name]))
+
+    with ThreadPoolExecutor(max_workers=len(MONITORS)) as pool:
+        outcomes = {name: pool.submit(check, name) for name in MONITORS}
+    assert {name: error for name, run in outcomes.items() if (error := run.exception())} == {}
 
 
 def test_a_delayed_message_joins_two_sessions_across_midnight(spark, tmp_path, feed):
