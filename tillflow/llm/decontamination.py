@@ -8,21 +8,27 @@ Everything is native Spark SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.frames import ascii_lower, broadcast_if_small, document_key, store, tuck, untuck
+from tillflow.functions.text import or_empty
+from tillflow.llm.frames import broadcast_if_small, document_key, store, tuck, untuck
 
 WINDOW_WORDS = 10
-# Digits, small letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are made of digits, letters and everything beyond ASCII.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 # A term that no word equals. It ends every document, so its position is the number of words.
 _END = ""
 _BLOCK_WORDS = 32
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
+    """With A to Z in lower case. Splitting at one plain character is far faster than matching."""
+    replacements = string.ascii_lowercase + " " * len(_SEPARATORS)
+    spaced = F.translate(or_empty(text), string.ascii_uppercase + _SEPARATORS, replacements)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def item_windows(items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -58,33 +64,34 @@ def build_index(docs: DataFrame, vocabulary: DataFrame | None = None) -> DataFra
     return store(postings).rows
 
 
-def _within(wanted: DataFrame, postings: DataFrame, keys: list[str], slop: int) -> DataFrame:
-    """Pair each `expected` place with the postings at most `slop` words off, as `drift`.
+def _within(wanted: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
+    """Pair each wanted `term` with its postings at most `slop` words off `start` plus `offset`.
 
     Positions are joined block by block, so a repetitive document costs no more than another.
     """
-    first, last = (F.floor((F.col("expected") + step) / _BLOCK_WORDS) for step in (-slop, slop))
+    expected = F.col("start") + F.col("offset")
+    first, last = (F.floor((expected + step) / _BLOCK_WORDS) for step in (-slop, slop))
     asking = wanted.withColumn("block", F.explode(F.sequence(first, last)))
-    placed = postings.withColumn("block", F.floor(F.col("position") / _BLOCK_WORDS))
-    drift = F.abs(F.col("position") - F.col("expected"))
-    return asking.join(placed, [*keys, "block"]).where(drift <= slop).withColumn("drift", drift)
+    placed = postings.drop("doc_id").withColumn("block", F.floor(F.col("position") / _BLOCK_WORDS))
+    paired = asking.join(placed, ["key", "term", "block"])
+    drift = F.abs(F.col("position") - expected)
+    return paired.where(drift <= slop).withColumn("drift", drift)
 
 
 def _candidates(index: DataFrame, terms: DataFrame, slop: int) -> DataFrame:
     """(doc_id, key, window, start) wherever a window's two rarest terms stand as it needs them."""
     used = index.join(broadcast_if_small(terms.select("term").distinct()), "term", "left_semi")
-    counted = terms.join(used.groupBy("term").count(), "term", "left")
-    rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset")
-    ranked = counted.withColumn("rank", F.row_number().over(rarity))
-    rarest = broadcast_if_small(ranked.where(F.col("rank") <= 2).drop("count"))
-    start = F.col("position") - F.col("offset")
-    shifted = index.join(rarest, "term").withColumn("position", start)
+    counted = terms.join(broadcast_if_small(used.groupBy("term").count()), "term", "left")
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
+    second = F.coalesce(F.get(by_rarity, 1), by_rarity[0]).alias("second")
+    rarest = broadcast_if_small(counted.groupBy("window").agg(by_rarity[0].alias("first"), second))
 
-    firsts = shifted.where(F.col("rank") == 1).withColumnRenamed("position", "expected")
-    seconds = shifted.where(F.col("rank") == F.least("length", F.lit(2)))
-    agreed = _within(firsts, seconds.select("key", "window", "position"), ["key", "window"], slop)
-    starts = agreed.select("doc_id", "key", "window", F.col("expected").alias("start"))
-    return store(starts.distinct()).rows
+    start = (F.col("position") - F.col("first.offset")).alias("start")
+    firsts = index.join(rarest, F.col("term") == F.col("first.term"))
+    wanted = firsts.select("doc_id", "key", "window", start, "second.term", "second.offset")
+    seconds = index.join(rarest, F.col("term") == F.col("second.term"), "left_semi")
+    agreed = _within(wanted, seconds, slop).select("doc_id", "key", "window", "start")
+    return store(agreed.distinct()).rows
 
 
 def find_matches(index: DataFrame, windows: DataFrame, slop: int = 0) -> DataFrame:
@@ -96,17 +103,17 @@ def find_matches(index: DataFrame, windows: DataFrame, slop: int = 0) -> DataFra
     terms = store(windows.drop("item_id").distinct()).rows
     candidates = _candidates(index, terms, slop)
     suspects = broadcast_if_small(candidates.select("key").distinct())
-    postings = index.join(suspects, "key", "left_semi").drop("doc_id")
+    postings = index.join(suspects, "key", "left_semi")
     wanted = candidates.join(broadcast_if_small(terms), "window")
-    wanted = wanted.withColumn("expected", F.col("start") + F.col("offset"))
 
     occurrence = ["doc_id", "key", "window", "start", "length"]
-    found = _within(wanted, postings, ["key", "term"], slop)
+    found = _within(wanted, postings, slop)
     nearest = found.groupBy(*occurrence, "offset").agg(F.min("drift").alias("drift"))
     tally = F.count("*").alias("found"), (F.max("drift") == 0).alias("exact")
     whole = nearest.groupBy(*occurrence).agg(*tally).where(F.col("found") == F.col("length"))
     items = broadcast_if_small(windows.where(F.col("offset") == 0).select("window", "item_id"))
-    return whole.join(items, "window").select("doc_id", "key", "item_id", "start", "length", "exact")
+    named = whole.join(items, "window")
+    return named.select("doc_id", "key", "item_id", "start", "length", "exact")
 
 
 def _same_document(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
