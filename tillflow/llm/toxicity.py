@@ -19,13 +19,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm import arrays, recurrent
-from tillflow.llm.frames import tuck, untuck
+from tillflow.llm.frames import store, tuck, untuck
 from tillflow.llm.optimizer import Adam, Weights
 from tillflow.shipping import ship_library
+from tillflow.sources.versioned import small_frame
 
 THRESHOLD = 0.7
 WINDOW_WORDS, WINDOW_STRIDE = 32, 24
@@ -34,7 +35,7 @@ _GRAM_SIZES = range(4, 9)
 _CHANNELS = 1 + len(_GRAM_SIZES)
 _VECTOR_ROWS, _VECTOR_SIZE, _UNITS = 2**16, 6, 8
 _WINDOWS_AT_ONCE = 512
-_TOXIC_SHARE_OF_SAMPLE = 0.25
+_TOXIC_SHARE_OF_SAMPLE, _LONGEST_SHARE_OF_SAMPLE = 1 / 4, 1 / 8
 # One learning rate for each round of picking the worst windows.
 _RATES, _STEPS_PER_ROUND, _BATCH_WINDOWS, _VECTOR_RATE = (0.02, 0.01, 0.003), 100, 64, 0.002
 
@@ -198,7 +199,8 @@ def _train(texts: pa.Array, labels: np.ndarray, seed: int) -> ToxicityModel:
     originals = reading.originals()
     evidence, left_out = _weigh_evidence(reading, labels, originals)
     adam = Adam(recurrent.initial_weights(_CHANNELS + 2 * _VECTOR_SIZE, _UNITS, seed))
-    model = ToxicityModel(evidence, np.zeros((_VECTOR_ROWS, _VECTOR_SIZE), np.float32), adam.weights)
+    untrained_vectors = np.zeros((_VECTOR_ROWS, _VECTOR_SIZE), np.float32)
+    model = ToxicityModel(evidence, untrained_vectors, adam.weights)
     if len(set(labels[originals])) < 2:
         adam.vector[:] = 0
         return model
@@ -230,11 +232,16 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
         for label, share in enumerate(shares)
     )
     chosen = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
-    size, allowed = F.octet_length("text"), F.lit(list(shares))[F.col("toxic")] * max_bytes
-    modest = chosen.where(size <= allowed / 8)
-    texts = modest.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    fits = F.sum(size).over(Window.partitionBy("toxic").orderBy(*order)) <= allowed
-    return texts.withColumn("fits", fits).where("fits").toArrow().sort_by("doc_id")
+    texts = chosen.dropna().groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    with store(texts) as stored:
+        room, fitting = [max_bytes * share for share in shares], []
+        sizes = stored.select(*order, "toxic", F.octet_length("text"))
+        for _, doc_id, label, size in sorted(sizes.collect()):
+            if size <= min(room[label], max_bytes * shares[label] * _LONGEST_SHARE_OF_SAMPLE):
+                room[label] -= size
+                fitting.append(doc_id)
+        wanted = small_frame(docs.sparkSession, list(zip(fitting)), stored.select("doc_id").schema)
+        return stored.join(F.broadcast(wanted), "doc_id").toArrow().sort_by("doc_id")
 
 
 def fit_toxicity(
