@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.filesystem import Location
+from tillflow.operators.projection import with_parsed
 from tillflow.schemas import MESSAGE_SCHEMA
 from tillflow.scratch import materialize, measured
 from tillflow.session import prepare_session
@@ -63,7 +64,7 @@ def _offer(
     messages: DataFrame, refusal: Column, write: Callable[[DataFrame], None], atomic: bool
 ) -> Answers:
     """Write the messages that have no `refusal`, and count both kinds in the same pass."""
-    judged, welcome = messages.withColumn("refusal", refusal), F.col("refusal").isNull()
+    judged, welcome = with_parsed(messages, refusal=refusal), F.col("refusal").isNull()
     counts = {"n_accepted": F.count_if(welcome), "n_refused": F.count("refusal")}
     try:
         counted = measured(judged, lambda rows: write(rows.where(welcome)), **counts)

@@ -126,6 +126,11 @@ class VersionedTable:
         taken = measured(rows, lambda df: writer(df, path), _rows=F.count("*"), **measures)
         return Part(posixpath.basename(path), taken.pop("_rows"), taken)
 
+    def discard(self, part: Part) -> None:
+        """Free a part that nobody will read again, if this run wrote it."""
+        folder = Location(self.spark, self.path) / part.folder
+        Location(self.spark, folder.qualified()).remove_if_own()
+
     def commit(self, version: Version) -> Version:
         """Make a version visible; raise FileExistsError if another writer took its number."""
         record = {
