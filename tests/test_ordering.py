@@ -69,12 +69,18 @@ def test_exact_percentile(rows, percent):
 
 
 def test_salted_join_equals_a_plain_join_even_beyond_the_hot_list(rows, monkeypatch):
-    monkeypatch.setattr(skew, "HOT_KEYS", 2)
+    monkeypatch.setattr(skew, "_slices", lambda _: 3)
     lookup = rows.where("key != 'b'").groupBy("key").count()
     salted = skew.salted_join(rows, lookup, ["key"], "count", "left")
     assert Counter(salted.collect()) == Counter(rows.join(lookup, "key", "left").collect())
 
 
+def test_a_key_is_hot_if_it_outweighs_a_slice_of_all_rows(spark):
+    sizes = [("a", 10**12), ("b", 4 * 10**10), ("c", 3 * 10**10), ("d", 1)]
+    hot = skew._hottest(spark.createDataFrame(sizes, "key string, n long"), ["key"], "n")
+    assert sorted(row.key for row in hot.collect()) == ["a", "b"]
+
+
 def test_exact_copies_of_a_hot_key_get_different_salts(spark):
     copies = spark.range(0, 6000, 1, 12).select(F.lit("a").alias("key"), F.lit(6000).alias("n"))
     shares = skew.with_salt(copies, "n").groupBy("salt").count().collect()
