@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working memory is some tens of times the text that is handled at once.
-TEXT_BYTES_AT_ONCE = 2 * 2**20
+TEXT_BYTES_AT_ONCE = 2**19
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import string
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm import arrays
 from tillflow.scratch import ScratchTable
 from tillflow.session import prepare_session, setting
 from tillflow.shipping import ship_library
@@ -68,11 +70,38 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(table.rows) if fits else table.rows
 
 
+def _share_one_heap() -> None:
+    """Arrow's own allocator holds on to freed memory, which numpy then asks for a second time."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def map_batches(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
     """`mapInArrow` for work that calls into the library."""
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _share_one_heap()
+        return work(batches)
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(in_task, schema)
+
+
+def batch_udf(
+    spark: SparkSession,
+    work: Callable[..., pa.Array | np.ndarray],
+    result_type: str,
+    limit: int = arrays.TEXT_BYTES_AT_ONCE,
+) -> Callable[..., Column]:
+    """An Arrow function that calls `work` on about `limit` bytes of its first column at a time."""
+
+    def in_task(*columns: pa.Array) -> pa.Array:
+        _share_one_heap()
+        parts = arrays.runs(arrays.byte_lengths(columns[0]), limit)
+        return pa.concat_arrays([pa.array(work(*(c[part] for c in columns))) for part in parts])
+
+    ship_library(spark)
+    return F.arrow_udf(in_task, result_type)

@@ -44,7 +44,7 @@ def cut_pieces(
     shared = subwords.broadcast_vocabulary(docs.sparkSession, vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches):
+        for batch in arrays.small_batches(batches, limit=subwords.TEXT_BYTES_PER_CALL):
             ids, bounds = subwords.load(subwords.JsonTokenizer, shared.value).encode(batch["text"])
             doc_tokens = np.diff(bounds) + 1
             n_pieces = -(-doc_tokens // max_tokens)

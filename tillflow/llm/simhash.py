@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +23,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillflow.llm import arrays
-from tillflow.llm.frames import document_key, map_batches, store, tuck, untuck
+from tillflow.llm.frames import batch_udf, document_key, map_batches, store, tuck, untuck
 from tillflow.operators.graphs import connected_components
 from tillflow.operators.skew import salted_join
-from tillflow.shipping import ship_library
 
 HASH_SEED = 42
 # A table cell with more fingerprints than this is shared by several tasks.
@@ -57,14 +57,6 @@ def fingerprints_of(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
 
 
-def _fingerprint(text: Column, shingle_words: int) -> Column:
-    def simhash(texts: pa.Array) -> pa.Array:
-        parts = arrays.runs(arrays.byte_lengths(texts), arrays.TEXT_BYTES_AT_ONCE)
-        return pa.array(np.concatenate([fingerprints_of(texts[p], shingle_words) for p in parts]))
-
-    return F.arrow_udf(simhash, "long")(text)
-
-
 class Segment(NamedTuple):
     """`width` bits from bit `shift` up, searched within `radius` differing bits."""
 
@@ -182,8 +174,8 @@ def close_links(distinct: DataFrame, segments: list[Segment], max_distance: int)
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
     """Each row's fingerprint; and per distinct one its `first` row, `copies` and group's `root`."""
-    ship_library(docs.sparkSession)
-    fingerprint = _fingerprint(F.col("text"), shingle_words).alias("fingerprint")
+    simhash = partial(fingerprints_of, shingle_words=shingle_words)
+    fingerprint = batch_udf(docs.sparkSession, simhash, "long")("text").alias("fingerprint")
     prints = store(docs.select("doc_id", document_key().alias("key"), fingerprint)).rows
     seniority = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key")
     summary = F.min(seniority).alias("first"), F.count("*").alias("copies")

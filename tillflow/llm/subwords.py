@@ -23,9 +23,11 @@ from tokenizers import Tokenizer
 from tillflow.llm import arrays
 
 ID_TYPE = np.dtype("<u4")
-# About 90 MB for each Python worker. Longer words than these are not worth remembering.
-CACHED_WORDS = 600_000
-_CACHED_WORD_CHARS = 40
+# About 45 MB for each Python worker. Longer words than these are not worth remembering.
+CACHED_WORDS = 1_200_000
+_CACHED_WORD_BYTES = 48
+# Each call reads all the cached words once, so calls should be few.
+TEXT_BYTES_PER_CALL = 5 * 2**20
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\x00"
 _PROBE = " A word, it's\tTwo.\n\n12 ...x.y ́é\x0bend.\r\n"
@@ -53,29 +55,30 @@ class WordCache:
 
     def __init__(self, encode_words: Callable[[list[str]], Encoded]) -> None:
         self._encode_words = encode_words
-        self._known: dict[str, bytes] = {}
-
-    def _blobs(self, words: list[str]) -> list[bytes]:
-        blobs = list(map(self._known.get, words))
-        missing = [place for place, blob in enumerate(blobs) if blob is None]
-        fresh = arrays.as_blobs(*self._encode_words([words[place] for place in missing]))
-        for place, blob in zip(missing, fresh.to_numpy(zero_copy_only=False)):
-            blobs[place] = blob
-            if len(words[place]) <= _CACHED_WORD_CHARS:
-                self._known[words[place]] = blob
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+
+    def _remember(self, fresh: pa.Table) -> None:
         if len(self._known) > CACHED_WORDS:
             # Frequent words are met early, so the later entries make room.
-            for _ in range(len(self._known) - CACHED_WORDS * 3 // 4):
-                self._known.popitem()
-        return blobs
+            self._known = self._known[: CACHED_WORDS * 3 // 4]
+        short = fresh.filter(arrays.byte_lengths(fresh["word"]) <= _CACHED_WORD_BYTES)
+        self._known = pa.concat_tables([self._known, short])
+
+    def _blobs(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as a binary value."""
+        met = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, met["word"])))
+        encoded = self._encode_words(new.to_numpy(zero_copy_only=False).tolist())
+        fresh = pa.table({"word": new, "ids": arrays.as_blobs(*encoded)})
+        self._remember(fresh)
+        both = pa.concat_tables([met, fresh])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
 
     def encode(self, words: pa.DictionaryArray, bounds: np.ndarray) -> Encoded:
         """The ids of words that are bounded by text, and the ids' own bounds by text."""
-        blobs = self._blobs(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_bounds = arrays.from_blobs(pa.array(blobs, pa.binary()), ID_TYPE)
-        entry = words.indices.to_numpy()
-        lengths = np.diff(id_bounds)[entry]
-        return ids[arrays.ranges(id_bounds[entry], lengths)], arrays.bounds_of(lengths)[bounds]
+        by_word = self._blobs(words.dictionary.cast(pa.string())).take(words.indices)
+        ids, id_bounds = arrays.from_blobs(by_word, ID_TYPE)
+        return ids, id_bounds[bounds]
 
 
 def _detach_punctuation(texts: pa.Array) -> pa.Array:

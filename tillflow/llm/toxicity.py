@@ -23,9 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm import arrays, recurrent
-from tillflow.llm.frames import store, tuck, untuck
+from tillflow.llm.frames import batch_udf, store, tuck, untuck
 from tillflow.llm.optimizer import Adam, Weights
-from tillflow.shipping import ship_library
 from tillflow.sources.versioned import small_frame
 
 THRESHOLD = 0.7
@@ -266,15 +265,10 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") ->
 
     A text without words, null included, scores 0. Repeated rows score alike.
     """
-    ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def toxicity(texts: pa.Array) -> pa.Array:
-        parts = arrays.runs(arrays.byte_lengths(texts), arrays.TEXT_BYTES_AT_ONCE)
-        return pa.array(np.concatenate([shared.value.scores(texts[part]) for part in parts]))
-
+    toxicity = batch_udf(docs.sparkSession, lambda texts: shared.value.scores(texts), "double")
     # Marked so that a filter on the score does not make Spark compute it a second time.
-    return docs.withColumn(name, F.arrow_udf(toxicity, "double").asNondeterministic()("text"))
+    return docs.withColumn(name, toxicity.asNondeterministic()("text"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
