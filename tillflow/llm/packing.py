@@ -24,8 +24,8 @@ from tillflow.llm.frames import map_batches, store, tuck, untuck
 SEQUENCE_TOKENS = 2_048
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
-# Pieces are ranked in about this many groups of equal size, however common one length is.
-_RANK_LANES = 65_536
+# Pieces are ranked in lanes of about equal size, however common one length is.
+_LANES_PER_PARTITION = 4
 _ID_BYTES = subwords.ID_TYPE.itemsize
 
 
@@ -120,8 +120,9 @@ def _slots(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
 
 def _with_rank(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. The broadcasts have a row per length and lane."""
-    total = sum(histogram.values())
-    lanes = [(length, math.ceil(n * _RANK_LANES / total)) for length, n in histogram.items()]
+    partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lane_size = sum(histogram.values()) / (_LANES_PER_PARTITION * partitions)
+    lanes = [(length, math.ceil(n / lane_size)) for length, n in histogram.items()]
     laned = pieces.join(_small_table(pieces.sparkSession, lanes, "length lanes"), "length")
     laned = laned.withColumn("lane", F.pmod("identity", "lanes"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
