@@ -13,6 +13,7 @@ from tillflow.functions.text import ColumnOrName
 _INVISIBLE = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?</\1\s*>"
 _TAG = r"""<(/?[a-zA-Z][^\s/>]*+)(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+>"""
 _TABLE_TAG = r"(?i)<(/?t(?:able|head|body|foot|[rdh]))>"
+_AT_ONE_DEPTH = r"(?i)(?:<table>)?+(?:[^<]++|<(?!/?table>))*+(?:</table>)?"
 _BARE_TAG = r"</?[a-zA-Z][^>]*+>"
 _OUTER_SPACE = r"\A[\s\p{Z}]++|[\s\p{Z}]++\z"
 
@@ -43,12 +44,14 @@ def _with_depths(bare: Column) -> Column:
         return F.struct(depth.alias("depth"), markup.alias("markup"))
 
     def mark(so_far: Column, stretch: Column) -> Column:
-        depth = so_far["depth"] + stretch.ilike("<table>%").cast("int")
+        opens = F.lower(F.left(stretch, F.lit(len("<table>")))) == "<table>"
+        closes = F.lower(F.substring_index(stretch, "<", -1)) == "/table>"
+        depth = so_far["depth"] + opens.cast("int")
         marked = F.regexp_replace(stretch, F.lit(_TABLE_TAG), F.format_string("<$1 %d>", depth))
-        after = F.greatest(depth - stretch.ilike("%</table>").cast("int"), F.lit(0))
+        after = F.greatest(depth - closes.cast("int"), F.lit(0))
         return state(after, F.concat(so_far["markup"], marked))
 
-    stretches = F.split(bare, "(?i)(?=<table>)|(?<=</table>)")
+    stretches = F.regexp_extract_all(bare, F.lit(_AT_ONE_DEPTH), 0)
     return F.aggregate(stretches, state(F.lit(0), F.lit("")), mark)["markup"]
 
 
