@@ -96,6 +96,13 @@ def test_only_contaminated_rows_are_dropped(spark):
     corpus.assert_extras_kept(kept)
 
 
+def test_twenty_thousand_repeats_of_one_row_each_get_their_answer(spark):
+    docs = corpus.frame(spark, [(None, f"so {TEN}")] * 20_000)
+    result = decontamination.contamination(docs, items_frame(spark, [(1, TEN)]))
+    answers = result.groupBy("n_words", "n_hit", "items").count()
+    assert answers.collect() == [(11, 10, ["1"], 20_000)]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     result = decontamination.contamination(corpus.frame(spark, [(1, TEN)]), items_frame(spark, []))
     assert rows_of(result) == [(1, 10, 0, [], [])]

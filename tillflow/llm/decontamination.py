@@ -51,12 +51,15 @@ def item_windows(items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFram
 def build_index(docs: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     """Store and return the postings (term, doc_id, key, position) of all documents.
 
+    `key` numbers the rows, so that the postings of repeated ones are never paired with each other.
     With a `vocabulary`, only its `term` values are stored. That is all that a search for windows
     of those terms reads. Without one, the index serves any later benchmark.
     """
     terms = F.posexplode(F.concat(_words(F.col("text")), F.array(F.lit(_END))))
-    keyed = docs.select("doc_id", document_key().alias("key"), "text")
-    postings = keyed.select("doc_id", "key", terms.alias("position", "term"))
+    numbered = {"key": F.monotonically_increasing_id(), "content": document_key()}
+    keyed = docs.select("doc_id", "text").withColumns(numbered)
+    postings = keyed.select("doc_id", *numbered, terms.alias("position", "term"))
+    postings = postings.withColumn("content", F.when(F.col("term") == _END, F.col("content")))
     if vocabulary is not None:
         end = docs.sparkSession.range(1).select(F.lit(_END))
         wanted = broadcast_if_small(vocabulary.select("term").union(end).distinct())
@@ -72,7 +75,8 @@ def _within(wanted: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
     expected = F.col("start") + F.col("offset")
     first, last = (F.floor((expected + step) / _BLOCK_WORDS) for step in (-slop, slop))
     asking = wanted.withColumn("block", F.explode(F.sequence(first, last)))
-    placed = postings.drop("doc_id").withColumn("block", F.floor(F.col("position") / _BLOCK_WORDS))
+    block = F.floor(F.col("position") / _BLOCK_WORDS).alias("block")
+    placed = postings.select("key", "term", "position", block)
     paired = asking.join(placed, ["key", "term", "block"])
     drift = F.abs(F.col("position") - expected)
     return paired.where(drift <= slop).withColumn("drift", drift)
@@ -116,10 +120,9 @@ def find_matches(index: DataFrame, windows: DataFrame, slop: int = 0) -> DataFra
     return named.select("doc_id", "key", "item_id", "start", "length", "exact")
 
 
-def _same_document(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    findings = findings.withColumnsRenamed({"doc_id": "found_id", "key": "found_key"})
-    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("key") == F.col("found_key"))
-    return rows.join(broadcast_if_small(findings), same, how)
+def _documents(index: DataFrame) -> DataFrame:
+    """Each row's last posting, which also has the `content` hash that leads back to the row."""
+    return index.where(F.col("term") == _END)
 
 
 def contamination(
@@ -140,7 +143,7 @@ def contamination(
     findings = (
         find_matches(index, windows, slop)
         .withColumn("word", F.explode_outer(covered))
-        .groupBy("doc_id", "key")
+        .groupBy("key")
         .agg(
             F.size(F.collect_set("word")).alias("n_hit"),
             F.sort_array(F.collect_set(F.when(exact, item))).alias("items"),
@@ -148,7 +151,7 @@ def contamination(
         )
     )
     nothing = F.array().cast("array<string>")
-    return _same_document(index.where(F.col("term") == _END), findings, "left").select(
+    return _documents(index).join(broadcast_if_small(findings), "key", "left").select(
         "doc_id",
         F.col("position").cast("long").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
@@ -162,6 +165,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which no benchmark window occurs, with all their columns."""
     windows = item_windows(items, window_words)
-    matches = find_matches(build_index(docs, windows), windows, slop)
-    rows = tuck(docs, doc_id=F.col("doc_id"), key=document_key())
-    return untuck(_same_document(rows, matches.select("doc_id", "key").distinct(), "left_anti"))
+    index = build_index(docs, windows)
+    hit = _documents(index).join(find_matches(index, windows, slop), "key", "left_semi")
+    found = broadcast_if_small(hit.select("doc_id", "content").distinct())
+    rows = tuck(docs, own_id=F.col("doc_id"), own_content=document_key())
+    same = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_content") == F.col("content"))
+    return untuck(rows.join(found, same, "left_anti"))
