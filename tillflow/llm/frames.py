@@ -86,7 +86,7 @@ def map_batches(
         _share_one_heap()
         return work(batches)
 
-    ship_library(rows.sparkSession)
+    ship_library(prepare_session(rows.sparkSession))
     return rows.mapInArrow(in_task, schema)
 
 
@@ -103,5 +103,5 @@ def batch_udf(
         parts = arrays.runs(arrays.byte_lengths(columns[0]), limit)
         return pa.concat_arrays([pa.array(work(*(c[part] for c in columns))) for part in parts])
 
-    ship_library(spark)
+    ship_library(prepare_session(spark))
     return F.arrow_udf(in_task, result_type)

@@ -35,8 +35,9 @@ _CHANNELS = 1 + len(_GRAM_SIZES)
 _VECTOR_ROWS, _VECTOR_SIZE, _UNITS = 2**16, 6, 8
 _WINDOWS_AT_ONCE = 512
 _TOXIC_SHARE_OF_SAMPLE, _LONGEST_SHARE_OF_SAMPLE = 1 / 4, 1 / 8
-# One learning rate for each round of picking the worst windows.
-_RATES, _STEPS_PER_ROUND, _BATCH_WINDOWS, _VECTOR_RATE = (0.02, 0.01, 0.003), 100, 64, 0.002
+# The worst windows are picked anew for each of these learning rates.
+_RATES, _STEPS_PER_RATE = (0.02, 0.01, 0.003), 100
+_BATCH_WINDOWS, _VECTOR_RATE = 64, 0.002
 
 _PUNCTUATION_TO_SPACE = np.arange(256, dtype=np.uint8)
 _PUNCTUATION_TO_SPACE[list(string.punctuation.encode())] = ord(" ")
@@ -214,7 +215,7 @@ def _train(texts: pa.Array, labels: np.ndarray, seed: int) -> ToxicityModel:
                 features = np.hstack([left_out[kind], vectors])
                 badness[label == kind] = model.window_logits(features, tokens[:, label == kind])
         worst = pd.Series(badness).groupby(text).idxmax()[originals].to_numpy()
-        for batch in random.choice(worst, (_STEPS_PER_ROUND, _BATCH_WINDOWS)):
+        for batch in random.choice(worst, (_STEPS_PER_RATE, _BATCH_WINDOWS)):
             adam.step(_learn_from(model, reading, left_out, tokens[:, batch], label[batch]), rate)
     return model
 
