@@ -43,6 +43,7 @@ def test_odd_rows_and_a_common_passage_match_brute_force(spark, as_if_huge):
     ]
     documents += [(1, " ".join(passage * 2)), (2, "la " * 200), (3, "la " * 50), (4, "la " * 49)]
     documents += [(None, " ".join(passage)), (5, " ".join(passage).title())]
+    documents += [(6, f"again {' '.join(passage)}")] * 10_000
     result = substrings.remove_repeated_passages(corpus.frame(spark, documents))
     assert outcome(result) == brute_force(documents, 50)
     corpus.assert_extras_kept(result, replaced=("n_words",))

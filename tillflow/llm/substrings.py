@@ -7,35 +7,42 @@ the documents that still have candidates.
 The first level need not start at every word. Each full window names a seed: the short window with
 the least hash among those that can keep doubling inside it. Equal windows name equal seeds, so no
 repeat is missed, and neighbouring windows mostly share one (Schleimer, Wilkerson and Aiken, 2003).
-The last level extends a seed to all the full windows that named it.
+
+The windows that share a seed form a stretch. Copies are settled a stretch at a time, so the last
+level compares single windows only where different stretches have the same seed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillflow.llm import arrays
-from tillflow.llm.frames import map_batches, store, tuck, untuck
+from tillflow.llm.frames import batch_udf, map_batches, store, tuck, untuck
 from tillflow.operators.skew import salted_join
 from tillflow.scratch import ScratchTable
-from tillflow.shipping import ship_library
 
 WINDOW_WORDS = 50
 SEED_WORDS = 8
 # `variant` tells apart different texts that share an id.
 _DOCUMENT = ["doc_id", "variant"]
+# A collision between seeds costs some work. One that decides a cut would cost text, so these keys
+# have 128 bits together.
+_EXACT = ["exact_low", "exact_high"]
 
 
 def level_lengths(seed_words: int, window_words: int) -> list[int]:
     """The window length of each level. The last doubling stops at the full window."""
-    lengths = [min(seed_words, window_words)]
+    if window_words < 2:
+        raise ValueError("a window needs two words at least")
+    lengths = [min(seed_words, window_words - 1)]
     while lengths[-1] < window_words:
         lengths.append(min(2 * lengths[-1], window_words))
     return lengths
@@ -47,86 +54,164 @@ def _word_hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)[coded.indices.to_numpy()]
 
 
-def _named_seeds(
-    hashes: np.ndarray, bounds: np.ndarray, lengths: list[int]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Where each full window starts, and where the seed that it names does."""
-    starts = arrays.ranges(bounds[:-1], np.maximum(np.diff(bounds) - lengths[-1] + 1, 0))
-    choices = lengths[-1] - lengths[-2:][0] + 1
-    seeds = arrays.window_hashes(hashes, lengths[0])
-    least, covered = (seeds >> 32 << 32) | np.arange(len(seeds), dtype=np.uint64), 1
-    while covered < choices:
-        step = min(covered, choices - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return starts, (least[starts] & np.uint64(2**32 - 1)).astype(np.int64)
-
-
 def _flat_positions(positions: pa.Array, bounds: np.ndarray) -> np.ndarray:
     """Lists of positions within documents, as positions among all the words of a batch."""
     lengths = pc.list_value_length(positions).fill_null(0).to_numpy()
     return positions.flatten().to_numpy() + np.repeat(bounds[:-1], lengths)
 
 
-def _windows_of(batch: pa.RecordBatch, length: int, lengths: list[int]) -> pa.RecordBatch:
-    words, bounds = arrays.split_words(batch["text"])
-    hashes = _word_hashes(words)
-    if length == lengths[0]:
-        _, seeds = _named_seeds(hashes, bounds, lengths)
-        starts = seeds[np.diff(seeds, prepend=-1) != 0]
-    else:
-        starts = _flat_positions(batch["positions"], bounds)
-    keys = {"hash": hashes}
-    if length == lengths[-1]:
-        full, seeds = _named_seeds(hashes, bounds, lengths)
-        starts = full[np.isin(seeds, starts, kind="table")]
-        # Earlier a collision costs some work. Here it would cost text, so the key has 128 bits.
-        keys["second_hash"] = arrays.scramble(~hashes)
-    owner = np.searchsorted(bounds, starts, "right") - 1
-    windows = {name: batch[name].take(owner) for name in _DOCUMENT}
-    windows["position"] = (starts - bounds[owner]).astype(np.int32)
-    for name, values in keys.items():
-        windows[name] = arrays.window_hashes(values, length)[starts].view(np.int64)
-    return pa.record_batch(windows)
-
-
-def _survivors(candidates: DataFrame, length: int, lengths: list[int]) -> ScratchTable:
-    """Per document, the `positions` of one level's windows that another document has too.
-
-    At the last level, that must be a document with a smaller id.
+class _Batch:
+    """Some documents as one run of word hashes, and the `positions` of their surviving seeds."""
+
+    def __init__(self, rows: pa.RecordBatch, lengths: list[int]) -> None:
+        self._rows, self._lengths = rows, lengths
+        words, self._bounds = arrays.split_words(rows["text"])
+        self._hashes = _word_hashes(words)
+
+    def _named_seeds(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each full window with a surviving seed starts, and where that seed does."""
+        n_windows = np.maximum(np.diff(self._bounds) - self._lengths[-1] + 1, 0)
+        starts = arrays.ranges(self._bounds[:-1], n_windows)
+        choices = self._lengths[-1] - self._lengths[-2] + 1
+        short = arrays.window_hashes(self._hashes, self._lengths[0])
+        least, covered = (short >> 32 << 32) | np.arange(len(short), dtype=np.uint64), 1
+        while covered < choices:
+            step = min(covered, choices - covered)
+            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        seeds = (least[starts] & np.uint64(2**32 - 1)).astype(np.int64)
+        if "positions" not in self._rows.column_names:
+            return starts, seeds
+        alive = np.isin(seeds, _flat_positions(self._rows["positions"], self._bounds), kind="table")
+        return starts[alive], seeds[alive]
+
+    def _exact_hashes(self) -> dict[str, np.ndarray]:
+        halves = self._hashes, arrays.scramble(~self._hashes)
+        return {name: arrays.window_hashes(h, self._lengths[-1]) for name, h in zip(_EXACT, halves)}
+
+    def _table(self, keys: dict[str, np.ndarray], **places: np.ndarray) -> pa.RecordBatch:
+        owner = np.searchsorted(self._bounds, places["position"], "right") - 1
+        return pa.record_batch(
+            {name: self._rows[name].take(owner) for name in _DOCUMENT}
+            | {name: values.view(np.int64) for name, values in keys.items()}
+            | {name: (flat - self._bounds[owner]).astype(np.int32) for name, flat in places.items()}
+        )
+
+    def seeds(self, length: int) -> pa.RecordBatch:
+        """Each seed with the `hash` of so many words from there."""
+        named = self._named_seeds()[1]
+        seeds = named[np.diff(named, prepend=-1) != 0]
+        hashes = arrays.window_hashes(self._hashes, length)[seeds]
+        return self._table({"hash": hashes}, position=seeds)
+
+    def stretches(self) -> pa.RecordBatch:
+        """Each seed at its greatest length, and the windows that `open` and `close` its stretch."""
+        starts, named = self._named_seeds()
+        opens, closes = np.diff(named, prepend=-1) != 0, np.diff(named, append=-1) != 0
+        seeds, first, last = named[opens], starts[opens], starts[closes]
+        keys = {"hash": arrays.window_hashes(self._hashes, self._lengths[-2])[seeds]}
+        span = (last - first).astype(np.uint64)
+        for name, hashes in self._exact_hashes().items():
+            keys[name] = arrays.scramble(hashes[first] + span) + hashes[last]
+        return self._table(keys, position=seeds, open=first, close=last)
+
+    def windows(self) -> pa.RecordBatch:
+        starts = self._named_seeds()[0]
+        keys = {name: hashes[starts] for name, hashes in self._exact_hashes().items()}
+        return self._table(keys, position=starts)
+
+
+def _listed(
+    docs: DataFrame, lengths: list[int], rows_of: Callable[[_Batch], pa.RecordBatch], columns: str
+) -> ScratchTable:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (rows_of(_Batch(rows, lengths)) for rows in arrays.small_batches(batches))
+
+    return store(map_batches(docs, work, f"doc_id long, variant int, {columns}"))
+
+
+def _in_two_documents(rows: DataFrame, key: list[str]) -> ScratchTable:
+    """The keys that two documents hold, each with the `first` of those and its `n` rows."""
+    spread = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    counts = rows.groupBy(*key).agg(*spread, F.count("*").alias("n"))
+    return store(counts.where(F.col("first") < F.col("last")).drop("last"))
+
+
+def _by_document(rows: DataFrame, **lists: Column) -> ScratchTable:
+    """Per document, the distinct values. Those with `positions` are counted as `candidates`."""
+    gathered = (F.collect_set(value).alias(name) for name, value in lists.items())
+    documents = rows.groupBy(*_DOCUMENT).agg(*gathered)
+    return store(documents, candidates=F.count_if(F.size("positions") > 0))
+
+
+def _repeated_seeds(docs: DataFrame, length: int, lengths: list[int]) -> ScratchTable:
+    """The `positions` of the seeds that another document has too, at one length."""
+    listed = _listed(docs, lengths, lambda batch: batch.seeds(length), "hash long, position int")
+    with listed as seeds, _in_two_documents(seeds, ["hash"]) as repeated:
+        surviving = salted_join(seeds, repeated, ["hash"], "n")
+        return _by_document(surviving, positions=F.col("position"))
+
+
+def _repeated_stretches(docs: DataFrame, lengths: list[int]) -> ScratchTable:
+    """The ends of the stretches that are `settled` as copies, and the `positions` of open seeds.
+
+    Only a stretch's first holder keeps its seed open, and only if another first holder has it too.
     """
-    last = length == lengths[-1]
-    key = ["hash", "second_hash"] if last else ["hash"]
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_windows_of(batch, length, lengths) for batch in arrays.small_batches(batches))
-
-    schema = ", ".join(["doc_id long, variant int, position int", *(f"{k} long" for k in key)])
-    with store(map_batches(candidates, extend, schema)) as windows:
-        spread = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
-        counts = windows.groupBy(*key).agg(*spread, F.count("*").alias("n"))
-        with store(counts.where(F.col("first") < F.col("last")).drop("last")) as repeated:
-            found = salted_join(windows, repeated, key, "n")
-            if last:
-                found = found.where(F.col("doc_id") > F.col("first"))
-            positions = F.collect_list("position").alias("positions")
-            return store(found.groupBy(*_DOCUMENT).agg(positions), documents=F.count("*"))
+    key = ["hash", *_EXACT]
+    columns = ", ".join([*(f"{name} long" for name in key), "position int, open int, close int"])
+    with _listed(docs, lengths, _Batch.stretches, columns) as stretches:
+        holders = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+        with store(stretches.groupBy(*key).agg(*holders)) as kinds:
+            with _in_two_documents(kinds, ["hash"]) as repeated:
+                judged = salted_join(kinds, repeated, ["hash"], "n", "left")
+                wanted = judged.where("copies > 1 OR n IS NOT NULL")
+                verdicts = store(wanted.withColumnRenamed("doc_id", "holder").drop("first"))
+        with verdicts as rows:
+            is_copy = F.col("doc_id") > F.col("holder")
+            return _by_document(
+                salted_join(stretches, rows, key, "copies"),
+                positions=F.when(~is_copy & F.col("n").isNotNull(), F.col("position")),
+                settled=F.when(is_copy, F.array("open", "close")),
+            )
+
+
+def _repeated_windows(docs: DataFrame, lengths: list[int]) -> ScratchTable:
+    """The `positions` of the full windows around open seeds that a smaller id has too."""
+    columns = ", ".join([*(f"{name} long" for name in _EXACT), "position int"])
+    listed = _listed(docs, lengths, _Batch.windows, columns)
+    with listed as windows, _in_two_documents(windows, _EXACT) as repeated:
+        later = salted_join(windows, repeated, _EXACT, "n").where(F.col("doc_id") > F.col("first"))
+        return _by_document(later, positions=F.col("position"))
+
+
+def _survivors(docs: DataFrame, length: int, lengths: list[int]) -> ScratchTable:
+    if length == lengths[-1]:
+        return _repeated_windows(docs, lengths)
+    if length == lengths[-2]:
+        return _repeated_stretches(docs, lengths)
+    return _repeated_seeds(docs, length, lengths)
 
 
 def _repeated_starts(docs: DataFrame, lengths: list[int]) -> DataFrame:
-    """Per document with any, the `positions` of full windows that a smaller id has too."""
-    survivors, stored = _survivors(docs, lengths[0], lengths), []
+    """Per document, the `positions` of full windows that together cover what it loses."""
+    levels, texts = [_survivors(docs, lengths[0], lengths)], []
     for length in lengths[1:]:
-        if not survivors.measures["documents"]:
+        if not levels[-1].measures["candidates"]:
             break
-        with survivors as positions:
-            stored.append(store(docs.join(positions, _DOCUMENT)))
-        if len(stored) > 1:
-            stored.pop(0).discard()
-        survivors = _survivors(stored[0].rows, length, lengths)
-        docs = stored[0].rows.drop("positions")
-    for table in stored:
+        candidates = levels[-1].rows.where(F.size("positions") > 0).drop("settled")
+        texts.append(store(docs.join(candidates, _DOCUMENT)))
+        if len(texts) > 1:
+            texts.pop(0).discard()
+        levels.append(_survivors(texts[0].rows, length, lengths))
+        docs = texts[0].rows.drop("positions")
+    for table in texts:
         table.discard()
-    return survivors.rows
+
+    found = levels[-1].rows.select(*_DOCUMENT, "positions")
+    if len(levels) < len(lengths) - 1:
+        return found
+    settled = levels[len(lengths) - 2].rows.drop("positions").join(found, _DOCUMENT, "left")
+    lists = F.array_compact(F.array_append("settled", F.col("positions")))
+    return settled.select(*_DOCUMENT, F.flatten(lists).alias("positions"))
 
 
 def _without_windows(texts: pa.Array, positions: pa.Array, length: int) -> pa.StructArray:
@@ -155,13 +240,8 @@ def remove_repeated_passages(
     rows = tuck(docs, **identity, text=F.col("text"))
     compared = rows.where(F.col("doc_id").isNotNull()).drop("row")
     repeated = _repeated_starts(compared, level_lengths(seed_words, window_words))
-
-    def cut(texts: pa.Array, positions: pa.Array) -> pa.Array:
-        parts = arrays.runs(arrays.byte_lengths(texts), arrays.TEXT_BYTES_AT_ONCE)
-        cuts = [_without_windows(texts[part], positions[part], window_words) for part in parts]
-        return pa.concat_arrays(cuts)
-
-    ship_library(docs.sparkSession)
-    result = F.arrow_udf(cut, "text string, n_words long, n_removed long")("text", "positions")
+    cut = partial(_without_windows, length=window_words)
+    fields = "text string, n_words long, n_removed long"
+    result = batch_udf(docs.sparkSession, cut, fields)("text", "positions")
     shortened = rows.join(repeated, _DOCUMENT, "left").select("row", result.alias("result"))
     return untuck(shortened.select("row", "result.*"), "text", "n_words", "n_removed")
