@@ -136,3 +136,6 @@ def test_the_network_has_the_right_gradients():
     gradients = attention.Pass(weights, prior, inputs, 3).gradients(classes, counted > 0)
     for name, values in weights.items():
         assert_gradient(loss, values, gradients[name])
+    shallow = attention.Pass(weights, prior, inputs, 3).gradients(classes, counted > 0, deep=False)
+    assert tuple(shallow) == attention.OUTPUT_LAYER
+    assert all(np.array_equal(shallow[name], gradients[name]) for name in shallow)
