@@ -79,6 +79,12 @@ def test_a_clique_is_passed_on_as_one_link_per_member():
     assert simhash.spanning_forest(clique).T.tolist() == [[node, 5] for node in range(6, 50)]
 
 
+def test_texts_are_shuffled_once_when_duplicates_are_dropped(spark, sample_dir, as_if_huge):
+    kept = simhash.drop_near_duplicates(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     one, other, third = (corpus.prose(seed, 80) for seed in range(3))
     documents = [(5, one), (3, one), (3, one), (None, one), (3, other), (None, third)]

@@ -210,7 +210,7 @@ def drop_near_duplicates(
     """One row of each of the `near_duplicate_groups`, that with the least id, with all columns."""
     _, rooted = _group(docs, shingle_words, max_distance)
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    rows = tuck(docs, doc_id=F.col("doc_id"), key=document_key())
-    same_id = F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
-    kept = rows.join(firsts, same_id & (F.col("key") == F.col("first.key")), "left_semi")
-    return untuck(kept.dropDuplicates(["doc_id", "key"]))
+    # With one key that is never null, the join and the step after it share a shuffle of the texts.
+    rows = tuck(docs, identity=F.concat_ws(":", document_key(), "doc_id"))
+    chosen = firsts.select(F.concat_ws(":", "first.key", "first.doc_id").alias("identity"))
+    return untuck(rows.join(chosen, "identity").dropDuplicates(["identity"]))
