@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -139,3 +140,34 @@ def test_the_network_has_the_right_gradients():
     shallow = attention.Pass(weights, prior, inputs, 3).gradients(classes, counted > 0, deep=False)
     assert tuple(shallow) == attention.OUTPUT_LAYER
     assert all(np.array_equal(shallow[name], gradients[name]) for name in shallow)
+
+
+def test_an_earlier_id_changes_the_odds_between_any_two_next_ids(tiny_model):
+    after_one, after_other = (
+        scores_of(tiny_model, *([earlier, 2, following] for following in range(7)))
+        for earlier in (0, 1)
+    )
+    assert np.diff(np.sort(after_one - after_other)).min() > 1e-4
+
+
+def test_the_network_tells_apart_rare_ids_that_are_counted_together(tiny_model):
+    id_symbol = tiny_model.predictor.id_symbol
+    one, other = np.flatnonzero(id_symbol == id_symbol.max())[:2]
+    following = scores_of(tiny_model, [one, 2], [other, 2]) - scores_of(tiny_model, [one], [other])
+    assert abs(following[0] - following[1]) > 1e-3
+
+
+def test_the_chance_of_the_next_id_has_the_right_gradients_in_all_layers(tiny_model):
+    weights = {name: w.astype(float) / 2 for name, w in tiny_model.predictor.weights.items()}
+    predictor = replace(tiny_model.predictor, weights=weights)
+    ids = np.array([0, 1, 2, 3, 6, 5, 4, 1, 0, 6])
+    spans, _ = language_model.context_windows(ids, np.array([0, 5, 10]), predictor.shape)
+
+    def loss() -> float:
+        return -language_model.Prediction(predictor, spans).log_probabilities().sum() * math.log(10)
+
+    gradients, rows = language_model.Prediction(predictor, spans).gradients()
+    for name, values in weights.items():
+        whole = np.zeros_like(values)
+        whole[rows.get(name, slice(None))] = gradients[name]
+        assert_gradient(loss, values, whole)

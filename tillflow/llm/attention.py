@@ -1,9 +1,9 @@
-"""One layer of causal self-attention that predicts the class of the next id.
+"""One block of causal self-attention and a feed-forward layer, each with a residual connection.
 
-`inputs` are (window, place) rows of the embedding table. With a single head the key and value
-projections fold into their neighbours, so the embeddings serve as both. Order enters as a learned
-bias for each distance. The output layer reads what a place attended to, both alone and multiplied
-by the place's own embedding, and its logits are added to the logarithms of a fixed `prior`.
+`inputs` are (window, place) rows of the embedding table. With a single head the key projection
+folds into the query's, and the value projection can follow the mixing. Order enters as a learned
+bias for each distance. The class of the next id is read from the block's `states`, and from what a
+place attended to times its own embedding. Those logits are added to the logarithms of a `prior`.
 """
 
 from __future__ import annotations
@@ -15,15 +15,21 @@ from tillflow.llm.optimizer import Weights, random_weights
 OUTPUT_LAYER = ("output", "gated_output")
 # Keeps every power, and the sum of two such exponents, within 32-bit floats.
 _EXPONENT_LIMIT = 30
+_EXPANSION = 2
 
 
 def initial_weights(n_inputs: int, classes: int, window: int, width: int, seed: int) -> Weights:
     """Weights that look mostly at near places, and leave the prior as it is."""
-    drawn = random_weights({"embedding": (n_inputs, width), "query": (width, width)}, seed)
+    inner = _EXPANSION * width
+    shapes = {"embedding": (n_inputs, width), "query": (width, width), "expand": (width, inner)}
+    drawn = random_weights(shapes, seed)
     return {
         "embedding": drawn["embedding"] * width**0.5 / 2,
         "query": drawn["query"] / width**0.5,
         "distance": -np.log1p(np.arange(window, dtype=np.float32)) / 2,
+        "value": np.eye(width, dtype=np.float32),
+        "expand": drawn["expand"],
+        "contract": np.zeros((inner, width), np.float32),
         "output": np.zeros((width, classes), np.float32),
         "gated_output": np.zeros((width, classes), np.float32),
     }
@@ -61,8 +67,14 @@ class Pass:
         self._scale = 1 / _row_sums(self._heed)
         self._attended = (self._heed @ self._seen).reshape(-1, width) * self._scale
 
+        mixed = self._own + self._attended @ weights["value"]
+        self._norm = 1 / np.sqrt(_row_sums(mixed * mixed) / width + 1e-5)
+        self._normed = mixed * self._norm
+        self._inner = np.maximum(self._normed @ weights["expand"], 0)
+        self.states = mixed + self._inner @ weights["contract"]
+
         self._gated = self._attended * self._own
-        logits = self._attended @ weights["output"]
+        logits = self.states @ weights["output"]
         logits += self._gated @ weights["gated_output"]
         self._odds = np.exp(_limited(logits), out=logits)
         self._odds *= prior.take(inputs[:, -asked:].ravel(), axis=0)
@@ -75,23 +87,38 @@ class Pass:
         """Of the given (window, asked) classes."""
         return (self._odds.take(self._cells(classes)) / self._total.ravel()).reshape(classes.shape)
 
-    def gradients(self, classes: np.ndarray, counted: np.ndarray, deep: bool = True) -> Weights:
-        """Of the cross-entropy, summed where `counted`. Unless `deep`, by `OUTPUT_LAYER` alone."""
+    def gradients(
+        self,
+        classes: np.ndarray,
+        counted: np.ndarray,
+        deep: bool = True,
+        d_states: np.ndarray | float = 0.0,
+    ) -> Weights:
+        """Of the cross-entropy, summed where `counted`. Unless `deep`, by `OUTPUT_LAYER` alone.
+
+        `d_states` is the gradient by `states` of any further loss that was computed from them.
+        """
         weights, by_window = self._weights, self._queries.shape
         d_logits = self._odds * (counted.reshape(-1, 1) / self._total)
         d_logits.ravel()[self._cells(classes)] -= counted.ravel()
-        of_output = dict(zip(OUTPUT_LAYER, (self._attended.T @ d_logits, self._gated.T @ d_logits)))
+        of_output = dict(zip(OUTPUT_LAYER, (self.states.T @ d_logits, self._gated.T @ d_logits)))
         if not deep:
             return of_output
 
+        d_states = d_states + d_logits @ weights["output"].T
+        d_inner = (d_states @ weights["contract"].T) * (self._inner > 0)
+        d_normed = d_inner @ weights["expand"].T
+        along = _row_sums(d_normed * self._normed) / by_window[2]
+        d_mixed = d_states + (d_normed - self._normed * along) * self._norm
+
         d_gated = d_logits @ weights["gated_output"].T
-        d_sums = (d_logits @ weights["output"].T + d_gated * self._own) * self._scale
+        d_sums = (d_mixed @ weights["value"].T + d_gated * self._own) * self._scale
 
         d_relevance = d_sums.reshape(by_window) @ self._keys
         d_relevance -= _row_sums(d_sums * self._attended).reshape(*by_window[:2], 1)
         d_relevance *= self._heed
         d_queries = (d_relevance @ self._seen).reshape(self._own.shape)
-        d_own = d_gated * self._attended + d_queries @ weights["query"].T
+        d_own = d_mixed + d_gated * self._attended + d_queries @ weights["query"].T
         d_seen = self._heed.mT @ d_sums.reshape(by_window)
         d_seen += d_relevance.mT @ self._queries
         d_seen[:, -by_window[1] :] += d_own.reshape(by_window)
@@ -101,5 +128,8 @@ class Pass:
         return of_output | {
             "embedding": np.array([np.bincount(inputs, d, n_inputs) for d in by_feature]).T,
             "query": self._own.T @ d_queries,
+            "value": self._attended.T @ d_mixed,
+            "expand": self._normed.T @ d_inner,
+            "contract": self._inner.T @ d_states,
             "distance": np.bincount(abs(self._distances).ravel(), d_relevance.sum(axis=0).ravel()),
         }

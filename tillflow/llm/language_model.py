@@ -1,9 +1,8 @@
 """Scoring texts with a causal self-attention model over subword ids.
 
-An id's probability is that of its class given the ids before it, from the attention network, times
-its share of that class after the previous id (Goodman, 2001). That spares a softmax over the whole
-vocabulary. The shares are counted, and so are the class odds that the network starts from, which
-leaves its weights free for what only the longer context tells.
+The network reads every id by an embedding of its own, and predicts the next id over the whole
+vocabulary by a hierarchical softmax: first its class, and then each fork of a tree down to the id.
+Counted pairs only set the odds that these choices start from before training.
 
 Every training id is counted, and every one is a target of gradient descent. Tasks train on their
 own partitions, and their weights are averaged after each phase (McDonald, Hall and Mann, 2010).
@@ -23,9 +22,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm import arrays, attention, subwords
+from tillflow.llm import arrays, attention, id_tree, subwords
 from tillflow.llm.frames import batch_udf, map_batches
-from tillflow.llm.optimizer import Adam, Weights, unflatten
+from tillflow.llm.optimizer import Adam, RowAdagrad, Weights, flatten, unflatten, used_rows
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 ID_TYPE = np.dtype("<u2")
@@ -33,29 +32,32 @@ _TARGETS_PER_STEP = 4_096
 _CLUSTER_PASSES = 12
 # What each id counts before any is seen, so that none is impossible.
 _PRIOR_COUNT = 0.05
+# The weights with a row for each id or fork, of which one step touches few.
+_TABLES = ("embedding", "forks")
 
 
 class _Phase(NamedTuple):
-    """Which sixteenths of the documents to learn from, how fast, and whether in all layers."""
+    """Which sixteenths of the documents to learn from, and how fast in layers and in tables."""
 
     lots: range
     rate: float
-    deep: bool
+    table_rate: float
 
 
-# Early phases are short, because tasks drift apart fastest while the weights are still poor. The
-# last one adjusts only the output layer, which halves its cost.
+# Early phases are short, because tasks drift apart fastest while the weights are still poor.
 _PHASES = (
-    _Phase(range(0, 1), 0.08, deep=True),
-    _Phase(range(1, 4), 0.05, deep=True),
-    _Phase(range(4, 16), 0.005, deep=False),
+    _Phase(range(0, 1), 0.03, 0.3),
+    _Phase(range(1, 4), 0.02, 0.3),
+    _Phase(range(4, 16), 0.005, 0.2),
 )
 
 
 class Shape(NamedTuple):
     """The model's size. Windows advance by `stride`, and overlap by the rest.
 
-    The network reads `symbols`: one for each frequent id, and the last `shared` for all the others.
+    `classes` is the fan-out at the top of the softmax. The starting odds are counted over
+    `symbols`: one for each frequent id, and the last `shared` for all the others. The network
+    itself tells all ids apart, both those it reads and those it predicts.
     """
 
     window: int = 16
@@ -101,23 +103,49 @@ def context_windows(
     return sliding_window_view(laid_out, shape.window + 1)[starts], arrays.bounds_of(counts)
 
 
+def _steps(spans: np.ndarray, shape: Shape) -> list[np.ndarray]:
+    return np.array_split(spans, -(-len(spans) * shape.stride // _TARGETS_PER_STEP))
+
+
 @dataclass(frozen=True)
-class ClassPredictor:
-    """The attention network, with each id's symbol and class. The end id comes last."""
+class Predictor:
+    """The network, with each id's symbol, class and path. The end id comes last."""
 
     shape: Shape
     id_symbol: np.ndarray
     id_class: np.ndarray
     prior: np.ndarray
+    tree: id_tree.IdTree
     weights: Weights
 
-    def passes(self, spans: np.ndarray) -> Iterator[tuple[attention.Pass, np.ndarray, np.ndarray]]:
-        """Per batch of spans: the network's pass, the targets' classes, and which ones count."""
-        stride = self.shape.stride
-        for batch in np.array_split(spans, -(-len(spans) * stride // _TARGETS_PER_STEP)):
-            inputs, targets = self.id_symbol.take(batch[:, :-1]), batch[:, -stride:]
-            forward = attention.Pass(self.weights, self.prior, inputs, stride)
-            yield forward, self.id_class.take(targets), targets >= 0
+
+class Prediction:
+    """The network's pass over some spans from `context_windows`."""
+
+    def __init__(self, predictor: Predictor, spans: np.ndarray) -> None:
+        weights, id_symbol, stride = predictor.weights, predictor.id_symbol, predictor.shape.stride
+        self._ids_read, inputs = used_rows(spans[:, :-1], len(id_symbol))
+        read = {"embedding": weights["embedding"].take(self._ids_read, axis=0)}
+        prior = predictor.prior.take(id_symbol.take(self._ids_read), axis=0)
+        self._block = attention.Pass(weights | read, prior, inputs, stride)
+
+        targets, previous = spans[:, -stride:], id_symbol.take(spans[:, -stride - 1 : -1])
+        self._classes, self._counted = predictor.id_class.take(targets), targets >= 0
+        self._descent = id_tree.Descent(
+            predictor.tree, weights["forks"], self._block.states, previous.ravel(), targets.ravel()
+        )
+
+    def log_probabilities(self) -> np.ndarray:
+        """The log10 probability of each span's targets."""
+        of_classes = np.log10(self._block.probabilities(self._classes)) * self._counted
+        within = self._descent.log_probabilities().reshape(of_classes.shape)
+        return (of_classes + within).sum(axis=1)
+
+    def gradients(self) -> tuple[Weights, dict[str, np.ndarray]]:
+        """Of the cross-entropy by all weights, and the rows that those of the two tables cover."""
+        d_states, forks, d_forks = self._descent.gradients()
+        of_block = self._block.gradients(self._classes, self._counted, d_states=d_states)
+        return of_block | {"forks": d_forks}, {"embedding": self._ids_read, "forks": forks}
 
 
 def _pair_cells(
@@ -132,24 +160,17 @@ def _pair_cells(
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A predictor of classes, and the log10 shares of symbols in classes and of ids in symbols."""
+    """Scores whole texts with a predictor of the next id."""
 
-    predictor: ClassPredictor
-    symbol_shares: np.ndarray
-    id_shares: np.ndarray
+    predictor: Predictor
 
     def log_probabilities(self, blobs: pa.Array) -> np.ndarray:
-        ids, bounds = arrays.from_blobs(blobs, ID_TYPE)
-        shape, id_symbol = self.predictor.shape, self.predictor.id_symbol
-        spans, span_bounds = context_windows(ids, bounds, shape)
+        shape = self.predictor.shape
+        spans, span_bounds = context_windows(*arrays.from_blobs(blobs, ID_TYPE), shape)
         of_spans = [
-            (np.log10(forward.probabilities(classes)) * counted).sum(axis=1, dtype=float)
-            for forward, classes, counted in self.predictor.passes(spans)
+            Prediction(self.predictor, step).log_probabilities() for step in _steps(spans, shape)
         ]
-        of_classes = arrays.sums_within(np.concatenate(of_spans), span_bounds)
-        cells = _pair_cells(ids, bounds, id_symbol, shape.symbols)
-        shares = self.symbol_shares.take(cells) + self.id_shares.take(ids)
-        return of_classes + arrays.sums_within(shares, bounds)
+        return arrays.sums_within(np.concatenate(of_spans), span_bounds)
 
 
 def _tally(
@@ -203,43 +224,58 @@ def counted_model(
 
     classes = _classes(pair_counts, shape.classes)
     prior = chances @ np.eye(shape.classes, dtype=np.float32)[classes]
-    weights = attention.initial_weights(*prior.shape, shape.window, shape.width, seed)
-    return LanguageModel(
-        ClassPredictor(shape, id_symbol, classes[id_symbol], prior, weights),
-        symbol_shares=np.log10(chances / prior.take(classes, axis=1)),
-        id_shares=np.log10(frequency / of_symbol[id_symbol], dtype=float),
-    )
-
-
-def _train_phase(encoded: DataFrame, predictor: ClassPredictor, phase: _Phase) -> ClassPredictor:
-    """Each task descends through all its ids; their weights are averaged by how many that were."""
-    shared = encoded.sparkSession.sparkContext.broadcast(predictor)
-    names = predictor.weights if phase.deep else attention.OUTPUT_LAYER
-    adjusted = {name: predictor.weights[name] for name in names}
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        adam, random, n_targets = Adam(adjusted), np.random.default_rng(0), 0
-        local = replace(shared.value, weights=shared.value.weights | adam.weights)
-        for batch in arrays.small_batches(batches, "ids"):
-            ids, bounds = arrays.from_blobs(batch["ids"], ID_TYPE)
-            spans, _ = context_windows(ids, bounds, local.shape)
-            for forward, classes, counted in local.passes(spans[random.permutation(len(spans))]):
-                adam.step(forward.gradients(classes, counted, phase.deep), phase.rate)
-            n_targets += len(ids)
-        if n_targets:
-            places = np.arange(len(adam.vector))
-            yield pa.record_batch(
-                {"place": places, "value": adam.vector, "n": np.full(len(places), n_targets)}
-            )
-
-    by_task = map_batches(encoded.select("ids"), descend, "place long, value float, n long")
-    mean = (F.sum(F.col("value").cast("double") * F.col("n")) / F.sum("n")).alias("value")
-    averaged = by_task.groupBy("place").agg(mean).toArrow().sort_by("place")
+    tree = id_tree.build_tree(frequency, id_symbol, classes, chances)
+    sizes = len(id_counts), shape.classes, shape.window, shape.width
+    weights = attention.initial_weights(*sizes, seed)
+    weights["forks"] = np.zeros((len(tree.odds_start), shape.width), np.float32)
+    return LanguageModel(Predictor(shape, id_symbol, classes[id_symbol], prior, tree, weights))
+
+
+def _descend(
+    predictor: Predictor, phase: _Phase, batches: Iterator[pa.RecordBatch]
+) -> tuple[Weights, int]:
+    """The weights after gradient descent through all ids of the batches, and how many that were."""
+    tables = {name: RowAdagrad(predictor.weights[name]) for name in _TABLES}
+    adam = Adam({name: values for name, values in predictor.weights.items() if name not in tables})
+    own = adam.weights | {name: adagrad.table for name, adagrad in tables.items()}
+    local = replace(predictor, weights=predictor.weights | own)
+    random, n_targets = np.random.default_rng(0), 0
+    for batch in arrays.small_batches(batches, "ids"):
+        ids, bounds = arrays.from_blobs(batch["ids"], ID_TYPE)
+        spans, _ = context_windows(ids, bounds, local.shape)
+        for step in _steps(spans[random.permutation(len(spans))], local.shape):
+            gradients, rows = Prediction(local, step).gradients()
+            adam.step(gradients, phase.rate)
+            for name, adagrad in tables.items():
+                adagrad.step(rows[name], gradients[name], phase.table_rate)
+        n_targets += len(ids)
+    return local.weights, n_targets
+
+
+def _train_phase(encoded: DataFrame, predictor: Predictor, phase: _Phase) -> Predictor:
+    """Each weight is averaged over the tasks that moved it, by how many ids they trained on.
+
+    There is one task to a core, so the weights that are shuffled do not grow with the corpus.
+    """
+    context = encoded.sparkSession.sparkContext
+    shared = context.broadcast(predictor)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, n_targets = _descend(shared.value, phase, batches)
+        vector = flatten(weights)
+        places = np.flatnonzero(vector != flatten(shared.value.weights))
+        yield pa.record_batch(
+            {"place": places, "value": vector[places], "n": np.full(len(places), n_targets)}
+        )
+
+    shares = encoded.select("ids").coalesce(context.defaultParallelism)
+    by_task = map_batches(shares, train, "place long, value float, n long")
+    mean = (F.sum(F.col("value").cast("double") * F.col("n")) / F.sum("n")).cast("float")
+    averaged = by_task.repartition("place").groupBy("place").agg(mean.alias("value")).toArrow()
     shared.destroy()
-    if not len(averaged):
-        return predictor
-    vector = averaged["value"].to_numpy().astype(np.float32)
-    return replace(predictor, weights=predictor.weights | unflatten(vector, adjusted))
+    vector = flatten(predictor.weights)
+    vector[averaged["place"].to_numpy()] = averaged["value"].to_numpy()
+    return replace(predictor, weights=unflatten(vector, predictor.weights))
 
 
 def fit_language_model(

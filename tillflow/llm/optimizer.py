@@ -40,6 +40,28 @@ class Adam:
         self.vector -= rate * unbiased * self._mean / (np.sqrt(self._square) + 1e-8)
 
 
+class RowAdagrad:
+    """Adagrad (Duchi, Hazan and Singer, 2011) on its own copy of a `table`, some rows at a time."""
+
+    def __init__(self, table: np.ndarray) -> None:
+        self.table = table.copy()
+        self._squares = np.ones(len(table), table.dtype)
+
+    def step(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        self._squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+        change = gradient * (rate / np.sqrt(self._squares[rows]))[:, None]
+        self.table[rows] = self.table.take(rows, axis=0) - change
+
+
+def used_rows(indices: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a table that `indices` name, and each index's place among those."""
+    used, places = np.zeros(n_rows, bool), np.empty(n_rows, np.intp)
+    used[indices] = True
+    rows = np.flatnonzero(used)
+    places[rows] = np.arange(len(rows))
+    return rows, places.take(indices)
+
+
 def flatten(weights: Weights) -> np.ndarray:
     return np.concatenate([array.ravel() for array in weights.values()], dtype=np.float32)
 
