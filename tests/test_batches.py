@@ -201,6 +201,37 @@ def test_many_files_are_read_in_groups_and_an_idle_run_writes_nothing(
     assert set(tmp_path.glob("snapshots/**/*")) == written
 
 
+def test_a_group_looks_up_only_its_own_files(spark, batches, monkeypatch):
+    monkeypatch.setattr(plain_batches, "FILES_PER_SCAN", 2)
+    for name in "abcde":
+        (batches / f"batch_{name}.csv").write_text(f"User\n{name}\n")
+    scans = scan_csv_batches(spark, str(batches))
+    assert [len(scan.cells({"User": "User"}).inputFiles()) for scan in scans] == [2, 2, 1]
+
+
+@pytest.mark.parametrize("small_bytes", [0, 12, 1000])
+def test_small_and_large_files_are_read_alike(batches, compacted, monkeypatch, small_bytes):
+    monkeypatch.setattr(plain_batches, "SMALL_FILE_BYTES", small_bytes)
+    # Made up for the test, the corrupt file included.
+    contents = {
+        "[a]*": b"\xef\xbb\xbfUser\r\n1\r\n\r\nUser",
+        "{b} 1:2": b"\nUser\n2\r3\n",
+        "%20+#?\\": b"User\n4",
+        "empty": b"",
+        "corrupt": b"User\n5\n\xff\n",
+    }
+    for name, content in contents.items():
+        (batches / f"batch_{name}.csv").write_bytes(content)
+    report, cells = compacted()
+    assert report.unreadable_files == ["batch_corrupt.csv"]
+    assert sorted(cells.collect()) == [
+        ("batch_%20+#?\\.csv", "4"),
+        ("batch_[a]*.csv", "1"),
+        ("batch_[a]*.csv", "User"),
+        ("batch_{b} 1:2.csv", "2\r3"),
+    ]
+
+
 def test_without_records_the_old_snapshot_stays(batches, compacted):
     assert compacted()[1].count() == 0
     (batches / "batch_1.csv").write_text("User\n1\n")
