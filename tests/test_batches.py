@@ -1,5 +1,6 @@
 """Export, backfill, compaction and snapshots on real folders."""
 
+import threading
 from collections import Counter
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from tillflow.plans import compact
 from tillflow.plans.export import backfill_raw, export_landed
 from tillflow.schemas import CURATED_COLUMNS, EXPORT_FIELDS
 from tillflow.scratch import materialize
+from tillflow.session import setting
 from tillflow.sources import landing as landing_folder
 from tillflow.sources import plain_batches
 from tillflow.sources.batch_folder import BatchScan, list_pieces, read_batches, scan_csv_batches
@@ -232,6 +234,29 @@ def test_small_and_large_files_are_read_alike(batches, compacted, monkeypatch, s
     ]
 
 
+def test_groups_are_compacted_side_by_side(batches, compacted, monkeypatch):
+    def meet_first(scan, columns, cells=BatchScan.cells):
+        both_groups.wait(timeout=60)
+        return cells(scan, columns)
+
+    both_groups = threading.Barrier(2)
+    monkeypatch.setattr(plain_batches, "FILES_PER_SCAN", 1)
+    monkeypatch.setattr(BatchScan, "cells", meet_first)
+    for name in "ab":
+        (batches / f"batch_{name}.csv").write_text(f"User\n{name}\n")
+    assert users(compacted()[1]) == ["a", "b"]
+
+
+def test_overlapping_settings_leave_the_session_as_it_was(spark):
+    key = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    first, second = setting(spark, key, "5"), setting(spark, key, "6")
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "6"
+    assert spark.conf.get(key, None) is None
+
+
 def test_without_records_the_old_snapshot_stays(batches, compacted):
     assert compacted()[1].count() == 0
     (batches / "batch_1.csv").write_text("User\n1\n")
