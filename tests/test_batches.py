@@ -257,6 +257,19 @@ def test_overlapping_settings_leave_the_session_as_it_was(spark):
     assert spark.conf.get(key, None) is None
 
 
+def test_the_groups_of_a_plain_folder_are_inspected_side_by_side(spark, batches, monkeypatch):
+    def meet_first(lines, inspect=plain_batches._inspect):
+        both_groups.wait(timeout=60)
+        return inspect(lines)
+
+    both_groups = threading.Barrier(2)
+    monkeypatch.setattr(plain_batches, "FILES_PER_SCAN", 1)
+    monkeypatch.setattr(plain_batches, "_inspect", meet_first)
+    for name in "ab":
+        (batches / f"part-{name}.csv").write_text(f"User\n{name}\n")
+    assert users(scan_snapshot(spark, str(batches))) == ["a", "b"]
+
+
 def test_without_records_the_old_snapshot_stays(batches, compacted):
     assert compacted()[1].count() == 0
     (batches / "batch_1.csv").write_text("User\n1\n")
