@@ -257,6 +257,18 @@ def test_overlapping_settings_leave_the_session_as_it_was(spark):
     assert spark.conf.get(key, None) is None
 
 
+def test_a_changed_file_does_not_have_other_large_parts_read_again(
+    batches, compacted, monkeypatch, as_if_huge
+):
+    monkeypatch.setattr(plain_batches, "FILES_PER_SCAN", 1)
+    for name in "ab":
+        (batches / f"batch_{name}.csv").write_text("User\n" + f"{name}\n" * 250_000)
+    compacted()
+    (batches / "batch_a.csv").write_text("User\nnew\n")
+    report, cells = compacted()
+    assert (report.rows_read, cells.count()) == (1, 250_001)
+
+
 def test_the_groups_of_a_plain_folder_are_inspected_side_by_side(spark, batches, monkeypatch):
     def meet_first(lines, inspect=plain_batches._inspect):
         both_groups.wait(timeout=60)
