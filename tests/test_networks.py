@@ -69,6 +69,18 @@ def test_a_chain_of_a_thousand_cards_takes_few_steps_and_a_cycle_stays(spark, tm
     assert half_steps.call_count < 20
 
 
+def test_a_step_on_many_links_broadcasts_nothing_and_leaves_the_session_as_it_was(spark, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    links = spark.range(30_000).selectExpr("id div 3 AS left", "id % 1000 AS right", "1 AS weight")
+    with graphs.BipartiteGraph(links) as graph:
+        delivered = graph.send(graph.nodes(graphs.RIGHT), graphs.RIGHT)
+        delivered.explain()
+        assert delivered.count() == 30_000
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan and "InMemoryTableScan" in plan
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
+
+
 def test_strangers_among_few_merchants_are_hardly_ever_paired(spark):
     rng = Random(8)
     links = [(user, shop, 11) for user in range(2000) for shop in [-1, *rng.sample(range(500), 10)]]

@@ -8,21 +8,23 @@ from __future__ import annotations
 
 import itertools
 import math
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators.skew import for_every_salt, salted_join, with_salt
-from tillflow.scratch import ScratchTable, materialize
+from tillflow.scratch import ScratchTable, held, materialize
+from tillflow.session import setting
 
 LEFT, RIGHT = "left", "right"
 _OTHER_SIDE = {LEFT: RIGHT, RIGHT: LEFT}
 _NODE = ("node", "degree")
 _STEPS_PER_COLLAPSE = 6
 
-# Up to about this size the nodes' state is small enough for Spark to broadcast it to the edges.
-LARGE_GRAPH_LINKS = 20_000_000
+# A broadcast is collected and sent out anew in every step, which pays only for a small graph.
+LARGE_GRAPH_LINKS = 20_000
 LINKS_PER_PARTITION = 1_000_000
 
 
@@ -30,7 +32,7 @@ class BipartiteGraph:
     """A graph of distinct (left, right, weight) links. The two sides have separate ids.
 
     Use it in a `with` block. A large graph then keeps its edges cached, partitioned by either end,
-    so that each step shuffles the nodes' state and not the edges.
+    so that each step shuffles the nodes' state and not the edges, and broadcasts neither.
     """
 
     def __init__(self, links: DataFrame) -> None:
@@ -45,18 +47,22 @@ class BipartiteGraph:
                 edges = salted_join(edges, degrees, [side], f"{side}_degree")
             edges = materialize(edges)
         self._edges_from = {side: with_salt(edges, f"{side}_degree") for side in (LEFT, RIGHT)}
+        self._held = ExitStack()
 
     def __enter__(self) -> BipartiteGraph:
         if self.links > LARGE_GRAPH_LINKS:
-            partitions = math.ceil(self.links / LINKS_PER_PARTITION)
+            spark, hold = self._nodes.sparkSession, self._held.enter_context
+            hold(setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"))
+            cores = spark.sparkContext.defaultParallelism
+            busy = min(cores, math.ceil(self.links / LARGE_GRAPH_LINKS))
+            partitions = max(busy, math.ceil(self.links / LINKS_PER_PARTITION))
             for side, edges in self._edges_from.items():
                 placed = edges.repartition(partitions, side, "salt")
-                self._edges_from[side] = placed.sortWithinPartitions(side, "salt").persist()
+                self._edges_from[side] = hold(held(placed.sortWithinPartitions(side, "salt")))
         return self
 
     def __exit__(self, *_: object) -> None:
-        for edges in self._edges_from.values():
-            edges.unpersist()
+        self._held.close()
 
     def nodes(self, side: str) -> DataFrame:
         """One side's `node` ids, each with its `degree` and its total weight `strength`."""
@@ -137,7 +143,7 @@ def right_core_numbers(graph: BipartiteGraph) -> DataFrame:
             break
 
     left = _h_index(graph.send(right.rows, RIGHT)).withColumnRenamed("core", "left_core")
-    return (
+    return materialize(
         right.rows.join(graph.send(left, LEFT).groupBy("node", "left_core").count(), "node")
         .where(F.col("left_core") >= F.col("core"))
         .groupBy(*_NODE, "core")
