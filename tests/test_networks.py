@@ -81,6 +81,20 @@ def test_a_step_on_many_links_broadcasts_nothing_and_leaves_the_session_as_it_wa
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
 
 
+def test_votes_carry_numbers_and_are_shuffled_once(spark, capsys):
+    rows = [(f"user {n % 5}", f"shop {n % 3}", 1) for n in range(15)]
+    links = spark.createDataFrame(rows, "left string, right string, weight int")
+    with graphs.BipartiteGraph(links) as graph:
+        shops = graph.nodes(graphs.RIGHT)
+        labelled = shops.withColumn("label", shops["node"])
+        chosen = graphs._adopt_labels(graph, labelled, graphs.RIGHT, graph.links)
+        chosen.explain()
+        winners = graph.named(chosen.selectExpr("label AS node")).collect()
+    assert winners == [("shop 2",)] * 5
+    assert "string" not in dict(chosen.dtypes).values()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(node") == 1
+
+
 def test_strangers_among_few_merchants_are_hardly_ever_paired(spark):
     rng = Random(8)
     links = [(user, shop, 11) for user in range(2000) for shop in [-1, *rng.sample(range(500), 10)]]

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.operators.skew import for_every_salt, salted_join, with_salt
+from tillflow.operators.skew import for_every_salt, may_be_hot, salted_join, with_salt
 from tillflow.scratch import ScratchTable, held, materialize
 from tillflow.session import setting
 
@@ -31,6 +31,7 @@ LINKS_PER_PARTITION = 1_000_000
 class BipartiteGraph:
     """A graph of distinct (left, right, weight) links. The two sides have separate ids.
 
+    Nodes are numbered in the order of their ids, so that steps move numbers and not long names.
     Use it in a `with` block. A large graph then keeps its edges cached, partitioned by either end,
     so that each step shuffles the nodes' state and not the edges, and broadcasts neither.
     """
@@ -39,12 +40,20 @@ class BipartiteGraph:
         stored = ScratchTable(links.select(LEFT, RIGHT, "weight"), links=F.count("*"))
         self.links = stored.measures["links"]
         with stored as edges:
-            ends = edges.unpivot("weight", [LEFT, RIGHT], "side", "node")
+            ends = edges.unpivot("weight", [LEFT, RIGHT], "side", "name")
             totals = F.count("*").alias("degree"), F.sum("weight").alias("strength")
-            self._nodes = materialize(ends.groupBy("side", "node").agg(*totals))
+            in_order = ends.groupBy("side", "name").agg(*totals).orderBy("side", "name")
+            degree = F.col("degree")
+            greatest = {s: F.max(F.when(F.col("side") == s, degree)) for s in (LEFT, RIGHT)}
+            numbered = in_order.withColumn("node", F.monotonically_increasing_id())
+            nodes = ScratchTable(numbered, **greatest)
+            self._nodes = nodes.rows
+            self.has_hubs = {side: may_be_hot(most or 0) for side, most in nodes.measures.items()}
             for side in (LEFT, RIGHT):
-                degrees = self.nodes(side).select(*_NODE).toDF(side, f"{side}_degree")
-                edges = salted_join(edges, degrees, [side], f"{side}_degree")
+                lookup = self._nodes.where(F.col("side") == side).select("name", *_NODE)
+                lookup = lookup.toDF(side, "number", f"{side}_degree")
+                edges = salted_join(edges, lookup, [side], f"{side}_degree")
+                edges = edges.withColumn(side, F.col("number")).drop("number")
             edges = materialize(edges)
         self._edges_from = {side: with_salt(edges, f"{side}_degree") for side in (LEFT, RIGHT)}
         self._held = ExitStack()
@@ -65,8 +74,17 @@ class BipartiteGraph:
         self._held.close()
 
     def nodes(self, side: str) -> DataFrame:
-        """One side's `node` ids, each with its `degree` and its total weight `strength`."""
-        return self._nodes.where(F.col("side") == side).drop("side")
+        """One side's `node` numbers, each with its `degree` and its total weight `strength`."""
+        return self._nodes.where(F.col("side") == side).select(*_NODE, "strength")
+
+    def names(self) -> DataFrame:
+        """Each `node` number with its `side`, and as `name` the id that the links gave it."""
+        return self._nodes.select("node", "side", "name")
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ids in place of their `node` numbers."""
+        joined = rows.join(self.names().drop("side"), "node")
+        return joined.withColumn("node", F.col("name")).select(*rows.columns)
 
     def send(self, state: DataFrame, side: str) -> DataFrame:
         """Deliver the rows of `state`, which has `node` and `degree`, to the nodes' neighbours.
@@ -143,12 +161,13 @@ def right_core_numbers(graph: BipartiteGraph) -> DataFrame:
             break
 
     left = _h_index(graph.send(right.rows, RIGHT)).withColumnRenamed("core", "left_core")
-    return materialize(
+    cores = (
         right.rows.join(graph.send(left, LEFT).groupBy("node", "left_core").count(), "node")
         .where(F.col("left_core") >= F.col("core"))
         .groupBy(*_NODE, "core")
         .agg(F.sum("count").alias("core_links"))
     )
+    return materialize(graph.named(cores))
 
 
 def _edge_table(pairs: DataFrame, one: Column, other: Column, moved: Column) -> ScratchTable:
@@ -194,6 +213,8 @@ def propagate(graph: BipartiteGraph, priors: DataFrame, damping: float, steps: i
     0, 1, 2, ... hops. That mass is always on one side, so each step joins the edges only once.
     """
     side, terms = RIGHT, []
+    numbers = graph.names().where(F.col("side") == side)
+    priors = priors.withColumnRenamed("node", "name").join(numbers, "name").select("node", "mass")
     arrived = graph.nodes(side).join(priors, "node", "left").fillna({"mass": 0.0})
     for hop in range(steps + 1):
         mass = materialize(arrived)
@@ -206,18 +227,29 @@ def propagate(graph: BipartiteGraph, priors: DataFrame, damping: float, steps: i
         )
         side = _OTHER_SIDE[side]
     scores = reduce(DataFrame.union, terms).toDF("side", "node", "score")
-    return scores.groupBy("side", "node").agg(F.sum("score").alias("score"))
+    return graph.named(scores.groupBy("side", "node").agg(F.sum("score").alias("score")))
+
+
+def _best_labels(votes: DataFrame, links: int) -> DataFrame:
+    counts = votes.groupBy(*_NODE, "label", "volume").count()
+    gain = F.col("count") - F.col("degree") / links * F.col("volume")
+    best = F.max(F.struct(gain.alias("gain"), "label", F.col("count").alias("inside")))
+    return counts.groupBy(*_NODE).agg(best.alias("best")).select(*_NODE, "best.*")
 
 
 def _adopt_labels(graph: BipartiteGraph, labelled: DataFrame, side: str, links: int) -> DataFrame:
-    """Give each node of the other side the label that most exceeds chance among its neighbours."""
+    """Give each node of the other side the label that most exceeds chance among its neighbours.
+
+    One shuffle brings all of a node's votes together. Only those of hubs are counted by many tasks.
+    """
     sizes = F.sum("degree").alias("volume"), F.count("*").alias("members")
     labelled = labelled.select(*_NODE, "label")
     offers = salted_join(labelled, labelled.groupBy("label").agg(*sizes), ["label"], "members")
-    votes = graph.send(offers, side).groupBy(*_NODE, "label", "volume").count()
-    gain = F.col("count") - F.col("degree") / links * F.col("volume")
-    best = F.max(F.struct(gain.alias("gain"), "label", F.col("count").alias("inside")))
-    return votes.groupBy(*_NODE).agg(best.alias("best")).select(*_NODE, "best.*")
+    votes, at_hub = graph.send(offers, side), may_be_hot(F.col("degree"))
+    chosen = _best_labels(votes.where(~at_hub).repartition("node"), links)
+    if graph.has_hubs[_OTHER_SIDE[side]]:
+        chosen = chosen.union(_best_labels(votes.where(at_hub), links))
+    return chosen
 
 
 def right_communities(graph: BipartiteGraph, tolerance: float) -> DataFrame:
@@ -234,4 +266,4 @@ def right_communities(graph: BipartiteGraph, tolerance: float) -> DataFrame:
             right = ScratchTable(_adopt_labels(graph, left, LEFT, links), gain=F.sum("gain"))
         before, modularity = modularity, (right.measures["gain"] or 0.0) / links
         if modularity - before < tolerance:
-            return right.rows.drop("gain")
+            return graph.named(right.rows.drop("gain"))

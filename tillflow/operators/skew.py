@@ -20,6 +20,11 @@ _SLICES_PER_PARTITION = 4
 _SALTED_COLUMNS = 4
 
 
+def may_be_hot(weight: Column | int) -> Column | bool:
+    """Whether a key of so many rows is too heavy to be left to one task."""
+    return weight > HOT_ROWS
+
+
 def _slices(rows: DataFrame) -> int:
     return _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
