@@ -82,6 +82,26 @@ def test_only_refused_messages_are_tried_again_and_counted_as_failed(spark, tmp_
     assert lost.collect() == [("2", "full", 3)]
 
 
+def test_retries_and_the_report_do_not_read_the_source_again(spark, tmp_path, monkeypatch):
+    def write_and_change_source(topic, messages, write=FolderTopic.write) -> None:
+        write(topic, messages)
+        write_source_csv(tmp_path / "raw.csv", (transaction(card_no=n) for n in "777"))
+
+    refused_keys = iter([["1"], []])
+    monkeypatch.setattr(
+        FolderTopic, "refusal", lambda _: F.when(F.col("msg_key").isin(next(refused_keys)), "full")
+    )
+    monkeypatch.setattr(FolderTopic, "write", write_and_change_source)
+    source = write_source_csv(tmp_path / "raw.csv", (transaction(card_no=n) for n in "001"))
+    topic = FolderTopic(f"{tmp_path}/topic")
+    report = produce(spark, source, topic)
+    assert [message["Card"] for message in sent(spark, topic)] == list("001")
+    assert sorted(report.by_key().collect()) == [
+        ("0", 2, 2, 0, 0, 2, 100),
+        ("1", 1, 1, 0, 1, 2, 100),
+    ]
+
+
 @pytest.mark.parametrize(("error", "sent_rows"), [(None, 1), (OSError("broker away"), 0)])
 def test_kafka_gets_no_oversized_message_and_none_twice(
     spark, tmp_path, monkeypatch, error, sent_rows

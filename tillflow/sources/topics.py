@@ -61,18 +61,25 @@ class Answers:
 
 
 def _offer(
-    messages: DataFrame, refusal: Column, write: Callable[[DataFrame], None], atomic: bool
+    messages: DataFrame, refusal: Column | None, write: Callable[[DataFrame], None], atomic: bool
 ) -> Answers:
-    """Write the messages that have no `refusal`, and count both kinds in the same pass."""
-    judged, welcome = with_parsed(messages, refusal=refusal), F.col("refusal").isNull()
+    """Write the messages that have no `refusal`, and count both kinds in the same pass.
+
+    Where some may be refused, the answers are stored first. Sending, retrying and reporting then
+    share them, so a message is made and judged once.
+    """
+    welcome = F.col("refusal").isNull()
     counts = {"n_accepted": F.count_if(welcome), "n_refused": F.count("refusal")}
+    judged = with_parsed(messages, refusal=F.lit(refusal).cast("string"))
     try:
+        if refusal is not None:
+            judged = materialize(judged)
         counted = measured(judged, lambda rows: write(rows.where(welcome)), **counts)
     except SEND_ERRORS as error:
         logger.exception("the topic could not be written")
         failed = messages.withColumn("refusal", F.lit(type(error).__name__))
         return Answers(judged.limit(0), failed, 0, failed.count(), uncertain=not atomic)
-    refused = materialize(judged.where(~welcome)) if counted["n_refused"] else judged.limit(0)
+    refused = judged.where(~welcome) if counted["n_refused"] else judged.limit(0)
     return Answers(judged.where(welcome), refused, **counted)
 
 
@@ -143,9 +150,9 @@ class FolderTopic:
         """Everything that was sent so far."""
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
-    def refusal(self) -> Column:
-        """Why a message of the next offer is refused, or null. A plain folder refuses none."""
-        return F.lit(None).cast("string")
+    def refusal(self) -> Column | None:
+        """Why a message of the next offer is refused, or null. A plain folder has no such rule."""
+        return None
 
     def send(self, messages: DataFrame) -> Answers:
         return _offer(messages, self.refusal(), self.write, atomic=True)
