@@ -1,11 +1,14 @@
 """The insults here are made-up words."""
 
 import random
+import string
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import rows_of
@@ -83,6 +86,30 @@ def test_the_sample_keeps_to_its_bounds(spark, examples):
     assert 25_000 < sum(len(text.encode()) for text in texts) <= 30_000
 
 
+def test_training_on_many_distinct_words_needs_little_working_memory(spark):
+    dice = random.Random(1)
+    texts = ["".join(dice.choices(string.ascii_lowercase + "   ", k=5_000)) for _ in range(400)]
+    tables = labelled(spark, list(enumerate(texts)), [(n, n % 2) for n in range(len(texts))])
+    pool = pa.default_memory_pool().backend_name
+    tracemalloc.start()
+    try:
+        toxicity.fit_toxicity(*tables)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 45 * sum(map(len, texts))
+    assert pa.default_memory_pool().backend_name == pool
+
+
+def test_the_model_does_not_depend_on_how_much_is_read_at_once(spark, monkeypatch, examples, model):
+    monkeypatch.setattr(toxicity, "_GRAMS_AT_ONCE", 100)
+    monkeypatch.setattr(toxicity.arrays, "TEXT_BYTES_AT_ONCE", 2_000)
+    piecewise = toxicity.fit_toxicity(*labelled(spark, *examples))
+    assert [e.to_dict() for e in piecewise.evidence] == [e.to_dict() for e in model.evidence]
+    assert np.array_equal(piecewise.vectors, model.vectors)
+    assert all(np.array_equal(piecewise.weights[n], w) for n, w in model.weights.items())
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0)]])
 def test_without_both_labels_the_model_is_undecided(spark, labels):
     docs, table = labelled(spark, [(1, "some words")], labels)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm import arrays, recurrent
-from tillflow.llm.frames import batch_udf, store, tuck, untuck
+from tillflow.llm.frames import batch_udf, memory_returned, store, tuck, untuck
 from tillflow.llm.optimizer import Adam, Weights
 from tillflow.sources.versioned import small_frame
 
@@ -33,7 +33,9 @@ WINDOW_WORDS, WINDOW_STRIDE = 32, 24
 _GRAM_SIZES = range(4, 9)
 _CHANNELS = 1 + len(_GRAM_SIZES)
 _VECTOR_ROWS, _VECTOR_SIZE, _UNITS = 2**16, 6, 8
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE, _GRAMS_AT_ONCE = 512, 2**16
+# Keys are numbered in so many shares, each with a hash table of its own.
+_KEY_SHARES = 13
 _TOXIC_SHARE_OF_SAMPLE, _LONGEST_SHARE_OF_SAMPLE = 1 / 4, 1 / 8
 # The worst windows are picked anew for each of these learning rates.
 _RATES, _STEPS_PER_RATE = (0.02, 0.01, 0.003), 100
@@ -48,14 +50,31 @@ def _vector_rows(keys: np.ndarray) -> np.ndarray:
     return (arrays.scramble(keys) % _VECTOR_ROWS).astype(np.int32)
 
 
+def _stretch(bounds: np.ndarray, words: slice) -> tuple[slice, np.ndarray]:
+    """Where the values of some consecutive words lie, and their bounds within that stretch."""
+    own = bounds[words.start : words.stop + 1]
+    return slice(own[0], own[-1]), own - own[0]
+
+
+def _tokenize(texts: pa.ChunkedArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words in lower case and without punctuation, and their bounds by text."""
+    chunks, n_words = [], np.zeros(len(texts), np.int64)
+    for part in arrays.runs(arrays.byte_lengths(texts), arrays.TEXT_BYTES_AT_ONCE):
+        lowered = pc.utf8_lower(texts[part].combine_chunks().fill_null(""))
+        data, edges = arrays.from_blobs(lowered, np.dtype(np.uint8))
+        plain = arrays.as_blobs(_PUNCTUATION_TO_SPACE[data], edges).view(pa.string())
+        words, bounds = arrays.split_words(plain)
+        chunks.append(words)
+        n_words[part] = np.diff(bounds)
+    coded = pa.chunked_array(chunks, pa.string()).dictionary_encode()
+    return coded.combine_chunks(), arrays.bounds_of(n_words)
+
+
 class _Reading:
     """Texts as `tokens` with `bounds`. A token is the number of one of the distinct words."""
 
-    def __init__(self, texts: pa.Array) -> None:
-        data, edges = arrays.from_blobs(pc.utf8_lower(texts.fill_null("")), np.dtype(np.uint8))
-        plain = arrays.as_blobs(_PUNCTUATION_TO_SPACE[data], edges).view(pa.string())
-        words, self.bounds = arrays.split_words(plain)
-        coded = words.dictionary_encode()
+    def __init__(self, texts: pa.ChunkedArray) -> None:
+        coded, self.bounds = _tokenize(texts)
         self.tokens = coded.indices.to_numpy()
 
         # A word has an n-gram for each of its bytes. The spaces around it count as characters.
@@ -64,18 +83,25 @@ class _Reading:
         spaced = b" " + arrays.spaced_bytes(coded.dictionary) + b" " * 8
         eight_bytes = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=1)
         firsts = arrays.bounds_of(self.lengths + 1)[:-1]
-        self._bytes = eight_bytes[arrays.ranges(firsts, self.lengths)]
-        room = -arrays.ranges(-self.lengths - 2, self.lengths)
-        self._bytes &= _FIRST_BYTES[np.minimum(room, 8)]
-        self._word_keys = arrays.sums_within(arrays.scramble(self._bytes), self.gram_bounds)
+        self._bytes = np.empty(self.gram_bounds[-1], np.uint64)
+        self._word_keys = np.empty(len(self.lengths), np.uint64)
+        self.trigram_rows = np.empty(len(self._bytes), np.min_scalar_type(_VECTOR_ROWS - 1))
+        for words in arrays.runs(self.lengths, _GRAMS_AT_ONCE):
+            lengths = self.lengths[words]
+            room = -arrays.ranges(-lengths - 2, lengths)
+            grams = eight_bytes[arrays.ranges(firsts[words], lengths)]
+            grams &= _FIRST_BYTES[np.minimum(room, 8)]
+            places, bounds = _stretch(self.gram_bounds, words)
+            self._bytes[places] = grams
+            self._word_keys[words] = arrays.sums_within(arrays.scramble(grams), bounds)
+            self.trigram_rows[places] = _vector_rows(grams & _FIRST_BYTES[3])
         self.word_rows = _vector_rows(self._word_keys)
-        self.trigram_rows = _vector_rows(self._bytes & _FIRST_BYTES[3])
 
-    def channels(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The keys of the words and of each size of n-gram, with their bounds by word."""
-        yield self._word_keys, np.arange(len(self.lengths) + 1)
+    def channels(self) -> Iterator[tuple[np.ndarray, np.uint64, np.ndarray]]:
+        """For words and each size of n-gram: values, the mask that makes them keys, and bounds."""
+        yield self._word_keys, _FIRST_BYTES[8], np.arange(len(self.lengths) + 1)
         for size in _GRAM_SIZES:
-            yield self._bytes & _FIRST_BYTES[size], self.gram_bounds
+            yield self._bytes, _FIRST_BYTES[size], self.gram_bounds
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """Each window's text, and the (step, window) tokens with -1 beyond the text's end."""
@@ -83,9 +109,11 @@ class _Reading:
         counts = (n_words > 0) - np.minimum(WINDOW_WORDS - n_words, 0) // WINDOW_STRIDE
         text = arrays.owners(counts)
         starts = self.bounds[text] + arrays.ranges(0, counts) * WINDOW_STRIDE
-        places = starts + np.arange(WINDOW_WORDS)[:, None]
-        inside = places < self.bounds[text + 1]
-        return text, np.where(inside, self.tokens[np.where(inside, places, starts)], -1)
+        ends, tokens = self.bounds[text + 1], np.empty((WINDOW_WORDS, len(text)), np.int32)
+        for step, row in enumerate(tokens):
+            places = starts + step
+            row[:] = np.where(places < ends, self.tokens.take(places, mode="clip"), -1)
+        return text, tokens
 
     def originals(self) -> np.ndarray:
         """The texts that repeat no earlier one, by three min-hashes of their five-word runs."""
@@ -114,22 +142,26 @@ class ToxicityModel:
         spelled /= lengths[:, None]
         return np.hstack([self.vectors[reading.word_rows[words]], spelled])
 
-    def window_logits(self, features: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        padded = np.vstack([features, np.zeros((1, features.shape[1]), np.float32)])
+    def window_logits(self, reading: _Reading, known: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """`known` is the evidence by (word, channel). Token -1 reads a last row of zeros."""
+        padded = np.zeros((len(known) + 1, _CHANNELS + 2 * _VECTOR_SIZE), np.float32)
+        for words in arrays.runs(reading.lengths, _GRAMS_AT_ONCE):
+            vectors = self.word_vectors(reading, np.arange(words.start, words.stop))
+            padded[words] = np.hstack([known[words], vectors])
         parts = np.array_split(tokens, tokens.shape[1] // _WINDOWS_AT_ONCE + 1, axis=1)
         passes = (recurrent.Pass(self.weights, padded.take(part, 0), part >= 0) for part in parts)
         return np.concatenate([forward.logits for forward in passes])
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Per text, the probability of its worst window; 0 if it has no words."""
-        reading, columns = _Reading(texts), []
-        for known, (keys, bounds) in zip(self.evidence, reading.channels()):
-            values = np.append(known.to_numpy(), np.float32(0))[known.index.get_indexer(keys)]
+        reading, columns = _Reading(pa.chunked_array([texts])), []
+        for known, (keys, mask, bounds) in zip(self.evidence, reading.channels()):
+            places = known.index.get_indexer(keys & mask)
+            values = np.append(known.to_numpy(), np.float32(0))[places]
             columns.append(np.maximum.reduceat(values, bounds[:-1])[:, None])
-        columns.append(self.word_vectors(reading, np.arange(len(reading.lengths))))
         text, tokens = reading.windows()
         worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, text, self.window_logits(np.hstack(columns), tokens))
+        np.maximum.at(worst, text, self.window_logits(reading, np.hstack(columns), tokens))
         return recurrent.sigmoid(worst)
 
 
@@ -140,6 +172,21 @@ def _log_odds_at_least(toxic: np.ndarray, clean: np.ndarray, prior: float) -> np
     return np.maximum(bound, 0).astype(np.float32)
 
 
+def _number_keys(values: np.ndarray, mask: np.uint64) -> tuple[np.ndarray, int]:
+    """Numbers from 0 that are equal where the masked values are, and how many were given out."""
+    share_of = np.empty(len(values), np.uint8)
+    for start in range(0, len(values), _GRAMS_AT_ONCE):
+        places = slice(start, start + _GRAMS_AT_ONCE)
+        share_of[places] = (values[places] & mask) % _KEY_SHARES
+    numbers, n_keys = np.empty(len(values), np.int32), 0
+    for share in range(_KEY_SHARES):
+        chosen = np.flatnonzero(share_of == share)
+        within, distinct = pd.factorize(values[chosen] & mask)
+        numbers[chosen] = within + n_keys
+        n_keys += len(distinct)
+    return numbers, n_keys
+
+
 def _weigh_evidence(
     reading: _Reading, labels: np.ndarray, texts: np.ndarray
 ) -> tuple[list[pd.Series], np.ndarray]:
@@ -147,22 +194,29 @@ def _weigh_evidence(
 
     The network trains on the latter, so that it meets evidence as weak as it is for a new text.
     """
-    by_key, left_out = [], np.zeros((2, len(reading.lengths), _CHANNELS), np.float32)
+    left_out = np.zeros((2, len(reading.lengths), _CHANNELS), np.float32)
     words_of = [np.unique(reading.tokens[reading.bounds[t] : reading.bounds[t + 1]]) for t in texts]
-    for channel, (keys, bounds) in enumerate(reading.channels()):
-        numbers, distinct = pd.factorize(keys)
-        counts = np.zeros((2, len(distinct)), np.int32)
+
+    def weigh(channel: int, values: np.ndarray, mask: np.uint64, bounds: np.ndarray) -> pd.Series:
+        numbers, n_keys = _number_keys(values, mask)
+        counts = np.zeros((2, n_keys), np.int32)
         for label, words in zip(labels[texts], words_of):
             held = numbers[arrays.ranges(bounds[words], bounds[words + 1] - bounds[words])]
             counts[label, held] += 1
-        clean, toxic = counts
-        prior = (toxic.sum() + 1) / (clean.sum() + 1)
-        evidence = pd.Series(_log_odds_at_least(toxic, clean, prior), distinct)
-        by_key.append(evidence[evidence > 0])
-        for label in (0, 1):
-            others = _log_odds_at_least(toxic - label, clean - (1 - label), prior)
-            left_out[label, :, channel] = np.maximum.reduceat(others[numbers], bounds[:-1])
-    return by_key, left_out
+        prior = (counts[1].sum() + 1) / (counts[0].sum() + 1)
+        found = [pd.Series([], values[:0].copy(), np.float32)]
+        for words in arrays.runs(np.diff(bounds), _GRAMS_AT_ONCE):
+            places, within = _stretch(bounds, words)
+            clean, toxic = counts.take(numbers[places], axis=1)
+            evidence = pd.Series(_log_odds_at_least(toxic, clean, prior), values[places] & mask)
+            found.append(evidence[evidence > 0])
+            for label in (0, 1):
+                others = _log_odds_at_least(toxic - label, clean - (1 - label), prior)
+                left_out[label, words, channel] = np.maximum.reduceat(others, within[:-1])
+        by_key = pd.concat(found)
+        return by_key[~by_key.index.duplicated()]
+
+    return [weigh(number, *channel) for number, channel in enumerate(reading.channels())], left_out
 
 
 def _learn_from(
@@ -193,7 +247,7 @@ def _learn_from(
     return gradients
 
 
-def _train(texts: pa.Array, labels: np.ndarray, seed: int) -> ToxicityModel:
+def _train(texts: pa.ChunkedArray, labels: np.ndarray, seed: int) -> ToxicityModel:
     reading, random = _Reading(texts), np.random.default_rng(seed)
     # Copies of one toxic text would turn all of its words into evidence.
     originals = reading.originals()
@@ -207,13 +261,14 @@ def _train(texts: pa.Array, labels: np.ndarray, seed: int) -> ToxicityModel:
 
     text, tokens = reading.windows()
     label = labels[text]
-    badness = np.where(tokens >= 0, left_out.sum(axis=2)[label, tokens], 0).max(axis=0)
+    totals, badness = left_out.sum(axis=2), np.zeros(len(text), np.float32)
+    for step in tokens:
+        np.maximum(badness, np.where(step >= 0, totals[label, step], 0), out=badness)
     for number, rate in enumerate(_RATES):
         if number:
-            vectors = model.word_vectors(reading, np.arange(len(reading.lengths)))
-            for kind in (0, 1):
-                features = np.hstack([left_out[kind], vectors])
-                badness[label == kind] = model.window_logits(features, tokens[:, label == kind])
+            for kind, known in enumerate(left_out):
+                alike = label == kind
+                badness[alike] = model.window_logits(reading, known, tokens[:, alike])
         worst = pd.Series(badness).groupby(text).idxmax()[originals].to_numpy()
         for batch in random.choice(worst, (_STEPS_PER_RATE, _BATCH_WINDOWS)):
             adam.step(_learn_from(model, reading, left_out, tokens[:, batch], label[batch]), rate)
@@ -257,8 +312,11 @@ def fit_toxicity(
     toxic ones. Null labels are skipped, and a document with both labels counts as toxic. Without
     examples of both kinds the model is undecided, and gives every text with words 0.5.
     """
-    sample = _sample(docs, labels, max_documents, max_bytes)
-    return _train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), seed)
+    with memory_returned():
+        sample = _sample(docs, labels, max_documents, max_bytes)
+        model = _train(sample["text"], sample["toxic"].to_numpy(), seed)
+        del sample
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
