@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -11,7 +12,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
 from tests.llm.gradients import assert_gradient
-from tillflow.llm import attention, language_model, queries, unigrams
+from tillflow.llm import attention, language_model, optimizer, queries, unigrams
 from tillflow.llm.language_model import Shape
 from tillflow.scratch import materialize
 
@@ -171,3 +172,27 @@ def test_the_chance_of_the_next_id_has_the_right_gradients_in_all_layers(tiny_mo
         whole = np.zeros_like(values)
         whole[rows.get(name, slice(None))] = gradients[name]
         assert_gradient(loss, values, whole)
+
+
+@pytest.mark.parametrize("width", [1, 3, 8])
+@pytest.mark.parametrize("kind", [np.float32, np.float64])
+def test_values_are_summed_into_their_rows_at_any_width(width, kind):
+    dice = np.random.default_rng(1)
+    values, rows = dice.integers(-9, 9, (width, 50)).astype(kind).T, dice.integers(0, 6, 50)
+    expected = [values[rows == row].sum(axis=0) for row in range(7)]
+    assert np.array_equal(optimizer.sums_by_row(values, rows, 7), expected)
+
+
+def test_the_work_of_scoring_does_not_grow_with_the_vocabulary():
+    def peak_bytes(n_ids: int) -> int:
+        counts = np.ones(n_ids, np.float32), np.ones((32, 32), np.float32)
+        model = language_model.counted_model(*counts, Shape(symbols=32, shared=4), seed=0)
+        scores_of(model, [1, 2, 3])
+        tracemalloc.start()
+        try:
+            scores_of(model, [1, 2, 3])
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(50_000) < 2 * peak_bytes(100)

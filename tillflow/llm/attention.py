@@ -4,13 +4,15 @@
 folds into the query's, and the value projection can follow the mixing. Order enters as a learned
 bias for each distance. The class of the next id is read from the block's `states`, and from what a
 place attended to times its own embedding. Those logits are added to the logarithms of a `prior`.
+
+Values within the block, `states` too, are (feature, place): numpy is slow on many short rows.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from tillflow.llm.optimizer import Weights, random_weights
+from tillflow.llm.optimizer import Weights, random_weights, row_sums, scaled_rows, sums_by_row
 
 OUTPUT_LAYER = ("output", "gated_output")
 # Keeps every power, and the sum of two such exponents, within 32-bit floats.
@@ -39,53 +41,82 @@ def _limited(exponents: np.ndarray) -> np.ndarray:
     return np.clip(exponents, -_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=exponents)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """The sums over the last axis as a column. On short rows a product is faster than `sum`."""
-    width = values.shape[-1]
-    return (values.reshape(-1, width) @ np.ones(width, values.dtype))[:, None]
+def _dots(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->j", one, other)
+
+
+def _by_window(values: np.ndarray, n_windows: int) -> np.ndarray:
+    """A view of (feature, place) values as (window, feature, place within the window)."""
+    return values.reshape(len(values), n_windows, -1).swapaxes(0, 1)
+
+
+def _by_place(values: np.ndarray, n_windows: int) -> np.ndarray:
+    """A copy of (feature, place) values as (window, place within the window, feature)."""
+    return np.ascontiguousarray(values.T).reshape(n_windows, -1, len(values))
+
+
+def _per_window(matrices: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Each window's matrix times its own columns of (feature, place) values."""
+    n_windows, n_rows, _ = matrices.shape
+    products = np.empty((n_rows, values.shape[1]), values.dtype)
+    np.matmul(matrices, _by_window(values, n_windows), out=_by_window(products, n_windows))
+    return products
 
 
 class Pass:
     """A forward pass that predicts after each of the last `asked` places of every window.
 
-    `prior` has a row of class probabilities for each row of the embedding table.
+    `prior` has rows of class probabilities: one for each row of the embedding table, unless
+    `prior_rows` names one for each asked place.
     """
 
-    def __init__(self, weights: Weights, prior: np.ndarray, inputs: np.ndarray, asked: int) -> None:
+    def __init__(
+        self,
+        weights: Weights,
+        prior: np.ndarray,
+        inputs: np.ndarray,
+        asked: int,
+        prior_rows: np.ndarray | None = None,
+    ) -> None:
         self._weights, self._inputs = weights, inputs
         self._seen = weights["embedding"].take(inputs, axis=0)
-        n_windows, window, width = self._seen.shape
-        self._keys = np.ascontiguousarray(self._seen.mT)
-        self._own = self._seen[:, -asked:].reshape(-1, width)
-        self._queries = (self._own @ weights["query"]).reshape(n_windows, asked, width)
+        _, window, width = self._seen.shape
+        self._own = self._seen[:, -asked:].transpose(2, 0, 1).reshape(width, -1)
+        self._queries = weights["query"].T @ self._own
 
-        self._distances = np.arange(window - asked, window)[:, None] - np.arange(window)
+        self._distances = np.arange(window - asked, window) - np.arange(window)[:, None]
         order = _limited(weights["distance"][self._distances])
-        relevance = _limited(self._queries @ self._keys)
-        relevance += np.where(self._distances >= 0, order, -np.inf)
-        self._heed = np.exp(relevance, out=relevance)
-        self._scale = 1 / _row_sums(self._heed)
-        self._attended = (self._heed @ self._seen).reshape(-1, width) * self._scale
-
-        mixed = self._own + self._attended @ weights["value"]
-        self._norm = 1 / np.sqrt(_row_sums(mixed * mixed) / width + 1e-5)
+        relevance = _limited(_per_window(self._seen, self._queries)).reshape(window, -1, asked)
+        relevance += np.where(self._distances >= 0, order, -np.inf)[:, None]
+        self._heed = np.exp(relevance, out=relevance).reshape(window, -1)
+        self._scale = 1 / self._heed.sum(axis=0)
+        self._attended = _per_window(self._seen.mT, self._heed)
+        self._attended *= self._scale
+
+        mixed = weights["value"].T @ self._attended
+        mixed += self._own
+        self._norm = 1 / np.sqrt(_dots(mixed, mixed) / width + 1e-5)
         self._normed = mixed * self._norm
-        self._inner = np.maximum(self._normed @ weights["expand"], 0)
-        self.states = mixed + self._inner @ weights["contract"]
-
-        self._gated = self._attended * self._own
-        logits = self.states @ weights["output"]
-        logits += self._gated @ weights["gated_output"]
+        self._inner = weights["expand"].T @ self._normed
+        np.maximum(self._inner, 0, out=self._inner)
+        self._read = np.empty((2 * width, mixed.shape[1]), mixed.dtype)
+        self.states = np.matmul(weights["contract"].T, self._inner, out=self._read[:width])
+        self.states += mixed
+
+        np.multiply(self._attended, self._own, out=self._read[width:])
+        self._output = np.concatenate([weights[name] for name in OUTPUT_LAYER])
+        logits = self._read.T @ self._output
         self._odds = np.exp(_limited(logits), out=logits)
-        self._odds *= prior.take(inputs[:, -asked:].ravel(), axis=0)
-        self._total = _row_sums(self._odds)
+        prior_rows = inputs[:, -asked:] if prior_rows is None else prior_rows
+        self._odds *= prior.take(prior_rows.ravel(), axis=0)
+        self._total = row_sums(self._odds)
 
     def _cells(self, classes: np.ndarray) -> np.ndarray:
         return np.arange(0, self._odds.size, self._odds.shape[1]) + classes.ravel()
 
     def probabilities(self, classes: np.ndarray) -> np.ndarray:
         """Of the given (window, asked) classes."""
-        return (self._odds.take(self._cells(classes)) / self._total.ravel()).reshape(classes.shape)
+        return (self._odds.take(self._cells(classes)) / self._total).reshape(classes.shape)
 
     def gradients(
         self,
@@ -93,43 +124,53 @@ class Pass:
         counted: np.ndarray,
         deep: bool = True,
         d_states: np.ndarray | float = 0.0,
+        used: tuple[np.ndarray, np.ndarray] | None = None,
     ) -> Weights:
         """Of the cross-entropy, summed where `counted`. Unless `deep`, by `OUTPUT_LAYER` alone.
 
         `d_states` is the gradient by `states` of any further loss that was computed from them.
+        Given the `used_rows` of the inputs as `used`, the embedding's gradient covers only those.
         """
-        weights, by_window = self._weights, self._queries.shape
-        d_logits = self._odds * (counted.reshape(-1, 1) / self._total)
+        weights, (n_windows, _, width) = self._weights, self._seen.shape
+        d_logits = scaled_rows(self._odds, counted.ravel() / self._total)
         d_logits.ravel()[self._cells(classes)] -= counted.ravel()
-        of_output = dict(zip(OUTPUT_LAYER, (self.states.T @ d_logits, self._gated.T @ d_logits)))
+        of_output = dict(zip(OUTPUT_LAYER, (self._read @ d_logits).reshape(2, width, -1)))
         if not deep:
             return of_output
 
-        d_states = d_states + d_logits @ weights["output"].T
-        d_inner = (d_states @ weights["contract"].T) * (self._inner > 0)
-        d_normed = d_inner @ weights["expand"].T
-        along = _row_sums(d_normed * self._normed) / by_window[2]
-        d_mixed = d_states + (d_normed - self._normed * along) * self._norm
-
-        d_gated = d_logits @ weights["gated_output"].T
-        d_sums = (d_mixed @ weights["value"].T + d_gated * self._own) * self._scale
-
-        d_relevance = d_sums.reshape(by_window) @ self._keys
-        d_relevance -= _row_sums(d_sums * self._attended).reshape(*by_window[:2], 1)
+        d_read = self._output @ d_logits.T
+        d_read[:width] += d_states
+        d_states, d_gated = d_read[:width], d_read[width:]
+        # Freed as soon as they have served, so the next array takes memory that is still cached.
+        del d_logits
+        d_inner = weights["contract"] @ d_states
+        d_inner *= self._inner > 0
+        d_mixed = weights["expand"] @ d_inner
+        d_mixed -= self._normed * (_dots(d_mixed, self._normed) / width)
+        d_mixed *= self._norm
+        d_mixed += d_states
+        of_feed_forward = {"expand": self._normed @ d_inner.T, "contract": self._inner @ d_states.T}
+        del d_inner
+
+        d_sums = weights["value"] @ d_mixed
+        d_sums += d_gated * self._own
+        d_sums *= self._scale
+        d_relevance = _per_window(self._seen, d_sums)
+        d_relevance -= _dots(d_sums, self._attended)
         d_relevance *= self._heed
-        d_queries = (d_relevance @ self._seen).reshape(self._own.shape)
-        d_own = d_mixed + d_gated * self._attended + d_queries @ weights["query"].T
-        d_seen = self._heed.mT @ d_sums.reshape(by_window)
-        d_seen += d_relevance.mT @ self._queries
-        d_seen[:, -by_window[1] :] += d_own.reshape(by_window)
-
-        inputs, n_inputs = self._inputs.ravel(), len(weights["embedding"])
-        by_feature = d_seen.reshape(len(inputs), -1).T
-        return of_output | {
-            "embedding": np.array([np.bincount(inputs, d, n_inputs) for d in by_feature]).T,
-            "query": self._own.T @ d_queries,
-            "value": self._attended.T @ d_mixed,
-            "expand": self._normed.T @ d_inner,
-            "contract": self._inner.T @ d_states,
-            "distance": np.bincount(abs(self._distances).ravel(), d_relevance.sum(axis=0).ravel()),
+        d_queries = _per_window(self._seen.mT, d_relevance)
+        d_own = weights["query"] @ d_queries
+        d_own += d_mixed
+        d_own += d_gated * self._attended
+        d_seen = _by_window(self._heed, n_windows) @ _by_place(d_sums, n_windows)
+        d_seen += _by_window(d_relevance, n_windows) @ _by_place(self._queries, n_windows)
+        d_seen[:, -classes.shape[1] :] += _by_place(d_own, n_windows)
+
+        rows, places = used or (weights["embedding"], self._inputs)
+        by_distance = np.ones(n_windows, d_own.dtype) @ d_relevance.reshape(-1, *classes.shape)
+        return of_output | of_feed_forward | {
+            "embedding": sums_by_row(d_seen.reshape(places.size, -1), places.ravel(), len(rows)),
+            "query": self._own @ d_queries.T,
+            "value": self._attended @ d_mixed.T,
+            "distance": np.bincount(abs(self._distances).ravel(), by_distance.ravel()),
         }

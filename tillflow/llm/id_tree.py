@@ -7,28 +7,30 @@ with the network's state is added to the log odds that the fork starts from.
 from __future__ import annotations
 
 import heapq
+import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from tillflow.llm import arrays
-from tillflow.llm.optimizer import sigmoid, used_rows
+from tillflow.llm.optimizer import row_sums, scaled_rows, sigmoid, sums_by_row, used_rows
 
 
 @dataclass(frozen=True)
 class IdTree:
     """Each id's path as a flat list of `turns`: twice the fork's number, plus 1 for a right turn.
 
-    A fork's starting log odds of a left turn lie in `odds`, from its `odds_start` on: one for each
-    previous symbol if it is `between_symbols`, and otherwise a single one.
+    `odds` holds the starting log odds of a left turn: once for the first `n_within` forks, which
+    part the ids of one symbol, and then for the `n_between` others after each previous symbol.
     """
 
     turns: np.ndarray
     starts: np.ndarray
     depths: np.ndarray
     odds: np.ndarray
-    odds_start: np.ndarray
-    between_symbols: np.ndarray
+    n_within: int
+    n_between: int
 
 
 def build_tree(
@@ -47,14 +49,15 @@ def build_tree(
         return heap[0][1]
 
     roots = np.array([join(np.flatnonzero(id_symbol == symbol)) for symbol in range(len(chances))])
-    odds = [np.log([mass[left] / mass[right] for left, right in forks], dtype=np.float32)]
+    within = np.log([mass[left] / mass[right] for left, right in forks], dtype=np.float32)
     n_within = len(forks)
     for number in np.unique(symbol_class):
         join(roots[symbol_class == number])
     below = dict(zip(roots.tolist(), chances.T))
-    for node, (left, right) in enumerate(forks[n_within:], n_ids + n_within):
-        odds.append(np.log(below[left] / below[right]))
-        below[node] = below.pop(left) + below.pop(right)
+    between = np.empty((len(chances), len(forks) - n_within), np.float32)
+    for fork, (left, right) in enumerate(forks[n_within:]):
+        between[:, fork] = np.log(below[left] / below[right])
+        below[n_ids + n_within + fork] = below.pop(left) + below.pop(right)
 
     # The last entry is no node. Paths that have reached their class stay there.
     turn_to = np.full(len(mass) + 1, -1, np.int32)
@@ -63,19 +66,23 @@ def build_tree(
     while levels[-1].max() >= 0:
         levels.append(turn_to[np.where(levels[-1] >= 0, n_ids + levels[-1] // 2, -1)])
     paths = np.stack(levels, axis=1)
-    depths, between_symbols = (paths >= 0).sum(axis=1), np.arange(len(forks)) >= n_within
+    depths = (paths >= 0).sum(axis=1, dtype=np.int16)
     return IdTree(
         turns=paths[paths >= 0],
         starts=arrays.bounds_of(depths)[:-1],
         depths=depths,
-        odds=np.concatenate(odds, dtype=np.float32),
-        odds_start=arrays.bounds_of(np.where(between_symbols, len(chances), 1))[:-1],
-        between_symbols=between_symbols,
+        odds=np.append(within, between),
+        n_within=n_within,
+        n_between=len(forks) - n_within,
     )
 
 
 class Descent:
-    """The way from their classes to `ids`, each with a state and a previous symbol. -1 is no id."""
+    """The way from their classes to `ids`, each with a state and a previous symbol. -1 is no id.
+
+    States are (feature, id). Turns are taken level by level with the deepest ids first, so the ids
+    of a level are a prefix of those of the level before, and sums by id are sums of slices.
+    """
 
     def __init__(
         self,
@@ -86,31 +93,51 @@ class Descent:
         ids: np.ndarray,
     ) -> None:
         depths = tree.depths.take(ids) * (ids >= 0)
-        self._n_ids, self._n_forks, self._owners = len(ids), len(vectors), arrays.owners(depths)
-        shifts = tree.starts.take(ids) - arrays.bounds_of(depths)[:-1]
-        turns = tree.turns.take(shifts.take(self._owners) + np.arange(len(self._owners)))
+        self._order = np.argsort(-depths, kind="stable")
+        self._level_sizes = sizes = (len(ids) - np.bincount(depths).cumsum()).tolist()
+        self._owners = np.concatenate([self._order[:size] for size in sizes])
+        starts = tree.starts.take(ids.take(self._order))
+        turns = tree.turns[np.concatenate([starts[:n] + level for level, n in enumerate(sizes)])]
         self._forks = (turns >> 1).astype(np.intp)
         self._signs = (1 - 2 * (turns & 1)).astype(np.float32)
-        self._vectors = vectors.take(self._forks, axis=0)
-        self._states = states.take(self._owners, axis=0)
-        context = previous.take(self._owners) * tree.between_symbols.take(self._forks)
-        logits = (self._vectors * self._states) @ np.ones(states.shape[1], states.dtype)
-        logits += tree.odds.take(tree.odds_start.take(self._forks) + context)
-        self._margins = logits * self._signs
+        self._vectors, self._states = vectors, np.ascontiguousarray(states.T)
+
+        self._margins = self._products()
+        cells = (previous * tree.n_between)[self._owners]
+        cells *= self._forks >= tree.n_within
+        cells += self._forks
+        self._margins += tree.odds.take(cells)
+        self._margins *= self._signs
+
+    def _levels(self, of_turns: np.ndarray) -> Iterator[np.ndarray]:
+        for size, end in zip(self._level_sizes, itertools.accumulate(self._level_sizes)):
+            yield of_turns[end - size : end]
+
+    def _products(self) -> np.ndarray:
+        """Of each turn's vector with its id's state."""
+        terms = self._vectors.take(self._forks, axis=0)
+        states = self._states.take(self._order, axis=0)
+        for level in self._levels(terms):
+            level *= states[: len(level)]
+        return row_sums(terms)
+
+    def _by_id(self, of_turns: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(self._order), *of_turns.shape[1:]), of_turns.dtype)
+        for level in self._levels(of_turns):
+            sums[: len(level)] += level
+        ranks = np.empty_like(self._order)
+        ranks[self._order] = np.arange(len(ranks))
+        return sums.take(ranks, axis=0)
 
     def log_probabilities(self) -> np.ndarray:
         """The log10 probability of each id within its class."""
         of_turns = np.minimum(self._margins, 0) - np.log(1 + np.exp(-abs(self._margins)))
-        return np.bincount(self._owners, of_turns, self._n_ids) / np.log(10)
+        return np.bincount(self._owners, of_turns, len(self._order)) / np.log(10)
 
     def gradients(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the cross-entropy: by the states, and the forks passed with that by their vectors."""
         d_logits = -self._signs * sigmoid(-self._margins)
-
-        def summed(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
-            sums = [np.bincount(rows, feature * d_logits, n_rows) for feature in values.T]
-            return np.stack(sums, axis=1, dtype=values.dtype)
-
-        forks, places = used_rows(self._forks, self._n_forks)
-        d_states = summed(self._vectors, self._owners, self._n_ids)
-        return d_states, forks, summed(self._states, places, len(forks))
+        d_states = self._by_id(scaled_rows(self._vectors.take(self._forks, axis=0), d_logits))
+        forks, places = used_rows(self._forks, len(self._vectors))
+        d_vectors = scaled_rows(self._states.take(self._owners, axis=0), d_logits)
+        return np.ascontiguousarray(d_states.T), forks, sums_by_row(d_vectors, places, len(forks))

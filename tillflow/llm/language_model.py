@@ -98,7 +98,9 @@ def context_windows(
     counts = -(-lengths // shape.stride)
     firsts = arrays.bounds_of(shape.window + counts * shape.stride)
     laid_out = np.full(firsts[-1], -1, np.int32)
-    laid_out[arrays.ranges(firsts[:-1] + shape.window, lengths)] = ids
+    gaps = np.diff(firsts[:-1] + shape.window - bounds[:-1], prepend=0)
+    filled = np.tile([False, True], len(lengths)).repeat(np.column_stack([gaps, lengths]).ravel())
+    laid_out[: len(filled)][filled] = ids
     starts = np.repeat(firsts[:-1], counts) + arrays.ranges(1, counts) * shape.stride - 1
     return sliding_window_view(laid_out, shape.window + 1)[starts], arrays.bounds_of(counts)
 
@@ -124,12 +126,11 @@ class Prediction:
 
     def __init__(self, predictor: Predictor, spans: np.ndarray) -> None:
         weights, id_symbol, stride = predictor.weights, predictor.id_symbol, predictor.shape.stride
-        self._ids_read, inputs = used_rows(spans[:, :-1], len(id_symbol))
-        read = {"embedding": weights["embedding"].take(self._ids_read, axis=0)}
-        prior = predictor.prior.take(id_symbol.take(self._ids_read), axis=0)
-        self._block = attention.Pass(weights | read, prior, inputs, stride)
+        self._inputs, self._n_ids = spans[:, :-1].astype(np.intp), len(id_symbol)
+        previous = id_symbol.take(self._inputs[:, -stride:])
+        self._block = attention.Pass(weights, predictor.prior, self._inputs, stride, previous)
 
-        targets, previous = spans[:, -stride:], id_symbol.take(spans[:, -stride - 1 : -1])
+        targets = spans[:, -stride:].astype(np.intp)
         self._classes, self._counted = predictor.id_class.take(targets), targets >= 0
         self._descent = id_tree.Descent(
             predictor.tree, weights["forks"], self._block.states, previous.ravel(), targets.ravel()
@@ -144,8 +145,9 @@ class Prediction:
     def gradients(self) -> tuple[Weights, dict[str, np.ndarray]]:
         """Of the cross-entropy by all weights, and the rows that those of the two tables cover."""
         d_states, forks, d_forks = self._descent.gradients()
-        of_block = self._block.gradients(self._classes, self._counted, d_states=d_states)
-        return of_block | {"forks": d_forks}, {"embedding": self._ids_read, "forks": forks}
+        used = used_rows(self._inputs, self._n_ids)
+        of_block = self._block.gradients(self._classes, self._counted, d_states=d_states, used=used)
+        return of_block | {"forks": d_forks}, {"embedding": used[0], "forks": forks}
 
 
 def _pair_cells(
@@ -227,7 +229,7 @@ def counted_model(
     tree = id_tree.build_tree(frequency, id_symbol, classes, chances)
     sizes = len(id_counts), shape.classes, shape.window, shape.width
     weights = attention.initial_weights(*sizes, seed)
-    weights["forks"] = np.zeros((len(tree.odds_start), shape.width), np.float32)
+    weights["forks"] = np.zeros((tree.n_within + tree.n_between, shape.width), np.float32)
     return LanguageModel(Predictor(shape, id_symbol, classes[id_symbol], prior, tree, weights))
 
 

@@ -13,6 +13,26 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
+def row_sums(values: np.ndarray) -> np.ndarray:
+    """On short rows a product is faster than `sum`."""
+    return values @ np.ones(values.shape[1], values.dtype)
+
+
+def scaled_rows(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Each row times its factor. On short rows this is faster than broadcasting."""
+    return np.einsum("ij,i->ij", values, factors)
+
+
+def sums_by_row(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """A table of zeros, with each row of `values` added to the one that `rows` names for it."""
+    sums = np.zeros((n_rows, values.shape[1]), values.dtype)
+    # Read as one complex number, two columns are added in a single pass.
+    cell = values.dtype if values.shape[1] % 2 else np.result_type(values.dtype, np.complex64)
+    for total, column in zip(sums.view(cell).T, np.ascontiguousarray(values).view(cell).T):
+        np.add.at(total, rows, column)
+    return sums
+
+
 def random_weights(shapes: dict[str, tuple[int, ...]], seed: int) -> Weights:
     """Normal values scaled by the width of the last axis. A single column is a bias, and is 0."""
     random = np.random.default_rng(seed)
@@ -48,8 +68,9 @@ class RowAdagrad:
         self._squares = np.ones(len(table), table.dtype)
 
     def step(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
-        self._squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
-        change = gradient * (rate / np.sqrt(self._squares[rows]))[:, None]
+        squares = self._squares.take(rows) + row_sums(gradient * gradient) / gradient.shape[1]
+        self._squares[rows] = squares
+        change = scaled_rows(gradient, rate / np.sqrt(squares))
         self.table[rows] = self.table.take(rows, axis=0) - change
 
 

@@ -66,13 +66,17 @@ class WordCache:
 
     def _blobs(self, words: pa.Array) -> pa.Array:
         """The ids of each of some distinct words, as a binary value."""
-        met = self._known.filter(pc.is_in(self._known["word"], words))
-        new = words.filter(pc.invert(pc.is_in(words, met["word"])))
+        places = pc.index_in(self._known["word"], words)
+        met = self._known["ids"].filter(places.is_valid())
+        sources = np.full(len(words), -1)
+        sources[places.drop_null().to_numpy()] = np.arange(len(met))
+        unmet = np.flatnonzero(sources < 0)
+        sources[unmet] = len(met) + np.arange(len(unmet))
+        new = words.take(unmet)
         encoded = self._encode_words(new.to_numpy(zero_copy_only=False).tolist())
         fresh = pa.table({"word": new, "ids": arrays.as_blobs(*encoded)})
         self._remember(fresh)
-        both = pa.concat_tables([met, fresh])
-        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
+        return pa.concat_arrays([*met.chunks, fresh["ids"].combine_chunks()]).take(sources)
 
     def encode(self, words: pa.DictionaryArray, bounds: np.ndarray) -> Encoded:
         """The ids of words that are bounded by text, and the ids' own bounds by text."""
