@@ -196,3 +196,29 @@ def test_the_work_of_scoring_does_not_grow_with_the_vocabulary():
             tracemalloc.stop()
 
     assert peak_bytes(50_000) < 2 * peak_bytes(100)
+
+
+@pytest.mark.parametrize("n_rows", [1, 7, 8, 9, 1_001])
+def test_only_the_used_rows_of_a_table_are_moved(n_rows):
+    indices = np.append(np.random.default_rng(1).integers(0, n_rows, 5), -1).reshape(2, 3)
+    rows, places = optimizer.used_rows(indices, n_rows)
+    assert np.array_equal(rows, np.unique(indices % n_rows))
+    assert np.array_equal(rows[places], indices % n_rows)
+
+    adagrad = optimizer.RowAdagrad(np.zeros((n_rows, 3), np.float32))
+    adagrad.step(rows, np.tile(np.float32([1, 2, 2]), (len(rows), 1)), rate=2)
+    expected = [[-1, -2, -2] if row in rows else [0, 0, 0] for row in range(n_rows)]
+    assert adagrad.table.tolist() == expected
+
+
+def test_many_windows_at_once_give_the_gradients_of_a_few_at_a_time():
+    dice = np.random.default_rng(1)
+    shapes = attention.initial_weights(6, 3, 4, 2, 0)
+    weights = {name: dice.normal(size=values.shape) for name, values in shapes.items()}
+    prior, inputs = dice.dirichlet(np.ones(3), 6), dice.integers(0, 6, (1_500, 4))
+
+    def gradients(windows: np.ndarray) -> np.ndarray:
+        forward, asked = attention.Pass(weights, prior, windows, 3), windows[:, 1:]
+        return optimizer.flatten(forward.gradients(asked % 3, asked > 0))
+
+    assert gradients(inputs) == pytest.approx(sum(map(gradients, np.split(inputs, 5))), abs=0.05)

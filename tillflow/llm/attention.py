@@ -18,6 +18,8 @@ OUTPUT_LAYER = ("output", "gated_output")
 # Keeps every power, and the sum of two such exponents, within 32-bit floats.
 _EXPONENT_LIMIT = 30
 _EXPANSION = 2
+# BLAS multiplies small matrices as they lie, and first copies larger ones.
+_PLACES_PER_PRODUCT = 2_048
 
 
 def initial_weights(n_inputs: int, classes: int, window: int, width: int, seed: int) -> Weights:
@@ -38,6 +40,8 @@ def initial_weights(n_inputs: int, classes: int, window: int, width: int, seed:
 
 
 def _limited(exponents: np.ndarray) -> np.ndarray:
+    if -_EXPONENT_LIMIT <= exponents.min() and exponents.max() <= _EXPONENT_LIMIT:
+        return exponents
     return np.clip(exponents, -_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=exponents)
 
 
@@ -45,6 +49,11 @@ def _dots(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->j", one, other)
 
 
+def _stretches(n_places: int) -> list[slice]:
+    starts = range(0, n_places, _PLACES_PER_PRODUCT)
+    return [slice(start, start + _PLACES_PER_PRODUCT) for start in starts]
+
+
 def _by_window(values: np.ndarray, n_windows: int) -> np.ndarray:
     """A view of (feature, place) values as (window, feature, place within the window)."""
     return values.reshape(len(values), n_windows, -1).swapaxes(0, 1)
@@ -80,14 +89,14 @@ class Pass:
     ) -> None:
         self._weights, self._inputs = weights, inputs
         self._seen = weights["embedding"].take(inputs, axis=0)
-        _, window, width = self._seen.shape
+        n_windows, window, width = self._seen.shape
         self._own = self._seen[:, -asked:].transpose(2, 0, 1).reshape(width, -1)
         self._queries = weights["query"].T @ self._own
 
         self._distances = np.arange(window - asked, window) - np.arange(window)[:, None]
         order = _limited(weights["distance"][self._distances])
         relevance = _limited(_per_window(self._seen, self._queries)).reshape(window, -1, asked)
-        relevance += np.where(self._distances >= 0, order, -np.inf)[:, None]
+        relevance += np.where(self._distances >= 0, order, -np.inf)[:, None].repeat(n_windows, 1)
         self._heed = np.exp(relevance, out=relevance).reshape(window, -1)
         self._scale = 1 / self._heed.sum(axis=0)
         self._attended = _per_window(self._seen.mT, self._heed)
@@ -105,7 +114,9 @@ class Pass:
 
         np.multiply(self._attended, self._own, out=self._read[width:])
         self._output = np.concatenate([weights[name] for name in OUTPUT_LAYER])
-        logits = self._read.T @ self._output
+        logits = np.empty((mixed.shape[1], self._output.shape[1]), mixed.dtype)
+        for stretch in _stretches(len(logits)):
+            np.matmul(self._read.T[stretch], self._output, out=logits[stretch])
         self._odds = np.exp(_limited(logits), out=logits)
         prior_rows = inputs[:, -asked:] if prior_rows is None else prior_rows
         self._odds *= prior.take(prior_rows.ravel(), axis=0)
@@ -138,7 +149,9 @@ class Pass:
         if not deep:
             return of_output
 
-        d_read = self._output @ d_logits.T
+        d_read, output = np.empty_like(self._read), np.asfortranarray(self._output)
+        for stretch in _stretches(len(d_logits)):
+            np.matmul(output, d_logits[stretch].T, out=d_read[:, stretch])
         d_read[:width] += d_states
         d_states, d_gated = d_read[:width], d_read[width:]
         # Freed as soon as they have served, so the next array takes memory that is still cached.

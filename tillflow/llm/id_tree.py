@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from tillflow.llm import arrays
-from tillflow.llm.optimizer import row_sums, scaled_rows, sigmoid, sums_by_row, used_rows
+from tillflow.llm.optimizer import along_rows, row_sums, sigmoid, sums_by_row, used_rows
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ def build_tree(
     while levels[-1].max() >= 0:
         levels.append(turn_to[np.where(levels[-1] >= 0, n_ids + levels[-1] // 2, -1)])
     paths = np.stack(levels, axis=1)
-    depths = (paths >= 0).sum(axis=1, dtype=np.int16)
+    depths = (paths >= 0).sum(axis=1, dtype=np.min_scalar_type(len(levels)))
     return IdTree(
         turns=paths[paths >= 0],
         starts=arrays.bounds_of(depths)[:-1],
@@ -93,20 +93,24 @@ class Descent:
         ids: np.ndarray,
     ) -> None:
         depths = tree.depths.take(ids) * (ids >= 0)
-        self._order = np.argsort(-depths, kind="stable")
+        self._order = np.argsort(~depths, kind="stable")
         self._level_sizes = sizes = (len(ids) - np.bincount(depths).cumsum()).tolist()
         self._owners = np.concatenate([self._order[:size] for size in sizes])
-        starts = tree.starts.take(ids.take(self._order))
-        turns = tree.turns[np.concatenate([starts[:n] + level for level, n in enumerate(sizes)])]
+        places = tree.starts.take(ids).take(self._owners)
+        places += np.arange(len(sizes)).repeat(sizes)
+        turns = tree.turns.take(places)
         self._forks = (turns >> 1).astype(np.intp)
         self._signs = (1 - 2 * (turns & 1)).astype(np.float32)
-        self._vectors, self._states = vectors, np.ascontiguousarray(states.T)
 
-        self._margins = self._products()
-        cells = (previous * tree.n_between)[self._owners]
-        cells *= self._forks >= tree.n_within
+        cells = (previous * tree.n_between).take(self._owners)
+        cells *= turns >= 2 * tree.n_within
         cells += self._forks
-        self._margins += tree.odds.take(cells)
+        odds = tree.odds.take(cells)
+        del places, turns, cells
+
+        self._vectors, self._states = vectors, np.ascontiguousarray(states.T)
+        self._margins = self._products()
+        self._margins += odds
         self._margins *= self._signs
 
     def _levels(self, of_turns: np.ndarray) -> Iterator[np.ndarray]:
@@ -124,7 +128,8 @@ class Descent:
     def _by_id(self, of_turns: np.ndarray) -> np.ndarray:
         sums = np.zeros((len(self._order), *of_turns.shape[1:]), of_turns.dtype)
         for level in self._levels(of_turns):
-            sums[: len(level)] += level
+            deep_enough = sums[: len(level)]
+            deep_enough += level
         ranks = np.empty_like(self._order)
         ranks[self._order] = np.arange(len(ranks))
         return sums.take(ranks, axis=0)
@@ -136,8 +141,11 @@ class Descent:
 
     def gradients(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the cross-entropy: by the states, and the forks passed with that by their vectors."""
-        d_logits = -self._signs * sigmoid(-self._margins)
-        d_states = self._by_id(scaled_rows(self._vectors.take(self._forks, axis=0), d_logits))
+        d_logits = along_rows(-self._signs * sigmoid(-self._margins), self._vectors)
+        terms = self._vectors.take(self._forks, axis=0)
+        terms *= d_logits
+        d_states = self._by_id(terms)
+        del terms
+        d_vectors = np.multiply(d_logits, self._states.take(self._owners, axis=0), out=d_logits)
         forks, places = used_rows(self._forks, len(self._vectors))
-        d_vectors = scaled_rows(self._states.take(self._owners, axis=0), d_logits)
         return np.ascontiguousarray(d_states.T), forks, sums_by_row(d_vectors, places, len(forks))

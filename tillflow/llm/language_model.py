@@ -78,8 +78,8 @@ def with_subword_ids(docs: DataFrame, vocabulary: str = VOCABULARY) -> DataFrame
     def encode(texts: pa.Array) -> pa.Array:
         tokenizer = subwords.load(subwords.ByteRankTokenizer, shared.value)
         words, bounds = arrays.split_words(pc.ascii_lower(texts))
-        ids, bounds = tokenizer.encode(words.dictionary_encode(), bounds)
-        ended = np.insert(ids.astype(ID_TYPE), bounds[1:], tokenizer.end_id)
+        ids, bounds = tokenizer.encode(words, bounds)
+        ended = np.insert(ids.astype(ID_TYPE, copy=False), bounds[1:], tokenizer.end_id)
         return arrays.as_blobs(ended, bounds + np.arange(len(bounds)))
 
     ids_of = batch_udf(docs.sparkSession, encode, "binary", subwords.TEXT_BYTES_PER_CALL)

@@ -18,9 +18,17 @@ def row_sums(values: np.ndarray) -> np.ndarray:
     return values @ np.ones(values.shape[1], values.dtype)
 
 
+def along_rows(factors: np.ndarray, like: np.ndarray) -> np.ndarray:
+    """Each factor repeated to a row of `like`. On short rows this is faster than broadcasting."""
+    width = like.shape[1]
+    return factors.astype(like.dtype, copy=False).repeat(width).reshape(-1, width)
+
+
 def scaled_rows(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """Each row times its factor. On short rows this is faster than broadcasting."""
-    return np.einsum("ij,i->ij", values, factors)
+    """Each row times its factor."""
+    scaled = along_rows(factors, values)
+    scaled *= values
+    return scaled
 
 
 def sums_by_row(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
@@ -70,15 +78,21 @@ class RowAdagrad:
     def step(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
         squares = self._squares.take(rows) + row_sums(gradient * gradient) / gradient.shape[1]
         self._squares[rows] = squares
-        change = scaled_rows(gradient, rate / np.sqrt(squares))
-        self.table[rows] = self.table.take(rows, axis=0) - change
+        changed = self.table.take(rows, axis=0)
+        changed -= scaled_rows(gradient, rate / np.sqrt(squares))
+        # Read as a single item, a row is stored in one move.
+        row = np.dtype((np.void, self.table.strides[0]))
+        self.table.view(row).put(rows, changed.view(row))
 
 
 def used_rows(indices: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows of a table that `indices` name, and each index's place among those."""
-    used, places = np.zeros(n_rows, bool), np.empty(n_rows, np.intp)
-    used[indices] = True
-    rows = np.flatnonzero(used)
+    eights, places = np.zeros(-(-n_rows // 8), np.uint64), np.empty(n_rows, np.intp)
+    eights.view(bool)[:n_rows][indices.ravel()] = True
+    # Few rows are used, so their marks are first searched eight at a time.
+    marked = np.flatnonzero(eights > 0)
+    within = np.flatnonzero(eights.take(marked).view(bool))
+    rows = marked.take(within >> 3) * 8 + (within & 7)
     places[rows] = np.arange(len(rows))
     return rows, places.take(indices)
 

@@ -21,11 +21,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillflow.llm import arrays
+from tillflow.llm.word_index import WordIndex
 
 ID_TYPE = np.dtype("<u4")
 # About 45 MB for each Python worker. Longer words than these are not worth remembering.
 CACHED_WORDS = 1_200_000
 _CACHED_WORD_BYTES = 48
+# Room for so many ids is set aside at once. It takes up memory only as it is filled.
+_RESERVED_IDS = 2**25
 # Each call reads all the cached words once, so calls should be few.
 TEXT_BYTES_PER_CALL = 5 * 2**20
 _WORDS_PER_CALL = 256
@@ -85,6 +88,59 @@ class WordCache:
         return ids, id_bounds[bounds]
 
 
+def _continued(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """The buffer with the values from `start` on. If it is too short, a roomier copy of it."""
+    if start + len(values) > len(buffer):
+        kept, buffer = buffer[:start], np.empty(2 * start + len(values), buffer.dtype)
+        buffer[:start] = kept
+    buffer[start : start + len(values)] = values
+    return buffer
+
+
+class IndexedWordCache:
+    """A `WordCache` that spends more memory so as not to read all its words in each call.
+
+    That pays where `encode_words` is fast, and finding the words is most of the work.
+    """
+
+    def __init__(self, encode_words: Callable[[list[str]], Encoded], id_type: np.dtype) -> None:
+        self._encode_words = encode_words
+        self._known = WordIndex(CACHED_WORDS)
+        self._ids = np.empty(_RESERVED_IDS, id_type)
+        self._offsets = np.zeros(CACHED_WORDS * 5 // 4 + 1, np.int32)
+
+    def _known_and(self, new: pa.Array) -> pa.Array:
+        """The ids of each known word, and then those of each new one, as binary values."""
+        ids, bounds = self._encode_words(new.to_numpy(zero_copy_only=False).tolist())
+        n_known, id_bytes = len(self._known), self._ids.itemsize
+        n_ids = int(self._offsets[n_known]) // id_bytes
+        self._ids = _continued(self._ids, n_ids, ids)
+        self._offsets = _continued(self._offsets, n_known, (n_ids + bounds) * id_bytes)
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._ids)]
+        return pa.Array.from_buffers(pa.binary(), n_known + len(new), buffers)
+
+    def _remember(self, words: pa.Array) -> None:
+        """Keep the ids of these new words, which follow those of the known ones, while they fit."""
+        self._known.add(words[: CACHED_WORDS - len(self._known)])
+        if len(self._known) == CACHED_WORDS:
+            # Frequent words are met early, so the later entries make room.
+            self._known.keep_first(CACHED_WORDS * 3 // 4)
+
+    def encode(self, words: pa.Array, bounds: np.ndarray) -> Encoded:
+        """The ids of words that are bounded by text, and the ids' own bounds by text."""
+        numbers = self._known.find(words)
+        unmet = np.flatnonzero(numbers < 0)
+        distinct = words.take(unmet).dictionary_encode()
+        long = arrays.byte_lengths(distinct.dictionary) > _CACHED_WORD_BYTES
+        short_first = np.argsort(long, kind="stable")
+        new = distinct.dictionary.take(short_first)
+        numbers[unmet] = len(self._known) + np.argsort(short_first)[distinct.indices.to_numpy()]
+
+        ids, id_bounds = arrays.from_blobs(self._known_and(new).take(numbers), self._ids.dtype)
+        self._remember(new[: len(new) - long.sum()])
+        return ids, id_bounds[bounds]
+
+
 def _detach_punctuation(texts: pa.Array) -> pa.Array:
     """Put a space between a small letter and a comma or full stop, which leaves fewer words."""
     data, bounds = arrays.from_blobs(texts, np.dtype(np.uint8))
@@ -135,17 +191,17 @@ class JsonTokenizer:
         return self._cache.encode(words.dictionary_encode(), bounds)
 
 
-class ByteRankTokenizer(WordCache):
+class ByteRankTokenizer(IndexedWordCache):
     """Byte-level BPE from a `.tiktoken` rank file, applied to each word with a space before it.
 
     No two word sequences get the same ids. `end_id` is the first id that the file leaves free.
     """
 
     def __init__(self, vocabulary: bytes) -> None:
-        super().__init__(self._encode_spaced)
         lines = map(bytes.split, vocabulary.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.end_id = max(ranks.values()) + 1
+        super().__init__(self._encode_spaced, np.min_scalar_type(self.end_id))
         self._opens_word = np.zeros(self.end_id, bool)
         self._opens_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
         # Merging is quadratic in the length of a piece, so an endless word is taken in parts.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm import arrays
 from tillflow.llm.frames import map_batches, store, tuck, untuck
+from tillflow.llm.word_index import WordIndex
 
 # The broadcast holds so many words at most, of so many bytes at most.
 FREQUENT_WORDS, _FREQUENT_WORD_BYTES = 400_000, 64
@@ -64,14 +65,18 @@ def _frequent(counts: DataFrame) -> pa.Table:
 
 def _look_up_frequent(text: Column, counts: DataFrame) -> Column:
     """A text's `n_words`, the sum of log10(count + 1) over frequent ones, and the `rare` rest."""
-    shared = counts.sparkSession.sparkContext.broadcast(_frequent(counts).combine_chunks())
+    frequent = _frequent(counts).sort_by([("n", "descending")])
+    known = WordIndex(len(frequent))
+    known.add(frequent["word"].combine_chunks())
+    log_counts = np.log10(np.append(frequent["n"].to_numpy(), 0) + 1)
+    shared = counts.sparkSession.sparkContext.broadcast((known, log_counts))
 
     def look_up(texts: pa.Array) -> pa.Array:
+        index, logs = shared.value
         words, bounds = arrays.split_words(pc.ascii_lower(texts))
-        places = pc.index_in(words, shared.value["word"].combine_chunks())
-        logs = np.log10(np.append(shared.value["n"].to_numpy(), 0) + 1)
-        log_sum = arrays.sums_within(logs[places.fill_null(-1).to_numpy()], bounds)
-        rare = pc.indices_nonzero(places.is_null()).to_numpy().astype(np.int64)
+        places = index.find(words)
+        log_sum = arrays.sums_within(logs.take(places), bounds)
+        rare = np.flatnonzero(places < 0)
         rest = arrays.as_lists(words.take(rare), np.searchsorted(rare, bounds))
         found = {"n_words": np.diff(bounds), "log_sum": log_sum, "rare": rest}
         return pa.record_batch(found).to_struct_array()
