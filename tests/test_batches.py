@@ -114,6 +114,19 @@ def test_a_second_backfill_replaces_the_batch_in_the_snapshot(spark, tmp_path, b
     assert_same_rows(rows_of(project_raw(compacted()[1])), [tuple(row.values()) for row in rows])
 
 
+def test_uploads_spend_no_bytes_on_empty_cells(spark, tmp_path, batches, export):
+    add_file(tmp_path / "landing", "landed_transactions", [landed(merchant_city="", error_text="")])
+    export(1)
+    (exported,) = batches.rglob("part*.csv")
+    assert exported.read_bytes().endswith(b",3500000000000000042,,,No\n")
+
+    rows = [transaction(user_id="", zip=" ", mcc='""'), dict.fromkeys(transaction(), "")]
+    source = write_source_csv(tmp_path / "raw.csv", rows)
+    (name,) = backfill_raw(spark, source, str(batches))
+    (uploaded,) = batches.rglob(f"{name}/*/part*.csv")
+    assert uploaded.read_bytes().splitlines() == Path(source).read_bytes().splitlines()
+
+
 def test_compaction_in_steps_reads_each_record_once_by_its_own_header(
     awkward_dir, batches, compacted, as_if_huge
 ):
